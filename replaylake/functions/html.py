@@ -75,12 +75,14 @@ def first_with_class(html: str, name: str, css_class: str) -> str:
     """The first ``name`` tag of a page that has ``css_class``, or null.
 
     One word may be any of the tag's classes; several words must be its whole class. Pages that
-    cannot spell the class are ruled out by a substring search and never tokenized.
+    cannot spell the class are ruled out by a quick search and never tokenized.
     """
     words = css_class.split()
     test = has_class if len(words) == 1 else class_equals
     matching = f"filter({tags(html, [name])}, candidate -> {test('candidate', css_class)})"
-    may_match = f"contains({html}, {literal(words[0])}) OR contains({html}, '&#')"
+    word = re.escape(words[0])
+    starts_a_value = literal(rf"""{word}(?<=[\s"'=;]{word})""")
+    may_match = f"{html} RLIKE {starts_a_value} OR contains({html}, '&#')"
     return f"CASE WHEN {may_match} THEN get({matching}, 0) END"
 
 

@@ -1,93 +1,111 @@
 """Strict reading of JSON lines that keeps the type each value was written with.
 
-``from_json`` is lenient in two ways that would hide broken exports: it ignores whatever follows
-the first value, and read as text ``3`` and ``"3"`` look alike. :func:`parse_object` closes both
-gaps. The other functions read the map that it returns.
+``from_json`` is lenient in two ways that would hide broken exports. It ignores whatever follows
+the first value, which :func:`peek` detects. And read as text, ``3`` and ``"3"`` look alike, so
+before a line's fields are parsed a space is put behind every quote. Behind a closing quote it is
+plain white space; behind an opening one it marks the value as a string.
 """
 
-from replaylake.functions.sql import literal
+from collections.abc import Iterable
 
-# Put in front of every string, names included, before parsing. No other JSON value starts with it.
-_MARK = "~"
+from replaylake.functions.sql import identifier, literal
 
-_STRING = literal(r'(?s)"((?:[^"\\]++|\\.)*+"?)')
-_NUMBER = literal(rf"\A{_MARK}?-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z")
+VALUE_TYPES = ("string", "number", "boolean", "null", "nested")
+
+_NUMBER = literal(r"\A ?-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z")
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-VALUE_TYPES = ("string", "number", "boolean", "null", "nested")
+# Escaped backslashes and quotes are respelled first, so that every quote left delimits a string.
+_MARKING = ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', '" '))
+
+
+def peek(text: str, name: str) -> str:
+    """A struct with the field ``name`` as text; null unless ``text`` is one complete JSON object.
+
+    Spark passes over a syntax error in the very field that it reads, and leaves the field null.
+    Such a text is therefore checked again, while reading another field.
+    """
+    is_sound = f"item.{name} IS NOT NULL OR {_whole_object(text, f'not_{name}')} IS NOT NULL"
+    return f"get(filter(array({_whole_object(text, name)}), item -> {is_sound}), 0)"
 
 
-def parse_object(text: str) -> str:
-    """The top-level fields of ``text``, or null unless it is exactly one complete JSON object.
+def _whole_object(text: str, name: str) -> str:
+    """Parse ``text`` as the first of two array items.
 
-    The text is parsed as the first of two array items. The second is an end marker made from the
-    text's own hash, which only a text without leftovers lets the parser reach. Of fields that
-    share a name the last one counts.
+    The second is an end marker made from the text's own hash, which only a text without leftovers
+    lets the parser reach.
     """
-    marked = f"regexp_replace({text}, {_STRING}, '\"{_MARK}$1')"
     end = f"string(xxhash64({text}))"
-    document = f"""concat('[', {marked}, ',{{"end":', {end}, '}}]')"""
-    items = f"from_json({document}, 'array<map<string, string>>', {_STRICT})"
+    document = f"""concat('[', {text}, ',{{"{name}":', {end}, '}}]')"""
+    items = f"from_json({document}, 'array<struct<{name}: string>>', {_STRICT})"
     return f"""transform(array({items}), items ->
-        CASE WHEN size(items) = 2 AND get(items, 1)['end'] = {end}
-             THEN {_last_of_each_name("items[0]")} END)[0]"""
+        CASE WHEN size(items) = 2 AND get(items, 1).{name} = {end} THEN items[0] END)[0]"""
 
 
-def _last_of_each_name(fields: str) -> str:
-    names = f"map_keys({fields})"
-    is_last = f"NOT array_contains(slice({names}, i + 2, size({fields})), entry.key)"
-    return f"""if(size(array_distinct({names})) = size({fields}), {fields},
-                  map_from_entries(filter(map_entries({fields}), (entry, i) -> {is_last})))"""
+def parse_fields(text: str, names: Iterable[str]) -> str:
+    """The fields ``names`` of a JSON object, for :func:`field`. Of repeats the last counts."""
+    schema = ", ".join(f"{identifier(f' {name}')} string" for name in names)
+    return f"from_json({_marked(text)}, {literal(schema)})"
+
+
+def parse_entries(text: str) -> str:
+    """The ``key`` and ``value`` of every field of a JSON object, in order, repeats included."""
+    return f"map_entries(from_json({_marked(text)}, 'map<string, string>'))"
+
+
+def _marked(text: str) -> str:
+    for old, new in _MARKING:
+        text = f"replace({text}, {literal(old)}, {literal(new)})"
+    return text
 
 
 def field(fields: str, name: str) -> str:
     """The value of one field, to be read with the functions below; null if missing or null."""
-    return f"{fields}[concat('{_MARK}', {name})]"
+    return f"{fields}.{identifier(f' {name}')}"
 
 
 def as_text(value: str) -> str:
-    """The text of a string value or of a field's name; null for values of other types."""
-    return f"CASE WHEN startswith({value}, '{_MARK}') THEN substr({value}, 2) END"
+    """The text of a string value or of an entry's key; null for values of other types."""
+    return f"CASE WHEN startswith({value}, ' ') THEN substr({value}, 2) END"
 
 
 def value_type(value: str) -> str:
     """Which of :data:`VALUE_TYPES` a value was written as."""
     return f"""
         CASE WHEN {value} IS NULL THEN 'null'
-             WHEN startswith({value}, '{_MARK}') THEN 'string'
+             WHEN startswith({value}, ' ') THEN 'string'
              WHEN {value} IN ('true', 'false') THEN 'boolean'
-             WHEN left({value}, 1) IN ('[', '{{') THEN 'nested'
+             WHEN startswith({value}, '[') OR startswith({value}, '{{') THEN 'nested'
              ELSE 'number' END"""
 
 
 def is_gap(value: str) -> str:
     """Whether a value is missing, null, or the string ``"NaN"``, which exporters write for both."""
-    return f"coalesce({value} = '{_MARK}NaN', true)"
+    return f"coalesce({value} = ' NaN', true)"
 
 
 def fits(value: str, type_name: str) -> str:
-    """Whether a value that is no gap can be read as the Spark type called ``type_name``.
+    """Whether a value is a gap, or can be read as a string, boolean, double or int.
 
     Text takes only strings and booleans only ``true`` and ``false``. Numbers may be written
     inside a string; an integer must be whole and within 32 bits.
     """
     is_number = f"{value} RLIKE {_NUMBER}"
-    return f"""
-        CASE {type_name}
-            WHEN 'string' THEN startswith({value}, '{_MARK}')
-            WHEN 'boolean' THEN {value} IN ('true', 'false')
-            WHEN 'double' THEN {is_number}
-            WHEN 'int' THEN {is_number} AND {as_type(value, "int")} <=> {as_type(value, "double")}
-        END"""
+    test = {
+        "string": f"startswith({value}, ' ')",
+        "boolean": f"{value} IN ('true', 'false')",
+        "double": is_number,
+        "int": f"{is_number} AND {as_type(value, 'int')} <=> {as_type(value, 'double')}",
+    }[type_name]
+    return f"({is_gap(value)} OR {test})"
 
 
 def as_type(value: str, type_name: str) -> str:
-    """Read a value that :func:`fits` as a string, boolean, double or int. A gap gives null."""
-    text = f"nullif({value}, '{_MARK}NaN')"
-    number = f"try_cast(ltrim('{_MARK}', {text}) AS DOUBLE)"
+    """Read a value that :func:`fits` the type. A gap gives null."""
+    text = f"if({value} = ' NaN', NULL, {value})"
     return {
         "string": f"substr({text}, 2)",
         "boolean": f"({text} = 'true')",
-        "double": number,
-        "int": f"try_cast({number} AS INT)",
+        "double": f"try_cast({text} AS DOUBLE)",
+        "int": f"try_cast(try_cast({text} AS DOUBLE) AS INT)",
     }[type_name]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from replaylake.functions.sql import identifier, literal
+from replaylake.naming import spelling
 from replaylake.schemas import MAX_TEXT_LENGTH, EventTable
 
 _FLOATING = (T.FloatType, T.DoubleType)
@@ -32,34 +33,28 @@ def conform(rows: DataFrame, schema: T.StructType, strict: bool = True) -> DataF
     null unless the target is floating too. A value that cannot be cast fails the job if
     ``strict``, and becomes null otherwise.
     """
-    given = {_spelling(column.name): column for column in rows.schema}
+    given = {spelling(column.name): column for column in rows.schema}
     if len(given) < len(rows.schema):
         raise SchemaMismatch(f"Columns differ only in spelling among {rows.columns}")
-    declared = {_spelling(name) for name in schema.names}
-    unknown = [column.name for spelling, column in given.items() if spelling not in declared]
+    declared = {spelling(name) for name in schema.names}
+    unknown = [column.name for spelled, column in given.items() if spelled not in declared]
     if unknown:
         raise SchemaMismatch(f"Unknown columns: {', '.join(unknown)}")
     return rows.selectExpr(
-        *(
-            f"{_bind(given.get(_spelling(target.name)), target, strict)} AS {identifier(target.name)}"
-            for target in schema
-        )
+        *(_bind(given.get(spelling(target.name)), target, strict) for target in schema)
     )
 
 
-def _spelling(name: str) -> str:
-    return name.replace("_", "").lower()
-
-
 def _bind(source: T.StructField | None, target: T.StructField, strict: bool) -> str:
+    name, data_type = identifier(target.name), target.dataType.simpleString()
     if source is None:
-        return f"CAST(NULL AS {target.dataType.simpleString()})"
+        return f"CAST(NULL AS {data_type}) AS {name}"
     value = identifier(source.name)
     if source.dataType == target.dataType:
-        return value
+        return name if value == name else f"{value} AS {name}"
     if isinstance(source.dataType, _FLOATING) and not isinstance(target.dataType, _FLOATING):
         value = f"if(isnan({value}), NULL, {value})"
-    return f"{'CAST' if strict else 'TRY_CAST'}({value} AS {target.dataType.simpleString()})"
+    return f"{'CAST' if strict else 'TRY_CAST'}({value} AS {data_type}) AS {name}"
 
 
 def not_null(column: str) -> Rule:
@@ -69,7 +64,8 @@ def not_null(column: str) -> Rule:
 
 def max_length(column: str) -> Rule:
     """The rule that a text fits its column. Bytes are checked first, which needs no decoding."""
-    too_long = f"octet_length({column}) > {MAX_TEXT_LENGTH} AND length({column}) > {MAX_TEXT_LENGTH}"
+    sizes = f"octet_length({column})", f"length({column})"
+    too_long = " AND ".join(f"{size} > {MAX_TEXT_LENGTH}" for size in sizes)
     return Rule("max_length", column, f"({column} IS NOT NULL AND {too_long})")
 
 
@@ -94,6 +90,15 @@ def broken_rules(rules: Sequence[Rule]) -> str:
     return f"concat_ws(', ', {labels})"
 
 
+def rejection(condition: str, reason: str, record: str = "string(NULL)") -> str:
+    """The value that sends a parsed row which meets ``condition`` to its table's quarantine.
+
+    ``record`` is the row's original text, where its typed columns do not show what was wrong.
+    """
+    details = f"struct(file_path, row_num, {reason} AS reason, {record} AS record)"
+    return f"CASE WHEN {condition} THEN {details} END"
+
+
 def fail_where(rows: DataFrame, condition: str, message: str) -> DataFrame:
     """Pass ``rows`` on, but fail the job with ``message`` at a row that meets ``condition``."""
     return rows.where(f"CASE WHEN {condition} THEN raise_error({message}) ELSE true END")

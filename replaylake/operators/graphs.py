@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def shortest_routes(edges: DataFrame) -> DataFrame:
-    """The cheapest route between all connected nodes of ``graph``, ``source``, ``target``, ``cost``.
+    """The cheapest routes over edges of ``graph``, ``source``, ``target`` and ``cost``.
 
     Returns those columns and ``hops``, the fewest edges among the routes of that cost. Costs must
     not be negative.

@@ -99,11 +99,11 @@ def fixed_point(
 
 
 def _mix(products: np.ndarray, max_jump: float) -> str:
-    """The mix of ``results``, with weights that sum to one, whose change is expected to be least."""
+    """The weighted mean of ``results`` whose change is expected to be least."""
     scale = 1 / np.sqrt(np.diag(products))
     cosines = products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
     weights = scale * np.linalg.solve(cosines, scale)
     listed = ", ".join(f"{weight:.17e}d" for weight in weights / weights.sum())
-    terms = f"zip_with(results, array({listed}), (result, weight) -> (result - results[0]) * weight)"
+    terms = f"zip_with(results, array({listed}), (result, share) -> (result - results[0]) * share)"
     jump = f"aggregate({terms}, 0d, (total, term) -> total + term)"
     return f"results[0] + greatest(least({jump}, double('{max_jump}')), -double('{max_jump}'))"

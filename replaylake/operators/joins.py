@@ -47,13 +47,17 @@ class ValueSet:
             low="min(_member)",
             high="max(_member)",
         )
-        fits = measured["size"] <= max_broadcast_bytes
-        self._members = F.broadcast(members) if fits else shuffled(members)
+        self._is_small = measured["size"] <= max_broadcast_bytes
+        self._members = F.broadcast(members) if self._is_small else shuffled(members)
         self._range = measured["low"], measured["high"]
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows whose column is in the set. The set's range reaches the scan as a filter."""
-        return self.keep_by(rows.where(F.col(self.column).between(*self._range)), self.column)
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows whose column is not in the set, as far as that needs no shuffle.
+
+        The set's range reaches the scan as a filter. Of a large set, only the range is applied.
+        """
+        in_range = rows.where(F.col(self.column).between(*self._range))
+        return self.keep_by(in_range, self.column) if self._is_small else in_range
 
     def keep_by(self, rows: DataFrame, value: str) -> DataFrame:
         """The rows for which the expression ``value`` is in the set."""

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from replaylake.functions.sql import named, over, present
-from replaylake.operators.joins import shuffled
 
 # Identifies a parsed row, and orders rows as they arrive. Rows equal in these are copies.
 ROW_ID = ["file_path", "row_num"]
@@ -21,24 +20,47 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], n: in
     return ranked.where(f"_rank <= {n}").drop("_rank")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's first row by ``order``."""
-    return top_per_key(rows, key, order, 1)
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], exempt: str | None = None
+) -> DataFrame:
+    """Keep each key's first row by ``order``, and every row for which ``exempt`` is true.
+
+    Exempt rows neither win nor lose a key. They travel with the others, which spares a second
+    scan, but each in a group of its own, so that they cannot crowd into one task.
+    """
+    if exempt is None:
+        return top_per_key(rows, key, order, 1)
+    # Exempt copies tie for first place. The serial number only parts the other copies, which are
+    # equal, so it does no harm if a retried task hands it out differently.
+    marked = rows.selectExpr(
+        "*",
+        f"if({exempt}, struct({', '.join(order)}), NULL) AS _apart",
+        f"if({exempt}, NULL, monotonically_increasing_id()) AS _serial",
+    )
+    rank = f"rank() {over([*key, '_apart'], [*order, '_serial'])} AS _rank"
+    return marked.selectExpr("*", rank).where("_rank = 1").drop("_apart", "_serial", "_rank")
 
 
 def insert_ignore(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+    batch: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    exempt: str = "false",
 ) -> DataFrame:
     """Return the rows of ``batch`` that a table with a unique index on ``key`` would accept.
 
-    A stored row always wins, and within the batch the first by ``order`` does. As under a unique
-    index, a key that holds a null conflicts with nothing: such rows are all kept, and bypass the
-    shuffle, where they would crowd into a few partitions.
+    A stored row always wins, and within the batch the first by the columns ``order`` does. As
+    under a unique index, a key that holds a null conflicts with nothing, so such rows are all
+    kept. So are the ``exempt`` rows. Stored keys enter the same ranking as the batch, ahead of
+    it, which settles both kinds of conflict in a single shuffle.
     """
     complete = present(*key)
-    winners = first_per_key(batch.where(complete), key, order)
-    unseen = winners.join(shuffled(stored.select(*key)), list(key), "left_anti")
-    return batch.where(f"NOT {complete}").unionByName(unseen)
+    rivals = batch.selectExpr("*", "true AS _is_new").unionByName(
+        stored.where(complete).selectExpr(*key, "false AS _is_new"), allowMissingColumns=True
+    )
+    winners = first_per_key(rivals, key, ["_is_new", *order], f"NOT {complete} OR ({exempt})")
+    return winners.where("_is_new").drop("_is_new")
 
 
 def distinct_rows(rows: DataFrame, *columns: str) -> DataFrame:

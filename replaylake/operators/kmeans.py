@@ -35,7 +35,7 @@ def cluster(points: DataFrame, group: Sequence[str], k: int) -> DataFrame:
     group with fewer than ``k`` distinct points gets one centre for each.
     """
     squares = "zip_with(features, centre, (a, b) -> (a - b) * (a - b))"
-    distances = f"transform(_centres, centre -> aggregate({squares}, 0d, (sum, term) -> sum + term))"
+    distances = f"transform(_centres, centre -> aggregate({squares}, 0d, (a, b) -> a + b))"
     return (
         points.join(broadcast_if_small(find_centres(points, group, k)), list(group))
         .selectExpr("*", f"{distances} AS _distances")
@@ -63,13 +63,14 @@ def find_centres(points: DataFrame, group: Sequence[str], k: int) -> DataFrame:
         centres = _best_centres(*_to_arrays(summary), k)
         return summary[group].head(1).assign(_centres=[sorted(centres.tolist())])
 
+    keys = points.select(*group).schema.toDDL()
     weighted = points.groupBy(*group, "features").agg(*named(weight="double(count(*))"))
     return (
         weighted.repartition(*group, F.expr(f"pmod(hash(features), {SLICES})"))
         .sortWithinPartitions(*group, F.expr("xxhash64(features)"))
         .mapInPandas(summarise, weighted.schema)
         .groupBy(*group)
-        .applyInPandas(solve, f"{points.select(*group).schema.toDDL()}, _centres array<array<double>>")
+        .applyInPandas(solve, f"{keys}, _centres array<array<double>>")
     )
 
 
@@ -100,7 +101,9 @@ def _shrunk(points: np.ndarray) -> np.ndarray:
     return points / max(np.abs(points).max() / 1e100, 1)
 
 
-def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _seed(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
     """Draw up to ``k`` seeds as k-means++ does, and label each point with its nearest."""
     labels, nearest, odds = np.zeros(len(points), int), np.full(len(points), np.inf), weights
     for label in range(k):
@@ -116,7 +119,9 @@ def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Gen
     return labels
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+def _settle(
+    points: np.ndarray, weights: np.ndarray, labels: np.ndarray
+) -> tuple[float, np.ndarray]:
     """Run Lloyd's iteration from ``labels``; return the summed squared distance and the labels."""
     for _ in range(_MAX_ITERATIONS):
         offsets = points[:, None] - _means(points, weights, labels)[0]

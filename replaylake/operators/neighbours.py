@@ -28,6 +28,7 @@ CALIBRATION_SAMPLE = 256
 # A busy cell is split into tiles that compare about this many vectors with as many others.
 TILE = 2048
 _ROWS_PER_PRODUCT = 512
+_MATCHES = "id string, neighbour_id string, similarity double"
 
 
 def nearest_by_cosine(
@@ -63,7 +64,7 @@ def nearest_by_cosine(
     found = (
         _tiled(filed, tile)
         .groupBy("cell", "member_part", "seeker_part")
-        .applyInPandas(search, "id string, neighbour_id string, similarity double")
+        .applyInPandas(search, _MATCHES)
     )
     return top_per_key(found, ["id"], ["similarity DESC", "neighbour_id"], k)
 
@@ -89,7 +90,7 @@ def _probes_needed(
             home = _nearest_cells(_matrix(batch)[member], centres.value, 1)[:, 0]
             yield matches.assign(depth=depth_of_cell[seeker, home])
 
-    found = members.mapInPandas(scan, "id string, neighbour_id string, similarity double, depth int")
+    found = members.mapInPandas(scan, f"{_MATCHES}, depth int")
     true_neighbours = top_per_key(found, ["id"], ["similarity DESC", "depth"], k)
     return true_neighbours.selectExpr(f"percentile_approx(depth, {recall})").first()[0]
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from replaylake.functions.sql import named, over
-from replaylake.operators.joins import shuffled
+from replaylake.operators.joins import broadcast_if_small, shuffled
 from replaylake.runtime import materialize
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -39,17 +39,20 @@ def scan(
         carried[f"_{name}"] = f"coalesce(sum(_{name}) {earlier_blocks}, 0)"
         results[name] = f"_{name} + sum({value}) {over(in_block, order, SO_FAR)}"
     for name, value in (previous or {}).items():
-        latest = f"max_by({value}, struct({', '.join(order)}))"
-        summaries[f"_{name}"] = f"{latest} FILTER (WHERE {value} IS NOT NULL)"
+        latest = f"max_by({value}, struct({', '.join(order)})) FILTER (WHERE {value} IS NOT NULL)"
+        summaries[f"_{name}"] = f"max({value})" if value == order[0] else latest
         carried[f"_{name}"] = f"last(_{name}, true) {earlier_blocks}"
         results[name] = f"coalesce(last({value}, true) {over(in_block, order, BEFORE)}, _{name})"
 
     blocked = rows.selectExpr("*", f"{block} AS _block")
-    starts = blocked.groupBy(*in_block).agg(*named(**summaries)).select(*in_block, *named(**carried))
+    per_block = blocked.groupBy(*in_block).agg(*named(**summaries))
+    starts = per_block.select(*in_block, *named(**carried))
     return blocked.join(shuffled(starts), in_block).select(*rows.columns, *named(**results))
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Number each group's rows from 1 by ``order``, where the order has no natural blocks.
 
     The blocks are the partitions of a range shuffle. Its bounds come from a sample, so it is
@@ -120,35 +123,62 @@ def collapse_runs(
 
 
 def rank_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """List each group's distinct numbers ``value`` with the ranks they occupy, for exact medians.
+    """List each group's distinct numbers ``value`` with the ranks that they occupy.
 
-    ``n_rows`` rows hold the value, ``n_at_most`` hold it or a smaller one, and ``n_total`` are in
-    the group. Blocks grow with the logarithm of the value, so any range needs only a few.
+    Of the group's ``n_total`` rows, ``n_at_most`` hold the value or a smaller one.
     """
-    counts = rows.groupBy(*group, value).agg(*named(n_rows="count(*)"))
-    blocked = counts.selectExpr("*", f"floor(64 * sign({value}) * log1p(abs({value}))) AS _block")
-    in_block = [*group, "_block"]
-    starts = (
-        blocked.groupBy(*in_block)
-        .agg(*named(_size="sum(n_rows)"))
-        .selectExpr(
-            *in_block,
-            f"sum(_size) {over(group, ['_block'], SO_FAR)} - _size AS _below",
-            f"sum(_size) {over(group)} AS n_total",
+    return _ranks_within(rows, shuffled(_histogram(rows, group, value)), group, value)
+
+
+def middle_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Give each group's ``n_total`` and its exact ``lower`` and ``upper`` middle ``value``.
+
+    A histogram shows in which one or two blocks the middle lies, and only their rows are sorted.
+    ``rows`` are read twice, so they should be cheap to read.
+    """
+    middle = _histogram(rows, group, value).where("n_total BETWEEN 2 * _below AND 2 * _through")
+    return (
+        _ranks_within(rows, broadcast_if_small(middle), group, value)
+        .groupBy(*group, "n_total")
+        .agg(
+            *named(
+                lower=f"min({value}) FILTER (WHERE 2 * n_at_most >= n_total)",
+                upper=f"min({value}) FILTER (WHERE 2 * n_at_most > n_total)",
+            )
         )
     )
-    return blocked.join(shuffled(starts), in_block).selectExpr(
-        *counts.columns,
-        f"_below + sum(n_rows) {over(in_block, [value], SO_FAR)} AS n_at_most",
-        "n_total",
-    )
 
 
-def lower_median(value: str) -> str:
-    """Aggregate :func:`rank_values` to the middle value, or the lower of the two middle ones."""
-    return f"min({value}) FILTER (WHERE 2 * n_at_most >= n_total)"
+def _with_value_block(rows: DataFrame, value: str) -> DataFrame:
+    """Blocks grow with the logarithm of the value, so any range needs only a few."""
+    return rows.selectExpr("*", f"floor(16 * sign({value}) * log1p(abs({value}))) AS _block")
 
 
-def median(value: str) -> str:
-    """Aggregate :func:`rank_values` to the middle value, or the mean of the two middle ones."""
-    return f"({lower_median(value)} + min({value}) FILTER (WHERE 2 * n_at_most > n_total)) / 2"
+def _histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    through = f"sum(_size) {over(group, ['_block'], SO_FAR)}"
+    return (
+        _with_value_block(rows, value)
+        .groupBy(*group, "_block")
+        .agg(*named(_size="count(*)"))
+        .selectExpr(
+            *group,
+            "_block",
+            f"{through} - _size AS _below",
+            f"{through} AS _through",
+            f"sum(_size) {over(group)} AS n_total",
+        )
+    )
+
+
+def _ranks_within(
+    rows: DataFrame, blocks: DataFrame, group: Sequence[str], value: str
+) -> DataFrame:
+    in_block = [*group, "_block"]
+    n_at_most = f"_below + sum(_size) {over(in_block, [value], SO_FAR)}"
+    return (
+        _with_value_block(rows, value)
+        .join(blocks, in_block)
+        .groupBy(*in_block, "_below", "n_total", value)
+        .agg(*named(_size="count(*)"))
+        .selectExpr(*group, value, f"{n_at_most} AS n_at_most", "n_total")
+    )

@@ -4,15 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from replaylake.functions.sql import named, over
+from replaylake.functions.sql import named
 from replaylake.operators.joins import shuffled
+from replaylake.operators.keyed import top_per_key
 from replaylake.runtime import materialize, materialize_and_measure
 
 SMALL_GROUP = 16
 
 # Each grid is four times as coarse as the one before. The last holds everything in one cell.
 _CELL_SIZES = [*(f"{4.0**power}d" for power in range(-3, 9)), "double('inf')"]
-_DISTANCE = "sqrt((x - {0}x) * (x - {0}x) + (y - {0}y) * (y - {0}y))"
 
 
 def nearest_distances(
@@ -24,20 +24,20 @@ def nearest_distances(
     solved inside one array. Larger groups, if there are any, are searched on a grid.
     """
     member = f"struct({', '.join(column for column in points.columns if column not in group)})"
+    to_others = f"transform(_members, (b, j) -> if(i = j, NULL, {_squared_distance('a.', 'b.')}))"
+    distances = f"transform(_members, (a, i) -> sqrt(array_min({to_others})))"
     # One row beyond the limit shows that a group is large, without gathering the rest of it.
     gathered, measured = materialize_and_measure(
-        points.selectExpr("*", f"row_number() {over(group, ['x'])} AS _place")
-        .where(f"_place <= {small_group + 1}")
+        top_per_key(points, group, ["x"], small_group + 1)
         .groupBy(*group)
-        .agg(*named(_members=f"collect_list({member})")),
+        .agg(*named(_members=f"collect_list({member})"))
+        .selectExpr("*", f"{distances} AS _distances"),
         n_large=f"count_if(size(_members) > {small_group})",
     )
-    # The smallest distance is that of the row to itself.
-    second_smallest = f"sort_array(transform(_members, other -> {_DISTANCE.format('other.')}))[1]"
     solved = (
         gathered.where(f"size(_members) BETWEEN 2 AND {small_group}")
-        .selectExpr("*", "inline(_members)")
-        .selectExpr(*points.columns, f"{second_smallest} AS distance")
+        .selectExpr(*group, "inline(arrays_zip(_members, _distances)) AS (_member, distance)")
+        .select(*group, "_member.*", "distance")
     )
     if not measured["n_large"]:
         return solved
@@ -45,6 +45,10 @@ def nearest_distances(
     return solved.unionByName(_search_grids(points.join(large, list(group), "left_semi"), group))
 
 
+def _squared_distance(a: str, b: str) -> str:
+    return " + ".join(f"({a}{axis} - {b}{axis}) * ({a}{axis} - {b}{axis})" for axis in "xy")
+
+
 def _search_grids(points: DataFrame, group: Sequence[str]) -> DataFrame:
     """Find nearest neighbours by looking around each point on the finest grid that suffices.
 
@@ -75,7 +79,7 @@ def _search_grids(points: DataFrame, group: Sequence[str]) -> DataFrame:
     nearest = (
         searches.join(shuffled(gridded.selectExpr(*cell, "x AS _x", "y AS _y")), cell)
         .where("x != _x OR y != _y")
-        .selectExpr(*place, f"{_DISTANCE.format('_')} AS distance")
+        .selectExpr(*place, f"sqrt({_squared_distance('', '_')}) AS distance")
         .unionByName(places.where("_shared").selectExpr(*place, "0d AS distance"))
         .groupBy(*place)
         .agg(*named(distance="min(distance)"))

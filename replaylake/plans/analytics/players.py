@@ -48,8 +48,9 @@ def scoreboard(kills: DataFrame, damages: DataFrame, rounds: DataFrame) -> DataF
     ).selectExpr(
         "steam_id", "file_path", "if(role = 'attacker' AND hostile, hp_damage_taken, 0) AS damage"
     )
+    is_multi_kill = f"kills >= {MULTI_KILL} AND round_num IS NOT NULL"
     return (
-        per_round.selectExpr("*", f"int(kills >= {MULTI_KILL}) AS multi_kill_rounds")
+        per_round.selectExpr("*", f"int({is_multi_kill}) AS multi_kill_rounds")
         .unionByName(hits, allowMissingColumns=True)
         .groupBy("steam_id", "file_path")
         .agg(*totals(*counts, "damage", "multi_kill_rounds"))
@@ -121,9 +122,9 @@ def first_duels(kills: DataFrame, rounds: DataFrame) -> DataFrame:
         f" AND {HOSTILE}"
     )
     winners = decided_rounds(rounds).select(*ROUND_KEY, "winning_side")
-    openers = first_per_key(duels, ROUND_KEY, ["tick", "row_num"]).join(shuffled(winners), ROUND_KEY)
+    openers = first_per_key(duels, ROUND_KEY, ["tick", "row_num"])
     return (
-        _by_role(openers, "attacker", "victim")
+        _by_role(openers.join(shuffled(winners), ROUND_KEY), "attacker", "victim")
         .selectExpr("*", "role = 'attacker' AS won")
         .selectExpr("*", "if(won, attacker_side, victim_side) AS side")
         .groupBy("steam_id", "side")

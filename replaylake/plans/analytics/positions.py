@@ -6,7 +6,7 @@ from replaylake.functions.sql import finite, named, over, present, totals
 from replaylake.game import HOSTILE, ROUND_KEY, TICK_BLOCK, TICKS_PER_SECOND, grid_cell
 from replaylake.operators.joins import shuffled
 from replaylake.operators.keyed import ROW_ID, distinct_rows, first_per_key
-from replaylake.operators.ordered import collapse_runs, look_back, median, rank_values
+from replaylake.operators.ordered import collapse_runs, look_back, middle_values
 from replaylake.operators.spatial import nearest_distances
 from replaylake.sources.inputs import read_input, read_inputs
 
@@ -76,17 +76,23 @@ def spacing(frames: DataFrame) -> DataFrame:
     squad, report = ["file_path", "tick", "team", "side"], ["team", "map_name", "side"]
     positions = first_per_key(usable, ["file_path", "tick", "steam_id"], ["row_num"])
     distances = nearest_distances(positions.select(*squad, "map_name", "x", "y"), squad)
+    medians = middle_values(distances, report, "distance")
     return (
-        rank_values(distances, report, "distance")
-        .groupBy(*report)
+        distances.groupBy(*report)
         .agg(
             *named(
-                n_positions="sum(n_rows)",
-                mean_spacing="sum(distance * n_rows) / sum(n_rows)",
-                median_spacing=median("distance"),
-                isolated_share=f"sum(if(distance > {ISOLATED_DISTANCE}, n_rows, 0)) / sum(n_rows)",
+                mean_spacing="avg(distance)",
+                n_isolated=f"count_if(distance > {ISOLATED_DISTANCE})",
             )
         )
+        .join(shuffled(medians), report)
+        .selectExpr(
+            *report,
+            "n_total AS n_positions",
+            "mean_spacing",
+            "(lower + upper) / 2 AS median_spacing",
+            "n_isolated / n_total AS isolated_share",
+        )
     )
 
 

@@ -19,7 +19,8 @@ def visits(same: str, condition: str = "true") -> str:
         SELECT {_PLAYER_ROUND}, {same}, min(tick) AS first_tick, max(tick) AS last_tick,
                count(*) AS n_frames
         FROM (SELECT *, row_number() OVER (PARTITION BY {_PLAYER_ROUND} ORDER BY tick)
-                      - row_number() OVER (PARTITION BY {_PLAYER_ROUND}, {same} ORDER BY tick) AS run
+                      - row_number() OVER (PARTITION BY {_PLAYER_ROUND}, {same} ORDER BY tick)
+                        AS run
               FROM {frames})
         GROUP BY {_PLAYER_ROUND}, {same}, run)"""
 

@@ -3,9 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from replaylake.functions.sql import named, present
+from replaylake.functions.sql import named, present, totals
 from replaylake.game import (
+    HOSTILE,
     ROUND_KEY,
     TEAM_SIZE,
     TICK_BLOCK,
@@ -16,6 +18,7 @@ from replaylake.game import (
 from replaylake.operators.joins import shuffled, union_all
 from replaylake.operators.keyed import distinct_rows, first_per_key
 from replaylake.operators.ordered import scan
+from replaylake.runtime import materialize
 from replaylake.schemas import (
     BOMB_EVENTS,
     DAMAGES,
@@ -103,7 +106,9 @@ def clutches(kills: DataFrame, rounds: DataFrame) -> DataFrame:
     )
 
 
-def round_states(kills: DataFrame, bomb_events: DataFrame, rounds: DataFrame) -> DataFrame:
+def round_states(
+    kills: DataFrame, bomb_events: DataFrame, rounds: DataFrame, *kill_columns: str
+) -> DataFrame:
     """The state after every death in a decided round, with the round's buys and its outcome."""
     plants = (
         bomb_events.where("bomb_action = 'plant'")
@@ -117,7 +122,7 @@ def round_states(kills: DataFrame, bomb_events: DataFrame, rounds: DataFrame) ->
         "winning_side = 'CT' AS ct_won",
     )
     return (
-        deaths_so_far(kills)
+        deaths_so_far(kills, *kill_columns)
         .join(shuffled(outcomes.join(shuffled(plants), ROUND_KEY, "left")), ROUND_KEY)
         .selectExpr(
             "* EXCEPT (plant_tick)",
@@ -138,6 +143,48 @@ def odds_by_players_alive(kills: DataFrame, bomb_events: DataFrame, rounds: Data
     )
 
 
+def round_swings(kills: DataFrame, bomb_events: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Credit each hostile kill with the chance of winning that it took from the victim's side.
+
+    A state's chance is the share of its rounds that the defenders won, with one win and one loss
+    added, so that a rare state stays near even and the start of a round is even.
+    """
+    players = "attacker_steam_id", "victim_steam_id", "attacker_side"
+    states = materialize(round_states(kills, bomb_events, rounds, *players))
+    after, before = ["ct_alive", "t_alive"], ["ct_before", "t_before"]
+    # At most six counts per side and two states of the bomb, whatever the size of the input.
+    chances = F.broadcast(
+        states.groupBy(*after, "bomb_planted").agg(
+            *named(chance="(count_if(ct_won) + 1) / (count(*) + 2)")
+        )
+    )
+    swing = "(chance - coalesce(chance_before, 0.5)) * if(victim_side = 'T', 1, -1)"
+    return (
+        states.where(HOSTILE)
+        .selectExpr(
+            "*",
+            f"greatest({TEAM_SIZE} - ct_deaths + int(victim_side = 'CT'), 0) AS ct_before",
+            f"greatest({TEAM_SIZE} - t_deaths + int(victim_side = 'T'), 0) AS t_before",
+        )
+        .join(chances, [*after, "bomb_planted"])
+        .join(
+            chances.toDF(*before, "bomb_planted", "chance_before"),
+            [*before, "bomb_planted"],
+            "left",
+        )
+        .selectExpr(
+            f"{swing} AS swing",
+            "stack(2, attacker_steam_id, true, victim_steam_id, false) AS (steam_id, won)",
+        )
+        .where(present("steam_id"))
+        .groupBy("steam_id")
+        .agg(
+            *named(n_kills="count_if(won)", n_deaths="count_if(NOT won)"),
+            *totals(rounds_gained="if(won, swing, 0)", rounds_lost="if(won, 0, swing)"),
+        )
+    )
+
+
 def outcomes_after_plant(bomb_events: DataFrame, kills: DataFrame, rounds: DataFrame) -> DataFrame:
     """How decided rounds end after their first plant, by map, site and the attackers' lead."""
     plants = bomb_events.where(
@@ -189,6 +236,11 @@ def man_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds_by_players_alive(*inputs)
 
 
+def kill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each player's kills and deaths by how much they moved the odds of the round."""
+    return round_swings(*read_inputs(spark, data_dir, "raw_kills", "raw_bomb_events", "raw_rounds"))
+
+
 def bomb_plant_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how rounds end once the bomb is planted."""
     inputs = read_inputs(spark, data_dir, "raw_bomb_events", "raw_kills", "raw_rounds")

@@ -40,16 +40,31 @@ FROM {DEATHS} d JOIN {DEATHS} e USING (file_path, round_num)
 LEFT JOIN {DECIDED_ROUNDS} USING (file_path, round_num)
 WHERE if(d.victim_side = 'CT', d.ct_deaths, d.t_deaths) = 4 AND d.nth - 4 < 5 GROUP BY ALL"""
 
+ROUND_STATES = f"""(
+    SELECT d.*, greatest(5 - ct_deaths, 0)::INT AS ct_alive,
+           greatest(5 - t_deaths, 0)::INT AS t_alive, winning_side, EXISTS (
+               FROM raw_bomb_events b WHERE b.file_path = d.file_path AND b.round_num = d.round_num
+               AND bomb_action = 'plant' AND b.tick <= d.tick) AS bomb_planted
+    FROM {DEATHS} d JOIN {DECIDED_ROUNDS} USING (file_path, round_num))"""
+
 MAN_ADVANTAGE = f"""
 SELECT ct_alive, t_alive, bomb_planted, count(*) AS n_states,
        count(*) FILTER (winning_side = 'CT') AS n_ct_wins, n_ct_wins / n_states AS ct_win_rate
-FROM (
-    SELECT greatest(5 - ct_deaths, 0)::INT AS ct_alive, greatest(5 - t_deaths, 0)::INT AS t_alive,
-           winning_side, EXISTS (
-               FROM raw_bomb_events b WHERE b.file_path = d.file_path AND b.round_num = d.round_num
-               AND bomb_action = 'plant' AND b.tick <= d.tick) AS bomb_planted
-    FROM {DEATHS} d JOIN {DECIDED_ROUNDS} USING (file_path, round_num))
-GROUP BY ct_alive, t_alive, bomb_planted"""
+FROM {ROUND_STATES} GROUP BY ct_alive, t_alive, bomb_planted"""
+
+KILL_IMPACT = f"""
+WITH chances AS (SELECT *, (n_ct_wins + 1) / (n_states + 2) AS p FROM ({MAN_ADVANTAGE})),
+swings AS (
+    SELECT unnest([attacker_steam_id, victim_steam_id]) AS steam_id, unnest([1, 0]) AS won,
+           if(victim_side = 'T', a.p - coalesce(b.p, 0.5), coalesce(b.p, 0.5) - a.p) AS swing
+    FROM {ROUND_STATES} s JOIN chances a USING (ct_alive, t_alive, bomb_planted)
+    LEFT JOIN chances b ON b.bomb_planted = s.bomb_planted
+     AND b.ct_alive = greatest(5 - ct_deaths + (victim_side = 'CT')::INT, 0)
+     AND b.t_alive = greatest(5 - t_deaths + (victim_side = 'T')::INT, 0)
+    WHERE attacker_side != victim_side)
+SELECT steam_id, sum(won)::BIGINT AS n_kills, sum(1 - won)::BIGINT AS n_deaths,
+       sum(won * swing) AS rounds_gained, sum((1 - won) * swing) AS rounds_lost
+FROM swings WHERE steam_id IS NOT NULL GROUP BY steam_id"""
 
 BOMB_PLANT_OUTCOMES = f"""
 WITH plants AS (

@@ -16,19 +16,23 @@ _KEY_PARTS = ["key_tick", "map_name", "steam_id"]
 
 def key_conflicts(frames: Mapping[EventTable, DataFrame]) -> DataFrame:
     """Every complete key that several rows share, with the row that an insert would keep."""
-    rows = _keyed(frames).where(present(*_KEY_PARTS))
+    key = ["table_name", *_KEY_PARTS]
+    complete = _keyed(frames).where(present(*_KEY_PARTS))
     return (
-        count_distinct_rows(rows, ["table_name", *_KEY_PARTS], first_row="min(row_num)")
-        .groupBy("table_name", *named(match_id=last_folder()), *_KEY_PARTS)
+        count_distinct_rows(complete, key, first_row="min(row_num)")
+        .groupBy("file_path", *key)
+        .agg(*named(n_rows="sum(n_rows)", first_row="min(first_row)"))
+        .groupBy(*named(match_id=last_folder()), *key)
         .agg(
             *named(
                 n_discarded="sum(n_rows) - 1",
-                n_files="count(DISTINCT file_path)",
-                winner="min(struct(file_path AS winner_path, first_row AS winner_row))",
+                n_files="count(*)",
+                winner_path="min(file_path)",
+                winner_row="min_by(first_row, file_path)",
             )
         )
         .where("n_discarded > 0")
-        .selectExpr("* EXCEPT (winner)", "winner.*")
+        .selectExpr("table_name", "* EXCEPT (table_name)")
     )
 
 

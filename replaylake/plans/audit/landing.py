@@ -1,4 +1,4 @@
-"""Audits of the landing folder: files that will never load, and recordings that came twice."""
+"""Audits of the landing folder: what never arrived, what will never load, and what came twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +12,11 @@ from replaylake.functions.paths import (
     parent_folder,
 )
 from replaylake.functions.sql import named
-from replaylake.operators.joins import ValueSet, shuffled
+from replaylake.operators.joins import ValueSet, shuffled, union_all
 from replaylake.operators.keyed import ROW_ID, first_per_key
+from replaylake.plans.crawl.archives import winning_downloads
+from replaylake.plans.crawl.links import runs_of, trace_links
+from replaylake.plans.ingest.recordings import archives_in, recordings_in
 from replaylake.runtime import materialize
 from replaylake.sources.inputs import read_input, read_inputs
 
@@ -47,6 +50,35 @@ def landing_states(listing: DataFrame, rounds: DataFrame) -> DataFrame:
     )
 
 
+def delivery_states(downloads: DataFrame, listing: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Lay the downloads, the listing and the parser's output side by side, per match folder.
+
+    ``delivery_state`` names the first hand-over that went wrong. A folder that is complete but for
+    its download is ``untraced``: no link in the fetched pages leads to it.
+    """
+    witnesses = {
+        "n_downloaded": downloads.selectExpr(archive_folder("archive_path")),
+        "n_landed": archives_in(listing).select("folder"),
+        "n_recordings": recordings_in(listing).select("folder"),
+        "n_parsed": rounds.select("file_path").distinct().selectExpr(parent_folder()),
+    }
+    state = """
+        CASE WHEN n_landed = 0 THEN if(n_downloaded > 0, 'not_landed', 'no_archive')
+             WHEN n_recordings = 0 THEN 'not_unpacked'
+             WHEN n_parsed < n_recordings THEN 'not_parsed'
+             WHEN n_downloaded = 0 THEN 'untraced'
+             ELSE 'complete' END"""
+    return (
+        union_all(
+            folders.toDF("match_folder").selectExpr("*", f"'{name}' AS witness")
+            for name, folders in witnesses.items()
+        )
+        .groupBy("match_folder")
+        .agg(*named(**{name: f"count_if(witness = '{name}')" for name in witnesses}))
+        .selectExpr("*", f"{state} AS delivery_state")
+    )
+
+
 def compare_copies(events: DataFrame) -> DataFrame:
     """Compare each later copy of a recording with the earliest, row by row, for any event table.
 
@@ -61,7 +93,7 @@ def compare_copies(events: DataFrame) -> DataFrame:
         .where("n_copies > 1")
     )
     relanded = materialize(files.join(originals, "recording").select("file_path", "original_path"))
-    involved = ValueSet(relanded.select("file_path")).keep(events)
+    involved = ValueSet(relanded.select("file_path")).narrow(events)
     rows = materialize(
         first_per_key(involved, ROW_ID, ["row_num"])
         .selectExpr(*ROW_ID, "struct(* EXCEPT (file_path, row_num)) AS content")
@@ -101,6 +133,15 @@ def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_states(*read_inputs(spark, data_dir, "landed_files", "raw_rounds"))
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every match where it got stuck between its download and the parser."""
+    responses, listing, rounds = read_inputs(
+        spark, data_dir, "web_responses", "landed_files", "raw_rounds"
+    )
+    downloads = winning_downloads(trace_links(runs_of(responses), responses))
+    return delivery_states(downloads, listing, rounds)
+
+
 def relanded_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find recordings that landed again, and whether the later copy's hits differ."""
     return compare_copies(read_input(spark, data_dir, "raw_damages"))

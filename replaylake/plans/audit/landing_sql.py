@@ -1,6 +1,7 @@
 """The audits of the landing folder in DuckDB SQL."""
 
 from replaylake.game_sql import ARCHIVES, DAMAGES, DS, FOLDER, MATCH_ID
+from replaylake.plans.crawl.archives_sql import LAND_ARCHIVES
 
 LANDING_AUDIT = f"""
 WITH attached AS (
@@ -20,6 +21,22 @@ SELECT {DS} AS ds, file_state, count(*) AS n_files, sum(size_bytes)::BIGINT AS t
        max(modified_at) AS last_modified
 FROM states GROUP BY ALL"""
 
+DELIVERY_AUDIT = f"""
+SELECT folder AS match_folder, coalesce(downloaded, 0) AS n_downloaded,
+       coalesce(landed, 0) AS n_landed, coalesce(recordings, 0) AS n_recordings,
+       coalesce(parsed, 0) AS n_parsed,
+       CASE WHEN landed IS NULL AND downloaded IS NULL THEN 'no_archive'
+            WHEN landed IS NULL THEN 'not_landed' WHEN recordings IS NULL THEN 'not_unpacked'
+            WHEN n_parsed < recordings THEN 'not_parsed' WHEN downloaded IS NULL THEN 'untraced'
+            ELSE 'complete' END AS delivery_state
+FROM (SELECT replace(archive_path, '.rar', '') AS folder, count(*) AS downloaded
+      FROM ({LAND_ARCHIVES}) GROUP BY ALL)
+FULL JOIN (SELECT folder, count(*) AS landed FROM {ARCHIVES} GROUP BY ALL) USING (folder)
+FULL JOIN (SELECT {FOLDER} AS folder, count(*) AS recordings FROM landed_files
+           WHERE ends_with(file_path, '.dem') GROUP BY ALL) USING (folder)
+FULL JOIN (SELECT {FOLDER} AS folder, count(DISTINCT file_path) AS parsed FROM raw_rounds
+           GROUP BY ALL) USING (folder)"""
+
 RELANDED_RECORDINGS = f"""
 WITH hits AS (FROM {DAMAGES}),
 files AS (

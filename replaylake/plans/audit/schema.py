@@ -9,7 +9,7 @@ from replaylake.functions.sql import named, one_of
 from replaylake.operators.conform import breaks_any, declared_rules
 from replaylake.operators.joins import union_all
 from replaylake.operators.keyed import ROW_ID
-from replaylake.plans.ingest.records import parse_lines
+from replaylake.plans.ingest.records import with_route
 from replaylake.runtime import materialize
 from replaylake.schemas import EVENT_TABLES, EventTable
 from replaylake.sources.inputs import read_event_inputs, read_input
@@ -40,25 +40,16 @@ def violations(frames: Mapping[EventTable, DataFrame]) -> DataFrame:
 
 def field_census(records: DataFrame) -> DataFrame:
     """Count, per kind of exported line and field, the JSON types that the field is written as."""
-    by_type = [f"n_{name}" for name in json_lines.VALUE_TYPES]
+    by_type = {
+        f"n_{name}": f"sum(if(value_type = '{name}', n_lines, 0))"
+        for name in json_lines.VALUE_TYPES
+    }
+    is_last = "NOT array_contains(slice(shape.name, i + 2, size(shape)), entry.name)"
     census = materialize(
-        parse_lines(records.distinct())
-        .where("kind IS NOT NULL")
-        .selectExpr("kind", "file_path", "explode(fields) AS (name, value)")
-        .selectExpr("*", f"{json_lines.value_type('value')} AS value_type")
-        .groupBy("kind", "name", "file_path", "value_type")
-        .count()
+        _line_shapes(records)
+        .selectExpr("*", f"inline(filter(shape, (entry, i) -> {is_last}))")
         .groupBy("kind", *named(field_name=json_lines.as_text("name")))
-        .agg(
-            *named(
-                **{
-                    column: f"sum(if(value_type = '{name}', count, 0))"
-                    for column, name in zip(by_type, json_lines.VALUE_TYPES)
-                },
-                n_present="sum(count)",
-                n_files="count(DISTINCT file_path)",
-            )
-        )
+        .agg(*named(**by_type, n_present="sum(n_lines)", n_files="count(DISTINCT file_path)"))
     )
     lines = census.where("field_name = 'kind'").selectExpr("kind", "n_present AS n_lines")
     is_declared = " OR ".join(
@@ -80,6 +71,25 @@ def field_census(records: DataFrame) -> DataFrame:
     )
 
 
+def _line_shapes(records: DataFrame) -> DataFrame:
+    """Count each recording's lines per ``kind`` and ``shape``, the names and types of their fields.
+
+    Nearly all lines of a kind share one shape, so very few rows are left to unpack field by field.
+    """
+    kinds = f"filter(entries, entry -> {json_lines.as_text('entry.key')} = 'kind').value"
+    typed = f"struct(entry.key AS name, {json_lines.value_type('entry.value')} AS value_type)"
+    return (
+        with_route(records.distinct())
+        .where("route != 'malformed'")
+        .selectExpr("file_path", f"{json_lines.parse_entries('json_text')} AS entries")
+        .groupBy("file_path", *named(kinds=kinds, shape=f"transform(entries, entry -> {typed})"))
+        .agg(*named(n_lines="count(*)"))
+        .selectExpr("*", "explode(slice(kinds, -1, 1)) AS last_kind")
+        .selectExpr("file_path", f"{json_lines.as_text('last_kind')} AS kind", "shape", "n_lines")
+        .where("kind IS NOT NULL")
+    )
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the recordings that the declared schema would refuse, with the column and rule."""
     return violations(read_event_inputs(spark, data_dir))

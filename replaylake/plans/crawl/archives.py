@@ -7,15 +7,17 @@ only the winners' bytes are then fetched.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replaylake.functions.paths import ARCHIVE_SUFFIX, download_folder
+from replaylake.functions.paths import ARCHIVE_SUFFIX, download_folder, is_recording
 from replaylake.functions.sql import named
-from replaylake.operators.joins import shuffled
+from replaylake.operators.joins import broadcast_if_small
 from replaylake.plans.crawl.links import HTTP_OK, RUN, runs_of, trace_links
 from replaylake.runtime import in_parallel, materialize
 from replaylake.sources.inputs import read_input
 from replaylake.sources.warehouse import Warehouse
 from replaylake.sources.zip_archives import zip_members
 
+_CONTENT_FACTS = ("bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256")
+
 
 def winning_downloads(trace: DataFrame) -> DataFrame:
     """One row per archive path. Of the links that write to it, the last by site and page wins."""
@@ -28,24 +30,35 @@ def winning_downloads(trace: DataFrame) -> DataFrame:
     )
 
 
+def with_bytes(downloads: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add each download's ``content``. While the downloads are few, no bytes are shuffled."""
+    bodies = responses.selectExpr("fetch_id", "coalesce(archive_bytes, X'') AS content")
+    return bodies.join(broadcast_if_small(downloads), "fetch_id")
+
+
 def land(warehouse: Warehouse, downloads: DataFrame, responses: DataFrame) -> DataFrame:
     """Store the bytes of :func:`winning_downloads` in ``archives``, and return that table.
 
     A download that is landed already is not written again; a newer one replaces it.
     """
+    table = warehouse.create(
+        "archives",
+        "archive_path string, ds date, demo_url string, n_writes bigint, fetch_id bigint,"
+        " size_bytes bigint, sha256 string, content binary",
+        replace_on=["archive_path"],
+    )
+    changed = downloads.join(table.read(), downloads.columns, "left_anti")
+    table.write(with_bytes(changed, responses).selectExpr("*", *_CONTENT_FACTS))
+    return table.read()
 
-    def with_bytes(wanted: DataFrame) -> DataFrame:
-        bodies = responses.selectExpr("fetch_id", "coalesce(archive_bytes, X'') AS content")
-        return shuffled(bodies).join(wanted, "fetch_id").selectExpr(
-            *wanted.columns,
-            "bigint(length(content)) AS size_bytes",
-            "sha2(content, 256) AS sha256",
-            "content",
-        )
 
-    table = warehouse.create("archives", with_bytes(downloads).schema, replace_on=["archive_path"])
-    table.append(with_bytes(downloads.join(table.read(), downloads.columns, "left_anti")))
-    return table.read()
+def recordings_of(downloads: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ``file_path`` and ``content`` of the recordings inside :func:`winning_downloads`."""
+    archives = with_bytes(downloads, responses).selectExpr(
+        f"{download_folder('ds', 'demo_url')} AS folder", "content AS archive"
+    )
+    members = zip_members(archives, "archive").where(is_recording("member_name"))
+    return members.selectExpr("concat(folder, '/', member_name) AS file_path", "content")
 
 
 def report_failed_downloads(warehouse: Warehouse, trace: DataFrame) -> None:
@@ -54,7 +67,7 @@ def report_failed_downloads(warehouse: Warehouse, trace: DataFrame) -> None:
         *RUN, "pos", "demo_url", "fetch_id", "status", "error"
     )
     table = warehouse.create("failed_downloads", failed.schema)
-    table.append(failed.subtract(table.read()))
+    table.write(failed.subtract(table.read()))
 
 
 def unpack(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
@@ -70,22 +83,21 @@ def unpack(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     )
     downloads = responses.where(f"status = {HTTP_OK} AND archive_bytes IS NOT NULL")
     newest = materialize(downloads.groupBy("ds", "url").agg(*named(fetch_id="max(fetch_id)")))
-    unopened = newest.join(members.read(), "fetch_id", "left_anti")
+    unopened = broadcast_if_small(newest.join(members.read(), "fetch_id", "left_anti"))
     located = downloads.join(unopened, "fetch_id", "left_semi").selectExpr(
         "fetch_id", f"{download_folder('ds', 'url')} AS folder", "archive_bytes"
     )
-    members.append(
+    members.write(
         zip_members(located, "archive_bytes").selectExpr(
             "*",
             "nvl2(content, concat(folder, '/', member_name), NULL) AS file_path",
-            "bigint(length(content)) AS size_bytes",
-            "sha2(content, 256) AS sha256",
+            *_CONTENT_FACTS,
             "content IS NOT NULL AS readable",
         )
     )
     listing = members.read().drop("content")
     broken = newest.join(listing.where("NOT readable"), "fetch_id", "left_semi")
-    warehouse.create("unreadable_archives", broken.schema).append_new(broken, ["fetch_id"])
+    warehouse.create("unreadable_archives", broken.schema).write_new(broken, ["fetch_id"])
     return listing.join(newest, "fetch_id", "left_semi")
 
 

@@ -13,14 +13,16 @@ from replaylake.functions import html
 from replaylake.functions.paths import INDEX_PATH, index_url, last_segment, origin
 from replaylake.functions.sql import literal, one_of, over
 from replaylake.operators.conform import fail_where
-from replaylake.operators.joins import shuffled
+from replaylake.operators.joins import ValueSet, shuffled
 from replaylake.operators.keyed import first_per_key
 from replaylake.operators.ordered import BEFORE, SO_FAR
+from replaylake.runtime import materialize
 from replaylake.sources.inputs import read_input
 from replaylake.sources.warehouse import Warehouse
 
 RUN = ["site", "ds"]
 HTTP_OK = 200
+HTTP_TOO_MANY_REQUESTS = 429
 
 # The markup that carries the links, in the order in which it is followed.
 MATCH_ROW_CLASS = r"group-\d+ first"
@@ -86,17 +88,32 @@ def demo_links(runs: DataFrame, responses: DataFrame) -> DataFrame:
     return follow_match_links(follow_stats_links(listed, responses), responses)
 
 
-def trace_links(runs: DataFrame, responses: DataFrame) -> DataFrame:
+def follow_demo_links(links: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add the ``fetch_id`` and ``status`` of each ``demo_url``'s download."""
+    downloads = _fetch(links, "demo_url", responses).drop("url")
+    return downloads.withColumn("error", F.expr(f"nvl2(demo_url, {_FETCH_ERROR}, error)"))
+
+
+def trace_links(runs: DataFrame, responses: DataFrame, few_runs: bool = False) -> DataFrame:
     """Follow every listed match as far as it goes, its download included.
 
-    ``fetch_id`` and ``status`` are those of the download. Where there is an ``error``,
-    ``failed_step`` names the task that meets it and ``failed_url`` the address at fault.
+    Where there is an ``error``, ``failed_step`` names the task that meets it and ``failed_url``
+    the address at fault. A link may lead to a page of any date. With ``few_runs`` each step first
+    picks out the pages that it needs, so that one day's run does not parse those of all history.
     """
-    links = demo_links(runs, responses)
-    downloads = _fetch(links, "demo_url", responses).withColumn(
-        "error", F.expr(f"nvl2(demo_url, {_FETCH_ERROR}, error)")
+    steps = (
+        (index_url(), follow_index),
+        ("stats_url", follow_stats_links),
+        ("match_url", follow_match_links),
+        ("demo_url", follow_demo_links),
     )
-    return downloads.drop("url").selectExpr(
+    links, pages = runs, responses
+    for address, follow in steps:
+        if few_runs:
+            links = materialize(links)
+            pages = ValueSet(links.selectExpr(f"{address} AS url")).narrow(responses)
+        links = follow(links, pages)
+    return links.selectExpr(
         "*",
         """CASE WHEN error IS NULL THEN NULL
                 WHEN stats_url IS NULL THEN 'retrieve_match_list'
@@ -195,7 +212,7 @@ def _publish(warehouse: Warehouse, name: str, runs: DataFrame, links: DataFrame)
     An empty list is stored as one row without ``pos``, so that it too replaces an earlier one.
     """
     table = warehouse.create(name, links.schema, replace_on=RUN)
-    table.append(runs.join(shuffled(links), RUN, "left"))
+    table.write(runs.join(shuffled(links), RUN, "left"))
     return table.read().where("pos IS NOT NULL")
 
 

@@ -22,7 +22,8 @@ def _anchors(text: str) -> str:
 
 def _elements(text: str, name: str) -> str:
     """Each element called ``name``, from its opening tag up to the next one."""
-    return rf"string_split(regexp_replace({text}, '(?i)<{name}\b', chr(1) || '\0', 'g'), chr(1))[2:]"
+    marked = rf"regexp_replace({text}, '(?i)<{name}\b', chr(1) || '\0', 'g')"
+    return f"string_split({marked}, chr(1))[2:]"
 
 
 def _opening_tag(element: str) -> str:
@@ -93,4 +94,4 @@ WITH lists AS (
 SELECT page_id, pos::INT AS pos, href,
        nullif(regexp_extract(url, '(?s)^.*?://[^/?#]*'), '') || href AS link_url,
        split_part(href, '/', -1) AS file_name
-FROM (SELECT page_id, url, unnest(hrefs) AS href, generate_subscripts(hrefs, 1) AS pos FROM lists)"""
+FROM (SELECT *, unnest(hrefs) AS href, generate_subscripts(hrefs, 1) AS pos FROM lists)"""

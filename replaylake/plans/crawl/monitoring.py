@@ -1,13 +1,16 @@
-"""How the crawl is doing: where runs lose their matches, and what to fetch again."""
+"""How the crawl is doing: where runs lose their matches, what to fetch again, and its pace."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replaylake.functions.sql import named
+from replaylake.functions.sql import named, seconds_between, totals
 from replaylake.operators.joins import shuffled
-from replaylake.operators.ordered import number_rows
-from replaylake.plans.crawl.links import HTTP_OK, RUN, runs_of, trace_links
+from replaylake.operators.ordered import look_back, number_rows
+from replaylake.plans.crawl.links import HTTP_OK, HTTP_TOO_MANY_REQUESTS, RUN, runs_of, trace_links
 from replaylake.sources.inputs import read_input
 
+# The seconds that the fetcher is meant to leave between two requests to one site.
+REQUEST_PAUSE = 5
+
 
 def run_outcomes(runs: DataFrame, trace: DataFrame) -> DataFrame:
     """Count each run's links per stage, and describe the first error that a strict run meets."""
@@ -61,6 +64,41 @@ def failing_addresses(responses: DataFrame) -> DataFrame:
     return number_rows(failing, ["site"], ["failing_since", "url"], "queue_pos")
 
 
+def request_pacing(responses: DataFrame, pause: float = REQUEST_PAUSE) -> DataFrame:
+    """Count, per site and day of fetching, the hasty requests and the throttling that they draw.
+
+    A request is hasty if it comes under ``pause`` seconds after the site's previous one, of any
+    run. Of requests at one instant all but the first are hasty.
+    """
+    throttled = f"status <=> {HTTP_TOO_MANY_REQUESTS}"
+    since_epoch = seconds_between("TIMESTAMP_NTZ '1970-01-01'", "fetched_at")
+    instants = (
+        responses.groupBy("site", "fetched_at")
+        .agg(
+            *named(
+                n="count(*)",
+                throttled=f"count_if({throttled})",
+                first_throttled=f"min_by(int({throttled}), fetch_id)",
+            )
+        )
+        .selectExpr("*", f"bigint({since_epoch} * 1000000) AS micros")
+    )
+    reach = round(pause * 1_000_000)
+    return (
+        look_back(instants, ["site"], "micros", reach, {"previous": "micros"})
+        .selectExpr("*", f"micros - previous < {reach} AS too_soon")
+        .groupBy("site", *named(fetch_date="date(fetched_at)"))
+        .agg(
+            *totals(
+                n_requests="n",
+                n_hasty="if(too_soon, n, n - 1)",
+                n_throttled="throttled",
+                n_hasty_throttled="if(too_soon, throttled, throttled - first_throttled)",
+            )
+        )
+    )
+
+
 def crawl_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each run's matches survive each stage, and where the run would fail."""
     responses = read_input(spark, data_dir, "web_responses")
@@ -71,3 +109,8 @@ def crawl_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the addresses to fetch again, in the order in which to try them."""
     return failing_addresses(read_input(spark, data_dir, "web_responses"))
+
+
+def fetch_pacing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the fetcher keeps its pause between requests, also when runs overlap."""
+    return request_pacing(read_input(spark, data_dir, "web_responses"))

@@ -1,4 +1,4 @@
-"""The crawl's funnel and retry queue in DuckDB SQL."""
+"""The crawl's funnel, retry queue and pace in DuckDB SQL."""
 
 from replaylake.plans.crawl.links_sql import CHAIN
 
@@ -27,3 +27,11 @@ failing AS (
 SELECT *, 'Error ' || coalesce(last_status::TEXT, 'None') || ' for ' || url AS message,
        (row_number() OVER (PARTITION BY site ORDER BY failing_since, url))::INT AS queue_pos
 FROM failing"""
+
+FETCH_PACING_AUDIT = """
+SELECT site, fetched_at::DATE AS fetch_date, count(*) AS n_requests,
+       count(*) FILTER (hasty) AS n_hasty, count(*) FILTER (status = 429) AS n_throttled,
+       count(*) FILTER (hasty AND status = 429) AS n_hasty_throttled
+FROM (SELECT *, fetched_at - lag(fetched_at) OVER in_order < INTERVAL 5 SECOND AS hasty
+      FROM web_responses WINDOW in_order AS (PARTITION BY site ORDER BY fetched_at, fetch_id))
+GROUP BY ALL"""

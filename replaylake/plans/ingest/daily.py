@@ -5,21 +5,25 @@ backfill stores the same rows as the daily runs would have, with a single writer
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.functions.paths import LANDING_ROOT
 from replaylake.functions.sql import named
 from replaylake.operators.joins import ValueSet, union_all
-from replaylake.plans.crawl.archives import land, winning_downloads
-from replaylake.plans.crawl.links import RUN, runs_of, trace_links
+from replaylake.plans.crawl.archives import land, recordings_of, winning_downloads
+from replaylake.plans.crawl.links import RUN, fail_on_error, runs_of, trace_links
 from replaylake.plans.crawl.monitoring import run_outcomes
-from replaylake.plans.ingest.load import Frames, count_by_table, load_events, read_frames
+from replaylake.plans.ingest.decode import decode, decoding_log
+from replaylake.plans.ingest.load import Frames, load_events, read_frames
 from replaylake.plans.ingest.recordings import archive_folders, offered_rows
 from replaylake.plans.ingest.tables import create_declared_tables
+from replaylake.plans.operations.alerts import announce_runs
 from replaylake.plans.operations.retirement import manifest, mark_processed
 from replaylake.runtime import in_parallel, materialize
 from replaylake.schemas import EVENT_TABLES
+from replaylake.sources.decoding import Decoder
 from replaylake.sources.inputs import read_input
 from replaylake.sources.warehouse import Warehouse
 
@@ -31,12 +35,17 @@ def daily_match_ingest(
     first_date: date | None = None,
     last_date: date | None = None,
     wide_keys: bool = False,
+    strict: bool = False,
+    decoder: Decoder | None = None,
 ) -> DataFrame:
     """Crawl, land and load one date, a range of dates, or all of them, and report on each date.
 
-    A run with a broken link or download is recorded in ``runs`` and contributes nothing, while
-    the other runs go on. Loaded files enter the manifest last, so a job that stops is simply
-    started again, and one that finished adds nothing when it is repeated.
+    A run with a broken link or download is recorded in ``runs``, raises an alert and contributes
+    nothing, while the other runs go on. With ``strict`` such a link, or a row that breaks the
+    schema, fails the whole job instead. Loaded files enter the manifest last, so a job that stops
+    is simply started again, and one that finished adds nothing when it is repeated.
+
+    Events come from the ``raw_KIND`` inputs or, given a ``decoder``, from the archives themselves.
     """
     if first_date and last_date and last_date < first_date:
         raise ValueError(f"The range ends on {last_date}, before it starts on {first_date}")
@@ -44,22 +53,28 @@ def daily_match_ingest(
     warehouse = Warehouse(spark, warehouse_dir)
     create_declared_tables(warehouse)
     responses = read_input(spark, data_dir, "web_responses")
-    frames = read_frames(spark, data_dir, EVENT_TABLES)
 
     runs = runs_of(responses.where(_within("ds", *dates)))
-    trace = materialize(trace_links(runs, responses))
+    trace = trace_links(runs, responses, few_runs=any(dates))
+    trace = materialize(fail_on_error(trace) if strict else trace)
     outcomes = run_outcomes(runs, trace)
     outcomes = warehouse.create("runs", outcomes.schema, replace_on=RUN).append(outcomes)
-    downloads = winning_downloads(trace.join(outcomes.where("n_errors = 0"), RUN, "left_semi"))
+    good_links = trace.join(outcomes.where("n_errors = 0"), RUN, "left_semi")
+    downloads = materialize(winning_downloads(good_links))
     archives = downloads.selectExpr("archive_path AS file_path")
 
+    if decoder:
+        frames = _decode_pending(warehouse, downloads, responses, decoder)
+    else:
+        frames = read_frames(spark, data_dir, EVENT_TABLES)
     in_range = _within("file_path", *dates, prefix=f"{LANDING_ROOT}/")
     offered = _pending_rows(warehouse, frames, archives, in_range)
     in_parallel(
         spark,
         [
-            lambda: land(warehouse, downloads, responses),
-            lambda: load_events(warehouse, offered, wide_keys=wide_keys),
+            partial(land, warehouse, downloads, responses),
+            partial(announce_runs, warehouse, outcomes, trace),
+            partial(load_events, warehouse, offered, wide_keys=wide_keys, strict=strict),
         ],
     )
     recordings = [rows.select("file_path") for rows in offered.values()]
@@ -79,6 +94,17 @@ def _within(column: str, first: date | None, last: date | None, prefix: str = ""
     return " AND ".join(bounds)
 
 
+def _decode_pending(
+    warehouse: Warehouse, downloads: DataFrame, responses: DataFrame, decoder: Decoder
+) -> Frames:
+    """Unpack and decode the archives that are not in the manifest, logging how each file went."""
+    processed = manifest(warehouse).read().selectExpr("file_path AS archive_path")
+    pending = downloads.join(processed, "archive_path", "left_anti")
+    frames, receipts = decode(recordings_of(pending, responses), decoder)
+    decoding_log(warehouse).write(receipts)
+    return frames
+
+
 def _pending_rows(warehouse: Warehouse, frames: Frames, archives: DataFrame, scope: str) -> Frames:
     """The rows of the archives' recordings, less those of recordings that are loaded already."""
     folders = archive_folders(archives)
@@ -91,15 +117,18 @@ def _pending_rows(warehouse: Warehouse, frames: Frames, archives: DataFrame, sco
 
 
 def _report(outcomes: DataFrame, downloads: DataFrame, stored: Frames) -> DataFrame:
-    rows_per_table = {
-        f"n_{table.name}": f"sum(n_rows) FILTER (WHERE table_name = '{table.name}')"
-        for table in stored
+    counted = {
+        "n_runs": outcomes,
+        "n_failed_runs": outcomes.where("n_errors > 0"),
+        "n_archives": downloads,
+        **{f"n_{table.name}": rows for table, rows in stored.items()},
     }
-    rows = count_by_table(stored, "ds").groupBy(*named(ds="date(ds)")).agg(*named(**rows_per_table))
+    labelled = union_all(
+        rows.selectExpr("string(ds) AS ds", f"'{name}' AS item") for name, rows in counted.items()
+    )
     return (
-        outcomes.groupBy("ds")
-        .agg(*named(n_runs="count(*)", n_failed_runs="count(failed_step)"))
-        .join(downloads.groupBy("ds").agg(*named(n_archives="count(*)")), "ds", "left")
-        .join(rows, "ds", "left")
-        .fillna(0)
+        labelled.groupBy("ds")
+        .agg(*named(**{name: f"count_if(item = '{name}')" for name in counted}))
+        .where("n_runs > 0")
+        .selectExpr("date(ds) AS ds", *counted)
     )

@@ -25,7 +25,9 @@ BUY_BANDS: Bands = (
     (math.inf, "full_buy"),
 )
 
-_TRADED = {f"player_traded_{part}": f"victim_{part}" for part in ("steam_id", "name", "team", "side")}
+_TRADED = {
+    f"player_traded_{part}": f"victim_{part}" for part in ("steam_id", "name", "team", "side")
+}
 _FRAME_BUCKET = ["file_path", "steam_id", "tick_bucket"]
 
 
@@ -77,14 +79,18 @@ def buys_by_side(rounds: DataFrame, bands: Bands = BUY_BANDS) -> DataFrame:
     return with_buy_types(rounds, bands).selectExpr("*", f"inline(array({sides}))")
 
 
-def thin_frames(frames: DataFrame, rate: int = PARSE_RATE) -> DataFrame:
-    """Keep each player's earliest frame in every ``rate`` ticks of a recording."""
-    return first_per_key(_bucketed(frames, rate), _FRAME_BUCKET, ["tick", "row_num"])
+def thin_frames(frames: DataFrame, rate: int = PARSE_RATE, exempt: str = "false") -> DataFrame:
+    """Keep each player's earliest frame in every ``rate`` ticks of a recording.
+
+    Frames without a tick or a player cannot be thinned and all stay, as do the ``exempt`` ones.
+    """
+    stays = f"NOT {present('tick', 'steam_id')} OR ({exempt})"
+    return first_per_key(_bucketed(frames, rate), _FRAME_BUCKET, ["tick", "row_num"], stays)
 
 
 def thin_and_count_frames(frames: DataFrame, *columns: str, rate: int = PARSE_RATE) -> DataFrame:
     """The ``columns`` of :func:`thin_frames`, with the ``n_frames`` that each frame stands for."""
-    narrow = frames.select(*ROW_ID, "steam_id", "tick", *columns)
+    narrow = frames.where(present("tick", "steam_id")).select(*ROW_ID, "steam_id", "tick", *columns)
     kept = ["row_num", "tick", *columns]
     earliest = f"min(struct(tick, row_num, {', '.join(columns)}))"
     return (
@@ -98,8 +104,7 @@ def thin_and_count_frames(frames: DataFrame, *columns: str, rate: int = PARSE_RA
 def _bucketed(frames: DataFrame, rate: int) -> DataFrame:
     if rate < 1:
         raise ValueError(f"The rate must be at least one tick, got {rate}")
-    usable = frames.where(present("tick", "steam_id"))
-    return usable.selectExpr("*", f"int(floor(tick / {rate})) AS tick_bucket")
+    return frames.selectExpr("*", f"int(floor(tick / {rate})) AS tick_bucket")
 
 
 def team_frames(player_frames: DataFrame) -> DataFrame:

@@ -6,25 +6,24 @@ tables are written independently, so a load that stopped is repaired by running
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replaylake.functions.paths import date_segment
 from replaylake.functions.sql import named
-from replaylake.operators.conform import SchemaMismatch, breaks_any, declared_rules
+from replaylake.operators.conform import (
+    SchemaMismatch,
+    breaks_any,
+    broken_rules,
+    declared_rules,
+    rejection,
+)
 from replaylake.operators.joins import union_all
 from replaylake.operators.keyed import ROW_ID, insert_ignore
 from replaylake.plans.ingest import derive
 from replaylake.plans.ingest.recordings import archive_folders, offered_rows, stamp
-from replaylake.plans.ingest.tables import (
-    create_declared_tables,
-    event_table,
-    quarantine,
-    rejected_rows,
-    stored_rivals,
-)
+from replaylake.plans.ingest.tables import create_declared_tables, event_table, stored_rivals
 from replaylake.runtime import in_parallel
 from replaylake.schemas import (
     BOMB_EVENTS,
@@ -40,7 +39,7 @@ from replaylake.schemas import (
     EventTable,
 )
 from replaylake.sources.inputs import read_frame, read_input
-from replaylake.sources.warehouse import Warehouse
+from replaylake.sources.warehouse import Table, Warehouse
 
 Frames = Mapping[EventTable, DataFrame]
 
@@ -61,6 +60,25 @@ _DERIVATIONS: Mapping[EventTable, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+@dataclass(frozen=True)
+class Load:
+    """A finished load: the batch that it wrote to each table."""
+
+    tables: Mapping[EventTable, Table]
+    batches: Mapping[EventTable, str]
+
+    def stored(self) -> Frames:
+        """The rows that the load added."""
+        return {kind: table.read([self.batches[kind]]) for kind, table in self.tables.items()}
+
+    def quarantined(self) -> Frames:
+        """The rows that the load refused, stamped, as often as they were offered."""
+        return {
+            kind: stamp(table.read_quarantine([self.batches[kind]]))
+            for kind, table in self.tables.items()
+        }
+
+
 def read_frames(spark: SparkSession, data_dir: str, tables: Sequence[EventTable]) -> Frames:
     """Read the parser's output for each of ``tables``, checked against its declared columns."""
     reads = [partial(read_frame, spark, data_dir, table) for table in tables]
@@ -76,64 +94,62 @@ def read_offered(spark: SparkSession, data_dir: str, tables: Sequence[EventTable
 
 def load_events(
     warehouse: Warehouse, offered: Frames, *, wide_keys: bool = False, strict: bool = False
-) -> Frames:
-    """Load stamped rows into their tables, all at once, and return the rows added to each.
+) -> Load:
+    """Load stamped rows into their tables, all at once. Each table reads its rows a single time.
 
     With ``wide_keys`` events that share a tick are told apart and all kept. With ``strict`` a
     row that breaks the schema stops the load before anything is written.
     """
-    rejected = union_all(
-        rejected_rows(table.name, rows, declared_rules(table)) for table, rows in offered.items()
+    if strict:
+        _refuse_broken_rows(offered)
+    tables = {declared: event_table(warehouse, declared) for declared in offered}
+    inserts = (
+        partial(_insert, table, declared, offered[declared], wide_keys)
+        for declared, table in tables.items()
     )
-    if strict and (row := rejected.first()):
-        raise SchemaMismatch(f"{row.table_name} row {row.row_num} of {row.file_path}: {row.reason}")
-    inserts = [
-        partial(_insert, warehouse, table, rows, table.wide_key if wide_keys else table.key)
+    return Load(tables, dict(zip(tables, in_parallel(warehouse.spark, inserts))))
+
+
+def _refuse_broken_rows(offered: Frames) -> None:
+    faults = union_all(
+        rows.where(breaks_any(declared_rules(table))).selectExpr(
+            f"'{table.name}' AS kind", *ROW_ID, f"{broken_rules(declared_rules(table))} AS reason"
+        )
         for table, rows in offered.items()
-    ]
-    _, *added = in_parallel(warehouse.spark, [partial(quarantine, warehouse, rejected), *inserts])
-    return dict(zip(offered, added))
+    )
+    if row := faults.first():
+        raise SchemaMismatch(f"{row.kind} row {row.row_num} of {row.file_path}: {row.reason}")
 
 
-def _insert(
-    warehouse: Warehouse, declared: EventTable, offered: DataFrame, key: Sequence[str]
-) -> DataFrame:
+def _insert(table: Table, declared: EventTable, offered: DataFrame, wide_keys: bool) -> str:
+    rules = declared_rules(declared)
     rows = _DERIVATIONS[declared](offered) if declared in _DERIVATIONS else offered
-    rows = rows.where(f"NOT {breaks_any(declared_rules(declared))}")
+    rows = rows.selectExpr("*", f"{breaks_any(rules)} AS refused")
     if declared is ALL_PLAYER_FRAMES:
-        rows = derive.thin_frames(rows)
-    table = event_table(warehouse, declared)
-    return table.append(insert_ignore(rows, stored_rivals(table, offered), key, ROW_ID))
+        rows = derive.thin_frames(rows, exempt="refused")
+    key = declared.wide_key if wide_keys else declared.key
+    rows = insert_ignore(rows, stored_rivals(table, offered), key, ROW_ID, exempt="refused")
+    verdict = rejection("refused", broken_rules(rules))
+    return table.write(rows.selectExpr("*", f"{verdict} AS rejection"))
 
 
-def account_for_rows(warehouse: Warehouse, offered: Frames, added: Frames) -> DataFrame:
+def account_for_rows(offered: Frames, load: Load) -> DataFrame:
     """Count, per table and date, the offered rows that were quarantined, ignored and stored."""
-    recording, day = ["table_name", "file_path"], ["table_name", "ds"]
-    refused = warehouse.read("quarantine").groupBy(*recording).agg(*named(n_refused="count(*)"))
+    fates = {"offered": offered, "quarantined": load.quarantined(), "stored": load.stored()}
+    labelled = union_all(
+        rows.selectExpr(f"'{table.name}' AS table_name", "ds", f"'{fate}' AS fate")
+        for fate, frames in fates.items()
+        for table, rows in frames.items()
+    )
     return (
-        count_by_table(offered, "file_path")
-        .join(refused, recording, "left")
-        .groupBy("table_name", *named(ds=date_segment()))
-        .agg(*named(n_offered="sum(n_rows)", n_quarantined="coalesce(sum(n_refused), 0)"))
-        .join(count_by_table(added, "ds"), day, "left")
+        labelled.groupBy("table_name", "ds")
+        .agg(*named(**{f"n_{fate}": f"count_if(fate = '{fate}')" for fate in fates}))
         .selectExpr(
-            *day,
-            "n_offered",
-            "n_quarantined",
-            "n_offered - n_quarantined - coalesce(n_rows, 0) AS n_ignored",
-            "coalesce(n_rows, 0) AS n_stored",
+            "* EXCEPT (n_stored)", "n_offered - n_quarantined - n_stored AS n_ignored", "n_stored"
         )
     )
 
 
-def count_by_table(frames: Frames, column: str) -> DataFrame:
-    """Count the rows, as ``n_rows``, per ``table_name`` and value of ``column``."""
-    labelled = union_all(
-        rows.selectExpr(f"'{table.name}' AS table_name", column) for table, rows in frames.items()
-    )
-    return labelled.groupBy("table_name", column).agg(*named(n_rows="count(*)"))
-
-
 def load_recordings(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, wide_keys: bool = False
 ) -> DataFrame:
@@ -141,7 +157,7 @@ def load_recordings(
     warehouse = Warehouse(spark, warehouse_dir)
     create_declared_tables(warehouse)
     offered = read_offered(spark, data_dir, EVENT_TABLES)
-    return account_for_rows(warehouse, offered, load_events(warehouse, offered, wide_keys=wide_keys))
+    return account_for_rows(offered, load_events(warehouse, offered, wide_keys=wide_keys))
 
 
 def load_table(
@@ -219,6 +235,6 @@ def build_team_frames(
     table = event_table(Warehouse(spark, warehouse_dir), TEAM_FRAMES)
     stored = stored_rivals(table, stamp(player_frames))
     frames = derive.team_frames(player_frames)
-    table.append(insert_ignore(frames, stored, TEAM_FRAMES.key, ["file_path"]))
+    table.write(insert_ignore(frames, stored, TEAM_FRAMES.key, ["file_path"]))
     leading = ["match_id", "round_num", "tick"]
     return table.read().selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")

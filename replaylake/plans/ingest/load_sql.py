@@ -90,7 +90,8 @@ _STRENGTHS = ", ".join(
     min(team_name) FILTER (side = '{side}') AS {prefix}_team_name,
     coalesce(sum(equipment_value) FILTER (side = '{side}' AND is_alive), 0)::INT AS {prefix}_eq_val,
     (count(*) FILTER (side = '{side}' AND is_alive))::INT AS {prefix}_alive_players,
-    coalesce(sum(total_utility) FILTER (side = '{side}' AND is_alive), 0)::INT AS {prefix}_utility"""
+    coalesce(sum(total_utility) FILTER (side = '{side}' AND is_alive), 0)::INT AS {prefix}_utility
+    """
     for side, prefix in (("CT", "ct"), ("T", "t"))
 )
 
@@ -103,4 +104,5 @@ frames AS (
     SELECT file_path, {MATCH_ID} AS match_id, round_num, tick, {DS} AS ds,
            min(seconds) FILTER (NOT isnan(seconds)) AS seconds, {_STRENGTHS}
     FROM players GROUP BY file_path, round_num, tick)
-SELECT * EXCLUDE (file_path) FROM frames {first_per_key("match_id, round_num, tick", "file_path")}"""
+SELECT * EXCLUDE (file_path) FROM frames
+{first_per_key("match_id, round_num, tick", "file_path")}"""

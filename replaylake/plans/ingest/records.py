@@ -1,117 +1,94 @@
 """Recordings exported as JSON lines: sorting the lines by kind and binding them to their schema."""
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.functions import json_lines
-from replaylake.functions.sql import literal, named, one_of, over
+from replaylake.functions.sql import named, one_of, over
+from replaylake.operators.conform import rejection
 from replaylake.operators.joins import ValueSet
 from replaylake.operators.keyed import ROW_ID
 from replaylake.plans.ingest.recordings import stamp
-from replaylake.plans.ingest.tables import quarantine
-from replaylake.runtime import in_parallel, materialize
+from replaylake.runtime import in_parallel, materialize_by
 from replaylake.schemas import DAMAGES, EVENT_TABLES, MAX_TEXT_LENGTH, EventTable
 from replaylake.sources.inputs import read_input
-from replaylake.sources.warehouse import Warehouse
+from replaylake.sources.warehouse import Table, Warehouse
 
 KINDS = tuple(table.name for table in EVENT_TABLES)
 
-# Why a line is refused. The first that applies is reported.
-REJECT_REASONS = ("unknown_field", "bad_value", "too_long", "null_flag")
 
-_NOT_BOUND = "unbound"
+def with_route(records: DataFrame) -> DataFrame:
+    """Add the ``route`` that each line takes.
 
-
-def parse_lines(records: DataFrame) -> DataFrame:
-    """Add each line's ``fields``, its ``kind``, and the ``route`` that it takes.
-
-    The route is the kind if a table exists for it, ``other`` if not, and ``malformed`` for a line
-    that is not one JSON object.
+    That is its kind if a table exists for it, ``other`` if not, and ``malformed`` for a line that
+    is not one JSON object.
     """
-    kind = json_lines.as_text(json_lines.field("fields", "'kind'"))
+    route = f"""CASE WHEN head IS NULL THEN 'malformed'
+                     WHEN {one_of("head.kind", KINDS)} THEN head.kind ELSE 'other' END"""
     # Behind a generator the line is parsed once; a plain column is parsed again in every filter.
-    fields = f"explode(array({json_lines.parse_object('json_text')}))"
-    return (
-        records.selectExpr("*", f"{fields} AS fields")
-        .selectExpr("*", f"{kind} AS kind")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN fields IS NULL THEN 'malformed'
-                     WHEN {one_of("kind", KINDS)} THEN kind ELSE 'other' END AS route""",
-        )
+    head = f"explode(array({json_lines.peek('json_text', 'kind')}))"
+    return records.selectExpr("*", f"{head} AS head").selectExpr(
+        *records.columns, f"{route} AS route"
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` to parsed lines. It is null if the line fits its kind's schema."""
-    declared = {
-        table.name: {
-            **{name: _NOT_BOUND for name in ("kind", "match_id")},
-            **{column.name: _NOT_BOUND for column in table.stray},
-            **_bound_types(table),
-        }
-        for table in EVENT_TABLES
+def bind_lines(lines: DataFrame, table: EventTable) -> DataFrame:
+    """Give JSON objects the stamps and typed columns of ``table``, and misfits a ``rejection``."""
+    stored = table.stored_schema
+    types = {column.name: stored[column.name].dataType.simpleString() for column in table.parsed}
+    values = {
+        name: json_lines.as_type(json_lines.field("fields", name), type_name)
+        for name, type_name in types.items()
     }
-    types = f"from_json({literal(json.dumps(declared))}, 'map<string, map<string, string>>')[kind]"
-    unknown_field, bad_value, too_long, null_flag = range(len(REJECT_REASONS))
-    type_names = f"transform(map_keys(fields), name -> types[{json_lines.as_text('name')}])"
-    field_faults = f"""zip_with(map_values(fields), {type_names}, (value, type_name) ->
-        CASE WHEN type_name IS NULL THEN {unknown_field}
-             WHEN type_name = '{_NOT_BOUND}' OR {json_lines.is_gap("value")} THEN NULL
-             WHEN NOT {json_lines.fits("value", "type_name")} THEN {bad_value}
-             WHEN type_name = 'string'
-                  AND length({json_lines.as_text("value")}) > {MAX_TEXT_LENGTH} THEN {too_long}
-        END)"""
-    flags = "map_keys(map_filter(types, (name, type_name) -> type_name = 'boolean'))"
-    lacks_flag = f"exists({flags}, flag -> {json_lines.is_gap(json_lines.field('fields', 'flag'))})"
-    first_fault = f"coalesce(array_min({field_faults}), if({lacks_flag}, {null_flag}, NULL))"
-    reasons = f"array({', '.join(map(literal, REJECT_REASONS))})"
-    return lines.selectExpr("*", f"{types} AS types").selectExpr(
-        "* EXCEPT (types)", f"get({reasons}, {first_fault}) AS reject_reason"
+    if table is DAMAGES:
+        values["zoom_level"] = f"coalesce({values['zoom_level']}, 0)"
+    ignored = ["kind", "match_id", *(column.name for column in table.stray)]
+    reason = _first_fault(types, ignored)
+    verdict = rejection("reason IS NOT NULL", "reason", record="json_text")
+    return (
+        stamp(lines)
+        .selectExpr("*", f"{json_lines.parse_fields('json_text', types)} AS fields")
+        .selectExpr(
+            *ROW_ID,
+            "ds",
+            "match_id",
+            *(f"{value} AS {name}" for name, value in values.items()),
+            f"transform(array({reason}), reason -> {verdict})[0] AS rejection",
+        )
     )
 
 
-def bind_lines(judged: DataFrame, table: EventTable) -> DataFrame:
-    """Give judged lines the typed columns of ``table``; in a rejected line they are all null."""
-    columns = {
-        name: json_lines.as_type(json_lines.field("fields", literal(name)), type_name)
-        for name, type_name in _bound_types(table).items()
-    }
-    if table is DAMAGES:
-        columns["zoom_level"] = f"coalesce({columns['zoom_level']}, 0)"
-    return stamp(judged).selectExpr(
-        *ROW_ID,
-        "reject_reason",
-        "ds",
-        "match_id",
-        *(f"if(reject_reason IS NULL, {value}, NULL) AS {name}" for name, value in columns.items()),
-    )
+def _first_fault(types: Mapping[str, str], ignored: list[str]) -> str:
+    """Why a line with parsed ``fields`` is refused, or null if it fits."""
 
+    def any_value(type_name: str, test: Callable[[str], str]) -> str:
+        values = [json_lines.field("fields", name) for name in types if types[name] == type_name]
+        return f"exists(array({', '.join(values)}), it -> {test('it')})" if values else "false"
 
-def store_lines(warehouse: Warehouse, judged: DataFrame, tables: Sequence[EventTable]) -> None:
-    """Append the lines that fit to ``exported_KIND``, and quarantine the rest with their text."""
+    def any_misfit(type_name: str) -> str:
+        return any_value(type_name, lambda value: f"NOT {json_lines.fits(value, type_name)}")
 
-    def store(table: EventTable) -> None:
-        accepted = judged.where(f"route = '{table.name}' AND reject_reason IS NULL")
-        typed = bind_lines(accepted, table).drop("reject_reason")
-        warehouse.create(f"exported_{table.name}", typed.schema).append_new(typed, ROW_ID)
+    def is_too_long(value: str) -> str:
+        return f"length({json_lines.as_text(value)}) > {MAX_TEXT_LENGTH}"
 
-    misfits = judged.where(one_of("route", (table.name for table in tables))).where(
-        "reject_reason IS NOT NULL"
-    )
-    rejected = stamp(misfits).selectExpr(
-        "*", "route AS table_name", "reject_reason AS reason", "json_text AS record"
-    )
-    writes = [partial(store, table) for table in tables]
-    in_parallel(warehouse.spark, [*writes, partial(quarantine, warehouse, rejected)])
+    is_known = one_of("name", [*types, *ignored])
+    return f"""
+        CASE WHEN NOT forall(json_object_keys(json_text), name -> {is_known}) THEN 'unknown_field'
+             WHEN {" OR ".join(map(any_misfit, sorted(set(types.values()))))} THEN 'bad_value'
+             WHEN {any_value("string", is_too_long)} THEN 'too_long'
+             WHEN {any_value("boolean", json_lines.is_gap)} THEN 'null_flag' END"""
 
 
-def _bound_types(table: EventTable) -> dict[str, str]:
-    stored = table.stored_schema
-    return {column.name: stored[column.name].dataType.simpleString() for column in table.parsed}
+def store_lines(warehouse: Warehouse, lines: DataFrame, declared: EventTable) -> Table:
+    """Add the routed lines of one kind to ``exported_KIND``, quarantining those that do not fit."""
+    bound = bind_lines(lines.where(f"route = '{declared.name}'"), declared)
+    table = warehouse.create(
+        f"exported_{declared.name}", bound.drop("rejection").schema, quarantine=True
+    )
+    table.write_new(bound, ROW_ID)
+    return table
 
 
 def split_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -120,14 +97,10 @@ def split_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     One malformed line makes its recording unreadable. Such a recording is skipped whole, counted
     under the kind ``unreadable`` and listed in ``skipped_recordings``.
     """
-    judged = judge_lines(parse_lines(records.distinct()))
-    # Staged by route, so that each of the writes below reads only its own lines.
-    staging = Warehouse(warehouse.spark).create("lines", judged.schema, partition_by=["route"])
-    lines = staging.append(judged)
-
-    unreadable = ValueSet(lines.where("route = 'malformed'").select("file_path"))
-    store_lines(warehouse, unreadable.remove(lines), EVENT_TABLES)
+    lines = materialize_by(with_route(records.distinct()), "route")
+    readable = ValueSet(lines.where("route = 'malformed'").select("file_path")).remove(lines)
 
+    # A recording has one row per route here, so the window is small.
     is_unreadable = f"bool_or(route = 'malformed') {over(['file_path'])}"
     summary = (
         lines.groupBy("file_path", "route")
@@ -138,17 +111,21 @@ def split_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         .agg(*named(n_records="sum(n)", first_row="min(low)", last_row="max(high)"))
     )
     skipped = summary.where("kind = 'unreadable'").drop("kind")
-    warehouse.create("skipped_recordings", skipped.schema).append_new(skipped, ["file_path"])
+    skip_list = warehouse.create("skipped_recordings", skipped.schema)
+    writes = [partial(store_lines, warehouse, readable, table) for table in EVENT_TABLES]
+    in_parallel(warehouse.spark, [*writes, partial(skip_list.write_new, skipped, ["file_path"])])
     return summary
 
 
-def conform_records(warehouse: Warehouse, records: DataFrame, table: EventTable) -> DataFrame:
-    """Bind and store the lines of one kind, each judged on its own, and return all of them."""
-    could_be_kind = f"contains(json_text, '{table.name}') OR contains(json_text, '\\\\u')"
-    lines = parse_lines(records.where(could_be_kind).distinct()).where(f"kind = '{table.name}'")
-    judged = materialize(judge_lines(lines))
-    store_lines(warehouse, judged, [table])
-    return bind_lines(judged, table)
+def conform_records(warehouse: Warehouse, records: DataFrame, declared: EventTable) -> DataFrame:
+    """Store the lines of one kind, each judged on its own, and list all with their verdict.
+
+    A refused line has a ``reject_reason`` and no values.
+    """
+    could_be_kind = f"contains(json_text, '{declared.name}') OR contains(json_text, '\\\\u')"
+    table = store_lines(warehouse, with_route(records.where(could_be_kind).distinct()), declared)
+    refused = table.read_quarantine().selectExpr(*ROW_ID, "reason AS reject_reason").distinct()
+    return stamp(refused).unionByName(table.read(), allowMissingColumns=True)
 
 
 def split_parser_records(

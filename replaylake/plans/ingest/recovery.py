@@ -57,8 +57,8 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     create_declared_tables(warehouse)
     offered = read_offered(spark, data_dir, EVENT_TABLES)
     finished = (BOMB_EVENTS, DAMAGES, FLASHES, GRENADES)
-    before = load_events(warehouse, {table: offered[table] for table in finished})
-    added = load_events(warehouse, offered)
+    before = load_events(warehouse, {table: offered[table] for table in finished}).stored()
+    added = load_events(warehouse, offered).stored()
     written = union_all(
         rows.selectExpr(
             f"'{table.name}' AS table_name",

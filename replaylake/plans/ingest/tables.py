@@ -1,12 +1,8 @@
-"""The tables that loads write to, and the rules for adding to each."""
-
-from collections.abc import Sequence
+"""The tables that loads write to."""
 
 from pyspark.sql import DataFrame
 
-from replaylake.operators.conform import Rule, breaks_any, broken_rules
 from replaylake.operators.joins import ValueSet
-from replaylake.operators.keyed import ROW_ID
 from replaylake.schemas import DECLARED_TABLES, EventTable
 from replaylake.sources.warehouse import Table, Warehouse
 
@@ -14,7 +10,11 @@ from replaylake.sources.warehouse import Table, Warehouse
 def event_table(warehouse: Warehouse, declared: EventTable) -> Table:
     """Open an event table, creating it if absent: one folder per date, files sorted by key."""
     return warehouse.create(
-        declared.name, declared.stored_schema, partition_by=["ds"], sort_by=declared.key
+        declared.name,
+        declared.stored_schema,
+        partition_by=["ds"],
+        sort_by=declared.key,
+        quarantine=bool(declared.parsed),
     )
 
 
@@ -25,33 +25,11 @@ def create_declared_tables(warehouse: Warehouse) -> None:
 
 
 def stored_rivals(table: Table, incoming: DataFrame, column: str = "match_id") -> DataFrame:
-    """The stored rows that share ``column`` with an incoming row, and so may hold its key.
+    """The stored rows that may share ``column`` with an incoming row, and so may hold its key.
 
     No key contains the date, so a conflict may lie in any partition. Narrowing the table to the
     incoming matches keeps a day's load from shuffling the keys of all history.
     """
-    if not table.batches():
-        return table.read()
-    return ValueSet(incoming.select(column)).keep(table.read())
-
-
-def rejected_rows(name: str, offered: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The stamped rows that break one of ``rules``, in the shape that :func:`quarantine` takes."""
-    return offered.where(breaks_any(rules)).selectExpr(
-        f"'{name}' AS table_name",
-        "ds",
-        "match_id",
-        *ROW_ID,
-        f"{broken_rules(rules)} AS reason",
-        "to_json(struct(* EXCEPT (ds, match_id, file_path, row_num))) AS record",
-    )
-
-
-def quarantine(warehouse: Warehouse, rejected: DataFrame) -> None:
-    """Keep refused rows, as JSON, with their reason. A rerun adds none of them again."""
-    table = warehouse.create(
-        "quarantine",
-        "table_name string, ds string, match_id string, file_path string, row_num bigint,"
-        " reason string, record string",
-    )
-    table.append_new(rejected.hint("rebalance"), ["table_name", *ROW_ID])
+    batches = table.batches()
+    stored = table.read(batches)
+    return ValueSet(incoming.select(column)).narrow(stored) if batches else stored

@@ -109,7 +109,7 @@ def approx_active_players(
     table = Warehouse(spark, warehouse_dir).create(
         "player_sketches", sketches.schema, replace_on=["map_name", "ds"]
     )
-    table.append(sketches)
+    table.write(sketches)
     return active_players(table.read())
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from replaylake.functions.sql import named, over
 from replaylake.game import BOT_ID
 from replaylake.operators.graphs import connected_components, count_linked, shortest_routes
-from replaylake.operators.ordered import lower_median, rank_values
+from replaylake.operators.ordered import middle_values
 from replaylake.plans.analytics.positions import PLAYER_ROUND, visits
 from replaylake.runtime import materialize
 from replaylake.sources.inputs import read_input
@@ -58,10 +58,9 @@ def quickest_rotations(frames: DataFrame, min_moves: int = MIN_MOVES) -> DataFra
     )
     link = ["graph", "source", "target"]
     links = (
-        rank_values(moves, link, "ticks")
+        middle_values(materialize(moves), link, "ticks")
         .where(f"n_total >= {min_moves}")
-        .groupBy(*link)
-        .agg(*named(cost=lower_median("ticks")))
+        .selectExpr(*link, "lower AS cost")
     )
     return shortest_routes(links).toDF(
         "map_name", "from_place", "to_place", "total_ticks", "n_links"

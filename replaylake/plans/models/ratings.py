@@ -39,7 +39,9 @@ def bradley_terry(rounds: DataFrame, prior: float = PRIOR_RESULTS) -> DataFrame:
         "id",
     )
     surprising_wins = f"sum(won / (1 + exp(value - opposite))) + {prior} / (1 + exp(max(value)))"
-    surprising_losses = f"sum(lost / (1 + exp(opposite - value))) + {prior} / (1 + exp(-max(value)))"
+    surprising_losses = (
+        f"sum(lost / (1 + exp(opposite - value))) + {prior} / (1 + exp(-max(value)))"
+    )
     balanced = named(value=f"max(value) + ln(({surprising_wins}) / ({surprising_losses})) / 2")
 
     def step(strengths: DataFrame) -> DataFrame:

@@ -57,9 +57,12 @@ def most_similar(kills: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
         nearest_by_cosine(materialize(_as_vectors(profiles)), k)
         .join(profiles, "id")
         .join(profiles.toDF("neighbour_id", "other"), "neighbour_id")
-        .selectExpr("id", "neighbour_id", f"aggregate({products}, 0d, (a, b) -> a + b) AS similarity")
+        .withColumn("similarity", F.expr(f"aggregate({products}, 0d, (a, b) -> a + b)"))
         .selectExpr(
-            "id AS steam_id", f"row_number() {ranking} AS neighbour_no", "neighbour_id", "similarity"
+            "id AS steam_id",
+            f"row_number() {ranking} AS neighbour_no",
+            "neighbour_id",
+            "similarity",
         )
     )
 
@@ -89,7 +92,7 @@ def playing_styles(kills: DataFrame, k: int = N_STYLES) -> DataFrame:
             *named(**{share: f"count_if({share}) / count(*)" for share in STYLE_TRAITS}),
         )
         .where(f"n_kills >= {MIN_KILLS}"),
-        **{share: f"if(min({share}) < max({share}), stddev_pop({share}), 1)" for share in STYLE_TRAITS},
+        **{name: f"if(min({name}) < max({name}), stddev_pop({name}), 1)" for name in STYLE_TRAITS},
     )
     # Distances do not depend on the means, so dividing by the deviations is enough.
     features = ", ".join(f"{share} / {spread[share]:.17e}d" for share in STYLE_TRAITS)

@@ -70,6 +70,8 @@ def describe_attacks(frames: DataFrame, grenades: DataFrame, rounds: DataFrame)
     routes = f"transform(concat({', '.join(f'at_{n}' for n in phases)}), units -> units / {_UNITS})"
     timings = [f"coalesce(thrown_{n}, 0) / {_GRENADES}" for n in phases]
     timings.append(f"greatest(least(first_grenade, {N_PHASES * PHASE_SECONDS}), 0) / {_SECONDS}")
+    # Rounded below, so that equal attacks stay equal in whatever order their frames are summed.
+    features = f"concat({routes}, array({', '.join(timings)}))"
     return (
         formations.join(shuffled(outcomes.where(present("team", "map_name"))), ROUND_KEY)
         .join(shuffled(utility), ROUND_KEY, "left")
@@ -77,7 +79,7 @@ def describe_attacks(frames: DataFrame, grenades: DataFrame, rounds: DataFrame)
             *outcomes.columns,
             "target",
             "first_grenade",
-            f"concat({routes}, array({', '.join(timings)})) AS features",
+            f"transform({features}, feature -> rint(feature * 100) / 100) AS features",
         )
         .where(f"forall(features, feature -> {finite('feature')})")
     )

@@ -102,7 +102,8 @@ def round_win_model(
         *(f"{side}_{column}" for side in ("ct", "t") for column in known),
         "winning_side = 'CT' AS ct_won",
     )
-    scored = backtest(Warehouse(spark, warehouse_dir), "round_win", examples, START_FEATURES, cutoff)
+    warehouse = Warehouse(spark, warehouse_dir)
+    scored = backtest(warehouse, "round_win", examples, START_FEATURES, cutoff)
     return scored.select(*ROUND_KEY, "ct_won", "p_ct_win")
 
 
@@ -113,7 +114,8 @@ def live_win_probability(
     cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Give the defenders' chance after every death, for win-probability curves."""
-    states = round_states(*read_inputs(spark, data_dir, "raw_kills", "raw_bomb_events", "raw_rounds"))
+    inputs = read_inputs(spark, data_dir, "raw_kills", "raw_bomb_events", "raw_rounds")
+    states = round_states(*inputs)
     scored = backtest(Warehouse(spark, warehouse_dir), "live_win", states, LIVE_FEATURES, cutoff)
     return scored.selectExpr(
         *ROW_ID,

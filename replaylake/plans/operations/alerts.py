@@ -59,10 +59,30 @@ def success_messages(attempts: DataFrame, links: DataFrame) -> DataFrame:
 def raise_alerts(warehouse: Warehouse, name: str, messages: DataFrame) -> DataFrame:
     """Append the messages of attempts that have no alert yet, and return the whole table."""
     table = warehouse.create(name, messages.schema)
-    table.append_new(messages, ["attempt_id"])
+    table.write_new(messages, ["attempt_id"])
     return table.read()
 
 
+def announce_runs(warehouse: Warehouse, outcomes: DataFrame, trace: DataFrame) -> None:
+    """Raise the daily job's own alerts in ``run_alerts``, which need no scheduler's log.
+
+    A run reports the step at which it failed, or else its download links. An attempt is known by
+    its run and outcome, so a repeated run raises an alert only if it ends differently.
+    """
+    attempts = outcomes.selectExpr(
+        "xxhash64(site, ds, failed_step) AS attempt_id",
+        "site AS dag_id",
+        "site",
+        f"coalesce(failed_step, '{ANNOUNCED_TASK}') AS task_id",
+        "nvl2(failed_step, 'failed', 'success') AS task_state",
+        "CAST(ds AS TIMESTAMP_NTZ) AS execution_date",
+        f"{literal(f'{warehouse.root}/runs')} AS log_url",
+    )
+    columns = ["attempt_id", "dag_id", "message"]
+    failures, successes = failure_messages(attempts), success_messages(attempts, trace)
+    raise_alerts(warehouse, "run_alerts", failures.select(columns).union(successes.select(columns)))
+
+
 def failure_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

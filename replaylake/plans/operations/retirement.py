@@ -18,7 +18,7 @@ def manifest(warehouse: Warehouse) -> Table:
 def mark_processed(warehouse: Warehouse, files: DataFrame) -> None:
     """Enter the archives and recordings among ``files`` in the manifest, each once."""
     entries = _tracked(files.select("file_path").distinct())
-    manifest(warehouse).append_new(entries, ["file_path"])
+    manifest(warehouse).write_new(entries, ["file_path"])
 
 
 def pending_files(warehouse: Warehouse, listing: DataFrame) -> DataFrame:
@@ -59,9 +59,10 @@ def retire_processed_files(
 ) -> DataFrame:
     """Enter loaded files in the manifest, and list every file as processed or still pending."""
     warehouse = Warehouse(spark, warehouse_dir)
-    states = file_states(*read_inputs(spark, data_dir, "landed_files", "task_attempts"))
+    listing, attempts = read_inputs(spark, data_dir, "landed_files", "task_attempts")
+    states = file_states(listing, attempts)
     mark_processed(warehouse, states.where("processed"))
-    entered = manifest(warehouse).read().selectExpr("file_path", "true AS entered")
-    return states.join(entered, "file_path", "left").selectExpr(
-        "* EXCEPT (processed, entered)", "processed AND entered IS NOT NULL AS processed"
+    pending = pending_files(warehouse, listing).selectExpr("file_path", "true AS is_pending")
+    return states.join(pending, "file_path", "left").selectExpr(
+        "* EXCEPT (processed, is_pending)", "processed AND is_pending IS NULL AS processed"
     )

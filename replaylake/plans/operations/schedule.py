@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.functions.paths import index_url
 from replaylake.functions.sql import named, seconds_between
+from replaylake.operators.ordered import scan
 from replaylake.sources.inputs import read_input
 
 SCHEDULE_START = date(2022, 1, 1)
 RUN_TIME_LIMIT = timedelta(minutes=240)
+MAX_ACTIVE_TASKS = 4
 FINAL_TASK = "clean_up"
 
 
@@ -76,6 +78,36 @@ def run_health(attempts: DataFrame, time_limit: timedelta = RUN_TIME_LIMIT) -> D
     )
 
 
+def peak_concurrency(attempts: DataFrame, limit: int = MAX_ACTIVE_TASKS) -> DataFrame:
+    """The most tasks that each job had running at once, per day on which it started one.
+
+    Starts and ends become steps of +1 and -1 that are summed in time order, so attempts are never
+    paired. An attempt runs up to, and not at, its end; one without both times is left out.
+    """
+    steps = (
+        attempts.where("started_at < ended_at")
+        .select("attempt_id", "dag_id", "started_at", "ended_at")
+        .distinct()
+        .selectExpr("dag_id", "stack(2, started_at, 1, ended_at, -1) AS (moment, step)")
+        .groupBy("dag_id", "moment")
+        .agg(*named(step="sum(step)", n_started="count_if(step = 1)"))
+    )
+    hour = "24 * unix_date(date(moment)) + hour(moment)"
+    return (
+        scan(steps, ["dag_id"], ["moment"], hour, totals={"running": "step"})
+        .where("n_started > 0")
+        .groupBy("dag_id", *named(start_date="date(moment)"))
+        .agg(
+            *named(
+                n_attempts="sum(n_started)",
+                peak_tasks="max(running)",
+                peak_at="min_by(moment, struct(-running, moment))",
+                over_limit=f"max(running) > {limit}",
+            )
+        )
+    )
+
+
 def catch_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dates that each site still has to run, with the index address to fetch."""
     return unfinished_dates(read_input(spark, data_dir, "task_attempts"))
@@ -84,3 +116,8 @@ def catch_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on every scheduled run, and whether it kept to the time limit."""
     return run_health(read_input(spark, data_dir, "task_attempts"))
+
+
+def task_concurrency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each job's daily peak of running tasks, and whether a catch-up broke its limit."""
+    return peak_concurrency(read_input(spark, data_dir, "task_attempts"))

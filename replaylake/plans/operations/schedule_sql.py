@@ -1,4 +1,4 @@
-"""The catch-up plan and the health of runs in DuckDB SQL."""
+"""The catch-up plan, the health of runs and their concurrency in DuckDB SQL."""
 
 CATCH_UP_PLAN = """
 WITH calendar AS (
@@ -27,3 +27,14 @@ SELECT dag_id, ds,
        first(task_id ORDER BY task_time DESC, task_id) FILTER (task_time IS NOT NULL)
            AS slowest_task
 FROM attempts GROUP BY dag_id, ds"""
+
+TASK_CONCURRENCY_REPORT = """
+WITH timed AS (SELECT DISTINCT * FROM task_attempts WHERE started_at < ended_at),
+starts AS (
+    SELECT dag_id, a.started_at, count(*) AS running FROM timed a JOIN timed b USING (dag_id)
+    WHERE b.started_at <= a.started_at AND a.started_at < b.ended_at
+    GROUP BY dag_id, a.attempt_id, a.started_at)
+SELECT dag_id, started_at::DATE AS start_date, count(*) AS n_attempts, max(running) AS peak_tasks,
+       first(started_at ORDER BY running DESC, started_at) AS peak_at,
+       max(running) > 4 AS over_limit
+FROM starts GROUP BY ALL"""

@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -71,13 +70,11 @@ def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFra
     return saved, observation.get
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several writes read them; lineage stays intact."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Materialize ``rows`` in one folder per value of ``column``, so each can be read alone."""
+    path = scratch_path(rows.sparkSession, "staging")
+    rows.write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

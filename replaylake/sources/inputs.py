@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from replaylake.naming import is_lineage
 from replaylake.operators.conform import conform
 from replaylake.schemas import EVENT_TABLES, INPUT_SCHEMAS, EventTable
 
@@ -27,4 +28,5 @@ def read_frame(spark: SparkSession, data_dir: str, table: EventTable) -> DataFra
     Reading with a fixed schema would drop such a column silently, and it would never be stored.
     """
     path = f"{data_dir}/{table.input_name}.parquet"
-    return conform(spark.read.option("mergeSchema", "true").parquet(path), table.input_schema)
+    rows = spark.read.option("mergeSchema", "true").parquet(path)
+    return conform(rows.drop(*filter(is_lineage, rows.columns)), table.input_schema)

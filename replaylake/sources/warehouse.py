@@ -10,15 +10,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from replaylake.functions.sql import identifier, over
+from replaylake.functions.sql import identifier, literal, over
 from replaylake.operators.conform import SchemaMismatch
+from replaylake.operators.joins import union_all
 from replaylake.runtime import scratch_path
 from replaylake.sources.files import Folder
 
 _DEFINITION = "_table.json"
 _BATCH_PREFIX = "batch="
+_SNAPSHOT = "snapshot"
+_REJECTION = "struct<file_path:string,row_num:bigint,reason:string,record:string>"
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,10 @@ class Table:
 
     In a table with ``replace_on`` columns, a batch replaces all earlier rows that share their
     values with one of its own. That gives upserts, and retries that replace only their own rows.
+
+    A table with a ``quarantine`` takes one more column, ``rejection``. Rows that have one land in
+    the partition ``outcome=quarantined`` and are not part of the table. Good and bad rows thus
+    come from one pass over the input, and are committed together.
     """
 
     spark: SparkSession
@@ -35,69 +42,119 @@ class Table:
     partition_by: Sequence[str]
     sort_by: Sequence[str]
     replace_on: Sequence[str]
+    quarantine: bool
 
     def batches(self) -> list[str]:
-        """The folder names of the finished writes, oldest first."""
-        return [name for name in self._started_batches() if self.folder.has(f"{name}/_SUCCESS")]
+        """The finished writes that make up the table, oldest first."""
+        finished = []
+        for name in reversed(self._started_batches()):
+            if self._is_finished(name):
+                finished.append(name)
+                if _label_of(name) == _SNAPSHOT:
+                    break
+        return finished[::-1]
+
+    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """The table as it is now, or some of its batches. Later writes do not change the result."""
+        batches = self.batches() if batches is None else batches
+        rows = self._scan(batches)
+        if self.quarantine:
+            rows = rows.where("outcome = 'stored'")
+        if self.replace_on and len(batches) > 1:
+            age = f"rank() {over(self.replace_on, ['batch DESC'])} AS _age"
+            rows = rows.selectExpr("*", age).where("_age = 1")
+        return rows.selectExpr(*map(identifier, self.schema.names))
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the result."""
-        return self._read(self.batches())
+    def read_quarantine(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """Each refusal's ``file_path``, ``row_num`` and ``reason``, and the ``record`` as text."""
+        rows = self._scan(self.batches() if batches is None else batches)
+        values = f"to_json(struct({', '.join(map(identifier, self.schema.names))}))"
+        return rows.where("outcome = 'quarantined'").selectExpr(
+            "rejection.* EXCEPT (record)", f"coalesce(rejection.record, {values}) AS record"
+        )
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Write ``rows`` as a new batch and return them as they were stored.
+    def write(self, rows: DataFrame, label: str = "") -> str:
+        """Write ``rows`` as a new batch and return its name.
 
         A ``label`` makes the write safe to repeat: if a finished batch has it already, nothing is
-        written and that batch is returned.
+        written and that batch is named.
         """
-        started = self._started_batches()
-        for name in started:
-            if label and name.partition("-")[2] == label and self.folder.has(f"{name}/_SUCCESS"):
-                return self._read([name])
-        last = int(started[-1].removeprefix(_BATCH_PREFIX).partition("-")[0]) if started else 0
-        name = f"{_BATCH_PREFIX}{last + 1:010d}" + (f"-{label}" if label else "")
-        (
-            self._laid_out(rows)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .parquet(f"{self.folder.path}/{name}")
-        )
-        return self._read([name])
+        for name in self._started_batches() if label else ():
+            if _label_of(name) == label and self._is_finished(name):
+                return name
+        return self._write(rows, label)
+
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Like :meth:`write`, but return the rows as they were stored."""
+        return self.read([self.write(rows, label)])
+
+    def write_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Write the rows whose ``key`` is not in the table yet."""
+        self.write(rows.join(self.read().select(*key), list(key), "left_anti"))
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], label: str = "") -> DataFrame:
-        """Append the rows whose ``key`` is not in the table yet, and return them."""
-        return self.append(rows.join(self.read().select(*key), list(key), "left_anti"), label)
+    def compact(self) -> None:
+        """Rewrite the table as one batch. Earlier folders stay, but are no longer read."""
+        batches = self.batches()
+        if len(batches) > 1:
+            rows = self._scan(batches) if self.quarantine else self.read(batches)
+            self._write(rows.hint("rebalance"), _SNAPSHOT)
 
     def _started_batches(self) -> list[str]:
         return [name for name in self.folder.names() if name.startswith(_BATCH_PREFIX)]
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Check the types, and arrange rows into well-sized files that filters can skip."""
-        rows = rows.selectExpr(*map(identifier, self.schema.names))
-        if rows.schema.simpleString() != self.schema.simpleString():
-            raise SchemaMismatch(f"{self.folder.path} cannot take {rows.schema.simpleString()}")
+    def _is_finished(self, batch: str) -> bool:
+        return self.folder.has(f"{batch}/_SUCCESS")
+
+    def _write(self, rows: DataFrame, label: str) -> str:
+        """Arrange rows into well-sized files that filters can skip, and write them."""
+        rows, folders = self._checked(rows), list(self.partition_by)
+        if self.quarantine:
+            # Refused rows are few, so they share one folder.
+            rows = rows.selectExpr(
+                *(identifier(column) for column in rows.columns if column not in folders),
+                *(f"nvl2(rejection, NULL, {column}) AS {column}" for column in folders),
+                "nvl2(rejection, 'quarantined', 'stored') AS outcome",
+            )
+            folders.insert(0, "outcome")
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows
-
-    def _read(self, batches: Sequence[str]) -> DataFrame:
+            rows = rows.sortWithinPartitions(*folders, *self.sort_by)
+
+        numbers = [_number_of(name) for name in self._started_batches()]
+        name = f"{_BATCH_PREFIX}{max(numbers, default=0) + 1:010d}" + (f"-{label}" if label else "")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*folders).parquet(f"{self.folder.path}/{name}")
+        return name
+
+    def _types(self) -> dict[str, str]:
+        types = {column.name: column.dataType.simpleString() for column in self.schema}
+        return types | ({"rejection": _REJECTION} if self.quarantine else {})
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        wanted, given = self._types(), dict(rows.dtypes)
+        wrong = [f"{name} {kind}" for name, kind in wanted.items() if given.get(name) != kind]
+        if wrong:
+            raise SchemaMismatch(f"Rows for {self.folder.path} lack {', '.join(wrong)}")
+        return rows.selectExpr(*map(identifier, wanted))
+
+    def _scan(self, batches: Sequence[str]) -> DataFrame:
+        folders = ["batch", "outcome"] if self.quarantine else ["batch"]
+        types = self._types() | dict.fromkeys(folders, "string")
         if not batches:
-            nulls = (
-                f"CAST(NULL AS {column.dataType.simpleString()}) AS {identifier(column.name)}"
-                for column in self.schema
-            )
-            return self.spark.range(0).selectExpr(*nulls).where("false")
-        rows = (
-            self.spark.read.schema(StructType([*self.schema, StructField("batch", StringType())]))
-            .option("basePath", self.folder.path)
-            .parquet(*(f"{self.folder.path}/{name}" for name in batches))
-        )
-        if self.replace_on and len(batches) > 1:
-            age = f"rank() {over(self.replace_on, ['batch DESC'])} AS _age"
-            rows = rows.selectExpr("*", age).where("_age = 1")
-        return rows.selectExpr(*map(identifier, self.schema.names))
+            nulls = (f"CAST(NULL AS {kind}) AS {identifier(name)}" for name, kind in types.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        schema = ", ".join(f"{identifier(name)} {kind}" for name, kind in types.items())
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*(f"{self.folder.path}/{name}" for name in batches))
+
+
+def _number_of(batch: str) -> int:
+    return int(batch.removeprefix(_BATCH_PREFIX).partition("-")[0])
+
+
+def _label_of(batch: str) -> str:
+    return batch.partition("-")[2]
 
 
 class Warehouse:
@@ -115,8 +172,11 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         replace_on: Sequence[str] = (),
+        quarantine: bool = False,
     ) -> Table:
         """Create a table if absent, and return it. An existing one must be declared alike."""
+        if quarantine and replace_on:
+            raise ValueError("A table whose rows are replaced cannot have a quarantine")
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         plain = StructType([StructField(column.name, column.dataType) for column in columns])
         definition = {
@@ -124,6 +184,7 @@ class Warehouse:
             "partition_by": list(partition_by),
             "sort_by": list(sort_by),
             "replace_on": list(replace_on),
+            "quarantine": quarantine,
         }
         folder = self._folder(name)
         if not folder.has(_DEFINITION):
@@ -143,6 +204,18 @@ class Warehouse:
         """The current rows of a table that exists."""
         return self.table(name).read()
 
+    def read_quarantine(self) -> DataFrame:
+        """The refused rows of all tables, each once, under their ``table_name``."""
+        tables = {name: self.table(name) for name in self.table_names()}
+        refused = [
+            table.read_quarantine().selectExpr(f"{literal(name)} AS table_name", "*")
+            for name, table in tables.items()
+            if table.quarantine
+        ]
+        if not refused:
+            raise LookupError(f"No table in {self.root} has a quarantine")
+        return union_all(refused).distinct()
+
     def table_names(self) -> list[str]:
         """The names of all tables, sorted."""
         root = Folder(self.spark, self.root)

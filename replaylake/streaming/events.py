@@ -16,10 +16,11 @@ from replaylake.game import ROUND_KEY, TRADE_SECONDS
 from replaylake.operators.joins import ValueSet, shuffled, union_all
 from replaylake.operators.keyed import ROW_ID, insert_ignore
 from replaylake.plans.ingest.recordings import stamp
-from replaylake.plans.ingest.records import KINDS, parse_lines
+from replaylake.plans.ingest.records import KINDS, with_route
 from replaylake.plans.ingest.tables import stored_rivals
-from replaylake.runtime import in_parallel, materialize
+from replaylake.runtime import in_parallel, materialize, materialize_by
 from replaylake.schemas import WEAPON_FIRES
+from replaylake.sources.inputs import read_input
 from replaylake.sources.warehouse import Warehouse
 from replaylake.streaming.runner import drain, replay_by_date, stream_input
 
@@ -31,13 +32,15 @@ _DAMAGE_TOTALS = {
 }
 
 
-def load_stream(warehouse: Warehouse, name: str, events: DataFrame, key: Sequence[str]) -> DataFrame:
+def load_stream(
+    warehouse: Warehouse, name: str, events: DataFrame, key: Sequence[str]
+) -> DataFrame:
     """Append to the table ``name`` the stamped events whose ``key`` was never stored before."""
     stamped = stamp(events)
     table = warehouse.create(name, stamped.schema, sort_by=key)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        table.append(insert_ignore(batch, stored_rivals(table, batch), key, ROW_ID), label)
+        table.write(insert_ignore(batch, stored_rivals(table, batch), key, ROW_ID), label)
 
     drain(warehouse, name, stamped, write_batch)
     return table.read()
@@ -59,10 +62,10 @@ def route_lines(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         return union_all(table.read() for table in tables.values())
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        known = ValueSet(batch.select("file_path")).keep(routed())
+        known = ValueSet(batch.select("file_path")).narrow(routed())
         fresh = batch.distinct().join(shuffled(known), ROW_ID, "left_anti")
-        lines = materialize(stamp(parse_lines(fresh).drop("fields", "kind")))
-        writes = (partial(table.append, lines.where(route), label) for route, table in tables.items())
+        lines = stamp(materialize_by(with_route(fresh), "route"))
+        writes = (partial(tables[route].write, lines.where(route), label) for route in tables)
         in_parallel(warehouse.spark, writes)
 
     drain(warehouse, "lines", records, write_batch)
@@ -82,8 +85,8 @@ def pair_trades(warehouse: Warehouse, kills: DataFrame) -> DataFrame:
         old = stored_rivals(seen, batch, "file_path")
         new = materialize(batch.distinct().join(shuffled(old), ROW_ID, "left_anti"))
         # Kills are marked as seen last: a crash before that must find them new again.
-        trades.append(_trades(new, new.union(old)).union(_trades(old, new)), label)
-        seen.append(new, label)
+        trades.write(_trades(new, new.union(old)).union(_trades(old, new)), label)
+        seen.write(new, label)
 
     drain(warehouse, "trades", timed, write_batch)
     return trades.read()
@@ -139,13 +142,15 @@ def total_damage(warehouse: Warehouse, damages: DataFrame) -> DataFrame:
     )
     counted = warehouse.create("counted_hits", hits.schema, sort_by=hit)
     columns = ["steam_id", *_DAMAGE_TOTALS, "last_ds"]
-    players = warehouse.create("player_totals", hits.select(*columns).schema, replace_on=["steam_id"])
+    schema = hits.select(*columns).schema
+    players = warehouse.create("player_totals", schema, replace_on=["steam_id"])
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        new = counted.append(insert_ignore(batch, stored_rivals(counted, batch), hit, ROW_ID), label)
+        unseen = insert_ignore(batch, stored_rivals(counted, batch), hit, ROW_ID)
+        new = counted.append(unseen, label)
         added = _sum_up(new.where(present("steam_id")))
         before = players.read().join(added, "steam_id", "left_semi")
-        players.append(_sum_up(added.union(before)), label)
+        players.write(_sum_up(added.union(before)), label)
 
     drain(warehouse, "player_totals", hits, write_batch)
     return players.read()
@@ -158,17 +163,21 @@ def _sum_up(rows: DataFrame) -> DataFrame:
 def stream_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all shots through the streaming load, stopping and resuming between deliveries."""
     warehouse = Warehouse(spark)
-    for shots in replay_by_date(spark, data_dir, WEAPON_FIRES.input_name):
-        load_stream(warehouse, "streamed_shots", shots, WEAPON_FIRES.key)
-    return warehouse.read("streamed_shots").select(
-        "ds", "match_id", "map_name", "tick", "player_steam_id", "round_num", "weapon", *ROW_ID
+    history = read_input(spark, data_dir, WEAPON_FIRES.input_name).select(
+        "map_name", "tick", "player_steam_id", "round_num", "weapon", *ROW_ID
     )
+    for shots in replay_by_date(history):
+        load_stream(warehouse, "streamed_shots", shots, WEAPON_FIRES.key)
+    return warehouse.read("streamed_shots").select("ds", "match_id", *history.columns)
 
 
 def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all hits into each player's running totals, stopping and resuming on the way."""
     warehouse = Warehouse(spark)
-    for damages in replay_by_date(spark, data_dir, "raw_damages"):
+    history = read_input(spark, data_dir, "raw_damages").select(
+        *ROW_ID, "attacker_steam_id", "is_friendly_fire", "hp_damage_taken", "hit_group"
+    )
+    for damages in replay_by_date(history):
         total_damage(warehouse, damages)
     return warehouse.read("player_totals")
 

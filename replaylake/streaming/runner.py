@@ -10,21 +10,21 @@ import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from replaylake.functions.paths import date_segment
 from replaylake.runtime import scratch_path
 from replaylake.schemas import INPUT_SCHEMAS
-from replaylake.sources.inputs import read_input
 from replaylake.sources.warehouse import Warehouse
 
 MAX_FILES_PER_BATCH = 10_000
 
 
 def arrivals(
-    spark: SparkSession, path: str, name: str, max_files: int | None = MAX_FILES_PER_BATCH
+    spark: SparkSession, path: str, schema: StructType, max_files: int | None = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet files that appear at ``path``, with the schema of the input ``name``."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    """Stream the Parquet files that appear at ``path``, reading them with a declared schema."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # By default Spark passes over files that are a week older than the newest it has seen.
@@ -33,26 +33,25 @@ def arrivals(
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream an input table where it lies. Spark takes a single file only as a glob."""
-    return arrivals(spark, f"{data_dir}/{{{name}.parquet}}", name)
+    return arrivals(spark, f"{data_dir}/{{{name}.parquet}}", INPUT_SCHEMAS[name])
 
 
-def replay_by_date(
-    spark: SparkSession, data_dir: str, name: str, n_deliveries: int = 3
-) -> Iterator[DataFrame]:
-    """Replay an input table's history in whole dates, oldest first.
+def replay_by_date(history: DataFrame, n_deliveries: int = 3) -> Iterator[DataFrame]:
+    """Feed the parsed rows that exist already to a new stream, in whole dates, oldest first.
 
     Each step copies the next dates to a fresh inbox and yields the stream over that inbox, for
     the caller to drain as one batch. A stream in which the earliest row wins needs this order.
     """
-    rows = read_input(spark, data_dir, name)
-    dates = sorted(row[0] for row in rows.selectExpr(date_segment()).distinct().collect()) or [""]
+    spark = history.sparkSession
+    days = history.selectExpr(date_segment()).distinct().collect()
+    dates = sorted(day[0] for day in days) or [""]
     inbox = scratch_path(spark, "inbox")
     size = math.ceil(len(dates) / n_deliveries)
     for first in range(0, len(dates), size):
         delivery = dates[first : first + size]
         in_delivery = f"{date_segment()} BETWEEN '{delivery[0]}' AND '{delivery[-1]}'"
-        rows.where(in_delivery).write.mode("append").parquet(inbox)
-        yield arrivals(spark, inbox, name, max_files=None)
+        history.where(in_delivery).write.mode("append").parquet(inbox)
+        yield arrivals(spark, inbox, history.schema, max_files=None)
 
 
 def drain(
@@ -88,5 +87,5 @@ def keep_current(
     """Upsert the changes of a streaming aggregation into the table ``name``, and return it."""
     table = warehouse.create(name, aggregates.schema, replace_on=key)
     # No label: the state is saved only if the batch is computed, and an upsert is safe to repeat.
-    drain(warehouse, name, aggregates, lambda changed, _: table.append(changed), "update")
+    drain(warehouse, name, aggregates, lambda changed, _: table.write(changed), "update")
     return table.read()

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.paths import is_archive, is_recording
 from replaylake.functions.sql import named
-from replaylake.plans.crawl.links import HTTP_OK
+from replaylake.plans.crawl.links import HTTP_OK, HTTP_TOO_MANY_REQUESTS
 from replaylake.plans.ingest.recordings import archives_in, recordings_in, stamp
 from replaylake.plans.ingest.tables import stored_rivals
 from replaylake.sources.warehouse import Warehouse
 from replaylake.streaming.runner import drain, keep_current, stream_input
 
 WINDOW, SLIDE = "10 minutes", "5 minutes"
-HTTP_TOO_MANY_REQUESTS = 429
 ALARM_ERRORS = 3
 ALARM_RATE = 0.25
 
@@ -75,8 +74,8 @@ def watch_landing(warehouse: Warehouse, listing: DataFrame) -> DataFrame:
 
     def write_batch(batch: DataFrame, label: str) -> None:
         touched = batch.union(stored_rivals(seen, batch, "folder"))
-        ready.append(_ready_recordings(touched).subtract(ready.read()), label)
-        seen.append(batch, label)
+        ready.write(_ready_recordings(touched).subtract(ready.read()), label)
+        seen.write(batch, label)
 
     drain(warehouse, "ready_recordings", files, write_batch)
     return ready.read()

@@ -5,7 +5,8 @@ from replaylake.game_sql import ARCHIVES, DS, FOLDER, MATCH_ID
 FETCH_ERRORS = """
 SELECT site, window_start, count(*) AS n_responses,
        count(*) FILTER (status IS NULL OR status != 200) AS n_errors,
-       count(*) FILTER (status = 429) AS n_throttled, count(*) FILTER (status IS NULL) AS n_timeouts,
+       count(*) FILTER (status = 429) AS n_throttled,
+       count(*) FILTER (status IS NULL) AS n_timeouts,
        n_errors / n_responses AS error_rate, n_errors >= 3 AND error_rate >= 0.25 AS alarm
 FROM (SELECT site, status, time_bucket(INTERVAL 5 MINUTE, fetched_at)
              - unnest([INTERVAL 0 MINUTE, INTERVAL 5 MINUTE]) AS window_start FROM web_responses)
