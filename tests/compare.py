@@ -1,7 +1,9 @@
 """Comparing a job's result with DuckDB's, ignoring row order and rounding noise."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,18 +53,28 @@ def assert_same_rows(actual: Iterable, expected: Iterable, tolerance: float = 1e
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Check a result's column names, column types and rows against ``sql``."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Check a result's column names, column types and rows against ``sql``, and count the rows."""
     with connect(data_dir) as database:
         expected = database.sql(sql)
         types = [_SPARK_TYPES.get(str(name), str(name).lower()) for name in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(rows_of(result), expected.fetchall())
+        rows = rows_of(result)
+        assert_same_rows(rows, expected.fetchall())
+    return len(rows)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
 
 
 def _same_value(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=tolerance) or (math.isnan(a) and math.isnan(b))
+        is_close = math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-12)
+        return is_close or (math.isnan(a) and math.isnan(b))
     return a == b
 
 
