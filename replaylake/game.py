@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from replaylake.functions.sql import present
-from replaylake.operators.keyed import distinct_rows, first_per_key
-from replaylake.operators.ordered import scan
+from replaylake.operators.keyed import ROW_ID, first_per_key
+from replaylake.operators.ordered import scan_distinct
 
 TICKS_PER_SECOND = 64
 TEAM_SIZE = 5
@@ -47,13 +47,17 @@ def contested_rounds(rounds: DataFrame) -> DataFrame:
     return played_rounds(rounds).where("winning_team != losing_team")
 
 
-def deaths_so_far(kills: DataFrame, *columns: str) -> DataFrame:
-    """Every death with ``ct_deaths`` and ``t_deaths``, its round's toll up to and including it."""
+def deaths_so_far(kills: DataFrame, *columns: str, rounds: DataFrame | None = None) -> DataFrame:
+    """Every death with ``ct_deaths`` and ``t_deaths``, its round's toll up to and including it.
+
+    Given ``rounds``, with one row per round, only their deaths are listed, with their columns.
+    """
     deaths = kills.where(f"{present('round_num', 'tick')} AND {is_side('victim_side')}")
-    return scan(
-        distinct_rows(deaths, "round_num", "tick", "victim_side", *columns),
+    return scan_distinct(
+        deaths.select(*ROW_ID, "round_num", "tick", "victim_side", *columns),
         group=ROUND_KEY,
         order=["tick", "row_num"],
         block=TICK_BLOCK,
         totals={"ct_deaths": "int(victim_side = 'CT')", "t_deaths": "int(victim_side = 'T')"},
+        per_group=rounds,
     )

@@ -1,16 +1,19 @@
 """Join strategies chosen from what is known about a side's size, and unions of many frames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from replaylake.functions.sql import identifier, named
 from replaylake.runtime import materialize_and_measure
 
-MAX_BROADCAST_BYTES = 128 * 2**20
-MAX_BROADCAST_ROWS = 500_000
-_BYTES_PER_ENTRY = 48
+MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_ROWS_PER_KEY = 1_000_000
+
+_ROW_OVERHEAD_BYTES = 40
 
 
 def shuffled(side: DataFrame) -> DataFrame:
@@ -21,10 +24,43 @@ def shuffled(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute and count a side of short rows; broadcast it if they are few, else shuffle it."""
-    saved, measured = materialize_and_measure(side, n_rows="count(*)")
-    return F.broadcast(saved) if measured["n_rows"] <= max_rows else shuffled(saved)
+def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure a join side; broadcast it if it fits ``max_bytes``, else shuffle it."""
+    saved, measured = materialize_and_measure(side, size=_size_in_bytes(side))
+    return F.broadcast(saved) if measured["size"] <= max_bytes else shuffled(saved)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+    max_rows_per_key: int = MAX_ROWS_PER_KEY,
+) -> DataFrame:
+    """Inner or left join of ``rows`` to a ``table`` with one row per ``key``, safe for hot keys.
+
+    A small table is broadcast. Otherwise the keys of ``rows`` are counted first. The rows of a hot
+    key, or of null, are dealt out by the column ``spread_by``, and only such a key's table row is
+    repeated. Spark's own skew handling cannot do this when the table was just grouped by the key.
+    """
+    table, measured = materialize_and_measure(table, size=_size_in_bytes(table))
+    if measured["size"] <= max_bytes:
+        return rows.join(F.broadcast(table), list(key), how)
+
+    key_hash = named(_key=f"xxhash64({', '.join(key)})")
+    shares = rows.groupBy(*key_hash).agg(*named(_shares=f"ceil(count(*) / {max_rows_per_key})"))
+    hot_keys = broadcast_if_small(shares.where("_shares > 1"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        with_shares = side.select("*", *key_hash).join(hot_keys, "_key", "left")
+        return with_shares.selectExpr(*map(identifier, side.columns), f"{salt} AS _salt")
+
+    dealt = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_shares, 1))")
+    repeated = salted(table, "explode(sequence(0, coalesce(_shares, 1) - 1))")
+    return dealt.join(shuffled(repeated), [*key, "_salt"], how).drop("_salt")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,21 +69,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 class ValueSet:
-    """The distinct values of one text column, computed once, for filtering large tables.
+    """The distinct values of one column, computed once, for filtering large tables.
 
-    The set is measured as it is computed. It is broadcast if it fits ``max_broadcast_bytes``,
-    which spares the large table a shuffle, and joined by a shuffle otherwise.
+    The set is measured as it is computed. It is broadcast if it fits ``max_bytes``, which spares
+    the large table a shuffle, and joined by a shuffle otherwise.
     """
 
-    def __init__(self, values: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, values: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES):
         (self.column,) = values.columns
+        distinct = values.toDF("_member").distinct()
         members, measured = materialize_and_measure(
-            values.toDF("_member").distinct(),
-            size=f"coalesce(sum(octet_length(_member) + {_BYTES_PER_ENTRY}), 0)",
-            low="min(_member)",
-            high="max(_member)",
+            distinct, size=_size_in_bytes(distinct), low="min(_member)", high="max(_member)"
         )
-        self._is_small = measured["size"] <= max_broadcast_bytes
+        self._is_small = measured["size"] <= max_bytes
         self._members = F.broadcast(members) if self._is_small else shuffled(members)
         self._range = measured["low"], measured["high"]
 
@@ -66,3 +100,15 @@ class ValueSet:
     def remove(self, rows: DataFrame) -> DataFrame:
         """The rows whose column is not in the set."""
         return rows.join(self._members, F.expr(f"{self.column} = _member"), "left_anti")
+
+
+def _size_in_bytes(rows: DataFrame) -> str:
+    """An aggregate that gives about the memory which ``rows`` would take up in a hash table."""
+    sizes = [f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L"]
+    for column in rows.schema:
+        name = identifier(column.name)
+        if isinstance(column.dataType, T.StringType | T.BinaryType):
+            sizes.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(column.dataType, T.ArrayType | T.MapType | T.StructType):
+            sizes.append(f"coalesce(octet_length(to_json({name})), 0)")
+    return f"coalesce(sum({' + '.join(sizes)}), 0)"

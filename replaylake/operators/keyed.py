@@ -1,4 +1,4 @@
-"""One row per key: first-wins selection, insert-if-absent, and removal of redelivered rows."""
+"""Work by key: first-wins selection, insert-if-absent, and removal of redelivered rows."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,24 @@ from replaylake.functions.sql import named, over, present
 # Identifies a parsed row, and orders rows as they arrive. Rows equal in these are copies.
 ROW_ID = ["file_path", "row_num"]
 
+# The most rows of one key that are ever handed to a single task to sort.
+MAX_GROUP_ROWS = 100_000
+
+
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether some ``key`` has over :data:`MAX_GROUP_ROWS` rows. No other column is read."""
+    (largest,) = rows.groupBy(*key).count().selectExpr("coalesce(max(count), 0)").first()
+    return largest > MAX_GROUP_ROWS
+
+
+def partition_once(rows: DataFrame, coarse: Sequence[str], *finer: str) -> DataFrame:
+    """Partition by all the columns named, so that no later step within them needs a shuffle.
+
+    The ``coarse`` ones are counted first. If one of their groups is hot the rows are left as they
+    are, and each later step shuffles by its own, still finer key.
+    """
+    return rows if has_hot_key(rows, coarse) else rows.repartition(*coarse, *finer)
+
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
     """Keep each key's first ``n`` rows by ``order``; null is a key value like any other.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from replaylake.functions.sql import named, over
 from replaylake.operators.joins import broadcast_if_small, shuffled
+from replaylake.operators.keyed import has_hot_key
 from replaylake.runtime import materialize
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -22,32 +23,64 @@ def scan(
     group: Sequence[str],
     order: Sequence[str],
     block: str,
-    totals: Mapping[str, str] | None = None,
-    previous: Mapping[str, str] | None = None,
+    totals: Mapping[str, str],
+    previous: str | None = None,
+    per_group: DataFrame | None = None,
 ) -> DataFrame:
     """Add running values to each row, going through its group in ascending ``order``.
 
     ``totals`` maps new columns to expressions summed up to and including the row. ``previous``
-    maps new columns to expressions whose last non-null value before the row is wanted.
-    ``block`` must never fall as ``order`` rises; it, ``group`` and ``totals`` must not be null.
+    names a new column for the preceding row's value of the first ``order`` column. ``block`` must
+    never fall as ``order`` rises; it, ``group`` and ``totals`` must not be null.
+
+    Given ``per_group``, a table with one row per group, only its groups are kept and its columns
+    are added. They reach the rows with their block's summary, and so cost no further shuffle.
     """
     in_block = [*group, "_block"]
     earlier_blocks = over(group, ["_block"], BEFORE)
-    summaries, carried, results = {}, {}, {}
-    for name, value in (totals or {}).items():
+    summaries, carried, results = {}, {}, _running(in_block, order, totals, previous)
+    for name, value in totals.items():
         summaries[f"_{name}"] = f"sum({value})"
         carried[f"_{name}"] = f"coalesce(sum(_{name}) {earlier_blocks}, 0)"
-        results[name] = f"_{name} + sum({value}) {over(in_block, order, SO_FAR)}"
-    for name, value in (previous or {}).items():
-        latest = f"max_by({value}, struct({', '.join(order)})) FILTER (WHERE {value} IS NOT NULL)"
-        summaries[f"_{name}"] = f"max({value})" if value == order[0] else latest
-        carried[f"_{name}"] = f"last(_{name}, true) {earlier_blocks}"
-        results[name] = f"coalesce(last({value}, true) {over(in_block, order, BEFORE)}, _{name})"
-
-    blocked = rows.selectExpr("*", f"{block} AS _block")
+        results[name] += f" + _{name}"
+    if previous:
+        summaries["_last"] = f"max({order[0]})"
+        carried["_last"] = f"max(_last) {earlier_blocks}"
+        results[previous] = f"coalesce({results[previous]}, _last)"
+
+    # A nullable block would add a filter to one of the two readers, and ``rows`` would run twice.
+    blocked = rows.selectExpr("*", f"coalesce({block}, 0) AS _block")
     per_block = blocked.groupBy(*in_block).agg(*named(**summaries))
     starts = per_block.select(*in_block, *named(**carried))
-    return blocked.join(shuffled(starts), in_block).select(*rows.columns, *named(**results))
+    if per_group is not None:
+        starts = starts.join(shuffled(per_group), list(group))
+    joined = blocked.join(shuffled(starts), in_block)
+    return joined.select("*", *named(**results)).drop("_block", *carried)
+
+
+def scan_distinct(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    block: str,
+    totals: Mapping[str, str],
+    previous: str | None = None,
+    per_group: DataFrame | None = None,
+) -> DataFrame:
+    """Drop repeated rows and :func:`scan` the rest, in a single shuffle if no group is hot."""
+    if has_hot_key(rows, group):
+        return scan(rows.distinct(), group, order, block, totals, previous, per_group)
+    rows = rows.repartition(*group).distinct()
+    if per_group is not None:
+        rows = rows.join(shuffled(per_group), list(group))
+    return rows.select("*", *named(**_running(group, order, totals, previous)))
+
+
+def _running(
+    scope: Sequence[str], order: Sequence[str], totals: Mapping[str, str], previous: str | None
+) -> dict[str, str]:
+    sums = {name: f"sum({value}) {over(scope, order, SO_FAR)}" for name, value in totals.items()}
+    return sums | ({previous: f"lag({order[0]}) {over(scope, order)}"} if previous else {})
 
 
 def number_rows(
@@ -65,24 +98,28 @@ def number_rows(
 
 
 def look_back(
-    rows: DataFrame, group: Sequence[str], time: str, reach: float, previous: Mapping[str, str]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    reach: float,
+    previous: Mapping[str, str],
 ) -> DataFrame:
     """Add the last non-null ``previous`` values that lie at most ``reach`` before each row.
 
-    Times must be finite and unique within a group. Because the reach is bounded, one shuffle is
-    enough: rows near the end of a block are also shown to the next one.
+    ``order`` starts with the time, which must be finite or null. Because the reach is bounded, one
+    shuffle is enough: rows near the end of a block are also shown to the next one.
     """
-    span = 32 * reach
-    home, ahead = f"floor({time} / {span})", f"floor((double({time}) + {2 * reach}) / {span})"
-    shown = rows.selectExpr("*", f"explode(array_distinct(array({home}, {ahead}))) AS _block")
-    earlier = over([*group, "_block"], [time], BEFORE)
+    time, span = f"double({order[0]})", 32 * max(reach, 1)
+    home, ahead = f"floor({time} / {span})", f"floor(({time} + {2 * reach}) / {span})"
+    blocks = f"if({home} <=> {ahead}, array({home}), array({home}, {ahead}))"
+    earlier = over([*group, "_block"], order, BEFORE)
     results = {
-        name: f"""
-            CASE WHEN double({time}) - last(nvl2({value}, {time}, NULL), true) {earlier} <= {reach}
-                 THEN last({value}, true) {earlier} END"""
+        name: f"""CASE WHEN {time} - last(nvl2({value}, {time}, NULL), true) {earlier} <= {reach}
+                       THEN last({value}, true) {earlier} END"""
         for name, value in previous.items()
     }
-    return shown.select("*", *named(**results)).where(f"_block = {home}").drop("_block")
+    shown = rows.selectExpr("*", f"explode_outer({blocks}) AS _block")
+    return shown.select("*", *named(**results)).where(f"_block <=> {home}").drop("_block")
 
 
 def collapse_runs(

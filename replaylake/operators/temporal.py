@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from replaylake.functions.sql import finite, named, present
 from replaylake.operators.joins import shuffled
-from replaylake.operators.ordered import look_back, scan
+from replaylake.operators.ordered import look_back
 
 _TICK_BITS = 32
 
@@ -16,41 +16,30 @@ def asof_join(
     right: DataFrame,
     on: Sequence[str],
     time: str,
+    within: float,
     *,
     forward: bool = False,
     inclusive: bool = False,
-    within: float | None = None,
 ) -> DataFrame:
-    """Give each left row the right row with equal ``on`` that is closest before it in ``time``.
+    """Give each left row the closest right row with equal ``on``, at most ``within`` before it.
 
     Adds the struct ``matched``, holding ``time`` and the remaining columns of ``right``, or null.
     Right rows that share a time are ranked by those columns, smallest first. ``forward`` looks
-    ahead instead of back, ``inclusive`` accepts an equal time, and ``within`` bounds the gap.
-    Null keys and times that are not finite match nothing.
+    ahead instead of back, and ``inclusive`` accepts an equal time. Null keys and times that are
+    not finite match nothing.
 
-    Both sides are reduced to one row per key and time and merged into a single timeline, so the
-    work is linear however many rows share a key.
+    Both sides are merged into one timeline, which is sorted in blocks of time. So the work is
+    linear however many rows share a key. Drop repeated rows first, as they share a block.
     """
-    usable = f"{present(*on)} AND {finite(time)}"
-    moment = [*on, time]
-    payload = ", ".join([time, *(column for column in right.columns if column not in moment)])
-    offers = right.where(usable).selectExpr(*moment, f"struct({payload}) AS _offer")
-    requests = left.where(usable).selectExpr(*moment, "true AS _requested")
-    timeline = (
-        offers.unionByName(requests, allowMissingColumns=True)
-        .groupBy(*moment)
-        .agg(*named(_offer="min(_offer)", _requested="bool_or(_requested)"))
-        .selectExpr("*", f"{'-' if forward else ''}double({time}) AS _position")
+    payload = ", ".join([time, *(column for column in right.columns if column not in [*on, time])])
+    offer = f"if({present(*on)}, struct({payload}), NULL) AS _offer"
+    position = f"if({finite(time)}, {'-' if forward else ''}double({time}), NULL) AS _position"
+    timeline = left.selectExpr("*", position, "true AS _is_left").unionByName(
+        right.selectExpr(*on, position, offer, "false AS _is_left"), allowMissingColumns=True
     )
-    closest = {"_closest": "_offer"}
-    if within is None:
-        timeline = scan(timeline, on, ["_position"], "floor(_position / 4096)", previous=closest)
-    else:
-        timeline = look_back(timeline, on, "_position", within, closest)
-    match = "coalesce(_offer, _closest)" if inclusive else "_closest"
-    matches = timeline.where(f"_requested AND {match} IS NOT NULL")
-    joined = left.join(shuffled(matches.selectExpr(*moment, f"{match} AS matched")), moment, "left")
-    return joined.selectExpr(*left.columns, "matched")
+    order = ["_position", "_is_left" if inclusive else "_is_left DESC", "_offer DESC"]
+    matched = look_back(timeline, on, order, within, {"matched": "_offer"})
+    return matched.where("_is_left").select(*left.columns, "matched")
 
 
 def covering_join(

@@ -13,6 +13,7 @@ from replaylake.sources.inputs import read_input, read_inputs
 MULTI_KILL = 3
 
 _ROLES = ("attacker", "victim", "assister")
+_IDS = tuple(f"{role}_steam_id" for role in _ROLES)
 
 
 def _by_role(events: DataFrame, *roles: str) -> DataFrame:
@@ -28,7 +29,6 @@ def _rounds_per_recording(events: DataFrame) -> DataFrame:
 
 def scoreboard(kills: DataFrame, damages: DataFrame, rounds: DataFrame) -> DataFrame:
     """Each player's overall kills, deaths, assists, headshots and damage per round."""
-    ids = [f"{role}_steam_id" for role in _ROLES]
     hostile = f"{HOSTILE} AS hostile"
     counts = {
         "kills": "count_if(role = 'attacker' AND hostile)",
@@ -37,7 +37,7 @@ def scoreboard(kills: DataFrame, damages: DataFrame, rounds: DataFrame) -> DataF
         "headshots": "count_if(role = 'attacker' AND hostile AND is_headshot)",
     }
     per_round = (
-        _by_role(distinct_rows(kills, "round_num", *ids, hostile, "is_headshot"), *_ROLES)
+        _by_role(distinct_rows(kills, "round_num", *_IDS, hostile, "is_headshot"), *_ROLES)
         .groupBy("steam_id", *ROUND_KEY)
         .agg(*named(**counts))
     )
@@ -71,13 +71,14 @@ def kast(kills: DataFrame, window_seconds: float = TRADE_SECONDS) -> DataFrame:
     are counted and taken from the total, and players are never paired with rounds.
     """
     kills = kills.where(present("round_num"))
-    revenge = kills.select(
+    duels = distinct_rows(kills, "round_num", "seconds", *_IDS, "attacker_side", "victim_side")
+    revenge = duels.select(
         *ROUND_KEY,
         *named(attacker_steam_id="victim_steam_id", victim_side="attacker_side"),
         "seconds",
     )
     on = [*ROUND_KEY, "attacker_steam_id", "victim_side"]
-    answered = asof_join(kills, revenge, on, "seconds", forward=True, within=window_seconds)
+    answered = asof_join(duels, revenge, on, "seconds", window_seconds, forward=True)
     return (
         _by_role(answered, *_ROLES)
         .groupBy("steam_id", *ROUND_KEY)

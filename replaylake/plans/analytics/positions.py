@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from replaylake.functions.sql import finite, named, over, present, totals
 from replaylake.game import HOSTILE, ROUND_KEY, TICK_BLOCK, TICKS_PER_SECOND, grid_cell
 from replaylake.operators.joins import shuffled
-from replaylake.operators.keyed import ROW_ID, distinct_rows, first_per_key
+from replaylake.operators.keyed import ROW_ID, distinct_rows, first_per_key, partition_once
 from replaylake.operators.ordered import collapse_runs, look_back, middle_values
 from replaylake.operators.spatial import nearest_distances
 from replaylake.sources.inputs import read_input, read_inputs
@@ -19,7 +19,9 @@ ISOLATED_DISTANCE = 800
 
 def living_frames(frames: DataFrame, condition: str) -> DataFrame:
     """One frame per living player and tick of a round, among those that meet ``condition``."""
-    usable = frames.where(f"is_alive AND {present(*PLAYER_ROUND, 'tick')} AND {condition}")
+    usable = partition_once(frames, ROUND_KEY).where(
+        f"is_alive AND {present(*PLAYER_ROUND, 'tick')} AND {condition}"
+    )
     return first_per_key(usable, [*PLAYER_ROUND, "tick"], ["row_num"])
 
 
@@ -52,7 +54,7 @@ def movement(frames: DataFrame) -> DataFrame:
     squares = " + ".join(f"({axis} - origin.{axis}) * ({axis} - origin.{axis})" for axis in "xyz")
     origin = {"origin": "struct(tick, x, y, z)"}
     return (
-        look_back(positions, PLAYER_ROUND, "tick", MAX_STEP_TICKS, origin)
+        look_back(positions, PLAYER_ROUND, ["tick"], MAX_STEP_TICKS, origin)
         .selectExpr(
             *PLAYER_ROUND,
             f"sqrt({squares}) AS length",
@@ -69,7 +71,7 @@ def movement(frames: DataFrame) -> DataFrame:
 
 def spacing(frames: DataFrame) -> DataFrame:
     """How far living players are from their nearest teammate, per team, map and side."""
-    usable = frames.where(
+    usable = partition_once(frames, ["file_path", "tick"]).where(
         f"is_alive AND {present('tick', 'steam_id', 'team', 'side', 'map_name')}"
         f" AND {finite('x', 'y')}"
     )

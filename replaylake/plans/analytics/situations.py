@@ -17,7 +17,7 @@ from replaylake.game import (
 )
 from replaylake.operators.joins import shuffled, union_all
 from replaylake.operators.keyed import distinct_rows, first_per_key
-from replaylake.operators.ordered import scan
+from replaylake.operators.ordered import scan_distinct
 from replaylake.runtime import materialize
 from replaylake.schemas import (
     BOMB_EVENTS,
@@ -58,13 +58,13 @@ def timeline(frames: Mapping[EventTable, DataFrame]) -> DataFrame:
         for precedence, (table, (actor, target, detail)) in enumerate(TIMELINE_KINDS.items(), 1)
     )
     kinds = ", ".join(f"'{table.name}'" for table in TIMELINE_KINDS)
-    return scan(
-        events.where(present("round_num", "tick")).distinct(),
+    return scan_distinct(
+        events.where(present("round_num", "tick")),
         group=ROUND_KEY,
         order=["tick", "precedence", "row_num"],
         block=TICK_BLOCK,
         totals={"seq": "1"},
-        previous={"previous_tick": "tick"},
+        previous="previous_tick",
     ).selectExpr(
         *ROUND_KEY,
         "int(seq) AS seq",
@@ -121,15 +121,12 @@ def round_states(
         "t_freeze_time_end_eq_val",
         "winning_side = 'CT' AS ct_won",
     )
-    return (
-        deaths_so_far(kills, *kill_columns)
-        .join(shuffled(outcomes.join(shuffled(plants), ROUND_KEY, "left")), ROUND_KEY)
-        .selectExpr(
-            "* EXCEPT (plant_tick)",
-            f"int(greatest({TEAM_SIZE} - ct_deaths, 0)) AS ct_alive",
-            f"int(greatest({TEAM_SIZE} - t_deaths, 0)) AS t_alive",
-            "coalesce(plant_tick <= tick, false) AS bomb_planted",
-        )
+    facts = outcomes.join(shuffled(plants), ROUND_KEY, "left")
+    return deaths_so_far(kills, *kill_columns, rounds=facts).selectExpr(
+        "* EXCEPT (plant_tick)",
+        f"int(greatest({TEAM_SIZE} - ct_deaths, 0)) AS ct_alive",
+        f"int(greatest({TEAM_SIZE} - t_deaths, 0)) AS t_alive",
+        "coalesce(plant_tick <= tick, false) AS bomb_planted",
     )
 
 
@@ -196,17 +193,18 @@ def outcomes_after_plant(bomb_events: DataFrame, kills: DataFrame, rounds: DataF
     planted = first_per_key(plants, ROUND_KEY, ["tick", "row_num"]).selectExpr(
         *ROUND_KEY, "map_name", "bomb_site", "tick AS plant_tick"
     )
-    leads = (
+    # Netted per tick first, so that a round brings no more rows to the join than it has ticks.
+    net_losses = (
         distinct_rows(kills, "round_num", "tick", "victim_side")
-        .join(shuffled(planted), ROUND_KEY)
-        .where("tick <= plant_tick")
-        .groupBy(*ROUND_KEY)
-        .agg(*named(lead="count_if(victim_side = 'CT') - count_if(victim_side = 'T')"))
+        .groupBy(*ROUND_KEY, "tick")
+        .agg(*named(net="count_if(victim_side = 'CT') - count_if(victim_side = 'T')"))
     )
+    decided = planted.join(shuffled(endings), ROUND_KEY)
     return (
-        planted.join(shuffled(endings), ROUND_KEY)
-        .join(shuffled(leads), ROUND_KEY, "left")
-        .groupBy("map_name", "bomb_site", *named(t_advantage="int(coalesce(lead, 0))"))
+        decided.join(shuffled(net_losses), ROUND_KEY, "left")
+        .groupBy(*decided.columns)
+        .agg(*totals(lead="if(tick <= plant_tick, net, 0)"))
+        .groupBy("map_name", "bomb_site", *named(t_advantage="int(lead)"))
         .agg(
             *named(
                 n_plants="count(*)",

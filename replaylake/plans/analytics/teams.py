@@ -57,6 +57,7 @@ def recordings_of_top_teams(rounds: DataFrame, first: date, last: date, top: int
     played = materialize(
         played_rounds(rounds).select("file_path", "ct_team", "t_team", "winning_team")
     )
+    # At most ``top`` rows, which are ranked in one array and then broadcast.
     leaders = (
         played.where(present("winning_team"))
         .groupBy(*named(team="winning_team"))

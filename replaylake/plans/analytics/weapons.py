@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from replaylake.functions.sql import band, finite, named, one_of, present, totals
 from replaylake.game import ROUND_KEY, TICK_BLOCK, TICKS_PER_SECOND
 from replaylake.operators.joins import shuffled
-from replaylake.operators.keyed import ROW_ID, count_distinct_rows, distinct_rows
+from replaylake.operators.keyed import ROW_ID, count_distinct_rows, distinct_rows, partition_once
 from replaylake.operators.ordered import collapse_runs
 from replaylake.operators.temporal import asof_join, covering_join
 from replaylake.sources.inputs import read_inputs
@@ -25,15 +25,11 @@ def accuracy(shots: DataFrame, damages: DataFrame) -> DataFrame:
         .groupBy(*shot)
         .agg(*named(to_head="count_if(hit_group = 'Head') > 0"))
     )
-    fired = distinct_rows(
-        shots.where(present("player_steam_id", "weapon", "tick")),
-        "tick",
-        "weapon",
-        "player_steam_id AS steam_id",
-        "player_strafe = 1 AS moving",
-    )
+    fired = shots.withColumnRenamed("player_steam_id", "steam_id").where(present(*shot))
+    fired = partition_once(fired, ["file_path"], "tick", "weapon", "steam_id")
     return (
-        fired.join(shuffled(hits), shot, "left")
+        distinct_rows(fired, "tick", "weapon", "steam_id", "player_strafe = 1 AS moving")
+        .join(shuffled(hits), shot, "left")
         .groupBy("steam_id", "weapon")
         .agg(
             *named(
@@ -62,9 +58,13 @@ def flash_ratings(flashes: DataFrame, kills: DataFrame) -> DataFrame:
         "flash_duration",
         "attacker_side != player_side AS hostile",
     )
-    deaths = kills.selectExpr("file_path", "victim_steam_id AS player_steam_id", "tick")
+    deaths = kills.selectExpr("file_path", "victim_steam_id AS player_steam_id", "tick").distinct()
+    # No death after the longest blinding can count, and no two ticks are over 2 ** 32 apart.
+    longest = f"ceil(least({TICKS_PER_SECOND} * max(flash_duration), {2**32}))"
+    (reach,) = usable.selectExpr(longest).first()
+    player = ["file_path", "player_steam_id"]
     with_next_death = asof_join(
-        blindings, deaths, ["file_path", "player_steam_id"], "tick", forward=True, inclusive=True
+        blindings, deaths, player, "tick", reach, forward=True, inclusive=True
     )
     died_blind = f"matched.tick <= tick + {TICKS_PER_SECOND} * flash_duration"
     return (
@@ -117,6 +117,7 @@ def bursts(shots: DataFrame, kills: DataFrame, max_gap: int = BURST_GAP_TICKS) -
     """Group each player's shots with one weapon into bursts, and count the kills in each."""
     shooter = ["file_path", "steam_id", "weapon"]
     fired = shots.withColumnRenamed("player_steam_id", "steam_id").where(present(*shooter, "tick"))
+    fired = partition_once(fired, ["file_path"], "steam_id", "weapon")
     per_tick = count_distinct_rows(fired, ["steam_id", "weapon", "tick"])
     runs = collapse_runs(per_tick, shooter, TICK_BLOCK, max_gap=max_gap)
 

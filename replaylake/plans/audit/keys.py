@@ -12,17 +12,17 @@ from replaylake.schemas import EventTable
 from replaylake.sources.inputs import read_event_inputs
 
 _KEY_PARTS = ["key_tick", "map_name", "steam_id"]
+_KEY = ["table_name", "match_id", *_KEY_PARTS]
 
 
 def key_conflicts(frames: Mapping[EventTable, DataFrame]) -> DataFrame:
     """Every complete key that several rows share, with the row that an insert would keep."""
-    key = ["table_name", *_KEY_PARTS]
     complete = _keyed(frames).where(present(*_KEY_PARTS))
     return (
-        count_distinct_rows(complete, key, first_row="min(row_num)")
-        .groupBy("file_path", *key)
+        _counts_by_key(complete, first_row="min(row_num)")
+        .groupBy(*_KEY, "file_path")
         .agg(*named(n_rows="sum(n_rows)", first_row="min(first_row)"))
-        .groupBy(*named(match_id=last_folder()), *key)
+        .groupBy(*_KEY)
         .agg(
             *named(
                 n_discarded="sum(n_rows) - 1",
@@ -32,20 +32,17 @@ def key_conflicts(frames: Mapping[EventTable, DataFrame]) -> DataFrame:
             )
         )
         .where("n_discarded > 0")
-        .selectExpr("table_name", "* EXCEPT (table_name)")
     )
 
 
 def key_losses(frames: Mapping[EventTable, DataFrame]) -> DataFrame:
     """Per table, the rows kept under the declared key and under one that tells events apart."""
-    declared = ["table_name", "match_id", *_KEY_PARTS]
     complete = present(*_KEY_PARTS)
     return (
-        count_distinct_rows(_keyed(frames), ["table_name", *_KEY_PARTS, "extension"])
-        .selectExpr("*", f"{last_folder()} AS match_id")
-        .groupBy(*declared, "extension")
+        _counts_by_key(_keyed(frames), "extension")
+        .groupBy(*_KEY, "extension")
         .agg(*named(n="sum(n_rows)"))
-        .groupBy(*declared)
+        .groupBy(*_KEY)
         .agg(*named(n="sum(n)", n_wide=f"sum(if({complete} AND extension IS NOT NULL, 1, n))"))
         .groupBy("table_name")
         .agg(
@@ -60,6 +57,12 @@ def key_losses(frames: Mapping[EventTable, DataFrame]) -> DataFrame:
     )
 
 
+def _counts_by_key(keyed: DataFrame, *details: str, **extremes: str) -> DataFrame:
+    """Partial counts of distinct rows, partitioned so that any grouping within a key is local."""
+    counts = count_distinct_rows(keyed, ["table_name", *_KEY_PARTS, *details], **extremes)
+    return counts.selectExpr("*", f"{last_folder()} AS match_id").repartition(*_KEY)
+
+
 def _keyed(frames: Mapping[EventTable, DataFrame]) -> DataFrame:
     """Stack the keys of all tables in one shape. A part that a key lacks is the empty text."""
 

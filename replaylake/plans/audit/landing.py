@@ -12,8 +12,8 @@ from replaylake.functions.paths import (
     parent_folder,
 )
 from replaylake.functions.sql import named
-from replaylake.operators.joins import ValueSet, shuffled, union_all
-from replaylake.operators.keyed import ROW_ID, first_per_key
+from replaylake.operators.joins import ValueSet, lookup, shuffled, union_all
+from replaylake.operators.keyed import ROW_ID
 from replaylake.plans.crawl.archives import winning_downloads
 from replaylake.plans.crawl.links import runs_of, trace_links
 from replaylake.plans.ingest.recordings import archives_in, recordings_in
@@ -39,7 +39,7 @@ def landing_states(listing: DataFrame, rounds: DataFrame) -> DataFrame:
              WHEN NOT paired THEN 'orphan'
              ELSE if(parsed, 'parsed', 'unreadable') END"""
     return (
-        files.join(folders, "folder")
+        lookup(files, folders, ["folder"], spread_by="file_path")
         .join(parsed, "file_path", "left")
         .groupBy(*named(ds=date_segment(), file_state=state))
         .agg(
@@ -92,13 +92,13 @@ def compare_copies(events: DataFrame) -> DataFrame:
         .agg(*named(original_path="min(file_path)", n_copies="count(*)"))
         .where("n_copies > 1")
     )
-    relanded = materialize(files.join(originals, "recording").select("file_path", "original_path"))
+    relanded = lookup(files, originals, ["recording"], spread_by="file_path")
+    relanded = materialize(relanded.select("file_path", "original_path"))
     involved = ValueSet(relanded.select("file_path")).narrow(events)
-    rows = materialize(
-        first_per_key(involved, ROW_ID, ["row_num"])
-        .selectExpr(*ROW_ID, "struct(* EXCEPT (file_path, row_num)) AS content")
-        .join(relanded, "file_path")
+    contents = involved.distinct().selectExpr(
+        *ROW_ID, "struct(* EXCEPT (file_path, row_num)) AS content"
     )
+    rows = materialize(lookup(contents, relanded, ["file_path"], spread_by="row_num"))
     original_rows = rows.where("file_path = original_path").selectExpr(
         "original_path", "row_num", "content AS original"
     )

@@ -15,6 +15,7 @@ from replaylake.runtime import in_parallel, materialize
 from replaylake.sources.inputs import read_input
 from replaylake.sources.warehouse import Warehouse
 from replaylake.sources.zip_archives import zip_members
+from replaylake.tasks import DOWNLOAD_TASK
 
 _CONTENT_FACTS = ("bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256")
 
@@ -63,7 +64,7 @@ def recordings_of(downloads: DataFrame, responses: DataFrame) -> DataFrame:
 
 def report_failed_downloads(warehouse: Warehouse, trace: DataFrame) -> None:
     """Log each failed download in ``failed_downloads``, once per link and response."""
-    failed = trace.where("failed_step = 'download_demos'").select(
+    failed = trace.where(f"failed_step = '{DOWNLOAD_TASK}'").select(
         *RUN, "pos", "demo_url", "fetch_id", "status", "error"
     )
     table = warehouse.create("failed_downloads", failed.schema)

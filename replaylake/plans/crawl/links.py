@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from replaylake.functions import html
 from replaylake.functions.paths import INDEX_PATH, index_url, last_segment, origin
-from replaylake.functions.sql import literal, one_of, over
+from replaylake.functions.sql import literal, one_of, over, present
 from replaylake.operators.conform import fail_where
 from replaylake.operators.joins import ValueSet, shuffled
 from replaylake.operators.keyed import first_per_key
@@ -19,6 +19,7 @@ from replaylake.operators.ordered import BEFORE, SO_FAR
 from replaylake.runtime import materialize
 from replaylake.sources.inputs import read_input
 from replaylake.sources.warehouse import Warehouse
+from replaylake.tasks import DEMO_LINK_TASK, DOWNLOAD_TASK, INDEX_TASK, MATCH_PAGE_TASK
 
 RUN = ["site", "ds"]
 HTTP_OK = 200
@@ -115,11 +116,11 @@ def trace_links(runs: DataFrame, responses: DataFrame, few_runs: bool = False) -
         links = follow(links, pages)
     return links.selectExpr(
         "*",
-        """CASE WHEN error IS NULL THEN NULL
-                WHEN stats_url IS NULL THEN 'retrieve_match_list'
-                WHEN match_url IS NULL THEN 'retrieve_match_more_info'
-                WHEN demo_url IS NULL THEN 'retrieve_match_demo_url'
-                ELSE 'download_demos' END AS failed_step""",
+        f"""CASE WHEN error IS NULL THEN NULL
+                WHEN stats_url IS NULL THEN '{INDEX_TASK}'
+                WHEN match_url IS NULL THEN '{MATCH_PAGE_TASK}'
+                WHEN demo_url IS NULL THEN '{DEMO_LINK_TASK}'
+                ELSE '{DOWNLOAD_TASK}' END AS failed_step""",
         f"nvl2(error, coalesce(demo_url, match_url, stats_url, {index_url()}), NULL) AS failed_url",
     )
 
@@ -134,7 +135,9 @@ def _fetch(links: DataFrame, address: str, responses: DataFrame, *extracts: str)
     """Look up the newest response of each address, with the ``extracts`` taken from it."""
     narrow = responses.selectExpr("url", "fetch_id", "status", *extracts)
     newest = first_per_key(narrow, ["url"], ["fetch_id DESC"])
-    return links.join(shuffled(newest), F.expr(f"{address} = url"), "left")
+    # Many links have ended by now. A stand-in address keeps them from crowding into one task.
+    sought = f"coalesce({address}, concat(site, ds))"
+    return links.join(shuffled(newest), F.expr(f"{sought} = url AND {present(address)}"), "left")
 
 
 def _advance(links: DataFrame, pages: DataFrame, target: str, link_expected: str) -> DataFrame:

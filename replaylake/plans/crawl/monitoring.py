@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.functions.sql import named, seconds_between, totals
-from replaylake.operators.joins import shuffled
+from replaylake.operators.joins import lookup
 from replaylake.operators.ordered import look_back, number_rows
 from replaylake.plans.crawl.links import HTTP_OK, HTTP_TOO_MANY_REQUESTS, RUN, runs_of, trace_links
 from replaylake.sources.inputs import read_input
@@ -40,8 +40,7 @@ def failing_addresses(responses: DataFrame) -> DataFrame:
         responses.where(f"status = {HTTP_OK}").groupBy("url").agg(*named(good_id="max(fetch_id)"))
     )
     failing = (
-        responses.where(failed)
-        .join(shuffled(last_good), "url", "left")
+        lookup(responses.where(failed), last_good, ["url"], "left", spread_by="fetch_id")
         .where("good_id IS NULL OR fetch_id > good_id")
         .groupBy("url")
         .agg(
@@ -85,7 +84,7 @@ def request_pacing(responses: DataFrame, pause: float = REQUEST_PAUSE) -> DataFr
     )
     reach = round(pause * 1_000_000)
     return (
-        look_back(instants, ["site"], "micros", reach, {"previous": "micros"})
+        look_back(instants, ["site"], ["micros"], reach, {"previous": "micros"})
         .selectExpr("*", f"micros - previous < {reach} AS too_soon")
         .groupBy("site", *named(fetch_date="date(fetched_at)"))
         .agg(

@@ -26,6 +26,7 @@ from replaylake.schemas import EVENT_TABLES
 from replaylake.sources.decoding import Decoder
 from replaylake.sources.inputs import read_input
 from replaylake.sources.warehouse import Warehouse
+from replaylake.tasks import LOAD_TASK
 
 
 def daily_match_ingest(
@@ -61,27 +62,26 @@ def daily_match_ingest(
     outcomes = warehouse.create("runs", outcomes.schema, replace_on=RUN).append(outcomes)
     good_links = trace.join(outcomes.where("n_errors = 0"), RUN, "left_semi")
     downloads = materialize(winning_downloads(good_links))
-    archives = downloads.selectExpr("archive_path AS file_path")
-
-    if decoder:
-        frames = _decode_pending(warehouse, downloads, responses, decoder)
-    else:
-        frames = read_frames(spark, data_dir, EVENT_TABLES)
-    in_range = _within("file_path", *dates, prefix=f"{LANDING_ROOT}/")
-    offered = _pending_rows(warehouse, frames, archives, in_range)
-    in_parallel(
-        spark,
-        [
-            partial(land, warehouse, downloads, responses),
-            partial(announce_runs, warehouse, outcomes, trace),
-            partial(load_events, warehouse, offered, wide_keys=wide_keys, strict=strict),
-        ],
-    )
-    recordings = [rows.select("file_path") for rows in offered.values()]
-    mark_processed(warehouse, union_all([archives, *recordings]))
 
-    stored = {table: warehouse.read(table.name).where(_within("ds", *dates)) for table in frames}
-    return _report(outcomes, downloads, stored)
+    def load() -> None:
+        if decoder:
+            frames = _decode_pending(warehouse, downloads, responses, decoder)
+        else:
+            frames = read_frames(spark, data_dir, EVENT_TABLES)
+        in_range = _within("file_path", *dates, prefix=f"{LANDING_ROOT}/")
+        archives = downloads.selectExpr("archive_path AS file_path")
+        offered = _pending_rows(warehouse, frames, archives, in_range)
+        load_events(warehouse, offered, wide_keys=wide_keys, strict=strict)
+        recordings = [rows.select("file_path") for rows in offered.values()]
+        mark_processed(warehouse, union_all([archives, *recordings]))
+
+    landing = partial(land, warehouse, downloads, responses)
+    try:
+        in_parallel(spark, [landing, load, partial(announce_runs, warehouse, outcomes, trace)])
+    except Exception:
+        announce_runs(warehouse, outcomes.fillna({"failed_step": LOAD_TASK}), trace)
+        raise
+    return _report(warehouse, outcomes, downloads, _within("ds", *dates))
 
 
 def _within(column: str, first: date | None, last: date | None, prefix: str = "") -> str:
@@ -116,12 +116,14 @@ def _pending_rows(warehouse: Warehouse, frames: Frames, archives: DataFrame, sco
     return {table: processed.remove(rows) for table, rows in offered.items()}
 
 
-def _report(outcomes: DataFrame, downloads: DataFrame, stored: Frames) -> DataFrame:
+def _report(
+    warehouse: Warehouse, outcomes: DataFrame, downloads: DataFrame, scope: str
+) -> DataFrame:
     counted = {
         "n_runs": outcomes,
         "n_failed_runs": outcomes.where("n_errors > 0"),
         "n_archives": downloads,
-        **{f"n_{table.name}": rows for table, rows in stored.items()},
+        **{f"n_{table.name}": warehouse.read(table.name).where(scope) for table in EVENT_TABLES},
     }
     labelled = union_all(
         rows.selectExpr("string(ds) AS ds", f"'{name}' AS item") for name, rows in counted.items()

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.sql import band, named, present
 from replaylake.game import ROUND_KEY, TRADE_SECONDS, is_side
-from replaylake.operators.keyed import ROW_ID, count_distinct_rows, distinct_rows, first_per_key
+from replaylake.operators.joins import broadcast_if_small
+from replaylake.operators.keyed import (
+    ROW_ID,
+    count_distinct_rows,
+    distinct_rows,
+    first_per_key,
+    partition_once,
+)
 from replaylake.operators.temporal import asof_join
 from replaylake.plans.ingest.recordings import stamp
 from replaylake.sources.inputs import read_input
@@ -31,13 +38,16 @@ _TRADED = {
 _FRAME_BUCKET = ["file_path", "steam_id", "tick_bucket"]
 
 
-def with_trades(kills: DataFrame, window_seconds: float = TRADE_SECONDS) -> DataFrame:
-    """Mark the kills that avenge a teammate, adding ``is_trade``, who it was, and ``gap_seconds``.
+def trade_marks(kills: DataFrame, window_seconds: float = TRADE_SECONDS) -> DataFrame:
+    """Tell for each distinct kill whether it ``is_trade``, for whom, and after ``gap_seconds``.
 
     A kill is a trade if its victim killed someone of the attacker's side earlier in the round, by
     at most ``window_seconds``. Of several such kills the latest counts, then the first listed.
     """
-    earlier = kills.select(
+    duels = distinct_rows(
+        kills, "round_num", "seconds", "attacker_steam_id", "attacker_side", *_TRADED.values()
+    )
+    earlier = duels.select(
         *ROUND_KEY,
         *named(victim_steam_id="attacker_steam_id", attacker_side="victim_side"),
         "seconds",
@@ -45,14 +55,20 @@ def with_trades(kills: DataFrame, window_seconds: float = TRADE_SECONDS) -> Data
         *named(**_TRADED),
     )
     on = [*ROUND_KEY, "victim_steam_id", "attacker_side"]
-    return asof_join(kills, earlier, on, "seconds", within=window_seconds).selectExpr(
-        "* EXCEPT (matched)",
+    return asof_join(duels, earlier, on, "seconds", window_seconds).selectExpr(
+        *ROW_ID,
         "matched IS NOT NULL AS is_trade",
         *(f"matched.{column}" for column in _TRADED),
         "seconds - matched.seconds AS gap_seconds",
     )
 
 
+def with_trades(kills: DataFrame, window_seconds: float = TRADE_SECONDS) -> DataFrame:
+    """Add the :func:`trade_marks` to every row of ``kills``, repeats included."""
+    trades = trade_marks(kills, window_seconds).where("is_trade")
+    return kills.join(broadcast_if_small(trades), ROW_ID, "left").fillna({"is_trade": False})
+
+
 def with_buy_types(rounds: DataFrame, bands: Bands = BUY_BANDS) -> DataFrame:
     """Add ``ct_buy_type`` and ``t_buy_type``; an unknown equipment value has no type."""
     return rounds.selectExpr(
@@ -110,7 +126,7 @@ def _bucketed(frames: DataFrame, rate: int) -> DataFrame:
 def team_frames(player_frames: DataFrame) -> DataFrame:
     """Sum up the living players of each side at every captured tick of a recording."""
     frame = [*ROUND_KEY, "tick"]
-    usable = player_frames.where(f"{present('round_num', 'tick', 'steam_id')} AND {is_side('side')}")
+    usable = player_frames.where(present("round_num", "tick", "steam_id")).where(is_side("side"))
     totals = {"seconds": "nanvl(min(seconds), NULL)"}
     for prefix in ("ct", "t"):
         on_side = f"side = '{prefix.upper()}'"
@@ -121,21 +137,13 @@ def team_frames(player_frames: DataFrame) -> DataFrame:
             f"{prefix}_alive_players": f"int(count(*) {alive})",
             f"{prefix}_utility": f"try_cast(coalesce(sum(total_utility) {alive}, 0) AS INT)",
         }
-    players = first_per_key(usable, [*frame, "steam_id"], ["row_num"])
+    players = first_per_key(partition_once(usable, ROUND_KEY), [*frame, "steam_id"], ["row_num"])
     return stamp(players.groupBy(*frame).agg(*named(**totals)))
 
 
 def trade_kills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every kill whether it avenges a teammate within three seconds, and whom."""
-    kills = distinct_rows(
-        read_input(spark, data_dir, "raw_kills"),
-        "round_num",
-        "seconds",
-        "attacker_steam_id",
-        "attacker_side",
-        *_TRADED.values(),
-    )
-    return with_trades(kills).select(*ROW_ID, "is_trade", *_TRADED, "gap_seconds")
+    return trade_marks(read_input(spark, data_dir, "raw_kills"))
 
 
 def classify_buys(spark: SparkSession, data_dir: str) -> DataFrame:

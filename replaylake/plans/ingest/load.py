@@ -23,7 +23,7 @@ from replaylake.operators.joins import union_all
 from replaylake.operators.keyed import ROW_ID, insert_ignore
 from replaylake.plans.ingest import derive
 from replaylake.plans.ingest.recordings import archive_folders, offered_rows, stamp
-from replaylake.plans.ingest.tables import create_declared_tables, event_table, stored_rivals
+from replaylake.plans.ingest.tables import create_declared_tables, event_table
 from replaylake.runtime import in_parallel
 from replaylake.schemas import (
     BOMB_EVENTS,
@@ -128,7 +128,7 @@ def _insert(table: Table, declared: EventTable, offered: DataFrame, wide_keys: b
     if declared is ALL_PLAYER_FRAMES:
         rows = derive.thin_frames(rows, exempt="refused")
     key = declared.wide_key if wide_keys else declared.key
-    rows = insert_ignore(rows, stored_rivals(table, offered), key, ROW_ID, exempt="refused")
+    rows = insert_ignore(rows, table.rivals_of(offered, "match_id"), key, ROW_ID, exempt="refused")
     verdict = rejection("refused", broken_rules(rules))
     return table.write(rows.selectExpr("*", f"{verdict} AS rejection"))
 
@@ -233,7 +233,7 @@ def build_team_frames(
     """Fill the ``frames`` table with each side's strength at every captured tick."""
     player_frames = read_input(spark, data_dir, "raw_player_frames")
     table = event_table(Warehouse(spark, warehouse_dir), TEAM_FRAMES)
-    stored = stored_rivals(table, stamp(player_frames))
+    stored = table.rivals_of(stamp(player_frames), "match_id")
     frames = derive.team_frames(player_frames)
     table.write(insert_ignore(frames, stored, TEAM_FRAMES.key, ["file_path"]))
     leading = ["match_id", "round_num", "tick"]

@@ -12,7 +12,7 @@ from replaylake.functions.paths import (
     parent_folder,
 )
 from replaylake.functions.sql import named
-from replaylake.operators.joins import ValueSet
+from replaylake.operators.joins import ValueSet, lookup
 from replaylake.operators.ordered import number_rows
 from replaylake.sources.inputs import read_input
 
@@ -42,10 +42,15 @@ def offered_rows(frame: DataFrame, folders: ValueSet) -> DataFrame:
     return stamp(folders.keep_by(frame.where(is_recording()), parent_folder()))
 
 
+def attached_recordings(listing: DataFrame, **of_archives: str) -> DataFrame:
+    """The stamped recordings that have an archive, with aggregates over their folder's archives."""
+    archives = archives_in(listing).groupBy("folder").agg(*named(**of_archives))
+    return stamp(lookup(recordings_in(listing), archives, ["folder"], spread_by="file_path"))
+
+
 def load_queue(listing: DataFrame) -> DataFrame:
     """The recordings that belong to an archive, numbered per date in the order they load."""
-    archives = archives_in(listing).groupBy("folder").agg(*named(archive_path="min(file_path)"))
-    attached = stamp(recordings_in(listing).join(archives, "folder")).select(
+    attached = attached_recordings(listing, archive_path="min(file_path)").select(
         "file_path", "ds", "match_id", "archive_path", "size_bytes"
     )
     return number_rows(attached, ["ds"], ["file_path"], "load_order")

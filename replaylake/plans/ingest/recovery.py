@@ -13,7 +13,7 @@ from replaylake.functions.sql import named, present
 from replaylake.operators.joins import ValueSet, union_all
 from replaylake.operators.keyed import ROW_ID, insert_ignore
 from replaylake.plans.ingest.load import load_events, read_offered
-from replaylake.plans.ingest.tables import create_declared_tables, stored_rivals
+from replaylake.plans.ingest.tables import create_declared_tables
 from replaylake.schemas import BOMB_EVENTS, DAMAGES, EVENT_TABLES, FLASHES, GRENADES, KILLS
 from replaylake.sources.warehouse import Table, Warehouse
 
@@ -25,7 +25,7 @@ def load_missing_dates(table: Table, offered: DataFrame, key: Sequence[str]) ->
     """
     if table.batches():
         offered = ValueSet(table.read().select("ds")).remove(offered)
-    return table.append(insert_ignore(offered, stored_rivals(table, offered), key, ROW_ID))
+    return table.append(insert_ignore(offered, table.rivals_of(offered, "match_id"), key, ROW_ID))
 
 
 def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,5 @@
 """The tables that loads write to."""
 
-from pyspark.sql import DataFrame
-
-from replaylake.operators.joins import ValueSet
 from replaylake.schemas import DECLARED_TABLES, EventTable
 from replaylake.sources.warehouse import Table, Warehouse
 
@@ -22,14 +19,3 @@ def create_declared_tables(warehouse: Warehouse) -> None:
     """Create whichever of the nine declared tables are absent."""
     for declared in DECLARED_TABLES:
         event_table(warehouse, declared)
-
-
-def stored_rivals(table: Table, incoming: DataFrame, column: str = "match_id") -> DataFrame:
-    """The stored rows that may share ``column`` with an incoming row, and so may hold its key.
-
-    No key contains the date, so a conflict may lie in any partition. Narrowing the table to the
-    incoming matches keeps a day's load from shuffling the keys of all history.
-    """
-    batches = table.batches()
-    stored = table.read(batches)
-    return ValueSet(incoming.select(column)).narrow(stored) if batches else stored

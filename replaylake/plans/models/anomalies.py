@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.sql import named, present, totals
 from replaylake.game import BOT_ID, HOSTILE, ROUND_KEY
-from replaylake.operators.joins import shuffled, union_all
+from replaylake.operators.joins import lookup, shuffled, union_all
 from replaylake.operators.keyed import distinct_rows
 from replaylake.plans.analytics.positions import sightings
 from replaylake.plans.analytics.weapons import DAMAGING_GRENADES, accuracy
@@ -72,13 +72,14 @@ def score_players(evidence: DataFrame) -> DataFrame:
     # The added 1 keeps two or three occurrences of a very rare event from looking like proof.
     deviation = "sum(successes - trials * usual) / sqrt(1 + sum(trials * usual * (1 - usual)))"
     players = materialize(
-        evidence.join(peers, ["signal", "weapon"])
+        lookup(evidence, peers, ["signal", "weapon"], spread_by="steam_id")
         .groupBy("steam_id", "signal")
         .agg(
             *totals("successes", "trials"),
             *named(deviation=f"if(sum(trials) >= {MIN_TRIALS}, {deviation}, NULL)"),
         )
     )
+    # One row per signal, whatever the number of players.
     quartiles = players.groupBy("signal").agg(
         *named(q="percentile_approx(deviation, array(0.25, 0.5, 0.75))")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from replaylake.functions.sql import named, over
 from replaylake.game import BOT_ID
 from replaylake.operators.graphs import connected_components, count_linked, shortest_routes
+from replaylake.operators.joins import lookup
 from replaylake.operators.ordered import middle_values
 from replaylake.plans.analytics.positions import PLAYER_ROUND, visits
 from replaylake.runtime import materialize
@@ -25,7 +26,7 @@ def linked_teams(kills: DataFrame) -> DataFrame:
     )
     # Linking a player's teams to the first of them connects as much as linking all pairs would.
     homes = memberships.groupBy("player").agg(*named(home="min(team)"))
-    homed = materialize(memberships.join(homes, "player"))
+    homed = materialize(lookup(memberships, homes, ["player"], spread_by="team"))
     components = connected_components(homed.selectExpr("team AS a", "home AS b"))
     teams = (
         homed.groupBy("team")
@@ -36,8 +37,8 @@ def linked_teams(kills: DataFrame) -> DataFrame:
     groups = teams.groupBy("group_name").agg(*named(n_teams="count(*)", n_players="sum(n_at_home)"))
     links = count_linked(memberships.toDF("node", "member")).toDF("team", "n_links")
     return (
-        teams.join(links, "team")
-        .join(groups, "group_name")
+        lookup(teams, groups, ["group_name"], spread_by="team")
+        .join(links, "team")
         .select("team", "group_name", "n_teams", "n_players", "n_links")
     )
 

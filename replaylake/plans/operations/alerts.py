@@ -7,13 +7,12 @@ from replaylake.operators.joins import shuffled
 from replaylake.plans.crawl.links import RUN, demo_links, runs_of
 from replaylake.sources.inputs import read_input, read_inputs
 from replaylake.sources.warehouse import Warehouse
+from replaylake.tasks import DOWNLOAD_TASK
 
 # The texts of the two alerts, in chat markup.
 FAILURE_MESSAGE = ":x: Task Failed.\n*Task*: %s\n*Dag*: %s\n*Execution Time*: %s\n<%s|*Logs*>"
 SUCCESS_MESSAGE = ":bell: Task Success.\n*Task*: %s\n*Dag*: %s\n*Demo Urls*: %s"
 
-ANNOUNCED_TASK = "download_demos"
-
 
 def failure_messages(attempts: DataFrame) -> DataFrame:
     """One message per attempt that failed for good; tries that will be repeated stay silent."""
@@ -41,9 +40,9 @@ def success_messages(attempts: DataFrame, links: DataFrame) -> DataFrame:
     """
     in_order = "transform(sort_array(collect_list(struct(pos, demo_url))), link -> link.demo_url)"
     lists = links.where("demo_url IS NOT NULL").groupBy(*RUN).agg(*named(urls=in_order))
-    details = f"'{ANNOUNCED_TASK}', dag_id, array_join(demo_urls, ' ')"
+    details = f"'{DOWNLOAD_TASK}', dag_id, array_join(demo_urls, ' ')"
     return (
-        attempts.where(f"task_id = '{ANNOUNCED_TASK}' AND task_state = 'success'")
+        attempts.where(f"task_id = '{DOWNLOAD_TASK}' AND task_state = 'success'")
         .selectExpr("attempt_id", "dag_id", "site", "date(execution_date) AS ds")
         .distinct()
         .join(shuffled(lists), RUN, "left")
@@ -73,7 +72,7 @@ def announce_runs(warehouse: Warehouse, outcomes: DataFrame, trace: DataFrame) -
         "xxhash64(site, ds, failed_step) AS attempt_id",
         "site AS dag_id",
         "site",
-        f"coalesce(failed_step, '{ANNOUNCED_TASK}') AS task_id",
+        f"coalesce(failed_step, '{DOWNLOAD_TASK}') AS task_id",
         "nvl2(failed_step, 'failed', 'success') AS task_state",
         "CAST(ds AS TIMESTAMP_NTZ) AS execution_date",
         f"{literal(f'{warehouse.root}/runs')} AS log_url",

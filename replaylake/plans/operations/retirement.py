@@ -1,11 +1,13 @@
 """Clean-up by bookkeeping: a manifest says which files are done with, and none is deleted."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from replaylake.functions.paths import LANDING_ROOT, date_segment, is_archive, is_recording
 from replaylake.functions.sql import named
 from replaylake.sources.inputs import read_inputs
 from replaylake.sources.warehouse import Table, Warehouse
+from replaylake.tasks import LOAD_TASK
 
 
 def manifest(warehouse: Warehouse) -> Table:
@@ -29,13 +31,14 @@ def pending_files(warehouse: Warehouse, listing: DataFrame) -> DataFrame:
 def file_states(listing: DataFrame, attempts: DataFrame) -> DataFrame:
     """Tell for each archive and recording whether it was there when its date was last loaded."""
     loads = (
-        attempts.where("task_id = 'save_to_db' AND task_state = 'success'")
+        attempts.where(f"task_id = '{LOAD_TASK}' AND task_state = 'success'")
         .groupBy(*named(ds="string(date(execution_date))"))
         .agg(*named(loaded_at="max(ended_at)"))
     )
+    # One row per date, whatever the size of the log.
     return (
         _tracked(listing)
-        .join(loads, "ds", "left")
+        .join(F.broadcast(loads), "ds", "left")
         .selectExpr(
             "file_path",
             "ds",

@@ -8,11 +8,11 @@ from replaylake.functions.paths import index_url
 from replaylake.functions.sql import named, seconds_between
 from replaylake.operators.ordered import scan
 from replaylake.sources.inputs import read_input
+from replaylake.tasks import FINAL_TASK
 
 SCHEDULE_START = date(2022, 1, 1)
 RUN_TIME_LIMIT = timedelta(minutes=240)
 MAX_ACTIVE_TASKS = 4
-FINAL_TASK = "clean_up"
 
 
 def unfinished_dates(attempts: DataFrame, start: date = SCHEDULE_START) -> DataFrame:

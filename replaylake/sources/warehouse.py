@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from replaylake.functions.sql import identifier, literal, over
 from replaylake.operators.conform import SchemaMismatch
-from replaylake.operators.joins import union_all
+from replaylake.operators.joins import ValueSet, shuffled, union_all
 from replaylake.runtime import scratch_path
 from replaylake.sources.files import Folder
 
@@ -65,6 +65,16 @@ class Table:
             rows = rows.selectExpr("*", age).where("_age = 1")
         return rows.selectExpr(*map(identifier, self.schema.names))
 
+    def rivals_of(self, incoming: DataFrame, column: str) -> DataFrame:
+        """The stored rows that may share ``column``, a part of their key, with an incoming row.
+
+        A conflict may lie in any batch and any date. Narrowing the table to, say, the incoming
+        matches keeps a day's load from shuffling the keys of all history.
+        """
+        batches = self.batches()
+        stored = self.read(batches)
+        return ValueSet(incoming.select(column)).narrow(stored) if batches else stored
+
     def read_quarantine(self, batches: Sequence[str] | None = None) -> DataFrame:
         """Each refusal's ``file_path``, ``row_num`` and ``reason``, and the ``record`` as text."""
         rows = self._scan(self.batches() if batches is None else batches)
@@ -90,7 +100,8 @@ class Table:
 
     def write_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Write the rows whose ``key`` is not in the table yet."""
-        self.write(rows.join(self.read().select(*key), list(key), "left_anti"))
+        stored = self.rivals_of(rows, key[0]).select(*key)
+        self.write(rows.join(shuffled(stored), list(key), "left_anti"))
 
     def compact(self) -> None:
         """Rewrite the table as one batch. Earlier folders stay, but are no longer read."""

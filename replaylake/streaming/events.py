@@ -17,7 +17,6 @@ from replaylake.operators.joins import ValueSet, shuffled, union_all
 from replaylake.operators.keyed import ROW_ID, insert_ignore
 from replaylake.plans.ingest.recordings import stamp
 from replaylake.plans.ingest.records import KINDS, with_route
-from replaylake.plans.ingest.tables import stored_rivals
 from replaylake.runtime import in_parallel, materialize, materialize_by
 from replaylake.schemas import WEAPON_FIRES
 from replaylake.sources.inputs import read_input
@@ -40,7 +39,7 @@ def load_stream(
     table = warehouse.create(name, stamped.schema, sort_by=key)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        table.write(insert_ignore(batch, stored_rivals(table, batch), key, ROW_ID), label)
+        table.write(insert_ignore(batch, table.rivals_of(batch, "match_id"), key, ROW_ID), label)
 
     drain(warehouse, name, stamped, write_batch)
     return table.read()
@@ -82,7 +81,7 @@ def pair_trades(warehouse: Warehouse, kills: DataFrame) -> DataFrame:
     trades = warehouse.create("trades", _trades(seen.read(), seen.read()).schema)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        old = stored_rivals(seen, batch, "file_path")
+        old = seen.rivals_of(batch, "file_path")
         new = materialize(batch.distinct().join(shuffled(old), ROW_ID, "left_anti"))
         # Kills are marked as seen last: a crash before that must find them new again.
         trades.write(_trades(new, new.union(old)).union(_trades(old, new)), label)
@@ -146,7 +145,7 @@ def total_damage(warehouse: Warehouse, damages: DataFrame) -> DataFrame:
     players = warehouse.create("player_totals", schema, replace_on=["steam_id"])
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        unseen = insert_ignore(batch, stored_rivals(counted, batch), hit, ROW_ID)
+        unseen = insert_ignore(batch, counted.rivals_of(batch, "match_id"), hit, ROW_ID)
         new = counted.append(unseen, label)
         added = _sum_up(new.where(present("steam_id")))
         before = players.read().join(added, "steam_id", "left_semi")

@@ -7,11 +7,9 @@ one small entry per row of the table that they keep.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylake.functions.paths import is_archive, is_recording
 from replaylake.functions.sql import named
 from replaylake.plans.crawl.links import HTTP_OK, HTTP_TOO_MANY_REQUESTS
-from replaylake.plans.ingest.recordings import archives_in, recordings_in, stamp
-from replaylake.plans.ingest.tables import stored_rivals
+from replaylake.plans.ingest.recordings import archives_in, attached_recordings, recordings_in
 from replaylake.sources.warehouse import Warehouse
 from replaylake.streaming.runner import drain, keep_current, stream_input
 
@@ -69,26 +67,29 @@ def watch_landing(warehouse: Warehouse, listing: DataFrame) -> DataFrame:
     files = archives_in(listing).union(recordings_in(listing))
     seen = warehouse.create("seen_files", files.schema, sort_by=["folder"])
     ready = warehouse.create(
-        "ready_recordings", _ready_recordings(seen.read()).schema, replace_on=["file_path"]
+        "ready_recordings",
+        "file_path string, ds string, match_id string, ready_at timestamp_ntz,"
+        " waited_for_archive boolean",
+        replace_on=["file_path"],
     )
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        touched = batch.union(stored_rivals(seen, batch, "folder"))
-        ready.write(_ready_recordings(touched).subtract(ready.read()), label)
+        touched = batch.union(seen.rivals_of(batch, "folder")).drop("folder")
+        announced = ready.rivals_of(touched, "file_path")
+        ready.write(_ready_recordings(touched).subtract(announced), label)
         seen.write(batch, label)
 
     drain(warehouse, "ready_recordings", files, write_batch)
     return ready.read()
 
 
-def _ready_recordings(files: DataFrame) -> DataFrame:
-    archives = files.where(is_archive()).groupBy("folder").agg(*named(packed="min(modified_at)"))
-    return stamp(files.where(is_recording()).join(archives, "folder")).selectExpr(
+def _ready_recordings(listing: DataFrame) -> DataFrame:
+    return attached_recordings(listing, packed_at="min(modified_at)").selectExpr(
         "file_path",
         "ds",
         "match_id",
-        "greatest(modified_at, packed) AS ready_at",
-        "packed > modified_at AS waited_for_archive",
+        "greatest(modified_at, packed_at) AS ready_at",
+        "packed_at > modified_at AS waited_for_archive",
     )
 
 

@@ -1,9 +1,7 @@
 """Comparing a job's result with DuckDB's, ignoring row order and rounding noise."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -65,10 +63,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    """The physical plan as text."""
+    return result._jdf.queryExecution().simpleString()
 
 
 def _same_value(a: object, b: object, tolerance: float) -> bool:

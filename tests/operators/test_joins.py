@@ -1,8 +1,10 @@
 """A side is broadcast only once it has been measured, and the result is the same either way."""
 
+from collections import Counter
+
 import pytest
 
-from replaylake.operators.joins import ValueSet, broadcast_if_small
+from replaylake.operators.joins import ValueSet, broadcast_if_small, lookup
 from tests.builders import frame_of
 from tests.compare import plan_of, rows_of
 
@@ -11,7 +13,7 @@ def names(spark, *values):
     return frame_of(spark, "name string", [(value,) for value in values])
 
 
-@pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+@pytest.mark.parametrize(("limit", "join"), [(200, "BroadcastHashJoin"), (50, "SortMergeJoin")])
 def test_a_side_beyond_the_limit_is_shuffled(spark, limit, join):
     joined = names(spark, "a", "c").join(broadcast_if_small(names(spark, "a", "b"), limit), "name")
     assert join in plan_of(joined)
@@ -20,9 +22,29 @@ def test_a_side_beyond_the_limit_is_shuffled(spark, limit, join):
 
 @pytest.mark.parametrize(("limit", "narrowed"), [(1000, ["b", "d"]), (10, ["b", "c", "d"])])
 def test_a_value_set_filters_at_any_size(spark, limit, narrowed):
-    members = ValueSet(names(spark, "b", "d", "d", None), max_broadcast_bytes=limit)
+    members = ValueSet(names(spark, "b", "d", "d", None), max_bytes=limit)
     rows = names(spark, "a", "b", "c", "d", None)
     assert ("Broadcast" in plan_of(members.remove(rows))) == (limit == 1000)
     assert rows_of(members.keep_by(rows, "name")) == [("b",), ("d",)]
     assert rows_of(members.remove(rows)) == [(None,), ("a",), ("c",)]
     assert rows_of(members.narrow(rows)) == [(name,) for name in narrowed]
+
+
+def test_a_few_long_rows_are_not_small(spark):
+    side = broadcast_if_small(names(spark, "x" * 2000), max_bytes=1000)
+    assert "Broadcast" not in plan_of(names(spark, "a").join(side, "name"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_in_a_large_table_spreads_hot_and_null_keys(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    rows = session.range(6000).selectExpr(key, "id")
+    table = session.range(0, 6000, 2).selectExpr("id AS key", "-id AS value")
+
+    joined = lookup(rows, table, ["key"], how, spread_by="id", max_bytes=0, max_rows_per_key=50)
+    expected = rows_of(rows.join(table, "key", how))
+    assert rows_of(joined) == expected
+    per_task = Counter(rows_of(joined.selectExpr("spark_partition_id()")))
+    assert max(per_task.values()) < len(expected) / 4

@@ -7,13 +7,14 @@ import statistics
 
 import pytest
 
+from replaylake.operators import keyed
 from replaylake.operators.ordered import (
     collapse_runs,
     look_back,
     middle_values,
     number_rows,
     rank_values,
-    scan,
+    scan_distinct,
 )
 from tests.builders import frame_of
 from tests.compare import assert_same_rows, rows_of
@@ -43,15 +44,18 @@ def last_value(rows):
     return next((value for _, _, value in reversed(rows) if value is not None), None)
 
 
-def test_running_values_carry_across_blocks(rows, groups):
-    result = scan(
-        rows, ["player"], ["tick"], "floor(tick / 7)", {"total": "tick"}, {"before": "value"}
+@pytest.mark.parametrize("max_group_rows", [10, 1000])
+def test_running_values_carry_across_blocks(spark, rows, groups, monkeypatch, max_group_rows):
+    monkeypatch.setattr(keyed, "MAX_GROUP_ROWS", max_group_rows)
+    teams = frame_of(spark, "player string, team string", [("hot", "A"), ("cold", "B")])
+    result = scan_distinct(
+        rows.union(rows), ["player"], ["tick"], "floor(tick / 7)", {"sum": "tick"}, "before", teams
     )
-    expected = [
-        (*row, sum(tick for _, tick, _ in group[: at + 1]), last_value(group[:at]))
-        for group in groups
-        for at, row in enumerate(group)
-    ]
+    expected = []
+    for team, group in zip("AB", groups):
+        ticks = [tick for _, tick, _ in group]
+        running = zip(group, itertools.accumulate(ticks), [None, *ticks])
+        expected += [(*row, team, total, before) for row, total, before in running]
     assert_same_rows(rows_of(result), expected)
 
 
@@ -69,7 +73,7 @@ def test_looking_back_reaches_exactly_as_far_as_asked(rows, groups):
         for group in groups
         for row in group
     ]
-    assert_same_rows(rows_of(look_back(rows, ["player"], "tick", 3, {"seen": "value"})), expected)
+    assert_same_rows(rows_of(look_back(rows, ["player"], ["tick"], 3, {"seen": "value"})), expected)
 
 
 def test_runs_are_stitched_across_blocks(rows, groups):

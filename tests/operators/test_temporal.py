@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, rows_of
 
 @pytest.mark.parametrize(
     ("forward", "inclusive", "within"),
-    [(False, False, None), (True, True, None), (False, True, 250), (True, False, 250)],
+    [(False, False, 2**32), (True, True, 0), (False, True, 250), (True, False, 250)],
 )
 def test_asof_join_finds_the_closest_row(spark, forward, inclusive, within):
     chance = random.Random(7)
@@ -31,7 +31,7 @@ def test_asof_join_finds_the_closest_row(spark, forward, inclusive, within):
         fitting = [
             (gap, serial)
             for gap, serial in gaps
-            if 0 <= gap <= (within or 1e9) and (inclusive or gap > 0)
+            if 0 <= gap <= within and (inclusive or gap > 0)
         ]
         return min(fitting)[1] if fitting else None
 
@@ -40,9 +40,9 @@ def test_asof_join_finds_the_closest_row(spark, forward, inclusive, within):
         frame_of(spark, "key string, time double, partner int", right),
         ["key"],
         "time",
+        within,
         forward=forward,
         inclusive=inclusive,
-        within=within,
     )
     expected = [(serial, closest(key, time)) for key, time, serial in left]
     assert rows_of(result, "id", "matched.partner") == expected

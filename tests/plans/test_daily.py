@@ -63,6 +63,8 @@ def test_a_job_that_stopped_before_its_last_step_repeats_no_key(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(daily, "mark_processed", stop)
         daily_match_ingest(spark, data_dir, warehouse.root)
+    assert warehouse.read("run_alerts").where("message LIKE '%Failed%save_to_db%'").count() == 2
+
     daily_match_ingest(spark, data_dir, warehouse.root)
     keyed = warehouse.read("bomb_events").where("tick IS NOT NULL")
     assert rows_of(keyed, "ds", "tick") == [("2022-01-05", 1), ("2022-01-06", 2)]

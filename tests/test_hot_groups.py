@@ -1,0 +1,25 @@
+"""Jobs that shuffle once while all groups are small give the same rows when one is hot."""
+
+import pytest
+
+from replaylake.jobs import JOBS
+from replaylake.operators import keyed
+from tests.compare import assert_matches_sql, plan_of
+from tests.stated_results import STATED_RESULTS
+
+
+@pytest.mark.parametrize(
+    "name", ["event_timeline", "man_advantage", "player_movement", "place_visits", "firing_bursts"]
+)
+def test_a_hot_group_is_not_gathered_in_one_task(spark, rough_dir, monkeypatch, name):
+    monkeypatch.setattr(keyed, "MAX_GROUP_ROWS", 10)
+    result = JOBS[name](spark, rough_dir)
+    assert "REPARTITION_BY_COL" not in plan_of(result)
+    assert_matches_sql(result, rough_dir, STATED_RESULTS[name])
+
+
+@pytest.mark.parametrize("name", ["event_timeline", "player_movement", "place_visits"])
+def test_small_groups_need_one_shuffle_of_few_columns(spark, small_dir, name):
+    plan = plan_of(JOBS[name](spark, small_dir))
+    assert plan.count("Exchange") == 1
+    assert "view_x" not in plan

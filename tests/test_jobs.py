@@ -1,6 +1,8 @@
-"""What holds for every job: it agrees with its SQL, has a plan that scales, and takes no rows."""
+"""What holds for every job: it agrees with its SQL, has no cross join, and takes empty input."""
 
 import re
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -9,16 +11,39 @@ from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.stated_results import STATED_RESULTS
 
 
+def run_ahead(request, check: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for the jobs of all selected tests, since one small job leaves cores idle."""
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def compared_with_sql(request, spark, rough_dir):
+    def compare(name):
+        result = JOBS[name](spark, rough_dir)
+        return plan_of(result), assert_matches_sql(result, rough_dir, STATED_RESULTS[name])
+
+    yield from run_ahead(request, compare)
+
+
+@pytest.fixture(scope="module")
+def rows_from_nothing(request, spark, empty_dir):
+    yield from run_ahead(request, lambda name: rows_of(JOBS[name](spark, empty_dir)))
+
+
 @pytest.mark.parametrize("name", STATED_RESULTS)
-def test_job_agrees_with_its_sql_on_rough_data(spark, rough_dir, name):
-    result = JOBS[name](spark, rough_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert assert_matches_sql(result, rough_dir, STATED_RESULTS[name]) > 0
+def test_job_agrees_with_its_sql_on_rough_data(compared_with_sql, name):
+    plan, n_rows = compared_with_sql[name].result()
+    assert n_rows > 0
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_inputs(spark, empty_dir, name):
-    rows = rows_of(JOBS[name](spark, empty_dir))
+def test_job_runs_on_empty_inputs(rows_from_nothing, name):
+    rows = rows_from_nothing[name].result()
     if name == "resume_interrupted_load":
         assert [row[1:] for row in rows] == [(0, 0, 0, 0)] * 8
     else:
