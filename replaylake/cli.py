@@ -1,4 +1,4 @@
-"""The command line: run a job, query the warehouse, or compact its tables."""
+"""The command line: run a job, list a landing folder, and query or compact the warehouse."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from replaylake.jobs import JOBS, JOBS_BY_SUBJECT, Job
 from replaylake.runtime import build_session
+from replaylake.sources.landing import list_landing
 from replaylake.sources.warehouse import Warehouse
 
 # A job offers the options that its function has a parameter for.
@@ -50,6 +51,10 @@ def _parser() -> argparse.ArgumentParser:
             run.add_argument(flag, default=argparse.SUPPRESS, **_JOB_OPTIONS[option])
         run.set_defaults(command=_run_job, job=job)
 
+    landing = commands.add_parser("landing", help="list a folder as landed_files", parents=[result])
+    landing.add_argument("folder")
+    landing.set_defaults(command=_list_landing)
+
     sql = commands.add_parser("sql", help="query the warehouse", parents=[warehouse, result])
     sql.add_argument("query")
     sql.add_argument("--camel-case", action="store_true", help="use names such as roundNum")
@@ -81,6 +86,10 @@ def _run_job(options: argparse.Namespace) -> None:
     _deliver(options.job(build_session(), options.data_dir, **given), options.output)
 
 
+def _list_landing(options: argparse.Namespace) -> None:
+    _deliver(list_landing(build_session(), options.folder), options.output)
+
+
 def _run_sql(options: argparse.Namespace) -> None:
     spark = build_session()
     Warehouse(spark, options.warehouse_dir).register_views(underscores=not options.camel_case)

@@ -77,6 +77,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     ),
     "streaming": (
         events.stream_insert_ignore,
+        events.stream_event_tables,
         events.stream_player_totals,
         events.stream_parser_records,
         events.stream_trade_kills,

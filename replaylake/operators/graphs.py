@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from replaylake.functions.sql import named, totals
 from replaylake.operators.iterative import (
     MAX_PASSES,
+    Edges,
     NotConverged,
     copy_to,
     fixed_point,
-    prepare_edges,
+    in_fitting_session,
+    save_state,
 )
+from replaylake.operators.joins import lookup
 from replaylake.runtime import materialize, materialize_and_measure
 
 HUB_SIZE = 16
@@ -25,18 +28,19 @@ def page_rank(edges: DataFrame, damping: float) -> DataFrame:
     solution, so the loop lets such score leak away and the result is normalised at the end.
     """
     outflow = edges.groupBy("source").agg(*totals(outflow="weight"))
-    shares = edges.join(outflow, "source").selectExpr(
+    shares = lookup(edges, outflow, ["source"], spread_by="target").selectExpr(
         "source AS id", "target", "weight / outflow AS share"
     )
     nodes = edges.selectExpr("explode(array(source, target)) AS id").distinct()
     # An empty edge to itself keeps a node in the loop even if nothing flows into it.
-    links = prepare_edges(shares.union(nodes.selectExpr("id", "id", "0d")), "id")
+    links = Edges(shares.union(nodes.selectExpr("id", "id", "0d")), "id", "target")
 
     def step(scores: DataFrame) -> DataFrame:
         received = f"1 - {damping}d + {damping}d * sum(share * value)"
-        return links.join(scores, "id").groupBy(*named(id="target")).agg(*named(value=received))
+        sent = links.of(scores).where("target IS NOT NULL")
+        return sent.groupBy(*named(id="target")).agg(*named(value=received))
 
-    start = links.selectExpr("id", "1d AS value").distinct()
+    start = links.rows.selectExpr("id", "1d AS value").distinct()
     scores, measured = materialize_and_measure(
         fixed_point(start, step, steps_per_pass=5), total="coalesce(sum(value), 1)"
     )
@@ -54,7 +58,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def rewire(links: DataFrame) -> DataFrame:
         lowest = links.groupBy(*named(low="high")).agg(*named(lowest="min(low)"))
-        lifted = links.join(lowest, "low", "left").selectExpr("high", "nvl(lowest, low) AS low")
+        parents = lookup(links, lowest, ["low"], "left", spread_by="high")
+        lifted = parents.selectExpr("high", "nvl(lowest, low) AS low")
         roots = lifted.groupBy("high").agg(*named(root="min(low)"))
         return (
             lifted.join(roots, "high")
@@ -63,7 +68,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
     ordered = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    stars = _until_stable(prepare_edges(ordered.distinct(), "high"), rewire)
+    links, _ = in_fitting_session(ordered.distinct())
+    stars = _until_stable(links, rewire)
     return copy_to(stars.toDF("id", "component"), edges.sparkSession)
 
 
@@ -73,9 +79,10 @@ def shortest_routes(edges: DataFrame) -> DataFrame:
     Returns those columns and ``hops``, the fewest edges among the routes of that cost. Costs must
     not be negative.
     """
-    stays = edges.selectExpr("graph", "explode(array(source, target)) AS via").distinct()
-    legs = edges.selectExpr("graph", "source AS via", "target AS next", "cost AS leg", "1 AS hop")
-    legs = prepare_edges(legs.union(stays.selectExpr("*", "via", "0L", "0")), "graph", "via")
+    links, _ = in_fitting_session(edges)
+    stays = links.selectExpr("graph", "explode(array(source, target)) AS via").distinct()
+    legs = links.selectExpr("graph", "source AS via", "target AS next", "cost AS leg", "1 AS hop")
+    legs = materialize(legs.union(stays.selectExpr("*", "via", "0L", "0")))
 
     def extend(routes: DataFrame) -> DataFrame:
         for _ in range(_HOPS_PER_PASS):
@@ -99,7 +106,7 @@ def count_linked(memberships: DataFrame, hub_size: int = HUB_SIZE) -> DataFrame:
     hubs, nodes with the same set of hubs are counted as a class, and only classes are paired.
     """
     sizes = memberships.groupBy("member").agg(*named(is_hub=f"count(*) > {hub_size}"))
-    marked = materialize(memberships.join(sizes, "member"))
+    marked = materialize(lookup(memberships, sizes, ["member"], spread_by="node"))
     hubs = "sort_array(collect_list(member) FILTER (WHERE is_hub))"
     nodes = materialize(marked.groupBy("node").agg(*named(hubs=hubs)))
 
@@ -134,7 +141,7 @@ def _until_stable(rows: DataFrame, advance: Callable[[DataFrame], DataFrame]) ->
     """Apply ``advance`` to a table of distinct rows until its fingerprint stays the same."""
     digest, previous = f"bit_xor(xxhash64({', '.join(rows.columns)}))", None
     for _ in range(MAX_PASSES):
-        rows, fingerprint = materialize_and_measure(advance(rows), n_rows="count(*)", digest=digest)
+        rows, fingerprint = save_state(advance(rows), n_rows="count(*)", digest=digest)
         if fingerprint == previous:
             return rows
         previous = fingerprint

@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Callable
+from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from replaylake.functions.sql import over
+from replaylake.functions.sql import named, over
+from replaylake.operators.joins import broadcast_if_small
 from replaylake.runtime import materialize, materialize_and_measure, scratch_path
 
 ROWS_PER_TASK = 100_000
@@ -21,24 +23,34 @@ class NotConverged(RuntimeError):
 
 
 def copy_to(rows: DataFrame, session: SparkSession) -> DataFrame:
-    """Pass ``rows`` to another session through a table in the shared folder."""
+    """Pass ``rows`` to a session through a table in the shared folder."""
     path = scratch_path(rows.sparkSession, "handover")
     rows.write.parquet(path)
     return session.read.schema(rows.schema).parquet(path)
 
 
-def prepare_edges(edges: DataFrame, *key: str) -> DataFrame:
-    """Store the table that every step joins on ``key``, in a session of its own that fits it.
+def save_state(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Write a loop's state to the shared folder, and evaluate ``aggregates`` in the same pass.
+
+    A checkpoint would keep Spark's estimate of the size, which every self-join squares, until
+    after some passes merely planning with that number takes minutes. A table has its true size.
+    """
+    observation = Observation()
+    saved = copy_to(rows.observe(observation, *named(**aggregates)), rows.sparkSession)
+    return saved, observation.get
+
+
+def in_fitting_session(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Move a loop's table to a session of its own that fits it, and count its rows.
 
     A loop runs hundreds of shuffles on a table far smaller than the events that the caller's
     session is tuned for. The new session's shuffles are as wide as this table needs, and it
-    replans between stages only once the table is large enough for a hot key to matter. Use
-    :func:`copy_to` to return the result.
+    replans between stages only once the table is large. Use :func:`copy_to` to return the result.
     """
-    caller = edges.sparkSession
+    caller = rows.sparkSession
     session = caller.newSession()
-    edges = copy_to(edges, session)
-    n_rows = edges.count()
+    rows = copy_to(rows, session)
+    n_rows = rows.count()
     widest = max(
         int(caller.conf.get("spark.sql.shuffle.partitions")), caller.sparkContext.defaultParallelism
     )
@@ -46,7 +58,35 @@ def prepare_edges(edges: DataFrame, *key: str) -> DataFrame:
     session.conf.set("spark.sql.shuffle.partitions", width)
     session.conf.set("spark.sql.adaptive.enabled", n_rows >= ADAPTIVE_FROM_ROWS)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    return materialize(edges.repartition(*key).sortWithinPartitions(*key))
+    return rows, n_rows
+
+
+class Edges:
+    """Edges that every step joins to the values of their ``node``, shuffled and sorted only once.
+
+    The edges of a hub, a node with more of them than one task should have, are dealt into shares
+    by the node at their ``other`` end, and the hub's value is sent to each share.
+    """
+
+    def __init__(self, edges: DataFrame, node: str, other: str):
+        edges, n_rows = in_fitting_session(edges)
+        self._node, self._key, self._hubs = node, [node], None
+        shares = edges.groupBy(node).agg(*named(_shares=f"ceil(count(*) / {ROWS_PER_TASK})"))
+        hubs = shares.where("_shares > 1")
+        if n_rows > ROWS_PER_TASK and not hubs.isEmpty():
+            self._key, self._hubs = [node, "_share"], broadcast_if_small(hubs)
+            edges = self._with_share(edges, f"pmod(xxhash64({other}), coalesce(_shares, 1))")
+        self.rows = materialize(edges.repartition(*self._key).sortWithinPartitions(*self._key))
+
+    def of(self, nodes: DataFrame, where: str = "true") -> DataFrame:
+        """Each of ``nodes`` with its edges that meet ``where``, or with nulls if it has none."""
+        if self._hubs is not None:
+            nodes = self._with_share(nodes, "explode(sequence(0, coalesce(_shares, 1) - 1))")
+        return nodes.join(self.rows.where(where), self._key, "left")
+
+    def _with_share(self, rows: DataFrame, share: str) -> DataFrame:
+        marked = rows.join(self._hubs, self._node, "left")
+        return marked.selectExpr(*rows.columns, f"{share} AS _share")
 
 
 def with_opposite(edges: DataFrame, own: str, other: str, value: str) -> DataFrame:

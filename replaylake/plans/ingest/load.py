@@ -93,18 +93,24 @@ def read_offered(spark: SparkSession, data_dir: str, tables: Sequence[EventTable
 
 
 def load_events(
-    warehouse: Warehouse, offered: Frames, *, wide_keys: bool = False, strict: bool = False
+    warehouse: Warehouse,
+    offered: Frames,
+    *,
+    wide_keys: bool = False,
+    strict: bool = False,
+    label: str = "",
 ) -> Load:
-    """Load stamped rows into their tables, all at once. Each table reads its rows a single time.
+    """Load stamped rows into their tables, all at once, with a single write to each.
 
     With ``wide_keys`` events that share a tick are told apart and all kept. With ``strict`` a
-    row that breaks the schema stops the load before anything is written.
+    row that breaks the schema stops the load before anything is written. A load that is repeated
+    under the same ``label`` passes over the tables that it has finished.
     """
     if strict:
         _refuse_broken_rows(offered)
     tables = {declared: event_table(warehouse, declared) for declared in offered}
     inserts = (
-        partial(_insert, table, declared, offered[declared], wide_keys)
+        partial(_insert, table, declared, offered[declared], wide_keys, label)
         for declared, table in tables.items()
     )
     return Load(tables, dict(zip(tables, in_parallel(warehouse.spark, inserts))))
@@ -121,7 +127,9 @@ def _refuse_broken_rows(offered: Frames) -> None:
         raise SchemaMismatch(f"{row.kind} row {row.row_num} of {row.file_path}: {row.reason}")
 
 
-def _insert(table: Table, declared: EventTable, offered: DataFrame, wide_keys: bool) -> str:
+def _insert(
+    table: Table, declared: EventTable, offered: DataFrame, wide_keys: bool, label: str
+) -> str:
     rules = declared_rules(declared)
     rows = _DERIVATIONS[declared](offered) if declared in _DERIVATIONS else offered
     rows = rows.selectExpr("*", f"{breaks_any(rules)} AS refused")
@@ -130,7 +138,7 @@ def _insert(table: Table, declared: EventTable, offered: DataFrame, wide_keys: b
     key = declared.wide_key if wide_keys else declared.key
     rows = insert_ignore(rows, table.rivals_of(offered, "match_id"), key, ROW_ID, exempt="refused")
     verdict = rejection("refused", broken_rules(rules))
-    return table.write(rows.selectExpr("*", f"{verdict} AS rejection"))
+    return table.write(rows.selectExpr("*", f"{verdict} AS rejection"), label)
 
 
 def account_for_rows(offered: Frames, load: Load) -> DataFrame:

@@ -8,7 +8,7 @@ from replaylake.functions.paths import path_date
 from replaylake.functions.sql import named, totals
 from replaylake.game import BOT_ID, HOSTILE
 from replaylake.operators.graphs import page_rank
-from replaylake.operators.iterative import copy_to, fixed_point, prepare_edges, with_opposite
+from replaylake.operators.iterative import Edges, copy_to, fixed_point, with_opposite
 from replaylake.operators.joins import union_all
 from replaylake.operators.keyed import count_distinct_rows
 from replaylake.plans.analytics.teams import team_rounds
@@ -32,11 +32,12 @@ def bradley_terry(rounds: DataFrame, prior: float = PRIOR_RESULTS) -> DataFrame:
     At the optimum a team's wins, each weighted by how unlikely it was, balance its losses weighted
     alike. A step moves every log strength half-way to that balance, which always converges.
     """
-    meetings = prepare_edges(
+    meetings = Edges(
         team_rounds(rounds)
         .groupBy(*named(id="team"), "opponent")
         .agg(*totals(won="won", lost="1 - won")),
         "id",
+        "opponent",
     )
     surprising_wins = f"sum(won / (1 + exp(value - opposite))) + {prior} / (1 + exp(max(value)))"
     surprising_losses = (
@@ -45,10 +46,10 @@ def bradley_terry(rounds: DataFrame, prior: float = PRIOR_RESULTS) -> DataFrame:
     balanced = named(value=f"max(value) + ln(({surprising_wins}) / ({surprising_losses})) / 2")
 
     def step(strengths: DataFrame) -> DataFrame:
-        both = with_opposite(meetings.join(strengths, "id"), "id", "opponent", "value")
+        both = with_opposite(meetings.of(strengths), "id", "opponent", "value")
         return both.groupBy("id").agg(*balanced)
 
-    teams = meetings.groupBy("id").agg(*totals(rounds_won="won", rounds_lost="lost"))
+    teams = meetings.rows.groupBy("id").agg(*totals(rounds_won="won", rounds_lost="lost"))
     fitted = fixed_point(teams.selectExpr("id", "0d AS value"), step, steps_per_pass=3, max_jump=1)
     result = teams.join(fitted, "id").selectExpr(
         "id AS team", "rounds_won", "rounds_lost", "exp(value) AS strength"
@@ -62,18 +63,19 @@ def elo_history(rounds: DataFrame) -> DataFrame:
     A game is one map between two teams. Dates depend on one another and are replayed in order;
     the games of one date all use the ratings from before it, and are rated in parallel.
     """
-    games = prepare_edges(
+    games = Edges(
         team_rounds(rounds)
         .groupBy("file_path", "team", "opponent")
         .agg(*named(score="(sign(sum(2 * won - 1)) + 1) / 2"))
         .groupBy(*named(ds=path_date()), "team", "opponent")
         .agg(*named(n_games="count(*)", score="sum(score)")),
         "team",
+        "opponent",
     )
-    playing_days = games.groupBy("team", "ds").agg(*totals("n_games"))
-    dates = sorted(row.ds for row in games.select("ds").distinct().collect())
+    playing_days = games.rows.groupBy("team", "ds").agg(*totals("n_games"))
+    dates = sorted(row.ds for row in playing_days.select("ds").distinct().collect())
     # ``ratings`` holds the rating at the last checkpoint and after each date since.
-    teams = games.select("team").distinct().selectExpr("team", f"array({ELO_START}d) AS ratings")
+    teams = games.rows.selectExpr("team", f"array({ELO_START}d) AS ratings").distinct()
     history = []
     for first in range(0, max(len(dates), 1), DATES_PER_CHECKPOINT):
         stretch = dates[first : first + DATES_PER_CHECKPOINT]
@@ -85,11 +87,11 @@ def elo_history(rounds: DataFrame) -> DataFrame:
     return copy_to(union_all(history), rounds.sparkSession)
 
 
-def _rate_day(teams: DataFrame, games: DataFrame, day: date) -> DataFrame:
+def _rate_day(teams: DataFrame, games: Edges, day: date) -> DataFrame:
     rating = "element_at(ratings, -1)"
     expected = f"n_games / (1 + pow(10, (opposite - {rating}) / {ELO_SCALE}))"
     updated = f"{rating} + {ELO_K} * coalesce(sum(score - {expected}), 0)"
-    fixtures = teams.join(games.where(f"ds = DATE '{day}'"), "team", "left")
+    fixtures = games.of(teams, where=f"ds = DATE '{day}'")
     return (
         with_opposite(fixtures, "team", "opponent", rating)
         .groupBy("team", "ratings")

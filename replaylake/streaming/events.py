@@ -15,12 +15,14 @@ from replaylake.functions.sql import finite, named, present, totals
 from replaylake.game import ROUND_KEY, TRADE_SECONDS
 from replaylake.operators.joins import ValueSet, shuffled, union_all
 from replaylake.operators.keyed import ROW_ID, insert_ignore
+from replaylake.plans.ingest.load import load_events
 from replaylake.plans.ingest.recordings import stamp
 from replaylake.plans.ingest.records import KINDS, with_route
+from replaylake.plans.ingest.tables import event_table
 from replaylake.runtime import in_parallel, materialize, materialize_by
-from replaylake.schemas import WEAPON_FIRES
+from replaylake.schemas import EVENT_TABLES, WEAPON_FIRES, EventTable
 from replaylake.sources.inputs import read_input
-from replaylake.sources.warehouse import Warehouse
+from replaylake.sources.warehouse import Table, Warehouse
 from replaylake.streaming.runner import drain, replay_by_date, stream_input
 
 _DAMAGE_TOTALS = {
@@ -45,6 +47,19 @@ def load_stream(
     return table.read()
 
 
+def load_arrivals(warehouse: Warehouse, declared: EventTable, events: DataFrame) -> Table:
+    """Load a stream into its event table, with the checks and derived columns of a batch load.
+
+    Trades are found within a micro-batch, so a recording's kills should arrive together.
+    """
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        load_events(warehouse, {declared: batch}, label=label)
+
+    drain(warehouse, declared.name, stamp(events), write_batch)
+    return event_table(warehouse, declared)
+
+
 def route_lines(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Append each new line to ``lines_KIND`` or ``lines_quarantined``, and return all of them."""
     schema = (
@@ -53,9 +68,7 @@ def route_lines(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     )
     routes = {kind: f"route = '{kind}'" for kind in KINDS}
     routes["quarantined"] = "route IN ('malformed', 'other')"
-    tables = {
-        condition: warehouse.create(f"lines_{name}", schema) for name, condition in routes.items()
-    }
+    tables = {name: warehouse.create(f"lines_{name}", schema) for name in routes}
 
     def routed() -> DataFrame:
         return union_all(table.read() for table in tables.values())
@@ -64,7 +77,7 @@ def route_lines(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         known = ValueSet(batch.select("file_path")).narrow(routed())
         fresh = batch.distinct().join(shuffled(known), ROW_ID, "left_anti")
         lines = stamp(materialize_by(with_route(fresh), "route"))
-        writes = (partial(tables[route].write, lines.where(route), label) for route in tables)
+        writes = (partial(tables[name].write, lines.where(routes[name]), label) for name in routes)
         in_parallel(warehouse.spark, writes)
 
     drain(warehouse, "lines", records, write_batch)
@@ -170,6 +183,25 @@ def stream_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("streamed_shots").select("ds", "match_id", *history.columns)
 
 
+def stream_event_tables(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the parser's files into all eight event tables as they appear, each file only once."""
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def load(declared: EventTable) -> DataFrame:
+        events = stream_input(spark, data_dir, declared.input_name, max_files=None)
+        table, name = load_arrivals(warehouse, declared, events), f"'{declared.name}'"
+        stored = table.read().selectExpr(f"{name} AS table_name", "true AS is_stored")
+        return stored.union(table.read_quarantine().selectExpr(name, "false"))
+
+    return (
+        union_all(in_parallel(spark, (partial(load, declared) for declared in EVENT_TABLES)))
+        .groupBy("table_name")
+        .agg(*named(n_stored="count_if(is_stored)", n_quarantined="count_if(NOT is_stored)"))
+    )
+
+
 def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all hits into each player's running totals, stopping and resuming on the way."""
     warehouse = Warehouse(spark)

@@ -1,7 +1,7 @@
 """The final state of the event streams in DuckDB SQL."""
 
 from replaylake.game_sql import AVENGES, DS, KILLS, MATCH_ID
-from replaylake.plans.ingest.load_sql import KEYS, first_per_key
+from replaylake.plans.ingest.load_sql import KEYS, first_per_key, is_valid
 from replaylake.plans.ingest.records_sql import LINES
 
 STREAMED_SHOTS = f"""
@@ -9,6 +9,16 @@ SELECT {DS} AS ds, {MATCH_ID} AS match_id, map_name, tick, player_steam_id, roun
        file_path, row_num
 FROM raw_weapon_fires {first_per_key(KEYS["weapon_fires"])}"""
 
+STREAMED_TABLES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name,
+           (SELECT count(*) FROM (SELECT {MATCH_ID} AS match_id FROM raw_{name}
+                                  WHERE {is_valid(name)} {first_per_key(key)})) AS n_stored,
+           count(*) FILTER (NOT {is_valid(name)}) AS n_quarantined
+    FROM raw_{name} HAVING count(*) > 0"""
+    for name, key in KEYS.items()
+)
+
 ROUTED_LINES = f"""
 SELECT {DS} AS ds, route, count(*) AS n_records, count(DISTINCT file_path) AS n_files
 FROM {LINES} GROUP BY ALL"""

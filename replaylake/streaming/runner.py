@@ -31,9 +31,11 @@ def arrivals(
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, max_files: int | None = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """Stream an input table where it lies. Spark takes a single file only as a glob."""
-    return arrivals(spark, f"{data_dir}/{{{name}.parquet}}", INPUT_SCHEMAS[name])
+    return arrivals(spark, f"{data_dir}/{{{name}.parquet}}", INPUT_SCHEMAS[name], max_files)
 
 
 def replay_by_date(history: DataFrame, n_deliveries: int = 3) -> Iterator[DataFrame]:

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from replaylake.game_sql import DS, KILLS, PLAYED_ROUNDS
+from replaylake.operators import iterative
 from replaylake.plans.models import networks, networks_sql, ratings
 from tests import textbook
 from tests.builders import input_frame
@@ -13,6 +14,11 @@ from tests.compare import assert_same_rows, query, rows_of
 RESULTS = f"(FROM {PLAYED_ROUNDS} WHERE winning_team != losing_team)"
 
 
+@pytest.fixture(params=[iterative.ROWS_PER_TASK, 5], ids=["whole nodes", "split hubs"])
+def any_task_size(request, monkeypatch):
+    monkeypatch.setattr(iterative, "ROWS_PER_TASK", request.param)
+
+
 def assert_most_likely(fitted, results):
     """At the optimum every team is expected to win as often as it did."""
     strength = {team: value for team, _, _, value in fitted}
@@ -25,7 +31,7 @@ def assert_most_likely(fitted, results):
     assert expected == pytest.approx({team: wins[team] + 5 for team in strength}, rel=1e-7)
 
 
-def test_strengths_explain_the_rough_results(spark, rough_dir):
+def test_strengths_explain_the_rough_results(spark, rough_dir, any_task_size):
     results = query(rough_dir, f"SELECT winning_team, losing_team FROM {RESULTS}")
     assert_most_likely(rows_of(ratings.team_strength(spark, rough_dir)), results)
 
@@ -40,7 +46,7 @@ def test_strengths_settle_with_an_unbeaten_team_and_an_endless_rivalry(spark):
     assert_most_likely(rows_of(fitted), results)
 
 
-def test_elo_equals_a_replay_on_one_machine(spark, rough_dir):
+def test_elo_equals_a_replay_on_one_machine(spark, rough_dir, any_task_size):
     games = query(
         rough_dir,
         f"""SELECT {DS}::DATE, team, opponent, (sign(sum(lead)) + 1) / 2 FROM (
@@ -52,7 +58,7 @@ def test_elo_equals_a_replay_on_one_machine(spark, rough_dir):
     assert_same_rows(rows_of(ratings.team_elo(spark, rough_dir)), textbook.elo_history(games))
 
 
-def test_duel_rank_equals_the_solved_system(spark, rough_dir):
+def test_duel_rank_equals_the_solved_system(spark, rough_dir, any_task_size):
     duels = query(
         rough_dir,
         f"""SELECT victim_steam_id, attacker_steam_id, 1 FROM {KILLS}

@@ -64,6 +64,7 @@ STATED_RESULTS = {
     "constraint_violations": schema_sql.CONSTRAINT_VIOLATIONS,
     "schema_drift_report": schema_sql.SCHEMA_DRIFT_REPORT,
     "stream_insert_ignore": events_sql.STREAMED_SHOTS,
+    "stream_event_tables": events_sql.STREAMED_TABLES,
     "stream_player_totals": events_sql.PLAYER_TOTALS,
     "stream_parser_records": events_sql.ROUTED_LINES,
     "stream_trade_kills": events_sql.TRADE_PAIRS,

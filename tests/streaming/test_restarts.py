@@ -8,13 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from replaylake.jobs import JOBS
-from replaylake.schemas import WEAPON_FIRES
+from replaylake.schemas import ROUNDS, WEAPON_FIRES
 from replaylake.sources.inputs import read_input
 from replaylake.sources.warehouse import Table
 from replaylake.streaming import events, events_sql
-from replaylake.streaming.runner import replay_by_date
-from tests.builders import deliver
-from tests.compare import assert_matches_sql
+from replaylake.streaming.runner import replay_by_date, stream_input
+from tests.builders import deliver, input_table
+from tests.compare import assert_matches_sql, rows_of
 from tests.stated_results import STATED_RESULTS
 
 
@@ -66,6 +66,19 @@ def test_a_replayed_batch_of_shots_adds_not_even_rows_without_a_key(spark, wareh
     assert_matches_sql(result, rough_dir, events_sql.STREAMED_SHOTS)
 
 
+def test_a_streamed_event_table_ends_like_a_loaded_one(spark, warehouse, tmp_path):
+    for ticks in ((1, None), (1, 2)):
+        rounds = [{"start_tick": tick, "t_freeze_time_end_eq_val": 0} for tick in ticks]
+        deliver(tmp_path, "raw_rounds", input_table("raw_rounds", [*rounds, {"t_team": "x" * 256}]))
+        arriving = stream_input(spark, str(tmp_path), "raw_rounds")
+        with crash_after_write(1):
+            events.load_arrivals(warehouse, ROUNDS, arriving)
+        table = events.load_arrivals(warehouse, ROUNDS, arriving)
+    stored = rows_of(table.read(), "start_tick", "t_buy_type")
+    assert stored == [(None, "eco"), (1, "eco"), (2, "eco")]
+    assert table.read_quarantine().count() == 2
+
+
 def test_totals_count_a_hit_once_across_crashes(spark, warehouse, rough_dir):
     deliveries = replay_by_date(read_input(spark, rough_dir, "raw_damages"), n_deliveries=2)
     for crash_at, damages in enumerate(deliveries, 1):

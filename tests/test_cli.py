@@ -5,7 +5,7 @@ import pytest
 
 from replaylake.cli import main
 from replaylake.jobs import JOBS
-from tests.builders import write_inputs
+from tests.builders import deliver, input_table
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -20,12 +20,15 @@ def test_a_job_that_writes_needs_a_warehouse(capsys):
     assert "--warehouse-dir" in capsys.readouterr().err
 
 
-def test_load_compact_and_query(warehouse, tmp_path):
-    data_dir = write_inputs(
-        tmp_path,
-        landed_files=[{"file_path": "/landing/2022-01-05/m1.rar"}],
-        raw_rounds=[{"start_tick": 1, "ct_freeze_time_end_eq_val": 5000}],
-    )
+def test_list_load_compact_and_query(warehouse, tmp_path):
+    archive = tmp_path / "landing" / "2022-01-05" / "m1.rar"
+    archive.parent.mkdir(parents=True)
+    archive.write_bytes(b"made up")
+    rounds = input_table("raw_rounds", [{"start_tick": 1, "ct_freeze_time_end_eq_val": 5000}])
+    deliver(tmp_path, "raw_rounds", rounds)
+    data_dir = str(tmp_path)
+
+    main(["landing", f"{data_dir}/landing", "--output", f"{data_dir}/landed_files.parquet"])
     place, output = ["--warehouse-dir", warehouse.root], str(tmp_path / "result")
     for _ in range(2):
         main(["run", "load_rounds", "--data-dir", data_dir, *place])
