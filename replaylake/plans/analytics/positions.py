@@ -5,9 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from replaylake.functions.sql import finite, named, over, present, totals
 from replaylake.game import HOSTILE, ROUND_KEY, TICK_BLOCK, TICKS_PER_SECOND, grid_cell
 from replaylake.operators.joins import shuffled
-from replaylake.operators.keyed import ROW_ID, distinct_rows, first_per_key, partition_once
+from replaylake.operators.keyed import (
+    ROW_ID,
+    distinct_rows,
+    first_per_key,
+    has_hot_key,
+    partition_once,
+)
 from replaylake.operators.ordered import collapse_runs, look_back, middle_values
 from replaylake.operators.spatial import nearest_distances
+from replaylake.operators.temporal import asof_join
 from replaylake.sources.inputs import read_input, read_inputs
 
 PLAYER_ROUND = [*ROUND_KEY, "steam_id"]
@@ -150,48 +157,36 @@ def who_sees_whom(frames: DataFrame) -> DataFrame:
 
 
 def states_before_kills(kills: DataFrame, frames: DataFrame) -> DataFrame:
-    """Attach to each kill its victim's and its attacker's last frame of the two seconds before.
-
-    Frames far outnumber kills, so they are not sorted into a timeline: each kill asks the two
-    stretches of time that it can reach, and frames that nobody asks for fall out of the join.
-    """
-    age = MAX_FRAME_AGE_TICKS
-    players = kills.selectExpr(
+    """Attach to each kill its victim's and its attacker's last frame of the two seconds before."""
+    duels = distinct_rows(kills, "round_num", "tick", "victim_steam_id", "attacker_steam_id")
+    players = duels.selectExpr(
         *ROW_ID,
         "round_num",
         "tick",
         "stack(2, 'victim', victim_steam_id, 'attacker', attacker_steam_id) AS (role, steam_id)",
     )
-    moment = [*PLAYER_ROUND, "tick"]
-    requests = (
-        players.select(*moment)
-        .distinct()
-        .selectExpr("*", f"explode(array(floor(tick / {age}) - 1, floor(tick / {age}))) AS stretch")
-    )
     states = frames.selectExpr(
         *PLAYER_ROUND,
-        f"floor(tick / {age}) AS stretch",
-        """struct(tick AS frame_tick, row_num, hp, last_place_name AS place,
-                  equipment_value AS equipment, active_weapon AS weapon) AS state""",
-    )
-    latest = (
-        requests.join(shuffled(states), [*PLAYER_ROUND, "stretch"])
-        .where(f"bigint(tick) - state.frame_tick BETWEEN 1 AND {age}")
-        .groupBy(*moment)
-        .agg(*named(state="max(state)"))
-    )
-    shared = ("frame_tick", "hp", "place", "equipment")
-    reported = {"victim": (*shared, "weapon"), "attacker": shared}
-    return (
-        players.join(shuffled(latest), moment, "left")
-        .groupBy(*ROW_ID, "tick")
-        .agg(*named(**{role: f"max(state) FILTER (WHERE role = '{role}')" for role in reported}))
-        .selectExpr(
-            *ROW_ID,
-            "tick",
-            *(f"{role}.{part} AS {role}_{part}" for role in reported for part in reported[role]),
-        )
-    )
+        "tick",
+        "~row_num AS latest_first",
+        "hp",
+        "last_place_name AS place",
+        "equipment_value AS equipment",
+        "active_weapon AS weapon",
+    )
+    # Copies of a frame change nothing, so they are worth a shuffle only if they may crowd a task.
+    if has_hot_key(states, ROUND_KEY):
+        states = states.distinct()
+
+    shared = {"frame_tick": "tick", "hp": "hp", "place": "place", "equipment": "equipment"}
+    reported = {"victim": shared | {"weapon": "weapon"}, "attacker": shared}
+    columns = {
+        f"{role}_{name}": f"max(matched.{field}) FILTER (WHERE role = '{role}')"
+        for role, fields in reported.items()
+        for name, field in fields.items()
+    }
+    matched = asof_join(players, states, PLAYER_ROUND, "tick", MAX_FRAME_AGE_TICKS)
+    return matched.groupBy(*ROW_ID, "tick").agg(*named(**columns))
 
 
 def heatmap(kills: DataFrame) -> DataFrame:

@@ -74,8 +74,9 @@ def report_failed_downloads(warehouse: Warehouse, trace: DataFrame) -> None:
 def unpack(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Unpack the newest download of each date and address, and list what the archives hold.
 
-    Members go to ``archive_members`` with their path and bytes, and broken archives are listed in
-    ``unreadable_archives``. An archive that an earlier run has unpacked is not opened again.
+    Members go to ``archive_members`` with their download's ``fetch_id``, their path and their
+    bytes, and broken archives are listed in ``unreadable_archives``. A download that an earlier
+    run has unpacked is not opened again.
     """
     members = warehouse.create(
         "archive_members",

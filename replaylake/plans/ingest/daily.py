@@ -119,11 +119,13 @@ def _pending_rows(warehouse: Warehouse, frames: Frames, archives: DataFrame, sco
 def _report(
     warehouse: Warehouse, outcomes: DataFrame, downloads: DataFrame, scope: str
 ) -> DataFrame:
+    names = [table.name for table in EVENT_TABLES]
+    tables = in_parallel(warehouse.spark, (partial(warehouse.read, name) for name in names))
     counted = {
         "n_runs": outcomes,
         "n_failed_runs": outcomes.where("n_errors > 0"),
         "n_archives": downloads,
-        **{f"n_{table.name}": warehouse.read(table.name).where(scope) for table in EVENT_TABLES},
+        **{f"n_{name}": rows.where(scope) for name, rows in zip(names, tables)},
     }
     labelled = union_all(
         rows.selectExpr("string(ds) AS ds", f"'{name}' AS item") for name, rows in counted.items()

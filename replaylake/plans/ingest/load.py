@@ -6,8 +6,9 @@ tables are written independently, so a load that stopped is repaired by running
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,23 +61,21 @@ _DERIVATIONS: Mapping[EventTable, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-@dataclass(frozen=True)
-class Load:
-    """A finished load: the batch that it wrote to each table."""
+class Loaded(NamedTuple):
+    """The batch that a load wrote to one table."""
 
-    tables: Mapping[EventTable, Table]
-    batches: Mapping[EventTable, str]
+    table: Table
+    batch: str
 
-    def stored(self) -> Frames:
-        """The rows that the load added."""
-        return {kind: table.read([self.batches[kind]]) for kind, table in self.tables.items()}
+    @property
+    def stored(self) -> DataFrame:
+        """The rows that were added."""
+        return self.table.read([self.batch])
 
-    def quarantined(self) -> Frames:
-        """The rows that the load refused, stamped, as often as they were offered."""
-        return {
-            kind: stamp(table.read_quarantine([self.batches[kind]]))
-            for kind, table in self.tables.items()
-        }
+    @property
+    def quarantined(self) -> DataFrame:
+        """The rows that were refused, stamped, as often as they were offered."""
+        return stamp(self.table.read_quarantine([self.batch]))
 
 
 def read_frames(spark: SparkSession, data_dir: str, tables: Sequence[EventTable]) -> Frames:
@@ -99,7 +98,7 @@ def load_events(
     wide_keys: bool = False,
     strict: bool = False,
     label: str = "",
-) -> Load:
+) -> Mapping[EventTable, Loaded]:
     """Load stamped rows into their tables, all at once, with a single write to each.
 
     With ``wide_keys`` events that share a tick are told apart and all kept. With ``strict`` a
@@ -108,12 +107,11 @@ def load_events(
     """
     if strict:
         _refuse_broken_rows(offered)
-    tables = {declared: event_table(warehouse, declared) for declared in offered}
     inserts = (
-        partial(_insert, table, declared, offered[declared], wide_keys, label)
-        for declared, table in tables.items()
+        partial(_insert, warehouse, declared, rows, wide_keys, label)
+        for declared, rows in offered.items()
     )
-    return Load(tables, dict(zip(tables, in_parallel(warehouse.spark, inserts))))
+    return dict(zip(offered, in_parallel(warehouse.spark, inserts)))
 
 
 def _refuse_broken_rows(offered: Frames) -> None:
@@ -128,9 +126,9 @@ def _refuse_broken_rows(offered: Frames) -> None:
 
 
 def _insert(
-    table: Table, declared: EventTable, offered: DataFrame, wide_keys: bool, label: str
-) -> str:
-    rules = declared_rules(declared)
+    warehouse: Warehouse, declared: EventTable, offered: DataFrame, wide_keys: bool, label: str
+) -> Loaded:
+    table, rules = event_table(warehouse, declared), declared_rules(declared)
     rows = _DERIVATIONS[declared](offered) if declared in _DERIVATIONS else offered
     rows = rows.selectExpr("*", f"{breaks_any(rules)} AS refused")
     if declared is ALL_PLAYER_FRAMES:
@@ -138,16 +136,16 @@ def _insert(
     key = declared.wide_key if wide_keys else declared.key
     rows = insert_ignore(rows, table.rivals_of(offered, "match_id"), key, ROW_ID, exempt="refused")
     verdict = rejection("refused", broken_rules(rules))
-    return table.write(rows.selectExpr("*", f"{verdict} AS rejection"), label)
+    return Loaded(table, table.write(rows.selectExpr("*", f"{verdict} AS rejection"), label))
 
 
-def account_for_rows(offered: Frames, load: Load) -> DataFrame:
+def account_for_rows(offered: Frames, loaded: Mapping[EventTable, Loaded]) -> DataFrame:
     """Count, per table and date, the offered rows that were quarantined, ignored and stored."""
-    fates = {"offered": offered, "quarantined": load.quarantined(), "stored": load.stored()}
+    fates = "offered", "quarantined", "stored"
     labelled = union_all(
         rows.selectExpr(f"'{table.name}' AS table_name", "ds", f"'{fate}' AS fate")
-        for fate, frames in fates.items()
-        for table, rows in frames.items()
+        for table, outcome in loaded.items()
+        for fate, rows in zip(fates, (offered[table], outcome.quarantined, outcome.stored))
     )
     return (
         labelled.groupBy("table_name", "ds")

@@ -57,16 +57,16 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     create_declared_tables(warehouse)
     offered = read_offered(spark, data_dir, EVENT_TABLES)
     finished = (BOMB_EVENTS, DAMAGES, FLASHES, GRENADES)
-    before = load_events(warehouse, {table: offered[table] for table in finished}).stored()
-    added = load_events(warehouse, offered).stored()
+    before = load_events(warehouse, {table: offered[table] for table in finished})
+    added = load_events(warehouse, offered)
     written = union_all(
-        rows.selectExpr(
+        loaded.stored.selectExpr(
             f"'{table.name}' AS table_name",
             f"{by_retry} AS by_retry",
             f"{present(*table.key)} AS is_complete",
         )
         for by_retry, attempt in ((False, before), (True, added))
-        for table, rows in attempt.items()
+        for table, loaded in attempt.items()
     )
     names = ", ".join(f"'{table.name}'" for table in EVENT_TABLES)
     every_table = spark.sql(f"SELECT explode(array({names})) AS table_name")

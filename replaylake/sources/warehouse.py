@@ -57,9 +57,7 @@ class Table:
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its batches. Later writes do not change the result."""
         batches = self.batches() if batches is None else batches
-        rows = self._scan(batches)
-        if self.quarantine:
-            rows = rows.where("outcome = 'stored'")
+        rows = self._scan(self._parts(batches, "stored") if self.quarantine else batches)
         if self.replace_on and len(batches) > 1:
             age = f"rank() {over(self.replace_on, ['batch DESC'])} AS _age"
             rows = rows.selectExpr("*", age).where("_age = 1")
@@ -77,9 +75,9 @@ class Table:
 
     def read_quarantine(self, batches: Sequence[str] | None = None) -> DataFrame:
         """Each refusal's ``file_path``, ``row_num`` and ``reason``, and the ``record`` as text."""
-        rows = self._scan(self.batches() if batches is None else batches)
+        batches = self.batches() if batches is None else batches
         values = f"to_json(struct({', '.join(map(identifier, self.schema.names))}))"
-        return rows.where("outcome = 'quarantined'").selectExpr(
+        return self._scan(self._parts(batches, "quarantined")).selectExpr(
             "rejection.* EXCEPT (record)", f"coalesce(rejection.record, {values}) AS record"
         )
 
@@ -149,15 +147,17 @@ class Table:
             raise SchemaMismatch(f"Rows for {self.folder.path} lack {', '.join(wrong)}")
         return rows.selectExpr(*map(identifier, wanted))
 
-    def _scan(self, batches: Sequence[str]) -> DataFrame:
-        folders = ["batch", "outcome"] if self.quarantine else ["batch"]
-        types = self._types() | dict.fromkeys(folders, "string")
-        if not batches:
+    def _parts(self, batches: Sequence[str], outcome: str) -> list[str]:
+        return list(filter(self.folder.has, (f"{name}/outcome={outcome}" for name in batches)))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        types = self._types() | {"batch": "string"}
+        if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS {identifier(name)}" for name, kind in types.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         schema = ", ".join(f"{identifier(name)} {kind}" for name, kind in types.items())
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(f"{self.folder.path}/{name}" for name in batches))
+        return reader.parquet(*(f"{self.folder.path}/{name}" for name in folders))
 
 
 def _number_of(batch: str) -> int:

@@ -52,8 +52,8 @@ def test_wide_keys_keep_events_that_share_a_tick(spark, warehouse, wide_keys, n_
         PLAYER_FRAMES: [{"tick": 1, "steam_id": player} for player in "12"],
     }
     offered = {table: stamp(input_frame(spark, table.input_name, rows[table])) for table in rows}
-    stored = load_events(warehouse, offered, wide_keys=wide_keys).stored()
-    assert [frame.count() for frame in stored.values()] == [n_kept, n_kept]
+    loaded = load_events(warehouse, offered, wide_keys=wide_keys)
+    assert [outcome.stored.count() for outcome in loaded.values()] == [n_kept, n_kept]
 
 
 def test_a_strict_load_writes_nothing_if_a_row_is_broken(spark, warehouse):

@@ -1,15 +1,13 @@
-"""Reading real folders, and finding the shared one."""
+"""Reading real folders."""
 
 import os
 from datetime import datetime
-from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 
 from replaylake.operators.conform import SchemaMismatch
 from replaylake.plans.ingest.recordings import load_queue
-from replaylake.runtime import scratch_path, shared_folder
 from replaylake.schemas import FLASHES, INPUT_SCHEMAS
 from replaylake.sources.inputs import read_frame
 from replaylake.sources.landing import list_landing, read_landing
@@ -39,13 +37,3 @@ def test_parser_output_may_lack_columns_but_not_add_any(spark, tmp_path):
     deliver(tmp_path, "raw_flashes", pa.table({"roundNum": [4], "brightness": [1.0]}))
     with pytest.raises(SchemaMismatch, match="brightness"):
         read_frame(spark, str(tmp_path), FLASHES)
-
-
-def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
-    assert scratch_path(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

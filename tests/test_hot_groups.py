@@ -7,10 +7,11 @@ from replaylake.operators import keyed
 from tests.compare import assert_matches_sql, plan_of
 from tests.stated_results import STATED_RESULTS
 
+SINGLE_SHUFFLE = ["event_timeline", "player_movement", "place_visits"]
+OTHERS = ["man_advantage", "firing_bursts", "weapon_accuracy", "kill_context"]
 
-@pytest.mark.parametrize(
-    "name", ["event_timeline", "man_advantage", "player_movement", "place_visits", "firing_bursts"]
-)
+
+@pytest.mark.parametrize("name", SINGLE_SHUFFLE + OTHERS)
 def test_a_hot_group_is_not_gathered_in_one_task(spark, rough_dir, monkeypatch, name):
     monkeypatch.setattr(keyed, "MAX_GROUP_ROWS", 10)
     result = JOBS[name](spark, rough_dir)
@@ -18,7 +19,7 @@ def test_a_hot_group_is_not_gathered_in_one_task(spark, rough_dir, monkeypatch,
     assert_matches_sql(result, rough_dir, STATED_RESULTS[name])
 
 
-@pytest.mark.parametrize("name", ["event_timeline", "player_movement", "place_visits"])
+@pytest.mark.parametrize("name", SINGLE_SHUFFLE)
 def test_small_groups_need_one_shuffle_of_few_columns(spark, small_dir, name):
     plan = plan_of(JOBS[name](spark, small_dir))
     assert plan.count("Exchange") == 1
