@@ -20,8 +20,8 @@ _RAW_TEXT = rf"(script|style)(?=[\s/>]){_ATTRIBUTES}.*?(?=</\1[\s/>]|\z)"
 _ANY_TAG = rf"/?[a-z][^\s/>]*+{_ATTRIBUTES}"
 _DECLARATION = r"[!?/][^>]*+"
 
-# A name without its semicolon is no reference when letters, digits or '=' follow, as in a query.
-_REFERENCE_OR_TEXT = r"&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[0-9A-Za-z]*[;=]?|[^&]+"
+# A name without its semicolon is no entity when letters, digits or '=' follow, as in a query.
+_ENTITY_OR_TEXT = r"&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[0-9A-Za-z]*[;=]?|[^&]+"
 
 
 def tags(html: str, names: Sequence[str], closing: bool = False) -> str:
@@ -47,7 +47,7 @@ def attribute(tag: str, name: str) -> str:
     value = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?"""
     pattern = rf"(?i)\A[^\s/>]++(?:[\s/]++|(?!{wanted}){_ATTRIBUTE})*+{wanted}{value}"
     found = f"regexp_extract_all({tag}, {literal(pattern)}, 1)"
-    return f"get(transform({found}, encoded -> {decode_references('encoded')}), 0)"
+    return f"get(transform({found}, encoded -> {decode_entities('encoded')}), 0)"
 
 
 def class_tokens(tag: str) -> str:
@@ -86,12 +86,12 @@ def first_with_class(html: str, name: str, css_class: str) -> str:
     return f"CASE WHEN {may_match} THEN get({matching}, 0) END"
 
 
-def decode_references(value: str) -> str:
-    """Replace the character references in an attribute value with the characters they name."""
-    pieces = f"regexp_extract_all({value}, {literal(_REFERENCE_OR_TEXT)}, 0)"
+def decode_entities(value: str) -> str:
+    """Replace the entities in an attribute value with the characters they name."""
+    pieces = f"regexp_extract_all({value}, {literal(_ENTITY_OR_TEXT)}, 0)"
     decoded_piece = f"""
-        CASE WHEN startswith(piece, '&#') THEN {_numeric_reference("piece")}
-             WHEN startswith(piece, '&') THEN coalesce({_NAMED_REFERENCES}[substr(piece, 2)], piece)
+        CASE WHEN startswith(piece, '&#') THEN {_numeric_entity("piece")}
+             WHEN startswith(piece, '&') THEN coalesce({_NAMED_ENTITIES}[substr(piece, 2)], piece)
              ELSE piece END"""
     return f"""
         CASE WHEN {value} RLIKE '&(?!amp;)'
@@ -99,7 +99,7 @@ def decode_references(value: str) -> str:
              ELSE replace({value}, '&amp;', '&') END"""
 
 
-def _numeric_reference(piece: str) -> str:
+def _numeric_entity(piece: str) -> str:
     digits = f"regexp_extract({piece}, '&#[xX]?0*([0-9a-fA-F]+)', 1)"
     base = f"if({piece} ILIKE '&#x%', 16, 10)"
     code = f"if(length({digits}) > 8, 0, bigint(conv({digits}, {base}, 10)))"
@@ -114,6 +114,6 @@ def _lookup(table: dict[str, str]) -> str:
     return f"str_to_map({literal(entries)}, '\x1e', '\x1f')"
 
 
-_NAMED_REFERENCES = _lookup(html5)
-# HTML reads the references 128 to 159 as Windows-1252 and not as control characters.
+_NAMED_ENTITIES = _lookup(html5)
+# HTML reads the codes 128 to 159 as Windows-1252 and not as control characters.
 _WINDOWS_CHARACTERS = literal("".join(unescape(f"&#{code};") for code in range(128, 160)))

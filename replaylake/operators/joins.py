@@ -24,21 +24,14 @@ def shuffled(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
-def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure a join side; broadcast it if it fits ``max_bytes``, else shuffle it."""
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Compute and measure a join side; broadcast it if it is small enough, else shuffle it."""
     saved, measured = materialize_and_measure(side, size=_size_in_bytes(side))
-    return F.broadcast(saved) if measured["size"] <= max_bytes else shuffled(saved)
+    return F.broadcast(saved) if measured["size"] <= MAX_BROADCAST_BYTES else shuffled(saved)
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: str,
-    max_bytes: int = MAX_BROADCAST_BYTES,
-    max_rows_per_key: int = MAX_ROWS_PER_KEY,
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a ``table`` with one row per ``key``, safe for hot keys.
 
@@ -47,11 +40,11 @@ def lookup(
     repeated. Spark's own skew handling cannot do this when the table was just grouped by the key.
     """
     table, measured = materialize_and_measure(table, size=_size_in_bytes(table))
-    if measured["size"] <= max_bytes:
+    if measured["size"] <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(key), how)
 
     key_hash = named(_key=f"xxhash64({', '.join(key)})")
-    shares = rows.groupBy(*key_hash).agg(*named(_shares=f"ceil(count(*) / {max_rows_per_key})"))
+    shares = rows.groupBy(*key_hash).agg(*named(_shares=f"ceil(count(*) / {MAX_ROWS_PER_KEY})"))
     hot_keys = broadcast_if_small(shares.where("_shares > 1"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
@@ -71,17 +64,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 class ValueSet:
     """The distinct values of one column, computed once, for filtering large tables.
 
-    The set is measured as it is computed. It is broadcast if it fits ``max_bytes``, which spares
+    The set is measured as it is computed. It is broadcast if it is small enough, which spares
     the large table a shuffle, and joined by a shuffle otherwise.
     """
 
-    def __init__(self, values: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, values: DataFrame):
         (self.column,) = values.columns
         distinct = values.toDF("_member").distinct()
         members, measured = materialize_and_measure(
             distinct, size=_size_in_bytes(distinct), low="min(_member)", high="max(_member)"
         )
-        self._is_small = measured["size"] <= max_bytes
+        self._is_small = measured["size"] <= MAX_BROADCAST_BYTES
         self._members = F.broadcast(members) if self._is_small else shuffled(members)
         self._range = measured["low"], measured["high"]
 

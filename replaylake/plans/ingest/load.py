@@ -157,13 +157,18 @@ def account_for_rows(offered: Frames, loaded: Mapping[EventTable, Loaded]) -> Da
 
 
 def load_recordings(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, wide_keys: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    wide_keys: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Load all listed recordings into the eight event tables, and account for every row."""
     warehouse = Warehouse(spark, warehouse_dir)
     create_declared_tables(warehouse)
     offered = read_offered(spark, data_dir, EVENT_TABLES)
-    return account_for_rows(offered, load_events(warehouse, offered, wide_keys=wide_keys))
+    loaded = load_events(warehouse, offered, wide_keys=wide_keys, strict=strict)
+    return account_for_rows(offered, loaded)
 
 
 def load_table(

@@ -32,7 +32,7 @@ def test_links_are_found_in_any_spelling_and_nowhere_else(spark):
     assert evaluate(spark, HREFS, expected) == expected
 
 
-def test_character_references_are_decoded_once(spark):
+def test_entities_are_decoded_once(spark):
     expected = {
         "a&amp;b": "a&b",
         "&amp;amp;&lt;": "&amp;<",
@@ -40,7 +40,7 @@ def test_character_references_are_decoded_once(spark):
         "&#0;&#xD800;&#99999999999;&#128;": "���€",
         "?a=1&copy=2&copy&unknown;&": "?a=1&copy=2©&unknown;&",
     }
-    assert evaluate(spark, html.decode_references("page"), expected) == expected
+    assert evaluate(spark, html.decode_entities("page"), expected) == expected
 
 
 def test_one_word_is_a_class_token_and_several_are_the_whole_class(spark):

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from replaylake.operators import joins
 from replaylake.operators.joins import ValueSet, broadcast_if_small, lookup
 from tests.builders import frame_of
 from tests.compare import plan_of, rows_of
@@ -14,15 +15,17 @@ def names(spark, *values):
 
 
 @pytest.mark.parametrize(("limit", "join"), [(200, "BroadcastHashJoin"), (50, "SortMergeJoin")])
-def test_a_side_beyond_the_limit_is_shuffled(spark, limit, join):
-    joined = names(spark, "a", "c").join(broadcast_if_small(names(spark, "a", "b"), limit), "name")
+def test_a_side_beyond_the_limit_is_shuffled(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    joined = names(spark, "a", "c").join(broadcast_if_small(names(spark, "a", "b")), "name")
     assert join in plan_of(joined)
     assert rows_of(joined) == [("a",)]
 
 
 @pytest.mark.parametrize(("limit", "narrowed"), [(1000, ["b", "d"]), (10, ["b", "c", "d"])])
-def test_a_value_set_filters_at_any_size(spark, limit, narrowed):
-    members = ValueSet(names(spark, "b", "d", "d", None), max_bytes=limit)
+def test_a_value_set_filters_at_any_size(spark, monkeypatch, limit, narrowed):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    members = ValueSet(names(spark, "b", "d", "d", None))
     rows = names(spark, "a", "b", "c", "d", None)
     assert ("Broadcast" in plan_of(members.remove(rows))) == (limit == 1000)
     assert rows_of(members.keep_by(rows, "name")) == [("b",), ("d",)]
@@ -30,20 +33,23 @@ def test_a_value_set_filters_at_any_size(spark, limit, narrowed):
     assert rows_of(members.narrow(rows)) == [(name,) for name in narrowed]
 
 
-def test_a_few_long_rows_are_not_small(spark):
-    side = broadcast_if_small(names(spark, "x" * 2000), max_bytes=1000)
+def test_a_few_long_rows_are_not_small(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    side = broadcast_if_small(names(spark, "x" * 2000))
     assert "Broadcast" not in plan_of(names(spark, "a").join(side, "name"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_in_a_large_table_spreads_hot_and_null_keys(spark, how):
+def test_a_lookup_in_a_large_table_spreads_hot_and_null_keys(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 50)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
     rows = session.range(6000).selectExpr(key, "id")
     table = session.range(0, 6000, 2).selectExpr("id AS key", "-id AS value")
 
-    joined = lookup(rows, table, ["key"], how, spread_by="id", max_bytes=0, max_rows_per_key=50)
+    joined = lookup(rows, table, ["key"], how, spread_by="id")
     expected = rows_of(rows.join(table, "key", how))
     assert rows_of(joined) == expected
     per_task = Counter(rows_of(joined.selectExpr("spark_partition_id()")))

@@ -49,7 +49,7 @@ def convert(value, type_name):
     raise TypeError(value)
 
 
-def judge(fields):
+def bind_by_hand(fields):
     """The reason for refusing a damage line, followed by its values."""
     nothing = [None] * len(TYPES)
     if fields.keys() - {"kind", "match_id", *TYPES}:
@@ -97,14 +97,14 @@ def test_every_way_to_write_a_value_is_judged_as_specified(spark, warehouse):
         for value in values
     ]
     judged = conform_records(warehouse, lines(spark, texts), DAMAGES)
-    expected = [(serial, *judge(parse(text))) for serial, text in enumerate(texts)]
+    expected = [(serial, *bind_by_hand(parse(text))) for serial, text in enumerate(texts)]
     assert_same_rows(rows_of(judged, "row_num", "reject_reason", *TYPES), expected)
 
 
 def test_damage_lines_are_bound_as_one_by_one(spark, rough_dir):
     exported = query(rough_dir, "SELECT DISTINCT file_path, row_num, json_text FROM parser_records")
     expected = [
-        (path, row, *judge(fields))
+        (path, row, *bind_by_hand(fields))
         for path, row, text in exported
         if (fields := parse(text)) and fields.get("kind") == "damages"
     ]

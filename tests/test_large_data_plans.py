@@ -1,9 +1,9 @@
-"""Jobs that shuffle once while all groups are small give the same rows when one is hot."""
+"""The plans that jobs switch to for hot groups and large join sides give the same rows."""
 
 import pytest
 
 from replaylake.jobs import JOBS
-from replaylake.operators import keyed
+from replaylake.operators import joins, keyed
 from tests.compare import assert_matches_sql, plan_of
 from tests.stated_results import STATED_RESULTS
 
@@ -24,3 +24,23 @@ def test_small_groups_need_one_shuffle_of_few_columns(spark, small_dir, name):
     plan = plan_of(JOBS[name](spark, small_dir))
     assert plan.count("Exchange") == 1
     assert "view_x" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_kills",
+        "catch_up_load",
+        "recordings_to_load",
+        "refetch_queue",
+        "landing_audit",
+        "relanded_recordings",
+        "team_spacing",
+        "roster_groups",
+    ],
+)
+def test_a_job_needs_no_side_to_be_small(spark, rough_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 2)
+    monkeypatch.setattr(keyed, "MAX_GROUP_ROWS", 2)
+    assert_matches_sql(JOBS[name](spark, rough_dir), rough_dir, STATED_RESULTS[name])
