@@ -18,7 +18,7 @@ class SchemaMismatch(ValueError):
 
 
 class Rule(NamedTuple):
-    """A constraint on one column; ``broken`` is a condition that is never null."""
+    """A constraint on one column; ``broken`` is true where a row violates it."""
 
     name: str
     column: str
@@ -63,10 +63,8 @@ def not_null(column: str) -> Rule:
 
 
 def max_length(column: str) -> Rule:
-    """The rule that a text fits its column. Bytes are checked first, which needs no decoding."""
-    sizes = f"octet_length({column})", f"length({column})"
-    too_long = " AND ".join(f"{size} > {MAX_TEXT_LENGTH}" for size in sizes)
-    return Rule("max_length", column, f"({column} IS NOT NULL AND {too_long})")
+    """The rule that a text fits its column."""
+    return Rule("max_length", column, f"length({column}) > {MAX_TEXT_LENGTH}")
 
 
 def declared_rules(table: EventTable) -> list[Rule]:
@@ -78,8 +76,11 @@ def declared_rules(table: EventTable) -> list[Rule]:
 
 
 def breaks_any(rules: Iterable[Rule]) -> str:
-    """Whether a row breaks at least one of ``rules``."""
-    return "(" + (" OR ".join(rule.broken for rule in rules) or "false") + ")"
+    """Whether a row breaks at least one of ``rules``; never null.
+
+    For the widest tables a chain of ``OR`` generates a method too long for the JVM to compile.
+    """
+    return f"greatest({', '.join([*(rule.broken for rule in rules), 'false'])})"
 
 
 def broken_rules(rules: Sequence[Rule]) -> str:

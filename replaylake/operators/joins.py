@@ -11,6 +11,8 @@ from replaylake.functions.sql import identifier, named
 from replaylake.runtime import materialize_and_measure
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+
+# A join key with more rows than this is hot, and is spread over several tasks.
 MAX_ROWS_PER_KEY = 1_000_000
 
 _ROW_OVERHEAD_BYTES = 40

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.functions import json_lines
 from replaylake.functions.sql import named, one_of
-from replaylake.operators.conform import breaks_any, declared_rules
+from replaylake.operators.conform import breaks_any, broken_rules, declared_rules
 from replaylake.operators.joins import union_all
 from replaylake.operators.keyed import ROW_ID
 from replaylake.plans.ingest.records import with_route
@@ -20,20 +20,15 @@ def violations(frames: Mapping[EventTable, DataFrame]) -> DataFrame:
 
     def of_table(table: EventTable, rows: DataFrame) -> DataFrame:
         rules = declared_rules(table)
-        verdicts = ", ".join(
-            f"struct('{rule.column}' AS column_name, '{rule.name}' AS rule_name,"
-            f" {rule.broken} AS broken)"
-            for rule in rules
-        )
         return rows.where(breaks_any(rules)).selectExpr(
-            f"'{table.name}' AS table_name", *ROW_ID, f"array({verdicts}) AS verdicts"
+            f"'{table.name}' AS table_name", *ROW_ID, f"{broken_rules(rules)} AS faults"
         )
 
     return (
         union_all(of_table(table, rows) for table, rows in frames.items())
-        .selectExpr("table_name", *ROW_ID, "inline_outer(verdicts)")
-        .where("broken")
-        .groupBy("table_name", "file_path", "column_name", "rule_name")
+        .selectExpr("*", "explode(split(faults, ', ')) AS fault")
+        .selectExpr("*", "split(fault, '[()]') AS parts")
+        .groupBy("table_name", "file_path", *named(column_name="parts[1]", rule_name="parts[0]"))
         .agg(*named(n_rows="count(DISTINCT row_num)", first_row="min(row_num)"))
     )
 
