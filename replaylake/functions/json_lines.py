@@ -48,9 +48,15 @@ def parse_fields(text: str, names: Iterable[str]) -> str:
     return f"from_json({_marked(text)}, {literal(schema)})"
 
 
-def parse_entries(text: str) -> str:
-    """The ``key`` and ``value`` of every field of a JSON object, in order, repeats included."""
-    return f"map_entries(from_json({_marked(text)}, 'map<string, string>'))"
+def parse_all(text: str) -> str:
+    """All fields of a JSON object as a map, in their order and with repeated names kept."""
+    return f"from_json({_marked(text)}, 'map<string, string>')"
+
+
+def last_named(fields: str, name: str) -> str:
+    """The value of the last field called ``name`` in a result of :func:`parse_all`, or null."""
+    place = f"array_position(reverse(map_keys({fields})), {literal(f' {name}')})"
+    return f"get(map_values({fields}), size({fields}) - int({place}))"
 
 
 def _marked(text: str) -> str:
@@ -65,7 +71,7 @@ def field(fields: str, name: str) -> str:
 
 
 def as_text(value: str) -> str:
-    """The text of a string value or of an entry's key; null for values of other types."""
+    """The text of a string value or of a field's name; null for values of other types."""
     return f"CASE WHEN startswith({value}, ' ') THEN substr({value}, 2) END"
 
 

@@ -37,8 +37,7 @@ def page_rank(edges: DataFrame, damping: float) -> DataFrame:
 
     def step(scores: DataFrame) -> DataFrame:
         received = f"1 - {damping}d + {damping}d * sum(share * value)"
-        sent = links.of(scores).where("target IS NOT NULL")
-        return sent.groupBy(*named(id="target")).agg(*named(value=received))
+        return links.of(scores).groupBy(*named(id="target")).agg(*named(value=received))
 
     start = links.rows.selectExpr("id", "1d AS value").distinct()
     scores, measured = materialize_and_measure(

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.functions import json_lines
-from replaylake.functions.sql import named, one_of
+from replaylake.functions.sql import named, one_of, totals
 from replaylake.operators.conform import breaks_any, broken_rules, declared_rules
 from replaylake.operators.joins import union_all
 from replaylake.operators.keyed import ROW_ID
@@ -35,17 +35,15 @@ def violations(frames: Mapping[EventTable, DataFrame]) -> DataFrame:
 
 def field_census(records: DataFrame) -> DataFrame:
     """Count, per kind of exported line and field, the JSON types that the field is written as."""
-    by_type = {
-        f"n_{name}": f"sum(if(value_type = '{name}', n_lines, 0))"
-        for name in json_lines.VALUE_TYPES
-    }
-    is_last = "NOT array_contains(slice(shape.name, i + 2, size(shape)), entry.name)"
+    by_type = {f"n_{name}": f"count_if(written_as = '{name}')" for name in json_lines.VALUE_TYPES}
     census = materialize(
-        _line_shapes(records)
-        .selectExpr("*", f"inline(filter(shape, (entry, i) -> {is_last}))")
+        _fields_of_lines(records)
+        .groupBy("kind", "name", "file_path")
+        .agg(*named(**by_type, n_present="count(*)"))
         .groupBy("kind", *named(field_name=json_lines.as_text("name")))
-        .agg(*named(**by_type, n_present="sum(n_lines)", n_files="count(DISTINCT file_path)"))
+        .agg(*totals(*by_type, "n_present"), *named(n_files="count(*)"))
     )
+    # Lines without a kind were counted under null, which joins nothing.
     lines = census.where("field_name = 'kind'").selectExpr("kind", "n_present AS n_lines")
     is_declared = " OR ".join(
         f"kind = '{table.name}' AND "
@@ -66,22 +64,22 @@ def field_census(records: DataFrame) -> DataFrame:
     )
 
 
-def _line_shapes(records: DataFrame) -> DataFrame:
-    """Count each recording's lines per ``kind`` and ``shape``, the names and types of their fields.
-
-    Nearly all lines of a kind share one shape, so very few rows are left to unpack field by field.
-    """
-    kinds = f"filter(entries, entry -> {json_lines.as_text('entry.key')} = 'kind').value"
-    typed = f"struct(entry.key AS name, {json_lines.value_type('entry.value')} AS value_type)"
+def _fields_of_lines(records: DataFrame) -> DataFrame:
+    """One row per field of each well-formed line. Of fields with one name the last counts."""
+    is_last = "NOT array_contains(slice(map_keys(fields), at + 2, size(fields)), name)"
     return (
         with_route(records.distinct())
         .where("route != 'malformed'")
-        .selectExpr("file_path", f"{json_lines.parse_entries('json_text')} AS entries")
-        .groupBy("file_path", *named(kinds=kinds, shape=f"transform(entries, entry -> {typed})"))
-        .agg(*named(n_lines="count(*)"))
-        .selectExpr("*", "explode(slice(kinds, -1, 1)) AS last_kind")
-        .selectExpr("file_path", f"{json_lines.as_text('last_kind')} AS kind", "shape", "n_lines")
-        .where("kind IS NOT NULL")
+        .selectExpr("file_path", f"{json_lines.parse_all('json_text')} AS fields")
+        .selectExpr(
+            "*",
+            f"{json_lines.as_text(json_lines.last_named('fields', 'kind'))} AS kind",
+            "size(array_distinct(map_keys(fields))) = size(fields) AS names_differ",
+        )
+        # Without "outer" Spark adds a filter for empty maps, which parses every line again.
+        .selectExpr("*", "posexplode_outer(fields) AS (at, name, value)")
+        .where(f"names_differ OR {is_last}")
+        .selectExpr("kind", "name", "file_path", f"{json_lines.value_type('value')} AS written_as")
     )
 
 

@@ -91,7 +91,7 @@ def _rate_day(teams: DataFrame, games: Edges, day: date) -> DataFrame:
     rating = "element_at(ratings, -1)"
     expected = f"n_games / (1 + pow(10, (opposite - {rating}) / {ELO_SCALE}))"
     updated = f"{rating} + {ELO_K} * coalesce(sum(score - {expected}), 0)"
-    fixtures = games.of(teams, where=f"ds = DATE '{day}'")
+    fixtures = games.of(teams, where=f"ds = DATE '{day}'", how="left")
     return (
         with_opposite(fixtures, "team", "opponent", rating)
         .groupBy("team", "ratings")
