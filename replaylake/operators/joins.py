@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from replaylake.functions.sql import identifier, named
+from replaylake.functions.sql import identifier, named, present
 from replaylake.runtime import materialize_and_measure
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -89,12 +89,23 @@ class ValueSet:
         return self.keep_by(in_range, self.column) if self._is_small else in_range
 
     def keep_by(self, rows: DataFrame, value: str) -> DataFrame:
-        """The rows for which the expression ``value`` is in the set."""
-        return rows.join(self._members, F.expr(f"{value} = _member"), "left_semi")
+        """The rows for which the expression ``value`` is in the set.
+
+        A large set tends to cover nearly all rows. So the values that it lacks are found and
+        removed instead, which still spares the rows a shuffle as long as those are few.
+        """
+        if self._is_small:
+            return self._join(rows, value, "left_semi")
+        occurring = rows.selectExpr(f"{value} AS {self.column}").distinct()
+        lacking = ValueSet(self.remove(occurring))
+        return lacking._join(rows.where(present(value)), value, "left_anti")
 
     def remove(self, rows: DataFrame) -> DataFrame:
         """The rows whose column is not in the set."""
-        return rows.join(self._members, F.expr(f"{self.column} = _member"), "left_anti")
+        return self._join(rows, self.column, "left_anti")
+
+    def _join(self, rows: DataFrame, value: str, how: str) -> DataFrame:
+        return rows.join(self._members, F.expr(f"{value} = _member"), how)
 
 
 def _size_in_bytes(rows: DataFrame) -> str:

@@ -33,6 +33,13 @@ def test_a_value_set_filters_at_any_size(spark, monkeypatch, limit, narrowed):
     assert rows_of(members.narrow(rows)) == [(name,) for name in narrowed]
 
 
+def test_a_large_set_that_lacks_few_values_still_spares_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 200)
+    kept = ValueSet(names(spark, *"abcdefgh")).keep_by(names(spark, "A", "Z", None), "lower(name)")
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert rows_of(kept) == [("A",)]
+
+
 def test_a_few_long_rows_are_not_small(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     side = broadcast_if_small(names(spark, "x" * 2000))
