@@ -1,7 +1,7 @@
 """The link chain: a day's index page, each match's two pages, and its download.
 
 A run is one site on one date. Every step is a join against the newest response of each address.
-Links are cut out of the pages before that join, so page text is not shuffled along the chain.
+Only index pages go through that join whole; from the others the link is cut out beforehand.
 A link that cannot be followed keeps its row and gets an ``error``: ``no_page``, ``bad_status``
 or ``no_link``. :func:`fail_on_error` turns those rows into a failure of the job.
 """
