@@ -61,7 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lifted = parents.selectExpr("high", "nvl(lowest, low) AS low")
         roots = lifted.groupBy("high").agg(*named(root="min(low)"))
         return (
-            lifted.join(roots, "high")
+            lookup(lifted, roots, ["high"], spread_by="low")
             .selectExpr("if(low = root, high, low) AS high", "root AS low")
             .distinct()
         )

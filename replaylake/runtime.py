@@ -1,12 +1,15 @@
 """Sessions, shared scratch space, and running independent Spark jobs side by side."""
 
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from pathlib import Path
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from replaylake.functions.sql import named
@@ -35,6 +38,19 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, unless it was submitted as an archive already."""
+    _ship_to(spark.sparkContext)
+
+
+@cache
+def _ship_to(context: SparkContext) -> None:
+    package = Path(__file__).parent
+    if package.is_dir():
+        archive = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, package.name)
+        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
