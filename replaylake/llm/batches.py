@@ -87,6 +87,8 @@ def map_cogroups(
         columns = compute(_in_one_piece(lefts), _in_one_piece(rights))
         return pa.table(_as_batch(columns, arrow_schema))
 
+    # Renamed, because Spark prunes the wrong columns if both sides stem from one table.
+    right = right.toDF(*right.columns)
     groups = prepare_workers(left).groupBy(*key).cogroup(right.groupBy(*key))
     return groups.applyInArrow(evaluate, schema)
 
