@@ -1,11 +1,12 @@
 """Comparing a job's result with DuckDB's, ignoring row order and rounding noise."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.schemas import INPUT_SCHEMAS
 
@@ -67,6 +68,24 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().simpleString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the operator trees of all that Spark runs within the block, writes included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def next_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return 0 if executions.isEmpty() else executions.last().executionId() + 1
+
+    first, plans = next_execution(), []
+    yield plans
+    for execution in map(store.execution, range(first, next_execution())):
+        if execution.isDefined():
+            plans.append(execution.get().physicalPlanDescription().partition("\n\n")[0])
+    assert plans, "nothing ran"
+
+
 def _same_value(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         is_close = math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-12)
