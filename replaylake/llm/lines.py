@@ -5,7 +5,6 @@ shingles, lines that agree on a band of it are checked by their exact Jaccard si
 each connected group of similar lines only the first occurrence stays.
 """
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,11 +13,12 @@ from pyspark.sql import functions as F
 from replaylake.functions.sql import literal, named
 from replaylake.llm.tables import DOCUMENT_KEY, attach, save, unpack
 from replaylake.operators.graphs import connected_components
-from replaylake.operators.joins import broadcast_if_small, lookup, shuffled
+from replaylake.operators.joins import lookup, shuffled
 
 # What is left to compare in a bucket is dealt into tiles of about this many lines on either side.
 TILE_SIZE = 256
 
+_SKETCH_WORDS = 16
 _WHITE_SPACE = " \t\v\f\r"
 
 
@@ -31,6 +31,10 @@ class LineSimilarity:
     n_bands: int = 10
     band_hashes: int = 4
 
+    def __post_init__(self):
+        if not 0 < self.n_bands * self.band_hashes < 64:
+            raise ValueError("A signature has between 1 and 63 hashes")
+
     def recall(self, similarity: float) -> float:
         """The chance that two lines with this similarity agree on a band, and so are found."""
         return 1 - (1 - similarity**self.band_hashes) ** self.n_bands
@@ -47,10 +51,8 @@ def remove_duplicate_lines(
     document and get the same result. A null text stays null and has no lines. All rows and other
     columns stay.
     """
-    keepers = find_keepers(docs, similarity)
     removed = (
-        lookup(_occurrences(docs).drop("line"), keepers, ["high", "low"], spread_by="place")
-        .where("place != keeper")
+        find_duplicates(docs, similarity)
         .groupBy(*named(key="struct(place.doc_id, place.digest)"))
         .agg(*named(removed="sort_array(collect_set(place.line_no))"))
     )
@@ -66,32 +68,33 @@ def remove_duplicate_lines(
     )
 
 
-def find_keepers(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """The place of the ``keeper`` for each line that has an equal or a similar one.
-
-    A line is known by the two halves, ``high`` and ``low``, of a 128-bit hash.
-    """
-    lines = save(
-        _occurrences(docs)
-        .groupBy("high", "low")
-        .agg(*named(line="any_value(line)", first="min(place)", n_copies="count(*)"))
-        .withColumn("id", F.monotonically_increasing_id())
+def find_duplicates(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+    """The ``place`` of every line that goes, and that of the ``keeper`` of its group."""
+    lines = save(_signed_lines(docs, similarity))
+    members = save(_shared_buckets(lines))
+    candidates = members.selectExpr("id", "true AS is_candidate").distinct()
+    involved = (
+        lookup(lines.drop("bands"), candidates, ["id"], "left", spread_by="id")
+        .where("is_candidate OR n_copies > 1")
+        .drop("n_copies")
     )
-    roots = _group_similar(lines, similarity)
-    groups = roots.union(roots.select("component", "component").distinct())
-    grouped = (
-        lookup(lines.drop("line"), groups, ["id"], "left", spread_by="id")
-        .where("component IS NOT NULL OR n_copies > 1")
-        .withColumn("component", F.coalesce("component", "id"))
+    found = save(
+        lookup(_occurrences(docs), involved, ["high", "low"], spread_by="place").selectExpr(
+            "id", "place", "if(is_candidate, line, NULL) AS line"
+        )
     )
-    firsts = grouped.groupBy("component").agg(*named(keeper="min(first)"))
-    return lookup(grouped, firsts, ["component"], spread_by="id").select("high", "low", "keeper")
+    texts = save(found.where("line IS NOT NULL").select("id", "line").distinct())
+    roots = _group_similar(members, texts, similarity)
+    grouped = _labelled(found.drop("line"), roots, spread_by="place")
+    keepers = grouped.groupBy("component").agg(*named(keeper="min(place)"))
+    judged = lookup(grouped, keepers, ["component"], spread_by="place")
+    return judged.where("place != keeper").select("place", "keeper")
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    lines = docs.selectExpr(
-        f"{DOCUMENT_KEY} AS key", r"split(text, '\n') AS lines"
-    ).selectExpr("key", "posexplode_outer(lines) AS (line_no, line)")
+    """Every line with a word, and the two halves, ``high`` and ``low``, of its 128-bit hash."""
+    split = docs.selectExpr(f"{DOCUMENT_KEY} AS key", r"split(text, '\n') AS lines")
+    lines = split.selectExpr("key", "posexplode_outer(lines) AS (line_no, line)")
     return lines.where(f"btrim(line, {literal(_WHITE_SPACE)}) != ''").selectExpr(
         "xxhash64(line) AS high",
         "xxhash64(1, line) AS low",
@@ -100,66 +103,79 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     )
 
 
-def _group_similar(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The groups that checking all pairs within every bucket would give, at far less cost.
+def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each distinct line's ``id``, hash, ``n_copies`` and ``bands``, by one-permutation hashing.
 
-    A bucket's lines are first checked against its pivot, its most frequent line. That connects a
-    family of near copies of any size. Only pairs that are still unconnected are checked after it.
+    A shingle is hashed once and competes only in its own bin of the hash range. An empty bin
+    borrows from the next filled one (Shrivastava and Li, 2014). Shingles are folded as they are
+    made, so neither they nor the texts are shuffled.
     """
-    buckets = save(_band_keys(lines, similarity)).selectExpr(
-        "id", "weight", "explode(bands) AS bucket"
+    n_bins = similarity.n_bands * similarity.band_hashes
+    shingles = (
+        _occurrences(docs)
+        .selectExpr("high", "low", f"{_wide('line')} AS wide")
+        .selectExpr("*", f"explode({_starts('wide', similarity)}) AS at")
+        .selectExpr("high", "low", "at", f"int({_shingle('wide', similarity)} >>> 33) AS shingle")
+        .selectExpr("*", f"int(shingle * {n_bins}L >> 31) AS bin")
+    )
+    minima = ", ".join(f"min(shingle) FILTER (WHERE bin = {no})" for no in range(n_bins))
+    folded = shingles.groupBy("high", "low").agg(
+        *named(
+            n_copies="count_if(at = 1)",
+            filled="bit_or(1L << bin)",
+            minima=f"sort_array(array({minima}), false)",
+        )
     )
-    shared = (
-        buckets.groupBy("bucket")
-        .agg(*named(pivot="max_by(id, weight)", n_lines="count(*)"))
-        .where("n_lines > 1")
+    # The minima fall with their bin and the nulls come last, so a bin is found by counting bits.
+    values = ", ".join(
+        f"minima[bit_count(shiftright(filled, band + {first + 1})) % bit_count(filled)]"
+        for first in range(0, n_bins, similarity.n_bands)
     )
-    members = save(
-        lookup(buckets.drop("weight"), shared.drop("n_lines"), ["bucket"], spread_by="id")
+    return folded.selectExpr(
+        "monotonically_increasing_id() AS id",
+        "high",
+        "low",
+        "n_copies",
+        f"transform(sequence(0, {similarity.n_bands - 1}), band -> xxhash64(band, {values}))"
+        " AS bands",
     )
-    wanted = broadcast_if_small(members.select("id").distinct())
-    texts = save(lines.select("id", "line").join(wanted, "id", "left_semi"))
 
-    spokes = members.where("id != pivot").select("id", "pivot")
-    roots = connected_components(_verified(spokes, texts, similarity))
-    labelled = members.join(shuffled(roots), "id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
-    further = _verified(_unconnected_pairs(labelled), texts, similarity)
-    return roots if further.isEmpty() else connected_components(further.union(roots))
 
+def _shared_buckets(lines: DataFrame) -> DataFrame:
+    """The lines of each ``bucket`` that has several."""
+    buckets = lines.selectExpr("id", "n_copies", "explode(bands) AS bucket")
+    shared = buckets.groupBy("bucket").count().where("count > 1").drop("count")
+    return lookup(buckets, shared, ["bucket"], spread_by="id")
 
-def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's ``bands``, and a ``weight`` that ranks lines by copies and then at random.
 
-    In UTF-32 a shingle is cut out in constant time. It is hashed once, and each permutation flips
-    some bits of that hash. The shingles are folded as they are made and are never shuffled.
+def _group_similar(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The groups that checking all pairs within every bucket would give, at far less cost.
+
+    A bucket's lines are first checked against its pivot, its most frequent line. That connects a
+    family of near copies of any size. Only pairs that are still unconnected are looked at after it.
     """
-    width, size = 4 * similarity.shingle_chars, similarity.band_hashes
-    masks = _spread_masks(similarity.n_bands * size)
-    shingles = (
-        lines.selectExpr("id", "n_copies", "encode(make_valid_utf8(line), 'UTF-32') AS wide")
-        .selectExpr("*", f"explode(sequence(1, greatest(length(wide) - {width - 1}, 1), 4)) AS at")
-        .selectExpr("id", "n_copies", f"hash(substring(wide, at, {width})) AS shingle")
-    )
-    minima = [f"min(shingle ^ {mask})" for mask in masks]
-    bands = (
-        f"xxhash64({band}, {', '.join(minima[band * size : (band + 1) * size])})"
-        for band in range(similarity.n_bands)
-    )
-    return shingles.groupBy("id", "n_copies").agg(
-        *named(weight="n_copies + hash(id) / 5e9d", bands=f"array({', '.join(bands)})")
-    )
+    pivots = members.groupBy("bucket").agg(*named(pivot="max_by(id, n_copies + hash(id) / 5e9d)"))
+    members = lookup(members, pivots, ["bucket"], spread_by="id").drop("n_copies")
+    spokes = members.where("id != pivot").select("id", "pivot")
+    roots = connected_components(_verified(spokes, texts, similarity))
+    rest = _unconnected_pairs(_labelled(members, roots, spread_by="bucket"), texts, similarity)
+    further = _verified(rest, texts, similarity)
+    return roots if further.isEmpty() else connected_components(further.union(roots))
 
 
-def _spread_masks(count: int) -> list[int]:
-    """Signed 32-bit masks, far apart so that they favour different shingles, in a mixed order."""
-    chance = random.Random(0)
-    masks = [int((no + chance.random()) / count * 2**32) - 2**31 for no in range(count)]
-    return chance.sample(masks, count)
+def _labelled(rows: DataFrame, roots: DataFrame, spread_by: str) -> DataFrame:
+    joined = lookup(rows, roots, ["id"], "left", spread_by=spread_by)
+    return joined.withColumn("component", F.coalesce("component", "id"))
 
 
-def _unconnected_pairs(members: DataFrame) -> DataFrame:
-    """Pair each line outside its pivot's ``component`` with its bucket's lines of other ones."""
+def _unconnected_pairs(
+    members: DataFrame, texts: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """Match each line outside its pivot's ``component`` with the others that it may still join.
+
+    Two sets differ in at least as many shingles as their parity sketches do in bits. That bound
+    rules out nearly all pairs within the join, and never a similar one (Sandes and others, 2017).
+    """
     mixed = (
         members.groupBy("bucket")
         .agg(
@@ -171,37 +187,66 @@ def _unconnected_pairs(members: DataFrame) -> DataFrame:
         )
         .where("is_mixed")
     )
-    dealt = lookup(members.where("id != pivot"), mixed, ["bucket"], spread_by="id").selectExpr(
+    unsettled = save(lookup(members.where("id != pivot"), mixed, ["bucket"], spread_by="id"))
+    needed = texts.join(shuffled(unsettled), "id", "left_semi")
+    dealt = unsettled.join(shuffled(save(_sketches(needed, similarity))), "id").selectExpr(
         "bucket",
         "pmod(xxhash64(id), n_shares) AS own",
         "explode(sequence(0, n_shares - 1)) AS other",
-        "struct(id, component, component = home AS is_home) AS line",
+        "struct(id, component, component = home AS is_home, size, parity) AS line",
     )
     strays = dealt.where("NOT line.is_home").toDF("bucket", "row", "column", "stray")
+    words = (f"bit_count(stray.parity[{no}] ^ line.parity[{no}])" for no in range(_SKETCH_WORDS))
+    allowed_share = (1 - similarity.threshold) / (1 + similarity.threshold) + 1e-9
     return (
         strays.join(shuffled(dealt.toDF("bucket", "column", "row", "line")), strays.columns[:3])
         .where("stray.component != line.component AND (line.is_home OR stray.id < line.id)")
+        .where(f"{' + '.join(words)} <= {allowed_share}d * (stray.size + line.size)")
         .select("line.id", "stray.id")
     )
 
 
+def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``size`` of each line's set of shingles, and a ``parity`` in which each flips one bit."""
+    words = ", ".join(f"bit_xor(if(word = {no}, bit, 0))" for no in range(_SKETCH_WORDS))
+    flipped = named(word=f"pmod(shingle, {_SKETCH_WORDS})", bit="1L << int(shingle >>> 58)")
+    distinct = f"array_distinct({_shingles('line', similarity)})"
+    return (
+        texts.selectExpr("id", f"explode({distinct}) AS shingle")
+        .select("id", *flipped)
+        .groupBy("id")
+        .agg(*named(size="count(*)", parity=f"array({words})"))
+    )
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs of line ids, as ``a`` and ``b``, whose exact similarity reaches the threshold."""
-    pattern = literal(f"(?s)(?=(.{{{similarity.shingle_chars}}})).")
+    """The pairs of line ids, as ``a`` and ``b``, whose whole sets of shingles are similar."""
     with_first = pairs.toDF("a", "b").distinct().join(shuffled(texts.toDF("a", "line_a")), "a")
     scored = (
-        lookup(with_first, texts.toDF("b", "line_b"), ["b"], spread_by="a")
+        with_first.join(shuffled(texts.toDF("b", "line_b")), "b")
+        .select("a", "b", *named(**{f"of_{x}": _shingles(f"line_{x}", similarity) for x in "ab"}))
         .selectExpr(
-            "a",
-            "b",
-            f"regexp_extract_all(line_a, {pattern}) AS of_a",
-            f"regexp_extract_all(line_b, {pattern}) AS of_b",
-        )
-        .selectExpr(
-            "a",
-            "b",
-            "try_divide(size(array_intersect(of_a, of_b)), size(array_union(of_a, of_b))) AS score",
+            "a", "b", "size(array_intersect(of_a, of_b)) / size(array_union(of_a, of_b)) AS score"
         )
     )
     # Filtering before saving would copy the costly shingles into each use in the condition.
     return save(scored).where(f"score >= {similarity.threshold}d").select("a", "b")
+
+
+def _wide(line: str) -> str:
+    """A line in UTF-32, from which a shingle is cut in constant time."""
+    return f"encode(make_valid_utf8({line}), 'UTF-32')"
+
+
+def _starts(wide: str, similarity: LineSimilarity) -> str:
+    return f"sequence(1, greatest(length({wide}) - {4 * similarity.shingle_chars - 1}, 1), 4)"
+
+
+def _shingle(wide: str, similarity: LineSimilarity) -> str:
+    return f"xxhash64(substring({wide}, at, {4 * similarity.shingle_chars}))"
+
+
+def _shingles(line: str, similarity: LineSimilarity) -> str:
+    """The 64-bit hashes of all shingles of a line. The outer lambda encodes it only once."""
+    hashes = f"transform({_starts('wide', similarity)}, at -> {_shingle('wide', similarity)})"
+    return f"transform(array({_wide(line)}), wide -> {hashes})[0]"
