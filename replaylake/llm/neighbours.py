@@ -181,7 +181,8 @@ def _search(placed: DataFrame, reach: int, n_best: int, curves: Curves) -> DataF
     """The ``best`` ids and scores of each query point within ``reach`` places on any curve."""
     size = min(max(math.ceil(reach / 2), curves.min_window), curves.max_window)
     n_beside = max(math.ceil(reach / size), 1)
-    windows = placed.selectExpr("*", f"explode(transform(positions, p -> p DIV {size})) AS home")
+    homes = f"array_distinct(transform(positions, position -> position DIV {size}))"
+    windows = placed.selectExpr("*", f"explode({homes}) AS home")
     residents = windows.where("size(ids) > 0").selectExpr(
         "length", "home AS window", "point", "ids", "embedding"
     )
