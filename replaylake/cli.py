@@ -4,24 +4,40 @@ import argparse
 import inspect
 import pkgutil
 from collections.abc import Sequence
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from replaylake.dates import DateRange
 from replaylake.jobs import JOBS, JOBS_BY_SUBJECT, Job
+from replaylake.plans.ingest.derive import Bands
+from replaylake.plans.ingest.load import LoadOptions
 from replaylake.runtime import build_session
 from replaylake.sources.landing import list_landing
 from replaylake.sources.warehouse import Warehouse
 
-# A job offers the options that its function has a parameter for.
+
+def _bands(text: str) -> Bands:
+    entries = (entry.split(":") for entry in text.split(","))
+    return tuple((float(bound), label) for label, bound in entries)
+
+
+# A job offers the options that its function has a parameter for. These parameters group several.
+_OPTION_GROUPS = {"dates": DateRange, "options": LoadOptions}
 _JOB_OPTIONS = {
     "warehouse_dir": {"required": True, "help": "folder of the tables that the job keeps"},
     "first_date": {"type": date.fromisoformat, "help": "first date to process, as YYYY-MM-DD"},
     "last_date": {"type": date.fromisoformat, "help": "last date to process"},
     "cutoff": {"type": date.fromisoformat, "help": "train before this date and score from it on"},
     "top": {"type": int, "help": "how many leading teams count"},
+    "alone": {"action": "store_true", "help": "take the earlier stages' lists from the warehouse"},
+    "parse_rate": {"type": int, "help": "keep one frame per player and so many ticks"},
+    "trade_seconds": {"type": float, "help": "how soon a kill must be avenged to be traded"},
+    "buy_bands": {"type": _bands, "help": "names and upper bounds, as eco:5000,full_buy:inf"},
     "wide_keys": {"action": "store_true", "help": "keep all events that share a tick"},
     "strict": {"action": "store_true", "help": "fail at the first broken link or row"},
+    "skip_loaded": {"action": "store_true", "help": "do not repeat rows that have no whole key"},
     "decoder": {"type": pkgutil.resolve_name, "help": "recording decoder, as MODULE:FUNCTION"},
 }
 
@@ -71,18 +87,30 @@ def _summary(job: Job) -> str:
 
 
 def _options_of(job: Job) -> list[str]:
-    return list(inspect.signature(job).parameters)[2:]
+    parameters = list(inspect.signature(job).parameters)[2:]
+    return [option for parameter in parameters for option in _members_of(parameter)]
+
+
+def _members_of(parameter: str) -> list[str]:
+    group = _OPTION_GROUPS.get(parameter)
+    return [field.name for field in fields(group)] if group else [parameter]
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
     for subject, jobs in JOBS_BY_SUBJECT.items():
         print(subject)
         for job in jobs:
-            print(f"  {job.__name__:25}{_summary(job)}")
+            print(f"  {job.__name__:27}{_summary(job)}")
 
 
 def _run_job(options: argparse.Namespace) -> None:
     given = {name: getattr(options, name) for name in _options_of(options.job) if name in options}
+    if "first_date" in given and "dates" in inspect.signature(options.job).parameters:
+        given.setdefault("last_date", given["first_date"])
+    for name, parameter in inspect.signature(options.job).parameters.items():
+        if name in _OPTION_GROUPS:
+            members = {member: given.pop(member) for member in _members_of(name) if member in given}
+            given[name] = replace(parameter.default, **members)
     _deliver(options.job(build_session(), options.data_dir, **given), options.output)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from replaylake.plans.analytics import players, positions, situations, teams, weapons
 from replaylake.plans.audit import integrity, keys, landing, schema
 from replaylake.plans.crawl import archives, links, monitoring
-from replaylake.plans.ingest import daily, derive, load, recordings, records, recovery
+from replaylake.plans.ingest import daily, derive, downloads, load, recordings, records, recovery
 from replaylake.plans.models import (
     anomalies,
     estimates,
@@ -37,6 +37,9 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
     ),
     "ingest": (
         daily.daily_match_ingest,
+        daily.catch_up_ingest,
+        downloads.decode_recordings,
+        downloads.ingest_recording_archives,
         derive.trade_kills,
         derive.classify_buys,
         derive.thin_player_frames,
@@ -56,6 +59,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         records.conform_damage_records,
         recovery.catch_up_load,
         recovery.resume_interrupted_load,
+        recovery.ingest_late_content,
     ),
     "operations": (
         alerts.failure_alerts,

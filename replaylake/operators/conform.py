@@ -67,10 +67,14 @@ def max_length(column: str) -> Rule:
     return Rule("max_length", column, f"length({column}) > {MAX_TEXT_LENGTH}")
 
 
-def declared_rules(table: EventTable) -> list[Rule]:
-    """The rules for a table's parsed rows: flags are never null, and texts are bounded."""
+def declared_rules(table: EventTable, delivered: Sequence[str] = ()) -> list[Rule]:
+    """The rules for a table's parsed rows: flags are never null, and texts are bounded.
+
+    The optional texts are bounded too if they are among the ``delivered`` columns.
+    """
     rule_for = {T.BooleanType(): not_null, T.StringType(): max_length}
-    constrained = (column for column in table.parsed if column.dataType in rule_for)
+    optional = [c for c in table.optional if c.name in delivered and c.dataType == T.StringType()]
+    constrained = (column for column in table.parsed + optional if column.dataType in rule_for)
     by_type = [rule_for[column.dataType](column.name) for column in constrained]
     return by_type + [not_null(column) for column in table.required]
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,29 @@ def shuffled(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
+def splittable(side: DataFrame, key: str) -> DataFrame:
+    """Like :func:`shuffled`, for a side that was just grouped by the ``key`` it is joined on.
+
+    Spark splits a join's hot partitions only if it shuffles both sides for that join. Restating
+    the key hides that this side is partitioned by it already.
+    """
+    return shuffled(side.withColumn(key, F.greatest(key, key)))
+
+
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Compute and measure a join side; broadcast it if it is small enough, else shuffle it."""
-    saved, measured = materialize_and_measure(side, size=_size_in_bytes(side))
-    return F.broadcast(saved) if measured["size"] <= MAX_BROADCAST_BYTES else shuffled(saved)
+    return measured_side(side)[0]
+
+
+def measured_side(side: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`broadcast_if_small`, evaluating whole-table ``aggregates`` in the same pass."""
+    saved, measured = materialize_and_measure(side, size=size_in_bytes(side), **aggregates)
+    return by_size(saved, measured["size"]), measured
+
+
+def by_size(side: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark a join side of a measured size to be broadcast or to be shuffled."""
+    return F.broadcast(side) if n_bytes <= MAX_BROADCAST_BYTES else shuffled(side)
 
 
 def lookup(
@@ -41,7 +61,7 @@ def lookup(
     key, or of null, are dealt out by the column ``spread_by``, and only such a key's table row is
     repeated. Spark's own skew handling cannot do this when the table was just grouped by the key.
     """
-    table, measured = materialize_and_measure(table, size=_size_in_bytes(table))
+    table, measured = materialize_and_measure(table, size=size_in_bytes(table))
     if measured["size"] <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(key), how)
 
@@ -74,10 +94,10 @@ class ValueSet:
         (self.column,) = values.columns
         distinct = values.toDF("_member").distinct()
         members, measured = materialize_and_measure(
-            distinct, size=_size_in_bytes(distinct), low="min(_member)", high="max(_member)"
+            distinct, size=size_in_bytes(distinct), low="min(_member)", high="max(_member)"
         )
         self._is_small = measured["size"] <= MAX_BROADCAST_BYTES
-        self._members = F.broadcast(members) if self._is_small else shuffled(members)
+        self._members = by_size(members, measured["size"])
         self._range = measured["low"], measured["high"]
 
     def narrow(self, rows: DataFrame) -> DataFrame:
@@ -108,7 +128,7 @@ class ValueSet:
         return rows.join(self._members, F.expr(f"{value} = _member"), how)
 
 
-def _size_in_bytes(rows: DataFrame) -> str:
+def size_in_bytes(rows: DataFrame) -> str:
     """An aggregate that gives about the memory which ``rows`` would take up in a hash table."""
     sizes = [f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)}L"]
     for column in rows.schema:

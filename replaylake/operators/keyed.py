@@ -44,7 +44,8 @@ def first_per_key(
     """Keep each key's first row by ``order``, and every row for which ``exempt`` is true.
 
     Exempt rows neither win nor lose a key. They travel with the others, which spares a second
-    scan, but each in a group of its own, so that they cannot crowd into one task.
+    scan, but each in a group of its own, so that they cannot crowd into one task. Even the copies
+    of one row only share a group if they come from the same partition.
     """
     if exempt is None:
         return top_per_key(rows, key, order, 1)
@@ -52,7 +53,7 @@ def first_per_key(
     # equal, so it does no harm if a retried task hands it out differently.
     marked = rows.selectExpr(
         "*",
-        f"if({exempt}, struct({', '.join(order)}), NULL) AS _apart",
+        f"if({exempt}, struct({', '.join(order)}, spark_partition_id()), NULL) AS _apart",
         f"if({exempt}, NULL, monotonically_increasing_id()) AS _serial",
     )
     rank = f"rank() {over([*key, '_apart'], [*order, '_serial'])} AS _rank"

@@ -6,35 +6,43 @@ only the winners' bytes are then fetched.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from replaylake.functions.paths import ARCHIVE_SUFFIX, download_folder, is_recording
+from replaylake.dates import ALL_DATES, DateRange
+from replaylake.functions.paths import ARCHIVE_SUFFIX, download_folder
 from replaylake.functions.sql import named
-from replaylake.operators.joins import broadcast_if_small
+from replaylake.operators.joins import broadcast_if_small, measured_side
 from replaylake.plans.crawl.links import HTTP_OK, RUN, runs_of, trace_links
-from replaylake.runtime import in_parallel, materialize
+from replaylake.runtime import in_parallel, materialize, materialize_by
 from replaylake.sources.inputs import read_input
-from replaylake.sources.warehouse import Warehouse
+from replaylake.sources.warehouse import Table, Warehouse
 from replaylake.sources.zip_archives import zip_members
 from replaylake.tasks import DOWNLOAD_TASK
 
+ARCHIVE_PATH = f"concat({download_folder('ds', 'demo_url')}, '{ARCHIVE_SUFFIX}')"
+
 _CONTENT_FACTS = ("bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256")
 
 
 def winning_downloads(trace: DataFrame) -> DataFrame:
     """One row per archive path. Of the links that write to it, the last by site and page wins."""
-    path = f"concat({download_folder('ds', 'demo_url')}, '{ARCHIVE_SUFFIX}')"
     return (
         trace.where(f"status = {HTTP_OK}")
-        .groupBy(*named(archive_path=path), "ds")
+        .groupBy(*named(archive_path=ARCHIVE_PATH), "ds")
         .agg(*named(winner="max(struct(site, pos, demo_url, fetch_id))", n_writes="count(*)"))
         .select("archive_path", "ds", "winner.demo_url", "n_writes", "winner.fetch_id")
     )
 
 
 def with_bytes(downloads: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add each download's ``content``. While the downloads are few, no bytes are shuffled."""
-    bodies = responses.selectExpr("fetch_id", "coalesce(archive_bytes, X'') AS content")
-    return bodies.join(broadcast_if_small(downloads), "fetch_id")
+    """Add each download's ``content``. While the downloads are few, no bytes are shuffled.
+
+    The range of their serial numbers reaches the scan, which skips the bodies of other days.
+    """
+    wanted, span = measured_side(downloads, low="min(fetch_id)", high="max(fetch_id)")
+    bodies = responses.where(F.col("fetch_id").between(span["low"], span["high"]))
+    contents = bodies.selectExpr("fetch_id", "coalesce(archive_bytes, X'') AS content")
+    return contents.join(wanted, "fetch_id")
 
 
 def land(warehouse: Warehouse, downloads: DataFrame, responses: DataFrame) -> DataFrame:
@@ -53,15 +61,6 @@ def land(warehouse: Warehouse, downloads: DataFrame, responses: DataFrame) -> Da
     return table.read()
 
 
-def recordings_of(downloads: DataFrame, responses: DataFrame) -> DataFrame:
-    """The ``file_path`` and ``content`` of the recordings inside :func:`winning_downloads`."""
-    archives = with_bytes(downloads, responses).selectExpr(
-        f"{download_folder('ds', 'demo_url')} AS folder", "content AS archive"
-    )
-    members = zip_members(archives, "archive").where(is_recording("member_name"))
-    return members.selectExpr("concat(folder, '/', member_name) AS file_path", "content")
-
-
 def report_failed_downloads(warehouse: Warehouse, trace: DataFrame) -> None:
     """Log each failed download in ``failed_downloads``, once per link and response."""
     failed = trace.where(f"failed_step = '{DOWNLOAD_TASK}'").select(
@@ -74,42 +73,63 @@ def report_failed_downloads(warehouse: Warehouse, trace: DataFrame) -> None:
 def unpack(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Unpack the newest download of each date and address, and list what the archives hold.
 
-    Members go to ``archive_members`` with their download's ``fetch_id``, their path and their
-    bytes, and broken archives are listed in ``unreadable_archives``. A download that an earlier
-    run has unpacked is not opened again.
+    ``archive_members`` lists the members of each download, and ``unreadable_archives`` the broken
+    ones. ``unpacked_files`` has the bytes, one content per path: where two downloads unpack to one
+    path the newer wins, as it would on a disk. A download that is listed is not opened again.
     """
-    members = warehouse.create(
-        "archive_members",
-        "fetch_id bigint, member_name string, file_path string, size_bytes bigint,"
-        " sha256 string, readable boolean, content binary",
-    )
+    facts = "fetch_id bigint, member_name string, file_path string, size_bytes bigint, sha256 string"
+    members = warehouse.create("archive_members", f"{facts}, readable boolean")
+    files = warehouse.create("unpacked_files", f"{facts}, content binary", replace_on=["file_path"])
     downloads = responses.where(f"status = {HTTP_OK} AND archive_bytes IS NOT NULL")
     newest = materialize(downloads.groupBy("ds", "url").agg(*named(fetch_id="max(fetch_id)")))
-    unopened = broadcast_if_small(newest.join(members.read(), "fetch_id", "left_anti"))
-    located = downloads.join(unopened, "fetch_id", "left_semi").selectExpr(
-        "fetch_id", f"{download_folder('ds', 'url')} AS folder", "archive_bytes"
+    unopened = newest.join(members.read(), "fetch_id", "left_anti")
+    located = with_bytes(unopened, responses).selectExpr(
+        "fetch_id", f"{download_folder('ds', 'url')} AS folder", "content AS archive"
     )
-    members.write(
-        zip_members(located, "archive_bytes").selectExpr(
+    unpacked = materialize_by(
+        zip_members(located, "archive").selectExpr(
             "*",
             "nvl2(content, concat(folder, '/', member_name), NULL) AS file_path",
             *_CONTENT_FACTS,
             "content IS NOT NULL AS readable",
         )
     )
-    listing = members.read().drop("content")
-    broken = newest.join(listing.where("NOT readable"), "fetch_id", "left_semi")
-    warehouse.create("unreadable_archives", broken.schema).write_new(broken, ["fetch_id"])
-    return listing.join(newest, "fetch_id", "left_semi")
+    broken = newest.join(unpacked.where("NOT readable"), "fetch_id", "left_semi")
+    unreadable = warehouse.create("unreadable_archives", broken.schema)
+    in_parallel(
+        warehouse.spark,
+        [
+            lambda: files.write(_newest_per_path(unpacked.where("readable"), files)),
+            lambda: unreadable.write_new(broken, ["fetch_id"]),
+        ],
+    )
+    members.write(unpacked)
+    return members.read().join(newest, "fetch_id", "left_semi")
+
+
+def _newest_per_path(unpacked: DataFrame, files: Table) -> DataFrame:
+    """Drop the members whose path a newer one claims. They are few, so no bytes are shuffled."""
+    claim = ["file_path", "fetch_id"]
+    claims = unpacked.select(claim).union(files.rivals_of(unpacked, "file_path").select(claim))
+    contested = (
+        claims.groupBy("file_path")
+        .agg(*named(winner="max(fetch_id)", n_claims="count(*)"))
+        .where("n_claims > 1")
+    )
+    judged = unpacked.join(broadcast_if_small(contested), "file_path", "left")
+    return judged.where("coalesce(winner = fetch_id, true)")
 
 
 def land_archives(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    dates: DateRange = ALL_DATES,
 ) -> DataFrame:
     """Land every downloaded archive under its date, and log the downloads that failed."""
     warehouse = Warehouse(spark, warehouse_dir)
     responses = read_input(spark, data_dir, "web_responses")
-    trace = materialize(trace_links(runs_of(responses), responses))
+    trace = materialize(trace_links(runs_of(responses, dates), responses, not dates.is_everything))
     landed, _ = in_parallel(
         spark,
         [
@@ -121,7 +141,11 @@ def land_archives(
 
 
 def unpack_archives(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    dates: DateRange = ALL_DATES,
 ) -> DataFrame:
     """Unpack every downloaded archive into a folder named after it, setting broken ones aside."""
-    return unpack(Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "web_responses"))
+    responses = read_input(spark, data_dir, "web_responses").where(dates.covers())
+    return unpack(Warehouse(spark, warehouse_dir), responses)

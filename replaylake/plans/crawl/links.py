@@ -1,21 +1,23 @@
 """The link chain: a day's index page, each match's two pages, and its download.
 
 A run is one site on one date. Every step is a join against the newest response of each address.
-Only index pages go through that join whole; from the others the link is cut out beforehand.
+No page goes through that join: its links are cut out beforehand.
 A link that cannot be followed keeps its row and gets an ``error``: ``no_page``, ``bad_status``
 or ``no_link``. :func:`fail_on_error` turns those rows into a failure of the job.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replaylake.dates import ALL_DATES, DateRange
 from replaylake.functions import html
 from replaylake.functions.paths import INDEX_PATH, index_url, last_segment, origin
-from replaylake.functions.sql import literal, one_of, over, present
+from replaylake.functions.sql import literal, named, one_of, present
 from replaylake.operators.conform import fail_where
-from replaylake.operators.joins import ValueSet, shuffled
+from replaylake.operators.joins import ValueSet, splittable
 from replaylake.operators.keyed import first_per_key
-from replaylake.operators.ordered import BEFORE, SO_FAR
 from replaylake.runtime import materialize
 from replaylake.sources.inputs import read_input
 from replaylake.sources.warehouse import Warehouse
@@ -41,9 +43,9 @@ _FETCH_ERROR = f"""
          WHEN status IS DISTINCT FROM {HTTP_OK} THEN 'bad_status' END"""
 
 
-def runs_of(responses: DataFrame) -> DataFrame:
-    """Every site and date for which something was fetched."""
-    return responses.select(*RUN).distinct()
+def runs_of(responses: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
+    """Every site and date among ``dates`` for which something was fetched."""
+    return responses.where(dates.covers()).select(*RUN).distinct()
 
 
 def follow_index(runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -52,15 +54,14 @@ def follow_index(runs: DataFrame, responses: DataFrame) -> DataFrame:
     A run whose index page is missing or bad gets a single row with ``pos`` 0.
     """
     index_pages = responses.where(f"contains(url, {literal(INDEX_PATH.partition('%')[0])})")
-    pages = _fetch(runs, index_url(), index_pages, "html").selectExpr(
-        *RUN, f"{_FETCH_ERROR} AS page_error", f"if(status = {HTTP_OK}, html, NULL) AS html"
-    )
+    hrefs = f"if(status = {HTTP_OK}, {_match_links('html')}, NULL) AS hrefs"
     return (
-        _match_rows(pages)
-        .where("is_match_row OR page_error IS NOT NULL")
+        _fetch(runs, index_url(), index_pages, hrefs)
+        .selectExpr(*RUN, f"{_FETCH_ERROR} AS page_error", "posexplode_outer(hrefs) AS (at, href)")
+        .where("at IS NOT NULL OR page_error IS NOT NULL")
         .selectExpr(
             *RUN,
-            "pos",
+            "coalesce(at + 1, 0) AS pos",
             "concat(site, href) AS stats_url",
             "coalesce(page_error, nvl2(href, NULL, 'no_link')) AS error",
         )
@@ -95,12 +96,22 @@ def follow_demo_links(links: DataFrame, responses: DataFrame) -> DataFrame:
     return downloads.withColumn("error", F.expr(f"nvl2(demo_url, {_FETCH_ERROR}, error)"))
 
 
+def pages_for(links: DataFrame, address: str, responses: DataFrame) -> DataFrame:
+    """Narrow ``responses`` to the newest one of each link's ``address``, which may be of any date.
+
+    They are found on the small columns. Bodies are then read only where their serial numbers lie,
+    so that one day's run neither loads nor parses the pages of all history.
+    """
+    wanted = ValueSet(links.selectExpr(f"{address} AS url")).narrow(responses)
+    newest = wanted.groupBy("url").agg(*named(fetch_id="max(fetch_id)"))
+    return ValueSet(newest.select("fetch_id")).narrow(responses)
+
+
 def trace_links(runs: DataFrame, responses: DataFrame, few_runs: bool = False) -> DataFrame:
     """Follow every listed match as far as it goes, its download included.
 
     Where there is an ``error``, ``failed_step`` names the task that meets it and ``failed_url``
-    the address at fault. A link may lead to a page of any date. With ``few_runs`` each step first
-    picks out the pages that it needs, so that one day's run does not parse those of all history.
+    the address at fault. With ``few_runs`` each step reads only its :func:`pages_for`.
     """
     steps = (
         (index_url(), follow_index),
@@ -112,7 +123,7 @@ def trace_links(runs: DataFrame, responses: DataFrame, few_runs: bool = False) -
     for address, follow in steps:
         if few_runs:
             links = materialize(links)
-            pages = ValueSet(links.selectExpr(f"{address} AS url")).narrow(responses)
+            pages = pages_for(links, address, responses)
         links = follow(links, pages)
     return links.selectExpr(
         "*",
@@ -137,7 +148,8 @@ def _fetch(links: DataFrame, address: str, responses: DataFrame, *extracts: str)
     newest = first_per_key(narrow, ["url"], ["fetch_id DESC"])
     # Many links have ended by now. A stand-in address keeps them from crowding into one task.
     sought = f"coalesce({address}, concat(site, ds))"
-    return links.join(shuffled(newest), F.expr(f"{sought} = url AND {present(address)}"), "left")
+    found = F.expr(f"{sought} = url AND {present(address)}")
+    return links.join(splittable(newest, "url"), found, "left")
 
 
 def _advance(links: DataFrame, pages: DataFrame, target: str, link_expected: str) -> DataFrame:
@@ -150,78 +162,87 @@ def _advance(links: DataFrame, pages: DataFrame, target: str, link_expected: str
     )
 
 
-def _match_rows(pages: DataFrame) -> DataFrame:
-    """Give each table row of a page the ``href`` of the first link in its first date cell.
+def _match_links(page: str) -> str:
+    """For each match row of a page, the ``href`` of the first link in its first date cell, or null.
 
-    The page becomes one row per tag. Reading these backwards tells every tag where its cell and
-    row end and which link comes next, so no tree is built and nested tables still work.
+    The tags are folded from last to first, which tells each where its cell and row end and which
+    link comes next. The ends are a stack with one entry per table, so nested tables work too.
     """
     structure = ("table", "thead", "tbody", "tfoot", "tr", "td", "th", "a")
-    so_far = over(RUN, ["at"], SO_FAR)
-    ahead = over(RUN, ["at DESC"], BEFORE)
-    ahead_in_table = over([*RUN, "depth"], ["at DESC"], BEFORE)
-    return (
-        pages.selectExpr(
-            *RUN,
-            "page_error",
-            f"posexplode_outer({html.tags('html', structure, closing=True)}) AS (at, tag)",
-        )
-        .selectExpr("*", f"{html.tag_name('tag')} AS name")
-        .selectExpr(
-            "* EXCEPT (tag)",
-            f"name = 'tr' AND {html.class_matches('tag', MATCH_ROW_CLASS)} AS is_match_row",
-            f"name = 'td' AND {html.has_class('tag', DATE_CELL_CLASS)} AS is_date_cell",
-            f"if(name = 'a', struct(at, {html.attribute('tag', 'href')} AS href), NULL) AS anchor",
-        )
-        .selectExpr(
-            "*",
-            f"int(count_if(is_match_row) {so_far}) AS pos",
-            f"count_if(name = 'table') {so_far}"
-            f" - count_if(name = '/table') {over(RUN, ['at'], BEFORE)} AS depth",
-        )
-        .selectExpr(
-            "*",
-            f"min(if({one_of('name', _CELL_ENDS)}, at, NULL)) {ahead_in_table} AS cell_end",
-            f"min(if({one_of('name', _ROW_ENDS)}, at, NULL)) {ahead_in_table} AS row_end",
-            f"min(anchor) {ahead} AS next_anchor",
-        )
-        .selectExpr("*", "if(cell_end < next_anchor.at, NULL, next_anchor.href) AS cell_href")
-        .selectExpr("*", f"min(if(is_date_cell, struct(at, cell_href), NULL)) {ahead} AS next_cell")
-        .selectExpr("*", "if(row_end < next_cell.at, NULL, next_cell.cell_href) AS href")
-    )
-
-
-def publish_match_lists(warehouse: Warehouse, runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """First stage on its own: publish the runs' statistics links as ``match_lists``."""
-    return _publish(warehouse, "match_lists", runs, follow_index(runs, responses))
-
-
-def publish_match_pages(warehouse: Warehouse, runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Second stage on its own: follow the runs' published lists and publish ``match_pages``."""
-    links = follow_stats_links(_handed_over(warehouse, "match_lists", runs), responses)
-    return _publish(warehouse, "match_pages", runs, links)
-
-
-def publish_demo_links(warehouse: Warehouse, runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Third stage on its own: follow the published match pages and publish ``demo_links``."""
-    links = follow_match_links(_handed_over(warehouse, "match_pages", runs), responses)
-    offered = links.where("demo_url IS NOT NULL OR error IS NOT NULL").drop("stats_url")
-    return _publish(warehouse, "demo_links", runs, offered)
-
-
-def _publish(warehouse: Warehouse, name: str, runs: DataFrame, links: DataFrame) -> DataFrame:
-    """Replace the lists of ``runs``, and return the lists of all runs.
-
-    An empty list is stored as one row without ``pos``, so that it too replaces an earlier one.
+    tags = f"""transform({html.tags(page, structure, closing=True)},
+        (text, at) -> struct(at AS at, {html.tag_name("text")} AS name, text AS text))"""
+    nothing = "CAST(NULL AS STRUCT<at: INT, href: STRING>)"
+    start = f"""struct(
+        CAST(array() AS ARRAY<STRUCT<cell: INT, row: INT>>) AS ends, {nothing} AS anchor,
+        {nothing} AS date_cell, CAST(array() AS ARRAY<STRING>) AS hrefs)"""
+
+    own, outer = "get(ahead.ends, 0)", "slice(ahead.ends, 2, size(ahead.ends))"
+    row_end = f"if({one_of('tag.name', _ROW_ENDS)}, tag.at, {own}.row)"
+    step = f"""struct(
+        CASE WHEN tag.name = 'table' THEN {outer}
+             WHEN {one_of("tag.name", _CELL_ENDS)} THEN array_prepend(
+                 if(tag.name = '/table', ahead.ends, {outer}),
+                 struct(tag.at AS cell, {row_end} AS row))
+             ELSE ahead.ends END AS ends,
+        if(tag.name = 'a',
+           struct(tag.at AS at, {html.attribute("tag.text", "href")} AS href),
+           ahead.anchor) AS anchor,
+        if(tag.name = 'td' AND {html.has_class("tag.text", DATE_CELL_CLASS)},
+           struct(tag.at AS at, if({own}.cell < ahead.anchor.at, NULL, ahead.anchor.href) AS href),
+           ahead.date_cell) AS date_cell,
+        if(tag.name = 'tr' AND {html.class_matches("tag.text", MATCH_ROW_CLASS)},
+           array_prepend(
+               ahead.hrefs, if({own}.row < ahead.date_cell.at, NULL, ahead.date_cell.href)),
+           ahead.hrefs) AS hrefs)"""
+    return f"aggregate(reverse({tags}), {start}, (ahead, tag) -> {step}).hrefs"
+
+
+@dataclass(frozen=True)
+class Stages:
+    """The link stages one by one, for the runs of some dates.
+
+    Each publishes a list per run in the warehouse and returns the lists of those dates. The next
+    stage takes them from there, so it can run on its own and at any later time.
     """
-    table = warehouse.create(name, links.schema, replace_on=RUN)
-    table.write(runs.join(shuffled(links), RUN, "left"))
-    return table.read().where("pos IS NOT NULL")
-
 
-def _handed_over(warehouse: Warehouse, name: str, runs: DataFrame) -> DataFrame:
-    usable = warehouse.read(name).where("pos IS NOT NULL AND error IS NULL")
-    return usable.join(runs, RUN, "left_semi")
+    warehouse: Warehouse
+    responses: DataFrame
+    dates: DateRange = ALL_DATES
+
+    def match_lists(self) -> DataFrame:
+        """Publish the statistics links on each index page as ``match_lists``."""
+        runs = runs_of(self.responses, self.dates)
+        return self._publish("match_lists", follow_index(runs, self._pages(runs, index_url())))
+
+    def match_pages(self) -> DataFrame:
+        """Follow the published lists, and publish ``match_pages``."""
+        listed = self.published("match_lists")
+        links = follow_stats_links(listed, self._pages(listed, "stats_url"))
+        return self._publish("match_pages", links)
+
+    def demo_links(self) -> DataFrame:
+        """Follow the published match pages, and publish ``demo_links``."""
+        matches = self.published("match_pages")
+        links = follow_match_links(matches, self._pages(matches, "match_url"))
+        offered = links.where("demo_url IS NOT NULL OR error IS NOT NULL").drop("stats_url")
+        return self._publish("demo_links", offered)
+
+    def published(self, name: str) -> DataFrame:
+        """The usable links that a stage has published for these dates."""
+        lists = self.warehouse.read(name).where(self.dates.covers())
+        return lists.where("pos IS NOT NULL AND error IS NULL")
+
+    def _pages(self, links: DataFrame, address: str) -> DataFrame:
+        if self.dates.is_everything:
+            return self.responses
+        return pages_for(links, address, self.responses)
+
+    def _publish(self, name: str, links: DataFrame) -> DataFrame:
+        """Every run also gets a row without ``pos``, so that an empty list replaces an old one."""
+        table = self.warehouse.create(name, links.schema, replace_on=RUN)
+        runs = runs_of(self.responses, self.dates)
+        table.write(links.unionByName(runs, allowMissingColumns=True))
+        return table.read().where(f"{self.dates.covers()} AND pos IS NOT NULL")
 
 
 def links_of_pages(pages: DataFrame) -> DataFrame:
@@ -240,33 +261,51 @@ def links_of_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def _stages(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, dates: DateRange
+) -> Stages:
+    responses = read_input(spark, data_dir, "web_responses")
+    return Stages(Warehouse(spark, warehouse_dir), responses, dates)
+
+
 def list_day_matches(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    dates: DateRange = ALL_DATES,
 ) -> DataFrame:
     """Publish the statistics link of every match on each day's index page."""
-    responses = read_input(spark, data_dir, "web_responses")
-    return publish_match_lists(Warehouse(spark, warehouse_dir), runs_of(responses), responses)
+    stages = _stages(spark, data_dir, warehouse_dir, dates)
+    return stages.match_lists()
 
 
 def resolve_match_pages(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    dates: DateRange = ALL_DATES,
+    alone: bool = False,
 ) -> DataFrame:
-    """Run the stages up to the address of each listed match's own page."""
-    responses = read_input(spark, data_dir, "web_responses")
-    stage = Warehouse(spark, warehouse_dir), runs_of(responses), responses
-    publish_match_lists(*stage)
-    return publish_match_pages(*stage)
+    """Run the stages up to the address of each listed match's own page, or the last ``alone``."""
+    stages = _stages(spark, data_dir, warehouse_dir, dates)
+    if not alone:
+        stages.match_lists()
+    return stages.match_pages()
 
 
 def resolve_demo_links(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    dates: DateRange = ALL_DATES,
+    alone: bool = False,
 ) -> DataFrame:
-    """Run the stages up to the download link of each match that offers a recording."""
-    responses = read_input(spark, data_dir, "web_responses")
-    stage = Warehouse(spark, warehouse_dir), runs_of(responses), responses
-    publish_match_lists(*stage)
-    publish_match_pages(*stage)
-    return publish_demo_links(*stage)
+    """Run the stages up to each match's download link, if it has one, or the last ``alone``."""
+    stages = _stages(spark, data_dir, warehouse_dir, dates)
+    if not alone:
+        stages.match_lists()
+        stages.match_pages()
+    return stages.demo_links()
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:

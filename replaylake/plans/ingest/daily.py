@@ -2,137 +2,220 @@
 
 A date range is one job and not one job per date. Earlier dates win conflicts either way, so a
 backfill stores the same rows as the daily runs would have, with a single writer per table.
+
+Every pass offers all rows of its good runs again, and the tables decide what is new. So a rerun
+picks up newer pages, mended downloads and late rows, and adds nothing if nothing has changed.
 """
 
-from datetime import date, timedelta
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replaylake.functions.paths import LANDING_ROOT
-from replaylake.functions.sql import named
-from replaylake.operators.joins import ValueSet, union_all
-from replaylake.plans.crawl.archives import land, recordings_of, winning_downloads
+from replaylake.dates import ALL_DATES, DateRange
+from replaylake.functions.paths import LANDING_ROOT, archive_folder, download_folder, parent_folder
+from replaylake.functions.sql import named, totals
+from replaylake.operators.joins import shuffled, union_all
+from replaylake.plans.crawl.archives import ARCHIVE_PATH, land, winning_downloads, with_bytes
 from replaylake.plans.crawl.links import RUN, fail_on_error, runs_of, trace_links
 from replaylake.plans.crawl.monitoring import run_outcomes
-from replaylake.plans.ingest.decode import decode, decoding_log
-from replaylake.plans.ingest.load import Frames, load_events, read_frames
-from replaylake.plans.ingest.recordings import archive_folders, offered_rows
+from replaylake.plans.ingest.decode import decode, decoding_log, recordings_inside
+from replaylake.plans.ingest.load import Frames, Loaded, LoadOptions, load_events, offer, read_frames
 from replaylake.plans.ingest.tables import create_declared_tables
 from replaylake.plans.operations.alerts import announce_runs
-from replaylake.plans.operations.retirement import manifest, mark_processed
-from replaylake.runtime import in_parallel, materialize
-from replaylake.schemas import EVENT_TABLES
+from replaylake.plans.operations.retirement import mark_processed
+from replaylake.plans.operations.schedule import unfinished_dates
+from replaylake.runtime import in_parallel, materialize, materialize_and_measure
+from replaylake.schemas import EVENT_TABLES, EventTable
 from replaylake.sources.decoding import Decoder
 from replaylake.sources.inputs import read_input
-from replaylake.sources.warehouse import Warehouse
-from replaylake.tasks import LOAD_TASK
+from replaylake.sources.warehouse import Table, Warehouse
+from replaylake.tasks import DOWNLOAD_TASK, LOAD_TASK
+
+_RUN_LOG = """
+    site string, ds date, n_listed bigint, n_match_pages bigint, n_demo_links bigint,
+    n_downloads bigint, n_errors bigint, failed_step string, failed_pos int, error string,
+    failed_url string"""
+
+
+class Ingested(NamedTuple):
+    """How each run of a pass ended, the good runs' download links, and what was written."""
+
+    outcomes: DataFrame
+    links: DataFrame
+    loaded: Mapping[EventTable, Loaded]
+
+
+def run_log(warehouse: Warehouse) -> Table:
+    """Open ``runs``, with the last outcome of each run. One without ``failed_step`` is finished."""
+    return warehouse.create("runs", _RUN_LOG, replace_on=RUN)
+
+
+def ingest_runs(
+    warehouse: Warehouse,
+    runs: DataFrame,
+    responses: DataFrame,
+    events: Frames | Decoder,
+    options: LoadOptions = LoadOptions(),
+    few_runs: bool = False,
+) -> Ingested:
+    """Take ``runs`` through links, landing and load, with parsed ``events`` or their decoder.
+
+    A run with a broken link or download raises an alert and contributes nothing, while the others
+    go on. If landing or loading stops, the good runs are recorded as failed at that step.
+    """
+    create_declared_tables(warehouse)
+    trace = trace_links(runs, responses, few_runs)
+    trace = materialize(fail_on_error(trace) if options.strict else trace)
+    outcomes = materialize(run_outcomes(runs, trace))
+    links = trace.where("demo_url IS NOT NULL").join(outcomes.where("n_errors = 0"), RUN, "left_semi")
+    downloads = materialize(winning_downloads(links))
+    options = replace(options, skip_loaded=True)
+
+    @contextmanager
+    def step(task: str) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            cause = f"{type(error).__name__}: {error}".splitlines()[0]
+            failed = outcomes.fillna({"failed_step": task, "error": cause})
+            run_log(warehouse).write(failed)
+            announce_runs(warehouse, failed, trace)
+            raise
+
+    def load() -> Mapping[EventTable, Loaded]:
+        if callable(events):
+            return _load_decoded(warehouse, downloads, responses, events, options)
+        return _load_parsed(warehouse, downloads, events, options)
+
+    with step(DOWNLOAD_TASK):
+        land(warehouse, downloads, responses)
+    with step(LOAD_TASK):
+        announce = partial(announce_runs, warehouse, outcomes, trace)
+        loaded, _ = in_parallel(warehouse.spark, [load, announce])
+    run_log(warehouse).write(outcomes)
+    return Ingested(outcomes, links.select(*RUN, *named(archive_path=ARCHIVE_PATH)), loaded)
 
 
 def daily_match_ingest(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    first_date: date | None = None,
-    last_date: date | None = None,
-    wide_keys: bool = False,
-    strict: bool = False,
+    dates: DateRange = ALL_DATES,
+    options: LoadOptions = LoadOptions(),
     decoder: Decoder | None = None,
 ) -> DataFrame:
     """Crawl, land and load one date, a range of dates, or all of them, and report on each date.
 
-    A run with a broken link or download is recorded in ``runs``, raises an alert and contributes
-    nothing, while the other runs go on. With ``strict`` such a link, or a row that breaks the
-    schema, fails the whole job instead. Loaded files enter the manifest last, so a job that stops
-    is simply started again, and one that finished adds nothing when it is repeated.
-
     Events come from the ``raw_KIND`` inputs or, given a ``decoder``, from the archives themselves.
     """
-    if first_date and last_date and last_date < first_date:
-        raise ValueError(f"The range ends on {last_date}, before it starts on {first_date}")
-    dates = first_date, last_date or first_date
     warehouse = Warehouse(spark, warehouse_dir)
-    create_declared_tables(warehouse)
     responses = read_input(spark, data_dir, "web_responses")
+    events = decoder or read_frames(spark, data_dir, EVENT_TABLES, dates)
+    outcomes, links, _ = ingest_runs(
+        warehouse, runs_of(responses, dates), responses, events, options, not dates.is_everything
+    )
+    counted = {
+        "n_runs": outcomes,
+        "n_failed_runs": outcomes.where("n_errors > 0"),
+        "n_archives": links.select("ds", "archive_path").distinct(),
+        **_stored_events(warehouse, dates),
+    }
+    per_date = _count_by(counted, ds="string(ds)").where("n_runs > 0")
+    return per_date.selectExpr("date(ds) AS ds", *counted)
 
-    runs = runs_of(responses.where(_within("ds", *dates)))
-    trace = trace_links(runs, responses, few_runs=any(dates))
-    trace = materialize(fail_on_error(trace) if strict else trace)
-    outcomes = run_outcomes(runs, trace)
-    outcomes = warehouse.create("runs", outcomes.schema, replace_on=RUN).append(outcomes)
-    good_links = trace.join(outcomes.where("n_errors = 0"), RUN, "left_semi")
-    downloads = materialize(winning_downloads(good_links))
-
-    def load() -> None:
-        if decoder:
-            frames = _decode_pending(warehouse, downloads, responses, decoder)
-        else:
-            frames = read_frames(spark, data_dir, EVENT_TABLES)
-        in_range = _within("file_path", *dates, prefix=f"{LANDING_ROOT}/")
-        archives = downloads.selectExpr("archive_path AS file_path")
-        offered = _pending_rows(warehouse, frames, archives, in_range)
-        load_events(warehouse, offered, wide_keys=wide_keys, strict=strict)
-        recordings = [rows.select("file_path") for rows in offered.values()]
-        mark_processed(warehouse, union_all([archives, *recordings]))
-
-    landing = partial(land, warehouse, downloads, responses)
-    try:
-        in_parallel(spark, [landing, load, partial(announce_runs, warehouse, outcomes, trace)])
-    except Exception:
-        announce_runs(warehouse, outcomes.fillna({"failed_step": LOAD_TASK}), trace)
-        raise
-    return _report(warehouse, outcomes, downloads, _within("ds", *dates))
-
-
-def _within(column: str, first: date | None, last: date | None, prefix: str = "") -> str:
-    """A range condition on a column that starts with a date, in a form that scans can use."""
-    bounds = ["true"]
-    if first:
-        bounds.append(f"{column} >= '{prefix}{first}'")
-    if last:
-        bounds.append(f"{column} < '{prefix}{last + timedelta(days=1)}'")
-    return " AND ".join(bounds)
-
-
-def _decode_pending(
-    warehouse: Warehouse, downloads: DataFrame, responses: DataFrame, decoder: Decoder
-) -> Frames:
-    """Unpack and decode the archives that are not in the manifest, logging how each file went."""
-    processed = manifest(warehouse).read().selectExpr("file_path AS archive_path")
-    pending = downloads.join(processed, "archive_path", "left_anti")
-    frames, receipts = decode(recordings_of(pending, responses), decoder)
-    decoding_log(warehouse).write(receipts)
-    return frames
 
+def catch_up_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    dates: DateRange = ALL_DATES,
+    options: LoadOptions = LoadOptions(),
+    decoder: Decoder | None = None,
+) -> DataFrame:
+    """Carry out the runs that neither the task log nor the warehouse shows as finished.
 
-def _pending_rows(warehouse: Warehouse, frames: Frames, archives: DataFrame, scope: str) -> Frames:
-    """The rows of the archives' recordings, less those of recordings that are loaded already."""
-    folders = archive_folders(archives)
-    offered = {table: offered_rows(rows.where(scope), folders) for table, rows in frames.items()}
-    done = manifest(warehouse)
-    if not done.batches():
-        return offered
-    processed = ValueSet(done.read().where(scope).select("file_path"))
-    return {table: processed.remove(rows) for table, rows in offered.items()}
+    Reports on each of them, with the stored rows that came from its archives' folders.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    unfinished = unfinished_dates(read_input(spark, data_dir, "task_attempts")).where(dates.covers())
+    finished = run_log(warehouse).read().where("failed_step IS NULL")
+    due, span = materialize_and_measure(
+        unfinished.join(finished, RUN, "left_anti").select(*RUN, "reason"),
+        first_date="coalesce(min(ds), current_date())",
+        last_date="coalesce(max(ds), current_date())",
+    )
+    dates = DateRange(**span)
+    responses = read_input(spark, data_dir, "web_responses")
+    events = decoder or read_frames(spark, data_dir, EVENT_TABLES, dates)
+    outcomes, links, _ = ingest_runs(
+        warehouse, due.select(*RUN), responses, events, options, few_runs=True
+    )
 
+    stored = _stored_events(warehouse, dates)
+    per_folder = _count_by(stored, folder=f"concat('{LANDING_ROOT}/', ds, '/', match_id)")
+    per_run = (
+        links.groupBy(*RUN, *named(folder=archive_folder("archive_path")))
+        .agg(*named(n_archives="count(DISTINCT archive_path)"))
+        .join(shuffled(per_folder), "folder", "left")
+        .groupBy(*RUN)
+        .agg(*totals("n_archives", *stored))
+    )
+    ended = due.join(outcomes.select(*RUN, "failed_step"), RUN)
+    return ended.join(per_run, RUN, "left").fillna(0)
+
+
+def _load_parsed(
+    warehouse: Warehouse, downloads: DataFrame, frames: Frames, options: LoadOptions
+) -> Mapping[EventTable, Loaded]:
+    archives = downloads.selectExpr("archive_path AS file_path")
+    offered = offer(frames, archives, options)
+    loaded = load_events(warehouse, offered, options)
+    recordings = [rows.select("file_path") for rows in offered.values()]
+    mark_processed(warehouse, union_all([archives, *recordings]))
+    return loaded
+
+
+def _load_decoded(
+    warehouse: Warehouse,
+    downloads: DataFrame,
+    responses: DataFrame,
+    decoder: Decoder,
+    options: LoadOptions,
+) -> Mapping[EventTable, Loaded]:
+    """A download is opened on every pass until all its recordings have been decoded and loaded."""
+    done = warehouse.create("decoded_archives", "archive_path string, fetch_id bigint")
+    pending = downloads.join(done.rivals_of(downloads, "archive_path"), done.schema.names, "left_anti")
+    pending = materialize(pending.selectExpr("*", f"{download_folder('ds', 'demo_url')} AS folder"))
+    bodies = with_bytes(pending, responses).withColumnRenamed("content", "archive")
+    frames, receipts = decode(recordings_inside(bodies), decoder)
+    decoding_log(warehouse).write(receipts)
 
-def _report(
-    warehouse: Warehouse, outcomes: DataFrame, downloads: DataFrame, scope: str
-) -> DataFrame:
-    names = [table.name for table in EVENT_TABLES]
-    tables = in_parallel(warehouse.spark, (partial(warehouse.read, name) for name in names))
-    counted = {
-        "n_runs": outcomes,
-        "n_failed_runs": outcomes.where("n_errors > 0"),
-        "n_archives": downloads,
-        **{f"n_{name}": rows.where(scope) for name, rows in zip(names, tables)},
+    offered = offer(frames, pending.selectExpr("archive_path AS file_path"), options)
+    loaded = load_events(warehouse, offered, options)
+    faulty = receipts.where("error IS NOT NULL").selectExpr(f"{parent_folder()} AS folder")
+    whole = pending.join(faulty, "folder", "left_anti")
+    recordings = receipts.where("error IS NULL").select("file_path")
+    mark_processed(warehouse, recordings.union(whole.select("archive_path")))
+    done.write(whole)
+    return loaded
+
+
+def _stored_events(warehouse: Warehouse, dates: DateRange) -> dict[str, DataFrame]:
+    reads = (partial(warehouse.read, table.name) for table in EVENT_TABLES)
+    return {
+        f"n_{table.name}": rows.where(dates.covers())
+        for table, rows in zip(EVENT_TABLES, in_parallel(warehouse.spark, reads))
     }
+
+
+def _count_by(counted: Mapping[str, DataFrame], **key: str) -> DataFrame:
+    """Count the rows of several frames per ``key``, in one column for each frame."""
     labelled = union_all(
-        rows.selectExpr("string(ds) AS ds", f"'{name}' AS item") for name, rows in counted.items()
-    )
-    return (
-        labelled.groupBy("ds")
-        .agg(*named(**{name: f"count_if(item = '{name}')" for name in counted}))
-        .where("n_runs > 0")
-        .selectExpr("date(ds) AS ds", *counted)
+        rows.select(*named(**key, item=f"'{name}'")) for name, rows in counted.items()
     )
+    counts = {name: f"count_if(item = '{name}')" for name in counted}
+    return labelled.groupBy(*key).agg(*named(**counts))

@@ -35,6 +35,7 @@ BUY_BANDS: Bands = (
 _TRADED = {
     f"player_traded_{part}": f"victim_{part}" for part in ("steam_id", "name", "team", "side")
 }
+TRADE_EVIDENCE = ["round_num", "seconds", "attacker_steam_id", "attacker_side", *_TRADED.values()]
 _FRAME_BUCKET = ["file_path", "steam_id", "tick_bucket"]
 
 
@@ -44,9 +45,7 @@ def trade_marks(kills: DataFrame, window_seconds: float = TRADE_SECONDS) -> Data
     A kill is a trade if its victim killed someone of the attacker's side earlier in the round, by
     at most ``window_seconds``. Of several such kills the latest counts, then the first listed.
     """
-    duels = distinct_rows(
-        kills, "round_num", "seconds", "attacker_steam_id", "attacker_side", *_TRADED.values()
-    )
+    duels = distinct_rows(kills, *TRADE_EVIDENCE)
     earlier = duels.select(
         *ROUND_KEY,
         *named(victim_steam_id="attacker_steam_id", attacker_side="victim_side"),
@@ -63,19 +62,30 @@ def trade_marks(kills: DataFrame, window_seconds: float = TRADE_SECONDS) -> Data
     )
 
 
-def with_trades(kills: DataFrame, window_seconds: float = TRADE_SECONDS) -> DataFrame:
-    """Add the :func:`trade_marks` to every row of ``kills``, repeats included."""
-    trades = trade_marks(kills, window_seconds).where("is_trade")
-    return kills.join(broadcast_if_small(trades), ROW_ID, "left").fillna({"is_trade": False})
+def with_trades(
+    kills: DataFrame, window_seconds: float = TRADE_SECONDS, known: DataFrame | None = None
+) -> DataFrame:
+    """Add the :func:`trade_marks` to every row of ``kills``, repeats included.
+
+    A row that comes with an ``is_trade`` keeps its own marks. Trades are judged among the ``known``
+    kills, which must include these and need only the :data:`TRADE_EVIDENCE`.
+    """
+    trades = trade_marks(kills if known is None else known, window_seconds).where("is_trade")
+    found = trades.selectExpr(*ROW_ID, f"struct({', '.join(_TRADED)}) AS _trade")
+    marks = {"is_trade": "_trade IS NOT NULL", **{name: f"_trade.{name}" for name in _TRADED}}
+    if "is_trade" in kills.columns:
+        marks = {name: f"nvl2(is_trade, {name}, {mark})" for name, mark in marks.items()}
+    joined = kills.join(broadcast_if_small(found), ROW_ID, "left")
+    return joined.withColumns({name: F.expr(mark) for name, mark in marks.items()}).drop("_trade")
 
 
 def with_buy_types(rounds: DataFrame, bands: Bands = BUY_BANDS) -> DataFrame:
-    """Add ``ct_buy_type`` and ``t_buy_type``; an unknown equipment value has no type."""
-    return rounds.selectExpr(
-        "*",
-        f"{band('ct_freeze_time_end_eq_val', bands)} AS ct_buy_type",
-        f"{band('t_freeze_time_end_eq_val', bands)} AS t_buy_type",
-    )
+    """Add ``ct_buy_type`` and ``t_buy_type`` where absent; an unknown value has no type."""
+    types = {}
+    for side in ("ct", "t"):
+        name, banded = f"{side}_buy_type", band(f"{side}_freeze_time_end_eq_val", bands)
+        types[name] = F.expr(f"coalesce({name}, {banded})" if name in rounds.columns else banded)
+    return rounds.withColumns(types)
 
 
 def with_whole_zoom_level(damages: DataFrame) -> DataFrame:

@@ -6,13 +6,16 @@ tables are written independently, so a load that stopped is repaired by running
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replaylake.functions.sql import named
+from replaylake.dates import ALL_DATES, DateRange
+from replaylake.functions.paths import LANDING_ROOT
+from replaylake.functions.sql import named, present
+from replaylake.game import TRADE_SECONDS
 from replaylake.operators.conform import (
     SchemaMismatch,
     breaks_any,
@@ -20,7 +23,7 @@ from replaylake.operators.conform import (
     declared_rules,
     rejection,
 )
-from replaylake.operators.joins import union_all
+from replaylake.operators.joins import ValueSet, union_all
 from replaylake.operators.keyed import ROW_ID, insert_ignore
 from replaylake.plans.ingest import derive
 from replaylake.plans.ingest.recordings import archive_folders, offered_rows, stamp
@@ -53,12 +56,26 @@ ALL_PLAYER_FRAMES = replace(
     required=("tick", "map_name", "steam_id"),
 )
 
-# Applied to all offered rows, so that a kill which is itself refused can still be avenged.
-_DERIVATIONS: Mapping[EventTable, Callable[[DataFrame], DataFrame]] = {
-    DAMAGES: derive.with_whole_zoom_level,
-    KILLS: derive.with_trades,
-    ROUNDS: derive.with_buy_types,
-}
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """How events are prepared and stored.
+
+    - ``parse_rate``: keep one frame per player and so many ticks. None keeps all frames.
+    - ``trade_seconds``: how soon a kill must be avenged to count as traded.
+    - ``buy_bands``: what a side's buy is called, by its equipment value.
+    - ``wide_keys``: tell apart, and so keep, events that share a tick.
+    - ``strict``: stop before anything is written if a row breaks the schema.
+    - ``skip_loaded``: pass over rows that no key protects, those with a null in it and refused
+      ones, if an equal row was loaded before. Otherwise they are stored each time they come.
+    """
+
+    parse_rate: int | None = None
+    trade_seconds: float = TRADE_SECONDS
+    buy_bands: derive.Bands = derive.BUY_BANDS
+    wide_keys: bool = False
+    strict: bool = False
+    skip_loaded: bool = False
 
 
 class Loaded(NamedTuple):
@@ -78,65 +95,129 @@ class Loaded(NamedTuple):
         return stamp(self.table.read_quarantine([self.batch]))
 
 
-def read_frames(spark: SparkSession, data_dir: str, tables: Sequence[EventTable]) -> Frames:
+def read_frames(
+    spark: SparkSession, data_dir: str, tables: Sequence[EventTable], dates: DateRange = ALL_DATES
+) -> Frames:
     """Read the parser's output for each of ``tables``, checked against its declared columns."""
-    reads = [partial(read_frame, spark, data_dir, table) for table in tables]
+    reads = [partial(read_frame, spark, data_dir, table, dates) for table in tables]
     return dict(zip(tables, in_parallel(spark, reads)))
 
 
-def read_offered(spark: SparkSession, data_dir: str, tables: Sequence[EventTable]) -> Frames:
+def read_offered(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[EventTable],
+    dates: DateRange = ALL_DATES,
+    options: LoadOptions = LoadOptions(),
+) -> Frames:
     """Read the stamped rows of the recordings whose archive is in the landing folder's listing."""
-    folders = archive_folders(read_input(spark, data_dir, "landed_files"))
-    frames = read_frames(spark, data_dir, tables)
-    return {table: offered_rows(frame, folders) for table, frame in frames.items()}
+    listing = read_input(spark, data_dir, "landed_files")
+    listing = listing.where(dates.covers("file_path", f"{LANDING_ROOT}/"))
+    return offer(read_frames(spark, data_dir, tables, dates), listing, options)
+
+
+def offer(frames: Frames, listing: DataFrame, options: LoadOptions) -> Frames:
+    """The stamped rows of the recordings whose archive is in ``listing``, at the parse rate."""
+    folders = archive_folders(listing)
+    offered = {table: offered_rows(frame, folders) for table, frame in frames.items()}
+    return at_parse_rate(offered, options.parse_rate)
+
+
+def at_parse_rate(frames: Frames, rate: int | None) -> Frames:
+    """Thin the player frames as a parser would. Those without a tick or a player go too."""
+    if rate is None or PLAYER_FRAMES not in frames:
+        return frames
+    placed = frames[PLAYER_FRAMES].where(present("tick", "steam_id"))
+    return {**frames, PLAYER_FRAMES: derive.thin_frames(placed, rate).drop("tick_bucket")}
 
 
 def load_events(
     warehouse: Warehouse,
     offered: Frames,
-    *,
-    wide_keys: bool = False,
-    strict: bool = False,
+    options: LoadOptions = LoadOptions(),
     label: str = "",
+    known_kills: DataFrame | None = None,
 ) -> Mapping[EventTable, Loaded]:
     """Load stamped rows into their tables, all at once, with a single write to each.
 
-    With ``wide_keys`` events that share a tick are told apart and all kept. With ``strict`` a
-    row that breaks the schema stops the load before anything is written. A load that is repeated
-    under the same ``label`` passes over the tables that it has finished.
+    A load that is repeated under the same ``label`` passes over the tables that it has finished.
+    Trades are judged among ``known_kills``, by default those that are offered.
     """
-    if strict:
-        _refuse_broken_rows(offered)
-    inserts = (
-        partial(_insert, warehouse, declared, rows, wide_keys, label)
-        for declared, rows in offered.items()
-    )
+
+    def insert(declared: EventTable) -> Loaded:
+        table = event_table(warehouse, declared)
+        rows = accept(table, declared, offered[declared], options, known_kills=known_kills)
+        return Loaded(table, table.write(rows, label))
+
+    if options.strict:
+        refuse_broken_rows(offered)
+    inserts = (partial(insert, declared) for declared in offered)
     return dict(zip(offered, in_parallel(warehouse.spark, inserts)))
 
 
-def _refuse_broken_rows(offered: Frames) -> None:
-    faults = union_all(
-        rows.where(breaks_any(declared_rules(table))).selectExpr(
-            f"'{table.name}' AS kind", *ROW_ID, f"{broken_rules(declared_rules(table))} AS reason"
-        )
-        for table, rows in offered.items()
-    )
-    if row := faults.first():
+def refuse_broken_rows(offered: Frames) -> None:
+    """Raise at any row that breaks the rules of its table."""
+
+    def faults_of(table: EventTable, rows: DataFrame) -> DataFrame:
+        rules = declared_rules(table, rows.columns)
+        details = f"'{table.name}' AS kind", *ROW_ID, f"{broken_rules(rules)} AS reason"
+        return rows.where(breaks_any(rules)).selectExpr(*details)
+
+    if row := union_all(faults_of(*item) for item in offered.items()).first():
         raise SchemaMismatch(f"{row.kind} row {row.row_num} of {row.file_path}: {row.reason}")
 
 
-def _insert(
-    warehouse: Warehouse, declared: EventTable, offered: DataFrame, wide_keys: bool, label: str
-) -> Loaded:
-    table, rules = event_table(warehouse, declared), declared_rules(declared)
-    rows = _DERIVATIONS[declared](offered) if declared in _DERIVATIONS else offered
-    rows = rows.selectExpr("*", f"{breaks_any(rules)} AS refused")
+def accept(
+    table: Table,
+    declared: EventTable,
+    offered: DataFrame,
+    options: LoadOptions,
+    order: Sequence[str] = ROW_ID,
+    known_kills: DataFrame | None = None,
+) -> DataFrame:
+    """The rows to write to ``table``: the first by ``order`` of each new key, and the refused."""
+    rules = declared_rules(declared, offered.columns)
+    key = declared.wide_key if options.wide_keys else declared.key
+    rows = offered.selectExpr("*", f"{breaks_any(rules)} AS refused")
+    rows = with_derived(declared, rows, options, known_kills)
     if declared is ALL_PLAYER_FRAMES:
-        rows = derive.thin_frames(rows, exempt="refused")
-    key = declared.wide_key if wide_keys else declared.key
-    rows = insert_ignore(rows, table.rivals_of(offered, "match_id"), key, ROW_ID, exempt="refused")
-    verdict = rejection("refused", broken_rules(rules))
-    return Loaded(table, table.write(rows.selectExpr("*", f"{verdict} AS rejection"), label))
+        rows = derive.thin_frames(rows, options.parse_rate or derive.PARSE_RATE, exempt="refused")
+    stored = table.rivals_of(offered, "match_id")
+    if options.skip_loaded and table.batches():
+        rows = _without_loaded(rows, declared, key, stored, table.read_quarantine())
+    rows = insert_ignore(rows, stored, key, order, exempt="refused")
+    return rows.selectExpr("*", f"{rejection('refused', broken_rules(rules))} AS rejection")
+
+
+def with_derived(
+    declared: EventTable,
+    offered: DataFrame,
+    options: LoadOptions,
+    known_kills: DataFrame | None = None,
+) -> DataFrame:
+    """Complete all offered rows, so that a kill which is itself refused can still be avenged."""
+    if declared is KILLS:
+        return derive.with_trades(offered, options.trade_seconds, known_kills)
+    if declared is ROUNDS:
+        return derive.with_buy_types(offered, options.buy_bands)
+    return derive.with_whole_zoom_level(offered) if declared is DAMAGES else offered
+
+
+def _without_loaded(
+    rows: DataFrame, declared: EventTable, key: Sequence[str], stored: DataFrame, refused: DataFrame
+) -> DataFrame:
+    """Drop the refused rows and those with a null in their key that the table has already.
+
+    The former are known by their place in the recording, the latter by their values. Both are read
+    from the table itself, so no separate record of a load can be lost in a crash.
+    """
+    by_place = f"xxhash64({', '.join(ROW_ID)})"
+    values = ", ".join(column.name for column in declared.parsed)
+    by_values = f"xxhash64(to_json(struct(ds, match_id, {values})))"
+    loaded = stored.where(f"NOT {present(*key)}").select(*named(_digest=by_values))
+    digest = f"if(refused, {by_place}, if({present(*key)}, ~{by_place}, {by_values}))"
+    known = ValueSet(loaded.union(refused.selectExpr(by_place)))
+    return known.remove(rows.select("*", *named(_digest=digest))).drop("_digest")
 
 
 def account_for_rows(offered: Frames, loaded: Mapping[EventTable, Loaded]) -> DataFrame:
@@ -160,82 +241,73 @@ def load_recordings(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    wide_keys: bool = False,
-    strict: bool = False,
+    dates: DateRange = ALL_DATES,
+    options: LoadOptions = LoadOptions(),
 ) -> DataFrame:
     """Load all listed recordings into the eight event tables, and account for every row."""
     warehouse = Warehouse(spark, warehouse_dir)
     create_declared_tables(warehouse)
-    offered = read_offered(spark, data_dir, EVENT_TABLES)
-    loaded = load_events(warehouse, offered, wide_keys=wide_keys, strict=strict)
-    return account_for_rows(offered, loaded)
-
-
-def load_table(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, declared: EventTable
-) -> DataFrame:
-    """Load one kind of event from the listed recordings, and return its whole table."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    load_events(warehouse, read_offered(spark, data_dir, [declared]))
-    return warehouse.read(declared.name)
-
+    offered = read_offered(spark, data_dir, EVENT_TABLES, dates, options)
+    return account_for_rows(offered, load_events(warehouse, offered, options))
 
-def load_bomb_events(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Load the actions on the bomb, one per match, map and tick."""
-    return load_table(spark, data_dir, warehouse_dir, BOMB_EVENTS)
-
-
-def load_damages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load hits, one per match, map and tick, filling in missing zoom levels."""
-    return load_table(spark, data_dir, warehouse_dir, DAMAGES)
 
+def _table_job(declared: EventTable, purpose: str) -> Callable[..., DataFrame]:
+    """The job that loads one kind of event from the listed recordings and returns its table."""
 
-def load_flashes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load blindings, one per match, map and tick, without the parser's own match column."""
-    return load_table(spark, data_dir, warehouse_dir, FLASHES)
-
-
-def load_grenades(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Load grenade throws, one per match, map and throw tick."""
-    return load_table(spark, data_dir, warehouse_dir, GRENADES)
-
-
-def load_kills(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load kills, one per match, map and tick, marking the trades."""
-    return load_table(spark, data_dir, warehouse_dir, KILLS)
-
-
-def load_player_frames(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Load player frames under the declared key, which keeps one player per tick."""
-    return load_table(spark, data_dir, warehouse_dir, PLAYER_FRAMES)
-
+    def job(
+        spark: SparkSession,
+        data_dir: str,
+        warehouse_dir: str | None = None,
+        dates: DateRange = ALL_DATES,
+        options: LoadOptions = LoadOptions(),
+    ) -> DataFrame:
+        warehouse = Warehouse(spark, warehouse_dir)
+        load_events(warehouse, read_offered(spark, data_dir, [declared], dates, options), options)
+        return warehouse.read(declared.name).where(dates.covers())
 
-def load_rounds(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load rounds, one per match and start tick, labelling each side's buy."""
-    return load_table(spark, data_dir, warehouse_dir, ROUNDS)
+    job.__name__ = job.__qualname__ = f"load_{declared.name}"
+    job.__doc__ = purpose
+    return job
 
 
-def load_weapon_fires(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Load shots, one per match, map, tick and shooter."""
-    return load_table(spark, data_dir, warehouse_dir, WEAPON_FIRES)
+load_bomb_events = _table_job(
+    BOMB_EVENTS, "Load the actions on the bomb, one per match, map and tick."
+)
+load_damages = _table_job(
+    DAMAGES, "Load hits, one per match, map and tick, filling in missing zoom levels."
+)
+load_flashes = _table_job(
+    FLASHES, "Load blindings, one per match, map and tick, without the parser's own match column."
+)
+load_grenades = _table_job(
+    GRENADES, "Load grenade throws, one per match, map and throw tick."
+)
+load_kills = _table_job(
+    KILLS, "Load kills, one per match, map and tick, marking the trades."
+)
+load_player_frames = _table_job(
+    PLAYER_FRAMES, "Load player frames under the declared key, which keeps one player per tick."
+)
+load_rounds = _table_job(
+    ROUNDS, "Load rounds, one per match and start tick, labelling each side's buy."
+)
+load_weapon_fires = _table_job(
+    WEAPON_FIRES, "Load shots, one per match, map, tick and shooter."
+)
 
 
 def load_player_frames_wide(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    dates: DateRange = ALL_DATES,
+    options: LoadOptions = LoadOptions(),
 ) -> DataFrame:
     """Load the frames of all players, thinned to one per player and second."""
     warehouse = Warehouse(spark, warehouse_dir)
-    offered = read_offered(spark, data_dir, [PLAYER_FRAMES])[PLAYER_FRAMES]
-    load_events(warehouse, {ALL_PLAYER_FRAMES: offered})
-    return warehouse.read(ALL_PLAYER_FRAMES.name)
+    offered = read_offered(spark, data_dir, [PLAYER_FRAMES], dates)[PLAYER_FRAMES]
+    load_events(warehouse, {ALL_PLAYER_FRAMES: offered}, options)
+    return warehouse.read(ALL_PLAYER_FRAMES.name).where(dates.covers())
 
 
 def build_team_frames(

@@ -1,4 +1,4 @@
-"""Catching up on missed dates, and two drills that rehearse recovery on real data.
+"""Catching up on missed dates, and three drills that rehearse recovery on real data.
 
 A drill puts a scratch warehouse into a bad state, recovers it, and returns the outcome. It never
 touches a warehouse that is in use.
@@ -12,11 +12,19 @@ from replaylake.functions.paths import is_odd_day
 from replaylake.functions.sql import named, present
 from replaylake.operators.joins import ValueSet, union_all
 from replaylake.operators.keyed import ROW_ID, insert_ignore
-from replaylake.plans.ingest.load import load_events, read_offered
+from replaylake.plans.crawl.links import runs_of
+from replaylake.plans.ingest.daily import ingest_runs
+from replaylake.plans.ingest.load import load_events, read_frames, read_offered
 from replaylake.plans.ingest.tables import create_declared_tables
 from replaylake.schemas import BOMB_EVENTS, DAMAGES, EVENT_TABLES, FLASHES, GRENADES, KILLS
+from replaylake.sources.inputs import read_input
 from replaylake.sources.warehouse import Table, Warehouse
 
+LAST_EARLY_ROUND = 4
+
+_TABLE_NAMES = ", ".join(f"'{table.name}'" for table in EVENT_TABLES)
+_EVERY_TABLE = f"explode(array({_TABLE_NAMES})) AS table_name"
+
 
 def load_missing_dates(table: Table, offered: DataFrame, key: Sequence[str]) -> DataFrame:
     """Load, as one write, every date of which ``table`` holds no row, and return the new rows.
@@ -68,10 +76,8 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
         for by_retry, attempt in ((False, before), (True, added))
         for table, loaded in attempt.items()
     )
-    names = ", ".join(f"'{table.name}'" for table in EVENT_TABLES)
-    every_table = spark.sql(f"SELECT explode(array({names})) AS table_name")
     return (
-        written.unionByName(every_table, allowMissingColumns=True)
+        written.unionByName(spark.sql(f"SELECT {_EVERY_TABLE}"), allowMissingColumns=True)
         .groupBy("table_name")
         .agg(
             *named(
@@ -82,3 +88,32 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
+
+
+def ingest_late_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill: ingest first responses and early rounds, then everything, and count what came late.
+
+    Both passes are the daily job. Rows with a null in their key are stored but not counted.
+    """
+    warehouse = Warehouse(spark)
+    responses = read_input(spark, data_dir, "web_responses")
+    frames = read_frames(spark, data_dir, EVENT_TABLES)
+    oldest = responses.groupBy("url").agg(*named(fetch_id="min(fetch_id)")).select("fetch_id")
+    early_responses = ValueSet(oldest).keep_by(responses, "fetch_id")
+    early_frames = {t: rows.where(f"round_num <= {LAST_EARLY_ROUND}") for t, rows in frames.items()}
+
+    first = ingest_runs(warehouse, runs_of(early_responses), early_responses, early_frames)
+    second = ingest_runs(warehouse, runs_of(responses), responses, frames)
+    written = union_all(
+        loaded.stored.where(present(*table.key)).selectExpr(
+            "date(ds) AS ds", f"'{table.name}' AS table_name", f"{is_late} AS is_late"
+        )
+        for is_late, ingested in ((False, first), (True, second))
+        for table, loaded in ingested.loaded.items()
+    )
+    every_table = responses.select("ds").distinct().selectExpr("ds", _EVERY_TABLE)
+    return (
+        written.unionByName(every_table, allowMissingColumns=True)
+        .groupBy("ds", "table_name")
+        .agg(*named(n_first="count_if(NOT is_late)", n_added="count_if(is_late)"))
+    )

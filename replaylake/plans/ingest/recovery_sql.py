@@ -1,6 +1,14 @@
 """The outcomes of the recovery drills in DuckDB SQL."""
 
-from replaylake.plans.ingest.load_sql import KEYS, first_per_key, has_null, offered, stored
+from replaylake.plans.crawl.links_sql import CHAIN
+from replaylake.plans.ingest.load_sql import (
+    KEYS,
+    first_per_key,
+    has_null,
+    is_valid,
+    offered,
+    stored,
+)
 
 # An odd date that stored nothing has only taken keys, so offering it again adds nothing.
 CATCH_UP_LOAD = f"""
@@ -20,3 +28,29 @@ RESUME_INTERRUPTED_LOAD = " UNION ALL ".join(
     FROM {stored(name)}"""
     for name, key in KEYS.items()
 )
+
+
+def _folders_of_good_runs(responses: str) -> str:
+    return f"""(
+        WITH {CHAIN.replace("web_responses", responses)}
+        SELECT DISTINCT replace(archive_path, '.rar', '') AS folder
+        FROM downloads ANTI JOIN (FROM steps WHERE error IS NOT NULL) USING (site, ds))"""
+
+
+_KEYS_BY_PASS = " UNION ALL ".join(
+    f"""(
+    SELECT ds::DATE AS ds, '{name}' AS table_name, pass FROM (
+        SELECT *, 1 AS pass FROM {offered(name, "early_folders")} WHERE round_num <= 4
+        UNION ALL SELECT *, 2 FROM {offered(name, "all_folders")})
+    WHERE {is_valid(name)} AND NOT {has_null(key)}
+    {first_per_key(key, "pass, file_path, row_num")})"""
+    for name, key in KEYS.items()
+)
+
+INGEST_LATE_CONTENT = f"""
+WITH oldest AS (FROM web_responses QUALIFY fetch_id = min(fetch_id) OVER (PARTITION BY url)),
+early_folders AS MATERIALIZED {_folders_of_good_runs("oldest")},
+all_folders AS MATERIALIZED {_folders_of_good_runs("web_responses")}
+SELECT ds, table_name, count(*) FILTER (pass = 1) AS n_first, count(*) FILTER (pass = 2) AS n_added
+FROM (SELECT DISTINCT ds, unnest({list(KEYS)}) AS table_name FROM web_responses)
+LEFT JOIN ({_KEYS_BY_PASS}) USING (ds, table_name) GROUP BY ds, table_name"""

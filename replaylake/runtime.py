@@ -86,10 +86,13 @@ def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFra
     return saved, observation.get
 
 
-def materialize_by(rows: DataFrame, column: str) -> DataFrame:
-    """Materialize ``rows`` in one folder per value of ``column``, so each can be read alone."""
+def materialize_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Materialize ``rows`` as Parquet, in one folder per value of ``columns`` if any are named.
+
+    Unlike from a checkpoint, each reader then takes only the folders and columns that it needs.
+    """
     path = scratch_path(rows.sparkSession, "staging")
-    rows.write.partitionBy(column).parquet(path)
+    rows.write.partitionBy(*columns).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -87,6 +87,21 @@ class EventTable:
         """The columns as the parser delivers them."""
         return T.StructType(_SOURCE + self.parsed + self.stray)
 
+    @property
+    def optional(self) -> Fields:
+        """The derived columns that a parser may also deliver, whose values a load then keeps."""
+        return [column for column in self.derived if column.name not in self.input_schema.names]
+
+    @property
+    def recorded(self) -> Fields:
+        """All columns that a recording may hold."""
+        return self.parsed + self.stray + self.optional
+
+    @property
+    def decoded_schema(self) -> T.StructType:
+        """The input schema with the optional columns."""
+        return T.StructType(_SOURCE + self.recorded)
+
     @property
     def stored_schema(self) -> T.StructType:
         """The columns of the stored table."""
@@ -252,6 +267,12 @@ INPUT_SCHEMAS = {
         + _timestamp("started_at ended_at")
         + _text("log_url")
     ),
+    "recording_archives": T.StructType(
+        _long("download_id")
+        + _fields(T.DateType(), "ds")
+        + _text("archive_name")
+        + _fields(T.BinaryType(), "archive_bytes")
+    ),
     "parser_records": T.StructType(_SOURCE + _text("json_text")),
     **{table.input_name: table.input_schema for table in EVENT_TABLES},
 }

@@ -1,10 +1,16 @@
 """Small metadata operations on any file system that Spark can write to."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def glob_escape(path: str) -> str:
+    """Quote the characters that Spark and Hadoop would read as a pattern in a path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder reached through Hadoop's file system layer: local disk, HDFS or an object store."""
 
@@ -28,6 +34,22 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
 
+    def names_with(self, child: str) -> list[str]:
+        """The sorted names of the subfolders that have an entry called ``child``."""
+        found = self._system.globStatus(self._hadoop_path(f"{glob_escape(self.path)}/*/{child}"))
+        return sorted(entry.getPath().getParent().getName() for entry in found or ())
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another relative path."""
+        target = self._child(new_name)
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._child(name), target):
+            raise OSError(f"Could not create {self.path}/{new_name}")
+
+    def make(self, name: str) -> None:
+        """Create a subfolder if it is absent."""
+        self._system.mkdirs(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._child(name))
@@ -38,14 +60,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file, which appears whole or not at all."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._child(name)):
-            raise OSError(f"Could not create {self.path}/{name}")
+        self.move(draft, name)
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

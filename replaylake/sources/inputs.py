@@ -1,10 +1,16 @@
 """Reading the input tables, which lie in one folder as ``NAME.parquet`` files or directories."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from replaylake.naming import is_lineage
+from replaylake.dates import ALL_DATES, DateRange
+from replaylake.functions.paths import LANDING_ROOT
+from replaylake.naming import is_lineage, spelling
 from replaylake.operators.conform import conform
 from replaylake.schemas import EVENT_TABLES, INPUT_SCHEMAS, EventTable
+from replaylake.sources.files import Folder
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,11 +28,30 @@ def read_event_inputs(spark: SparkSession, data_dir: str) -> dict[EventTable, Da
     return {table: read_input(spark, data_dir, table.input_name) for table in EVENT_TABLES}
 
 
-def read_frame(spark: SparkSession, data_dir: str, table: EventTable) -> DataFrame:
-    """Read parser output for a load, refusing it if any file has an undeclared column.
+def read_frame(
+    spark: SparkSession, data_dir: str, table: EventTable, dates: DateRange = ALL_DATES
+) -> DataFrame:
+    """Read the parser's output for the recordings that landed on ``dates``, checked for a load.
+
+    Where the input has one ``ds=DATE`` folder per date, no other date's file is listed or opened.
+    """
+    paths = [f"{data_dir}/{table.input_name}.parquet"]
+    if not dates.is_everything:
+        names = Folder(spark, paths[0]).names()
+        if days := [name.removeprefix("ds=") for name in names if name.startswith("ds=")]:
+            paths = [f"{paths[0]}/ds={day}" for day in days if date.fromisoformat(day) in dates]
+    return read_checked(spark, paths, table).where(dates.covers("file_path", f"{LANDING_ROOT}/"))
+
+
+def read_checked(spark: SparkSession, paths: Sequence[str], table: EventTable) -> DataFrame:
+    """Read parser output, refusing it if any file has an undeclared column.
 
     Reading with a fixed schema would drop such a column silently, and it would never be stored.
     """
-    path = f"{data_dir}/{table.input_name}.parquet"
-    rows = spark.read.option("mergeSchema", "true").parquet(path)
-    return conform(rows.drop(*filter(is_lineage, rows.columns)), table.input_schema)
+    if not paths:
+        return conform(spark.range(0).drop("id"), table.input_schema)
+    rows = spark.read.option("mergeSchema", "true").parquet(*paths)
+    optional = {spelling(column.name) for column in table.optional}
+    has_optional = not optional.isdisjoint(map(spelling, rows.columns))
+    schema = table.decoded_schema if has_optional else table.input_schema
+    return conform(rows.drop(*filter(is_lineage, rows.columns)), schema)

@@ -46,13 +46,9 @@ class Table:
 
     def batches(self) -> list[str]:
         """The finished writes that make up the table, oldest first."""
-        finished = []
-        for name in reversed(self._started_batches()):
-            if self._is_finished(name):
-                finished.append(name)
-                if _label_of(name) == _SNAPSHOT:
-                    break
-        return finished[::-1]
+        finished = self._finished_batches()
+        snapshots = [no for no, name in enumerate(finished) if _label_of(name) == _SNAPSHOT]
+        return finished[max(snapshots, default=0) :]
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its batches. Later writes do not change the result."""
@@ -87,8 +83,8 @@ class Table:
         A ``label`` makes the write safe to repeat: if a finished batch has it already, nothing is
         written and that batch is named.
         """
-        for name in self._started_batches() if label else ():
-            if _label_of(name) == label and self._is_finished(name):
+        for name in self._finished_batches() if label else ():
+            if _label_of(name) == label:
                 return name
         return self._write(rows, label)
 
@@ -101,18 +97,18 @@ class Table:
         stored = self.rivals_of(rows, key[0]).select(*key)
         self.write(rows.join(shuffled(stored), list(key), "left_anti"))
 
-    def compact(self) -> None:
-        """Rewrite the table as one batch. Earlier folders stay, but are no longer read."""
+    def compact(self, max_batches: int = 1) -> None:
+        """Rewrite a table of more batches as one. Earlier folders stay, but are no longer read."""
         batches = self.batches()
-        if len(batches) > 1:
+        if len(batches) > max_batches:
             rows = self._scan(batches) if self.quarantine else self.read(batches)
             self._write(rows.hint("rebalance"), _SNAPSHOT)
 
     def _started_batches(self) -> list[str]:
         return [name for name in self.folder.names() if name.startswith(_BATCH_PREFIX)]
 
-    def _is_finished(self, batch: str) -> bool:
-        return self.folder.has(f"{batch}/_SUCCESS")
+    def _finished_batches(self) -> list[str]:
+        return self.folder.names_with("_SUCCESS")
 
     def _write(self, rows: DataFrame, label: str) -> str:
         """Arrange rows into well-sized files that filters can skip, and write them."""
@@ -148,7 +144,8 @@ class Table:
         return rows.selectExpr(*map(identifier, wanted))
 
     def _parts(self, batches: Sequence[str], outcome: str) -> list[str]:
-        return list(filter(self.folder.has, (f"{name}/outcome={outcome}" for name in batches)))
+        filled = set(self.folder.names_with(f"outcome={outcome}")) if batches else ()
+        return [f"{name}/outcome={outcome}" for name in batches if name in filled]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         types = self._types() | {"batch": "string"}

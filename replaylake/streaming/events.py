@@ -6,24 +6,29 @@ recordings that it touches, and executors hold nothing between batches.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replaylake.functions.paths import last_segment
+from replaylake.functions.paths import last_segment, parent_folder
 from replaylake.functions.sql import finite, named, present, totals
 from replaylake.game import ROUND_KEY, TRADE_SECONDS
+from replaylake.operators.conform import conform
 from replaylake.operators.joins import ValueSet, shuffled, union_all
 from replaylake.operators.keyed import ROW_ID, insert_ignore
-from replaylake.plans.ingest.load import load_events
-from replaylake.plans.ingest.recordings import stamp
+from replaylake.plans.ingest.derive import TRADE_EVIDENCE
+from replaylake.plans.ingest.load import LoadOptions, at_parse_rate, load_events
+from replaylake.plans.ingest.recordings import archive_folders, offered_rows, recordings_in, stamp
 from replaylake.plans.ingest.records import KINDS, with_route
-from replaylake.plans.ingest.tables import event_table
+from replaylake.plans.ingest.tables import create_declared_tables, event_table
 from replaylake.runtime import in_parallel, materialize, materialize_by
-from replaylake.schemas import EVENT_TABLES, WEAPON_FIRES, EventTable
-from replaylake.sources.inputs import read_input
+from replaylake.schemas import EVENT_TABLES, KILLS, WEAPON_FIRES, EventTable
+from replaylake.sources.files import glob_escape
+from replaylake.sources.inputs import read_checked, read_input
 from replaylake.sources.warehouse import Table, Warehouse
-from replaylake.streaming.runner import drain, replay_by_date, stream_input
+from replaylake.streaming.runner import drain, replay_by_date, stream_input, upsert_combined
 
 _DAMAGE_TOTALS = {
     "n_hits": "1L",
@@ -47,17 +52,50 @@ def load_stream(
     return table.read()
 
 
-def load_arrivals(warehouse: Warehouse, declared: EventTable, events: DataFrame) -> Table:
-    """Load a stream into its event table, with the checks and derived columns of a batch load.
+def load_arrivals(
+    warehouse: Warehouse,
+    declared: EventTable,
+    arriving: DataFrame,
+    folders: ValueSet,
+    options: LoadOptions = LoadOptions(),
+) -> Table:
+    """Load a stream of the parser's files into its event table, by the rules of a batch load.
 
-    Trades are found within a micro-batch, so a recording's kills should arrive together.
+    Files are read and checked as a batch load reads them. Rows whose archive is not yet among
+    ``folders`` wait in ``held_KIND`` and are loaded by the first call that finds it there.
+
+    A kill is judged against all kills of its recording that have come so far. A stored row never
+    changes, so a kill stays no trade if the one that it avenged only comes in a later batch.
     """
+    spark, table = warehouse.spark, event_table(warehouse, declared)
+    held = warehouse.create(f"held_{declared.name}", declared.decoded_schema, sort_by=ROW_ID)
+
+    def load(rows: DataFrame, options: LoadOptions, label: str) -> None:
+        offered = at_parse_rate({declared: offered_rows(rows, folders)}, options.parse_rate)
+        known = _kills_so_far(warehouse, offered[KILLS], label) if declared is KILLS else None
+        load_events(warehouse, offered, options, label, known_kills=known)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        load_events(warehouse, {declared: batch}, label=label)
+        paths = [glob_escape(unquote(path)) for (path,) in batch.distinct().collect()]
+        rows = conform(read_checked(spark, paths, declared), declared.decoded_schema)
+        load(rows, options, label)
+        held.write(folders.remove(recordings_in(rows)), label)
+
+    if held.batches():
+        released = warehouse.create(f"released_{declared.name}", "file_path string")
+        due = ValueSet(released.read()).remove(folders.keep_by(held.read(), parent_folder()))
+        if not due.isEmpty():
+            load(due, replace(options, skip_loaded=True), "")
+            released.write(due.select("file_path").distinct())
+    drain(warehouse, declared.name, arriving.select("_metadata.file_path"), write_batch)
+    return table
 
-    drain(warehouse, declared.name, stamp(events), write_batch)
-    return event_table(warehouse, declared)
+
+def _kills_so_far(warehouse: Warehouse, kills: DataFrame, label: str) -> DataFrame:
+    evidence = kills.select(*ROW_ID, *TRADE_EVIDENCE)
+    seen = warehouse.create("trade_evidence", evidence.schema, sort_by=ROW_ID)
+    seen.write(evidence, label)
+    return seen.rivals_of(kills, "file_path")
 
 
 def route_lines(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -160,9 +198,7 @@ def total_damage(warehouse: Warehouse, damages: DataFrame) -> DataFrame:
     def write_batch(batch: DataFrame, label: str) -> None:
         unseen = insert_ignore(batch, counted.rivals_of(batch, "match_id"), hit, ROW_ID)
         new = counted.append(unseen, label)
-        added = _sum_up(new.where(present("steam_id")))
-        before = players.read().join(added, "steam_id", "left_semi")
-        players.write(_sum_up(added.union(before)), label)
+        upsert_combined(players, new.where(present("steam_id")), _sum_up, label)
 
     drain(warehouse, "player_totals", hits, write_batch)
     return players.read()
@@ -172,28 +208,35 @@ def _sum_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy("steam_id").agg(*totals(*_DAMAGE_TOTALS), *named(last_ds="max(last_ds)"))
 
 
-def stream_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all shots through the streaming load, stopping and resuming between deliveries."""
-    warehouse = Warehouse(spark)
-    history = read_input(spark, data_dir, WEAPON_FIRES.input_name).select(
+def stream_insert_ignore(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stream newly arrived shots, date by date, into a table that takes each key only once."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    arriving = stream_input(spark, data_dir, WEAPON_FIRES.input_name, max_files=None).select(
         "map_name", "tick", "player_steam_id", "round_num", "weapon", *ROW_ID
     )
-    for shots in replay_by_date(history):
+    for shots in replay_by_date(warehouse, "shots", arriving):
         load_stream(warehouse, "streamed_shots", shots, WEAPON_FIRES.key)
-    return warehouse.read("streamed_shots").select("ds", "match_id", *history.columns)
+    return warehouse.read("streamed_shots").select("ds", "match_id", *arriving.columns)
 
 
 def stream_event_tables(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    options: LoadOptions = LoadOptions(),
 ) -> DataFrame:
-    """Load the parser's files into all eight event tables as they appear, each file only once."""
+    """Load the parser's files into all eight event tables as they and their archives appear."""
     warehouse = Warehouse(spark, warehouse_dir)
+    create_declared_tables(warehouse)
+    folders = archive_folders(read_input(spark, data_dir, "landed_files"))
 
     def load(declared: EventTable) -> DataFrame:
-        events = stream_input(spark, data_dir, declared.input_name, max_files=None)
-        table, name = load_arrivals(warehouse, declared, events), f"'{declared.name}'"
-        stored = table.read().selectExpr(f"{name} AS table_name", "true AS is_stored")
-        return stored.union(table.read_quarantine().selectExpr(name, "false"))
+        arriving = stream_input(spark, data_dir, declared.input_name, max_files=None)
+        table = load_arrivals(warehouse, declared, arriving, folders, options)
+        stored = table.read().selectExpr(f"'{declared.name}' AS table_name", "true AS is_stored")
+        return stored.union(table.read_quarantine().selectExpr(f"'{declared.name}'", "false"))
 
     return (
         union_all(in_parallel(spark, (partial(load, declared) for declared in EVENT_TABLES)))
@@ -202,13 +245,15 @@ def stream_event_tables(
     )
 
 
-def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all hits into each player's running totals, stopping and resuming on the way."""
-    warehouse = Warehouse(spark)
-    history = read_input(spark, data_dir, "raw_damages").select(
+def stream_player_totals(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stream newly arrived hits, date by date, into each player's running totals."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    arriving = stream_input(spark, data_dir, "raw_damages", max_files=None).select(
         *ROW_ID, "attacker_steam_id", "is_friendly_fire", "hp_damage_taken", "hit_group"
     )
-    for damages in replay_by_date(history):
+    for damages in replay_by_date(warehouse, "hits", arriving):
         total_damage(warehouse, damages)
     return warehouse.read("player_totals")
 

@@ -1,7 +1,7 @@
 """The final state of the event streams in DuckDB SQL."""
 
 from replaylake.game_sql import AVENGES, DS, KILLS, MATCH_ID
-from replaylake.plans.ingest.load_sql import KEYS, first_per_key, is_valid
+from replaylake.plans.ingest.load_sql import KEYS, first_per_key, is_valid, offered, stored
 from replaylake.plans.ingest.records_sql import LINES
 
 STREAMED_SHOTS = f"""
@@ -11,12 +11,10 @@ FROM raw_weapon_fires {first_per_key(KEYS["weapon_fires"])}"""
 
 STREAMED_TABLES = " UNION ALL ".join(
     f"""
-    SELECT '{name}' AS table_name,
-           (SELECT count(*) FROM (SELECT {MATCH_ID} AS match_id FROM raw_{name}
-                                  WHERE {is_valid(name)} {first_per_key(key)})) AS n_stored,
+    SELECT '{name}' AS table_name, (SELECT count(*) FROM {stored(name)}) AS n_stored,
            count(*) FILTER (NOT {is_valid(name)}) AS n_quarantined
-    FROM raw_{name} HAVING count(*) > 0"""
-    for name, key in KEYS.items()
+    FROM {offered(name)} HAVING count(*) > 0"""
+    for name in KEYS
 )
 
 ROUTED_LINES = f"""

@@ -7,24 +7,34 @@ nothing.
 """
 
 import math
+import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from replaylake.functions.paths import date_segment
-from replaylake.runtime import scratch_path
+from replaylake.runtime import materialize
 from replaylake.schemas import INPUT_SCHEMAS
-from replaylake.sources.warehouse import Warehouse
+from replaylake.sources.files import Folder
+from replaylake.sources.warehouse import Table, Warehouse
 
 MAX_FILES_PER_BATCH = 10_000
 
+# A table of upserts is compacted once it has more batches than this.
+MAX_BATCHES = 32
+
 
 def arrivals(
-    spark: SparkSession, path: str, schema: StructType, max_files: int | None = MAX_FILES_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    max_files: int | None = MAX_FILES_PER_BATCH,
+    **options: str,
 ) -> DataFrame:
     """Stream the Parquet files that appear at ``path``, reading them with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # By default Spark passes over files that are a week older than the newest it has seen.
@@ -38,22 +48,33 @@ def stream_input(
     return arrivals(spark, f"{data_dir}/{{{name}.parquet}}", INPUT_SCHEMAS[name], max_files)
 
 
-def replay_by_date(history: DataFrame, n_deliveries: int = 3) -> Iterator[DataFrame]:
-    """Feed the parsed rows that exist already to a new stream, in whole dates, oldest first.
+def replay_by_date(
+    warehouse: Warehouse, name: str, stream: DataFrame, n_deliveries: int = 3
+) -> Iterator[DataFrame]:
+    """Pass on a stream of parsed rows in whole dates, oldest first.
 
-    Each step copies the next dates to a fresh inbox and yields the stream over that inbox, for
-    the caller to drain as one batch. A stream in which the earliest row wins needs this order.
+    A stream in which the earliest row wins needs this order. What has arrived is staged once, in
+    one folder per date. Each step moves the next dates to an inbox and yields the stream over that
+    inbox, for the caller to drain. All of it lies in the warehouse, so a later call goes on.
     """
-    spark = history.sparkSession
-    days = history.selectExpr(date_segment()).distinct().collect()
-    dates = sorted(day[0] for day in days) or [""]
-    inbox = scratch_path(spark, "inbox")
-    size = math.ceil(len(dates) / n_deliveries)
-    for first in range(0, len(dates), size):
-        delivery = dates[first : first + size]
-        in_delivery = f"{date_segment()} BETWEEN '{delivery[0]}' AND '{delivery[-1]}'"
-        history.where(in_delivery).write.mode("append").parquet(inbox)
-        yield arrivals(spark, inbox, history.schema, max_files=None)
+    spark, home = warehouse.spark, Warehouse(warehouse.spark, f"{warehouse.root}/_replay/{name}")
+    dated = stream.selectExpr("*", f"{date_segment()} AS ds")
+    staged, folder = home.create("staged", dated.schema, partition_by=["ds"]), Folder(spark, home.root)
+    drain(home, "staged", dated, staged.write)
+
+    waiting = defaultdict(list)
+    for batch in staged.batches():
+        for entry in Folder(spark, f"{staged.folder.path}/{batch}").names():
+            if entry.startswith("ds="):
+                waiting[entry].append(f"staged/{batch}/{entry}")
+    folder.make("inbox")
+    dates, size = sorted(waiting), max(math.ceil(len(waiting) / n_deliveries), 1)
+    for first in range(0, max(len(dates), 1), size):
+        for day in dates[first : first + size]:
+            for source in waiting[day]:
+                folder.move(source, f"inbox/{day.removeprefix('ds=')}-{uuid.uuid4().hex}")
+        inbox = f"{home.root}/inbox"
+        yield arrivals(spark, inbox, stream.schema, max_files=None, recursiveFileLookup="true")
 
 
 def drain(
@@ -83,11 +104,35 @@ def drain(
         query.stop()
 
 
+def upsert_combined(
+    table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str
+) -> None:
+    """Merge ``rows`` into the rows of ``table`` that have their key, once per ``label``.
+
+    ``combine`` reduces rows to one per key, and must accept its own results among them. The table
+    is the only state, so executors hold nothing between batches however many keys there are.
+    """
+    added = combine(rows)
+    if table.batches():
+        added = materialize(added)
+        known = table.rivals_of(added, table.replace_on[0])
+        touched = known.join(added, list(table.replace_on), "left_semi")
+        added = combine(added.unionByName(touched))
+    table.write(added, label)
+    table.compact(MAX_BATCHES)
+
+
 def keep_current(
-    warehouse: Warehouse, name: str, aggregates: DataFrame, key: list[str]
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    key: list[str],
+    combine: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Upsert the changes of a streaming aggregation into the table ``name``, and return it."""
-    table = warehouse.create(name, aggregates.schema, replace_on=key)
-    # No label: the state is saved only if the batch is computed, and an upsert is safe to repeat.
-    drain(warehouse, name, aggregates, lambda changed, _: table.write(changed), "update")
+    """Keep the table ``name`` at the combination of all rows of a stream, and return it.
+
+    The first ``key`` column should be the one that best tells a batch's rows from older ones.
+    """
+    table = warehouse.create(name, combine(stream).schema, sort_by=key, replace_on=key)
+    drain(warehouse, name, stream, lambda rows, label: upsert_combined(table, rows, combine, label))
     return table.read()

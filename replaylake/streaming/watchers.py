@@ -1,13 +1,13 @@
 """Live views of the crawl, the task log and the landing folder.
 
-Logs arrive days late and no row may be dropped, so these streams set no watermark. Their state is
-one small entry per row of the table that they keep.
+Logs arrive days late and no row may be dropped, so no watermark could ever release state. These
+streams therefore keep none: each batch is merged into the rows that it touches in their tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylake.functions.sql import named
+from replaylake.functions.sql import named, totals
 from replaylake.plans.crawl.links import HTTP_OK, HTTP_TOO_MANY_REQUESTS
 from replaylake.plans.ingest.recordings import archives_in, attached_recordings, recordings_in
 from replaylake.sources.warehouse import Warehouse
@@ -20,42 +20,41 @@ ALARM_RATE = 0.25
 
 def watch_fetches(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Keep ``fetch_errors``: each site's errors, throttling and timeouts in sliding windows."""
-    windows = (
-        responses.groupBy("site", F.window("fetched_at", WINDOW, SLIDE))
-        .agg(
-            *named(
-                n_responses="count(*)",
-                n_errors=f"count_if(status IS DISTINCT FROM {HTTP_OK})",
-                n_throttled=f"count_if(status = {HTTP_TOO_MANY_REQUESTS})",
-                n_timeouts="count_if(status IS NULL)",
-            )
+    counts = {
+        "n_responses": "1",
+        "n_errors": f"int(status IS DISTINCT FROM {HTTP_OK})",
+        "n_throttled": f"int(status <=> {HTTP_TOO_MANY_REQUESTS})",
+        "n_timeouts": "int(status IS NULL)",
+    }
+
+    def sum_up(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("site", "window_start")
+            .agg(*totals(*counts))
+            .selectExpr("*", "n_errors / n_responses AS error_rate")
+            .selectExpr("*", f"n_errors >= {ALARM_ERRORS} AND error_rate >= {ALARM_RATE} AS alarm")
         )
-        .selectExpr(
-            "site",
-            "window.start AS window_start",
-            "* EXCEPT (site, window)",
-            "n_errors / n_responses AS error_rate",
-        )
-        .selectExpr("*", f"n_errors >= {ALARM_ERRORS} AND error_rate >= {ALARM_RATE} AS alarm")
-    )
-    return keep_current(warehouse, "fetch_errors", windows, ["site", "window_start"])
+
+    windowed = responses.select("*", F.window("fetched_at", WINDOW, SLIDE))
+    counted = windowed.select("site", *named(window_start="window.start", **counts))
+    return keep_current(warehouse, "fetch_errors", counted, ["window_start", "site"], sum_up)
 
 
 def watch_tasks(warehouse: Warehouse, attempts: DataFrame) -> DataFrame:
     """Keep ``task_status``: each task's newest attempt, whatever order the attempts arrive in."""
-    task = ["dag_id", "execution_date", "task_id"]
+    task = ["execution_date", "dag_id", "task_id"]
     attempt = "struct(attempt_id, try_number, task_state, ended_at)"
-    status = (
-        attempts.groupBy(*task)
-        .agg(
-            *named(
-                newest=f"max_by({attempt}, struct(try_number, attempt_id))",
-                ever_failed="count_if(task_state = 'failed') > 0",
-            )
+
+    def newest(rows: DataFrame) -> DataFrame:
+        latest = f"max_by({attempt}, struct(try_number, attempt_id))"
+        return (
+            rows.groupBy(*task)
+            .agg(*named(latest=latest, ever_failed="bool_or(ever_failed)"))
+            .select("dag_id", "execution_date", "task_id", "latest.*", "ever_failed")
         )
-        .select(*task, "newest.*", "ever_failed")
-    )
-    return keep_current(warehouse, "task_status", status, task)
+
+    flagged = attempts.selectExpr("*", "task_state <=> 'failed' AS ever_failed")
+    return keep_current(warehouse, "task_status", flagged, task, newest)
 
 
 def watch_landing(warehouse: Warehouse, listing: DataFrame) -> DataFrame:

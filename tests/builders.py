@@ -21,6 +21,7 @@ from replaylake.schemas import INPUT_SCHEMAS
 
 SITE = "https://stats.example.org"
 DAY = date(2022, 1, 5)
+NEXT_DAY = date(2022, 1, 6)
 RECORDING = "/landing/2022-01-05/m1/a.dem"
 
 _DEFAULTS = {
@@ -37,8 +38,9 @@ _DEFAULTS = {
     "execution_date": datetime(2022, 1, 5, 1),
     "try_number": 1,
 }
-_SERIALS = ("row_num", "fetch_id", "attempt_id", "page_id")
-_ALWAYS_SOUND = {*_DEFAULTS, *_SERIALS, "url", "task_id"} - {"round_num", "map_name", "status"}
+_SERIALS = ("row_num", "fetch_id", "attempt_id", "page_id", "download_id")
+_NAMES = ("url", "task_id", "archive_name")
+_ALWAYS_SOUND = {*_DEFAULTS, *_SERIALS, *_NAMES} - {"round_num", "map_name", "status"}
 
 
 def frame_of(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -120,6 +122,13 @@ def _spoiled(row: dict, rate: float, chance: random.Random) -> dict:
     return row
 
 
+def kill(attacker: str, victim: str, seconds: float, **more: object) -> dict:
+    """A kill between players whose names begin with their side."""
+    sides = {"attacker_side": attacker[:-1], "victim_side": victim[:-1]}
+    players = {"attacker_steam_id": attacker, "victim_steam_id": victim}
+    return {**players, **sides, "seconds": seconds, **more}
+
+
 def zip_bytes(members: Iterable[tuple[str, bytes]]) -> bytes:
     """A ZIP archive of the named contents, which may repeat a name."""
     buffer = io.BytesIO()

@@ -61,6 +61,17 @@ def test_a_hot_key_is_cut_down_before_the_only_shuffle(spark):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_copies_of_a_row_without_a_key_spread_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    copies = session.range(0, 6400, 1, 64).selectExpr(
+        "string(id DIV 6400) AS match", "nullif(id, id) AS tick", "id DIV 6400 AS position"
+    )
+    kept = insert_ignore(copies, copies.limit(0), KEY, ["position"])
+    per_task = Counter(rows_of(kept.selectExpr("spark_partition_id()")))
+    assert per_task.total() == 6400 and max(per_task.values()) <= 6400 / 3
+
+
 def test_copies_of_a_row_count_once(spark):
     chance = random.Random(4)
     numbers = [*range(-70, 200), 2**62, -(2**63)]

@@ -3,14 +3,21 @@
 import hashlib
 import io
 import zipfile
-from datetime import date
 
+from replaylake.dates import DateRange
 from replaylake.plans.crawl import links
 from replaylake.plans.crawl.archives import land_archives, unpack, unpack_archives
-from tests.builders import DAY, SITE, crawl_of, index_address, input_frame, write_inputs, zip_bytes
-from tests.compare import query, rows_of
-
-NEXT_DAY = date(2022, 1, 6)
+from tests.builders import (
+    DAY,
+    NEXT_DAY,
+    SITE,
+    crawl_of,
+    index_address,
+    input_frame,
+    write_inputs,
+    zip_bytes,
+)
+from tests.compare import plan_of, query, rows_of
 
 
 def test_each_match_row_takes_the_link_of_its_own_date_cell(spark):
@@ -65,10 +72,33 @@ def test_a_retry_replaces_only_its_own_list_even_with_an_empty_one(spark, wareho
     first = crawl_of({"a": b""}) + crawl_of({"b": b""}, NEXT_DAY)
     for crawl in (first, crawl_of({})):
         responses = input_frame(spark, "web_responses", crawl)
-        published = links.publish_match_lists(warehouse, links.runs_of(responses), responses)
+        published = links.Stages(warehouse, responses).match_lists()
     assert rows_of(published, "ds", "stats_url") == [(NEXT_DAY, f"{SITE}/stats/b")]
 
 
+def test_a_stage_runs_alone_for_one_date_and_reads_only_its_pages(spark, warehouse, tmp_path):
+    crawl = crawl_of({"a": b""}) + crawl_of({"b": b""}, NEXT_DAY)
+    data_dir, day = write_inputs(tmp_path, web_responses=crawl), DateRange.day(NEXT_DAY)
+    listed = links.list_day_matches(spark, data_dir, warehouse.root, day)
+    pages = links.resolve_match_pages(spark, data_dir, warehouse.root, day, alone=True)
+    assert rows_of(pages, "ds", "match_url") == [(NEXT_DAY, f"{SITE}/match/b")]
+    assert len(warehouse.table("match_lists").batches()) == 1
+
+    responses = spark.read.parquet(f"{data_dir}/web_responses.parquet")
+    assert "GreaterThanOrEqual(fetch_id,5)" in plan_of(links.pages_for(listed, "stats_url", responses))
+
+
+def test_the_newest_download_owns_a_path_whenever_it_is_unpacked(spark, warehouse):
+    downloads = [
+        {"fetch_id": no, "url": f"{SITE}/{no}/m1", "archive_bytes": zip_bytes([("a.dem", str(no))])}
+        for no in (2, 3, 1)
+    ]
+    for known in (downloads[:2], downloads):
+        listing = unpack(warehouse, input_frame(spark, "web_responses", known))
+        assert listing.count() == len(known)
+        assert rows_of(warehouse.read("unpacked_files"), "content") == [(b"3",)]
+
+
 def test_the_last_writer_of_a_name_wins_and_a_rerun_lands_nothing(spark, warehouse, tmp_path):
     other_site = crawl_of({"7": b"last", "8": b""}, site="https://z.example.org")[:-1]
     crawl = other_site + crawl_of({"x/7": b"first", "y/7": b"second", "9/": None})
@@ -102,7 +132,7 @@ def test_broken_archives_are_set_aside_and_the_rest_unpacked_once(spark, warehou
     for _ in range(2):
         unpack(warehouse, responses)
 
-    assert rows_of(warehouse.read("archive_members").where("readable"), "file_path", "content") == [
+    assert rows_of(warehouse.read("unpacked_files"), "file_path", "content") == [
         ("/landing/2022-01-05/1/a.dem", b"new"),
         ("/landing/2022-01-05/1/sub/b.dem", b""),
     ]

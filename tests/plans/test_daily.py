@@ -1,20 +1,38 @@
 """The daily job from end to end, on made-up pages and recordings."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from replaylake.dates import DateRange
 from replaylake.plans.ingest import daily
-from replaylake.plans.ingest.daily import daily_match_ingest
+from replaylake.plans.ingest.daily import catch_up_ingest, daily_match_ingest
+from replaylake.plans.ingest.load import LoadOptions
 from replaylake.schemas import DECLARED_TABLES
-from tests.builders import DAY, RECORDING, SITE, crawl_of, write_inputs, zip_bytes
+from tests.builders import (
+    DAY,
+    NEXT_DAY,
+    RECORDING,
+    SITE,
+    crawl_of,
+    deliver,
+    input_table,
+    kill,
+    write_inputs,
+    zip_bytes,
+)
 from tests.compare import rows_of
 
-NEXT_DAY = date(2022, 1, 6)
 BROKEN_SITE = "https://broken.example.org"
+ONE_DAY = DateRange.day(DAY)
+
+
+def stop(*_):
+    raise InterruptedError("made-up crash")
 
 
 @pytest.fixture
@@ -36,9 +54,9 @@ def data_dir(tmp_path):
 
 def test_a_day_and_then_the_range_store_every_row_once(spark, warehouse, data_dir):
     columns = "ds", "n_runs", "n_failed_runs", "n_archives", "n_bomb_events"
-    one_day = rows_of(daily_match_ingest(spark, data_dir, warehouse.root, DAY), *columns)
+    one_day = rows_of(daily_match_ingest(spark, data_dir, warehouse.root, ONE_DAY), *columns)
     assert one_day == [(DAY, 2, 1, 1, 2)]
-    both_days = daily_match_ingest(spark, data_dir, warehouse.root, DAY, NEXT_DAY)
+    both_days = daily_match_ingest(spark, data_dir, warehouse.root, DateRange(DAY, NEXT_DAY))
     assert rows_of(both_days, *columns) == [*one_day, (NEXT_DAY, 1, 0, 1, 1)]
 
     assert {table.name for table in DECLARED_TABLES} < set(warehouse.table_names())
@@ -57,9 +75,6 @@ def test_a_day_and_then_the_range_store_every_row_once(spark, warehouse, data_di
 def test_a_job_that_stopped_before_its_last_step_repeats_no_key(
     spark, warehouse, data_dir, monkeypatch
 ):
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(daily, "mark_processed", stop)
         daily_match_ingest(spark, data_dir, warehouse.root)
@@ -72,24 +87,107 @@ def test_a_job_that_stopped_before_its_last_step_repeats_no_key(
 
 def test_a_strict_job_fails_at_a_broken_link(spark, warehouse, data_dir):
     with pytest.raises(SparkRuntimeException, match=f"no_page for {BROKEN_SITE}/demo/m3"):
-        daily_match_ingest(spark, data_dir, warehouse.root, strict=True)
+        daily_match_ingest(spark, data_dir, warehouse.root, options=LoadOptions(strict=True))
     assert warehouse.read("bomb_events").isEmpty()
 
 
-def test_a_range_must_not_run_backwards(spark, warehouse, data_dir):
+def test_a_range_must_not_run_backwards():
     with pytest.raises(ValueError, match="before it starts"):
-        daily_match_ingest(spark, data_dir, warehouse.root, NEXT_DAY, DAY)
+        DateRange(NEXT_DAY, DAY)
+
+
+def test_a_failed_landing_is_recorded_and_raises_no_success_alert(
+    spark, warehouse, data_dir, monkeypatch
+):
+    monkeypatch.setattr(daily, "land", stop)
+    with pytest.raises(InterruptedError):
+        daily_match_ingest(spark, data_dir, warehouse.root)
+    own_runs = warehouse.read("runs").where(f"site = '{SITE}'")
+    failure = "download_demos", "InterruptedError: made-up crash"
+    assert rows_of(own_runs, "failed_step", "error") == [failure] * 2
+    messages = [message for (message,) in rows_of(warehouse.read("run_alerts"), "message")]
+    assert len(messages) == 3 and all("Failed.\n*Task*: download_demos" in m for m in messages)
+
+
+def test_a_rerun_stores_late_rows_and_repeats_no_other(spark, warehouse, data_dir, tmp_path):
+    early = [kill("T1", "CT1", 1.0, tick=1, no_scope=None)]
+    deliver(tmp_path, "raw_kills", input_table("raw_kills", early))
+    daily_match_ingest(spark, data_dir, warehouse.root)
+    plants = [{"row_num": 8, "tick": 8}, {"row_num": 9, "tick": None, "bomb_site": "B"}]
+    deliver(tmp_path, "raw_bomb_events", input_table("raw_bomb_events", plants))
+    answer = kill("CT2", "T1", 2.0, tick=2, row_num=1)
+    deliver(tmp_path, "raw_kills", input_table("raw_kills", [answer]))
+    daily_match_ingest(spark, data_dir, warehouse.root)
 
+    stored = rows_of(warehouse.read("bomb_events"), "tick", "bomb_site")
+    assert stored == [(None, None), (None, "B"), (1, None), (2, None), (8, None)]
+    assert rows_of(warehouse.read("kills"), "tick", "is_trade") == [(2, True)]
+    assert warehouse.table("kills").read_quarantine().count() == 1
 
-def test_with_a_decoder_events_come_from_the_archives(spark, warehouse, tmp_path):
+
+def test_one_day_opens_no_event_file_of_another_date(spark, warehouse, data_dir, tmp_path):
+    own, other = (tmp_path / "raw_kills.parquet" / f"ds={day}" for day in (DAY, NEXT_DAY))
+    own.mkdir()
+    other.mkdir()
+    pq.write_table(input_table("raw_kills", [{"tick": 1}]), own / "a.parquet")
+    # Corrupted on purpose: merely opening this file would fail the job.
+    (other / "a.parquet").write_text("not Parquet")
+    report = daily_match_ingest(spark, data_dir, warehouse.root, ONE_DAY)
+    assert rows_of(report, "ds", "n_kills") == [(DAY, 1)]
+
+
+def test_a_catch_up_skips_finished_runs_and_then_retries_only_failed_ones(
+    spark, warehouse, data_dir, tmp_path
+):
+    attempts = [
+        {"execution_date": datetime(2022, 1, day, 1), "task_id": "clean_up", "task_state": state}
+        for day, state in [(1, "success"), (2, "success"), (3, "success"), (5, "success"), (6, None)]
+    ]
+    deliver(tmp_path, "task_attempts", input_table("task_attempts", attempts))
+    columns, missed = ("ds", "reason", "failed_step", "n_archives", "n_bomb_events"), date(2022, 1, 4)
+    assert rows_of(catch_up_ingest(spark, data_dir, warehouse.root), *columns) == [
+        (missed, "never_run", "retrieve_match_list", 0, 0),
+        (NEXT_DAY, "unfinished", None, 1, 2),
+    ]
+
+    index = crawl_of({}, missed)[0] | {"fetch_id": 99}
+    deliver(tmp_path, "web_responses", input_table("web_responses", [index]))
+    retried = catch_up_ingest(spark, data_dir, warehouse.root)
+    assert rows_of(retried, *columns) == [(missed, "never_run", None, 0, 0)]
+    assert rows_of(warehouse.read("bomb_events"), "ds") == [(str(NEXT_DAY),)] * 2
+
+
+def test_with_a_decoder_newer_and_mended_downloads_are_loaded(spark, warehouse, tmp_path):
     def decoder(content):
         return {name: pd.DataFrame(rows) for name, rows in json.loads(content).items()}
 
-    recording = json.dumps({"flashes": [{"tick": 7, "mapName": "kiln", "matchId": "stale"}]})
-    members = {"a.dem": recording, "cut.dem": recording[:9], "sub/b.dem": recording, "note": ""}
-    data_dir = write_inputs(tmp_path, web_responses=crawl_of({"m1": zip_bytes(members.items())}))
+    def recording(*ticks):
+        kills = [{"tick": tick, "isTrade": True, "playerTradedName": "own"} for tick in ticks]
+        flags = input_table("raw_kills", [{}]).drop_columns(["file_path", "row_num"]).to_pylist()[0]
+        rounds = [{"startTick": 1, "ctBuyType": "own", "matchId": "stale"}]
+        return json.dumps({"kills": [flags | row for row in kills], "rounds": rounds})
+
+    def processed():
+        paths = rows_of(warehouse.read("processed_files"), "file_path")
+        return [path.removeprefix(f"/landing/{DAY}/") for (path,) in paths]
+
+    archives = {
+        "m1": zip_bytes([("a.dem", recording(7)), ("sub/b.dem", recording(9)), ("note", "")]),
+        "m2": b"broken on purpose",
+        "m3": zip_bytes([("cut.dem", recording(7)[:9])]),
+    }
+    data_dir = write_inputs(tmp_path, web_responses=crawl_of(archives))
     daily_match_ingest(spark, data_dir, warehouse.root, decoder=decoder)
+    skipped = rows_of(warehouse.read("decoded_recordings").dropna(), "file_path")
+    assert skipped == [(f"/landing/{DAY}/m2/",), (f"/landing/{DAY}/m3/cut.dem",)]
+    assert processed() == ["m1.rar", "m1/a.dem"]
 
-    assert rows_of(warehouse.read("flashes"), "ds", "match_id", "tick") == [("2022-01-05", "m1", 7)]
-    skipped = warehouse.read("decoded_recordings").where("error IS NOT NULL")
-    assert rows_of(skipped, "file_path") == [("/landing/2022-01-05/m1/cut.dem",)]
+    body = zip_bytes([("a.dem", recording(7, 8))])
+    newer = [{"fetch_id": 90 + n, "url": f"{SITE}/demo/m{n}", "archive_bytes": body} for n in (1, 2)]
+    deliver(tmp_path, "web_responses", input_table("web_responses", newer))
+    daily_match_ingest(spark, data_dir, warehouse.root, decoder=decoder)
+    assert processed() == ["m1.rar", "m1/a.dem", "m2.rar", "m2/a.dem"]
+    assert rows_of(warehouse.read("kills"), "match_id", "tick", "player_traded_name") == [
+        (match, tick, "own") for match in ("m1", "m2") for tick in (7, 8)
+    ]
+    assert rows_of(warehouse.read("rounds"), "ds", "ct_buy_type") == [(str(DAY), "own")] * 2

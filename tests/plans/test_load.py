@@ -6,20 +6,13 @@ import pytest
 
 from replaylake.operators.conform import SchemaMismatch
 from replaylake.plans.ingest.derive import with_trades, with_whole_zoom_level
-from replaylake.plans.ingest.load import build_team_frames, load_events, load_kills
+from replaylake.plans.ingest.load import LoadOptions, build_team_frames, load_events, load_kills
 from replaylake.plans.ingest.recordings import stamp
 from replaylake.schemas import PLAYER_FRAMES, ROUNDS
-from tests.builders import RECORDING, deliver, input_frame, input_table, write_inputs
+from tests.builders import RECORDING, deliver, input_frame, input_table, kill, write_inputs
 from tests.compare import rows_of
 
 
-def kill(attacker, victim, seconds, **more):
-    """A kill between players whose names begin with their side."""
-    sides = {"attacker_side": attacker[:-1], "victim_side": victim[:-1]}
-    players = {"attacker_steam_id": attacker, "victim_steam_id": victim}
-    return {**players, **sides, "seconds": seconds, **more}
-
-
 def test_a_later_load_adds_new_keys_and_changes_no_stored_row(spark, warehouse, tmp_path):
     data_dir = write_inputs(
         tmp_path,
@@ -52,14 +45,14 @@ def test_wide_keys_keep_events_that_share_a_tick(spark, warehouse, wide_keys, n_
         PLAYER_FRAMES: [{"tick": 1, "steam_id": player} for player in "12"],
     }
     offered = {table: stamp(input_frame(spark, table.input_name, rows[table])) for table in rows}
-    loaded = load_events(warehouse, offered, wide_keys=wide_keys)
+    loaded = load_events(warehouse, offered, LoadOptions(wide_keys=wide_keys))
     assert [outcome.stored.count() for outcome in loaded.values()] == [n_kept, n_kept]
 
 
 def test_a_strict_load_writes_nothing_if_a_row_is_broken(spark, warehouse):
     rounds = input_frame(spark, "raw_rounds", [{"start_tick": 1}, {"t_team": "x" * 256}])
     with pytest.raises(SchemaMismatch, match=r"row 1 .*max_length\(t_team\)"):
-        load_events(warehouse, {ROUNDS: stamp(rounds)}, strict=True)
+        load_events(warehouse, {ROUNDS: stamp(rounds)}, LoadOptions(strict=True))
     assert warehouse.table_names() == []
 
 

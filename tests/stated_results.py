@@ -23,6 +23,8 @@ from replaylake.streaming import events_sql, watchers_sql
 
 STATED_RESULTS = {
     "daily_match_ingest": daily_sql.DAILY_MATCH_INGEST,
+    "catch_up_ingest": daily_sql.CATCH_UP_INGEST,
+    "ingest_late_content": recovery_sql.INGEST_LATE_CONTENT,
     "trade_kills": derive_sql.TRADE_KILLS,
     "classify_buys": derive_sql.CLASSIFY_BUYS,
     "thin_player_frames": derive_sql.THIN_PLAYER_FRAMES,

@@ -2,18 +2,21 @@
 
 import itertools
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from replaylake.jobs import JOBS
-from replaylake.schemas import ROUNDS, WEAPON_FIRES
-from replaylake.sources.inputs import read_input
-from replaylake.sources.warehouse import Table
-from replaylake.streaming import events, events_sql
-from replaylake.streaming.runner import replay_by_date, stream_input
-from tests.builders import deliver, input_table
+from replaylake.plans.ingest.load import load_recordings
+from replaylake.plans.ingest.recordings import archive_folders
+from replaylake.schemas import EVENT_TABLES, ROUNDS
+from replaylake.sources.warehouse import Table, Warehouse
+from replaylake.streaming import events, runner
+from replaylake.streaming.runner import stream_input
+from tests.builders import DAY, deliver, input_frame, input_table, kill, write_inputs
 from tests.compare import assert_matches_sql, rows_of
 from tests.stated_results import STATED_RESULTS
 
@@ -56,33 +59,63 @@ def test_rows_in_any_order(spark, warehouse, rough_dir, tmp_path, name, source,
     assert_matches_sql(result, rough_dir, STATED_RESULTS[name])
 
 
-def test_a_replayed_batch_of_shots_adds_not_even_rows_without_a_key(spark, warehouse, rough_dir):
-    columns = "map_name", "tick", "player_steam_id", "round_num", "weapon", "file_path", "row_num"
-    for shots in replay_by_date(read_input(spark, rough_dir, "raw_weapon_fires"), n_deliveries=2):
-        with crash_after_write(1):
-            events.load_stream(warehouse, "shots", shots, WEAPON_FIRES.key)
-        stored = events.load_stream(warehouse, "shots", shots, WEAPON_FIRES.key)
-    result = stored.select("ds", "match_id", *columns)
-    assert_matches_sql(result, rough_dir, events_sql.STREAMED_SHOTS)
-
-
-def test_a_streamed_event_table_ends_like_a_loaded_one(spark, warehouse, tmp_path):
-    for ticks in ((1, None), (1, 2)):
-        rounds = [{"start_tick": tick, "t_freeze_time_end_eq_val": 0} for tick in ticks]
-        deliver(tmp_path, "raw_rounds", input_table("raw_rounds", [*rounds, {"t_team": "x" * 256}]))
-        arriving = stream_input(spark, str(tmp_path), "raw_rounds")
-        with crash_after_write(1):
-            events.load_arrivals(warehouse, ROUNDS, arriving)
-        table = events.load_arrivals(warehouse, ROUNDS, arriving)
-    stored = rows_of(table.read(), "start_tick", "t_buy_type")
-    assert stored == [(None, "eco"), (1, "eco"), (2, "eco")]
-    assert table.read_quarantine().count() == 2
-
-
-def test_totals_count_a_hit_once_across_crashes(spark, warehouse, rough_dir):
-    deliveries = replay_by_date(read_input(spark, rough_dir, "raw_damages"), n_deliveries=2)
-    for crash_at, damages in enumerate(deliveries, 1):
-        with crash_after_write(crash_at):
-            events.total_damage(warehouse, damages)
-        totals = events.total_damage(warehouse, damages)
-    assert_matches_sql(totals, rough_dir, events_sql.PLAYER_TOTALS)
+@pytest.mark.parametrize("name", ["stream_insert_ignore", "stream_player_totals"])
+def test_dates_in_order_across_crashes_and_later_calls(spark, warehouse, rough_dir, tmp_path, name):
+    source = "raw_weapon_fires" if name == "stream_insert_ignore" else "raw_damages"
+    rows = pq.read_table(f"{rough_dir}/{source}.parquet")
+    is_early = pc.field("file_path") < "/landing/2022-01-20"
+    for delivery, crashes in ((rows.filter(is_early), (1, 2)), (rows.filter(~is_early), (3,))):
+        deliver(tmp_path, source, delivery)
+        for crash_at in crashes:
+            with crash_after_write(crash_at):
+                JOBS[name](spark, str(tmp_path), warehouse.root)
+        result = JOBS[name](spark, str(tmp_path), warehouse.root)
+    assert_matches_sql(result, rough_dir, STATED_RESULTS[name])
+
+
+def test_streamed_event_tables_equal_the_loaded_ones_row_for_row(spark, warehouse, tmp_path):
+    waiting, orphan = (f"/landing/{DAY}/{name}/a.dem" for name in ("m2", "no-archive"))
+    rounds = [{"start_tick": 1, "t_freeze_time_end_eq_val": 0}, {}, {"t_team": "x" * 256}]
+    data_dir = write_inputs(
+        tmp_path / "new files",
+        landed_files=[{"file_path": f"/landing/{DAY}/m1.rar"}],
+        raw_kills=[kill("T1", "CT1", 1.0, tick=1)],
+        raw_rounds=[*rounds, *({"file_path": path} for path in (waiting, orphan))],
+    )
+    with crash_after_write(1):
+        events.stream_event_tables(spark, data_dir, warehouse.root)
+    events.stream_event_tables(spark, data_dir, warehouse.root)
+    write_inputs(
+        tmp_path / "new files",
+        landed_files=[{"file_path": f"/landing/{DAY}/m2.rar"}],
+        raw_kills=[kill("CT2", "T1", 2.0, tick=2, row_num=1)],
+        raw_rounds=rounds,
+    )
+    for _ in range(2):
+        events.stream_event_tables(spark, data_dir, warehouse.root)
+
+    loaded = Warehouse(spark)
+    load_recordings(spark, data_dir, loaded.root)
+    for table in EVENT_TABLES:
+        assert rows_of(warehouse.read(table.name)) == rows_of(loaded.read(table.name))
+    assert rows_of(warehouse.read_quarantine()) == rows_of(loaded.read_quarantine())
+    assert rows_of(warehouse.read("kills"), "is_trade") == [(False,), (True,)]
+    assert rows_of(warehouse.read("rounds"), "match_id") == [("m1",)] * 3 + [("m2",)]
+
+
+def test_a_stream_refuses_a_file_with_an_unknown_column(spark, warehouse, tmp_path):
+    deliver(tmp_path, "raw_rounds", input_table("raw_rounds", [{}]).append_column("extra", [[1]]))
+    arriving = stream_input(spark, str(tmp_path), "raw_rounds")
+    folders = archive_folders(input_frame(spark, "landed_files", []))
+    with pytest.raises(StreamingQueryException, match="Unknown columns: extra"):
+        events.load_arrivals(warehouse, ROUNDS, arriving, folders)
+
+
+def test_a_watcher_keeps_no_state_and_compacts_its_table(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_BATCHES", 1)
+    for status in (200, 429, None):
+        deliver(tmp_path, "web_responses", input_table("web_responses", [{"status": status}]))
+        windows = JOBS["stream_fetch_errors"](spark, str(tmp_path), warehouse.root)
+    assert rows_of(windows, "n_responses", "n_errors", "n_throttled") == [(3, 2, 1)] * 2
+    assert len(warehouse.table("fetch_errors").batches()) == 1
+    assert not list(Path(warehouse.root).glob("_progress/*/state"))

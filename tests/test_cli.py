@@ -30,8 +30,10 @@ def test_list_load_compact_and_query(warehouse, tmp_path):
 
     main(["landing", f"{data_dir}/landing", "--output", f"{data_dir}/landed_files.parquet"])
     place, output = ["--warehouse-dir", warehouse.root], str(tmp_path / "result")
-    for _ in range(2):
-        main(["run", "load_rounds", "--data-dir", data_dir, *place])
+    load = ["run", "load_rounds", "--data-dir", data_dir, *place]
+    main([*load, "--first-date", "2022-01-04", "--buy-bands", "unused:inf"])
+    main([*load, "--first-date", "2022-01-05", "--buy-bands", "low:5000,semi_eco:inf"])
+    main([*load, "--buy-bands", "unused:inf"])
     main(["compact", "rounds", *place])
     statement = "SELECT matchID, ctBuyType FROM Rounds"
     main(["sql", statement, "--camel-case", "--output", output, *place])
