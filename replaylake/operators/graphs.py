@@ -101,22 +101,27 @@ def shortest_routes(edges: DataFrame) -> DataFrame:
 def count_linked(memberships: DataFrame, hub_size: int = HUB_SIZE) -> DataFrame:
     """For each ``node`` of distinct ``node``, ``member`` rows, count the others it shares one with.
 
-    Listing the pairs is only cheap for members of at most ``hub_size`` nodes. For the others, the
-    hubs, nodes with the same set of hubs are counted as a class, and only classes are paired.
+    Listing the pairs is only cheap for members of at most ``hub_size`` nodes. The nodes reached
+    through the others, the hubs, are counted by :func:`hub_meetings` without being paired.
     """
-    sizes = memberships.groupBy("member").agg(*named(is_hub=f"count(*) > {hub_size}"))
+    sizes = memberships.groupBy("member").agg(*named(size="count(*)"))
     marked = materialize(lookup(memberships, sizes, ["member"], spread_by="node"))
-    hubs = "sort_array(collect_list(member) FILTER (WHERE is_hub))"
+    marked = marked.selectExpr("*", f"size > {hub_size} AS is_hub")
+    hubs = "sort_array(collect_list(struct(size, member)) FILTER (WHERE is_hub), false).member"
     nodes = materialize(marked.groupBy("node").agg(*named(hubs=hubs)))
 
-    classes = nodes.groupBy("hubs").count().selectExpr("*", "explode(hubs) AS hub")
+    paths = nodes.selectExpr("node", "hubs", "posexplode(hubs) AS (n_larger, hub)").selectExpr(
+        "node", "hub", "slice(hubs, 1, n_larger) AS larger"
+    )
+    gains = (
+        hub_meetings(paths)
+        .groupBy("hub", "larger")
+        .agg(*totals(gain="if(arrays_overlap(larger, other_larger), 0, n_nodes)"))
+    )
     through_hubs = (
-        classes.select("hubs", "hub")
-        .join(classes.toDF("other_hubs", "n_nodes", "hub"), "hub")
-        .drop("hub")
-        .distinct()
-        .groupBy("hubs")
-        .agg(*named(n_through_hubs="sum(n_nodes) - 1"))
+        lookup(paths, gains, ["hub", "larger"], spread_by="node")
+        .groupBy("node")
+        .agg(*named(n_through_hubs="sum(gain) - 1"))
     )
     ordinary = marked.where("NOT is_hub").select("member", "node")
     otherwise = (
@@ -131,11 +136,21 @@ def count_linked(memberships: DataFrame, hub_size: int = HUB_SIZE) -> DataFrame:
     )
     return (
         nodes.join(otherwise, "node", "left")
-        .join(through_hubs, "hubs", "left")
+        .join(through_hubs, "node", "left")
         .selectExpr("node", "nvl(n_through_hubs, 0) + nvl(n_otherwise, 0) AS n_linked")
     )
 
 
+def hub_meetings(paths: DataFrame) -> DataFrame:
+    """Pair the classes of each ``hub``'s nodes, a class being those with the same ``larger`` hubs.
+
+    Two nodes are counted at the largest hub that they share, so smaller hubs need not tell nodes
+    apart. The largest hub has one class however many nodes it has, the second at most two.
+    """
+    classes = paths.groupBy("hub", "larger").count()
+    return classes.drop("count").join(classes.toDF("hub", "other_larger", "n_nodes"), "hub")
+
+
 def _until_stable(rows: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``advance`` to a table of distinct rows until its fingerprint stays the same."""
     digest, previous = f"bit_xor(xxhash64({', '.join(rows.columns)}))", None

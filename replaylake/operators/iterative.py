@@ -78,11 +78,11 @@ class Edges:
             edges = self._with_share(edges, f"pmod(xxhash64({other}), coalesce(_shares, 1))")
         self.rows = materialize(edges.repartition(*self._key).sortWithinPartitions(*self._key))
 
-    def of(self, nodes: DataFrame, where: str = "true", how: str = "inner") -> DataFrame:
-        """Join ``nodes`` to those of their edges that meet ``where``."""
+    def of(self, nodes: DataFrame) -> DataFrame:
+        """Join ``nodes`` to their edges."""
         if self._hubs is not None:
             nodes = self._with_share(nodes, "explode(sequence(0, coalesce(_shares, 1) - 1))")
-        return nodes.join(self.rows.where(where), self._key, how)
+        return nodes.join(self.rows, self._key)
 
     def _with_share(self, rows: DataFrame, share: str) -> DataFrame:
         marked = rows.join(self._hubs, self._node, "left")

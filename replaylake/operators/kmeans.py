@@ -1,142 +1,133 @@
-"""k-means for many groups at once, in one pass over the points.
+"""k-means on all points: by MLlib for one population, and by aggregation for many groups at once.
 
-MLlib fits one model per job, with a pass over the data for each iteration. Here every task
-condenses its share of each group into a few weighted points, and those summaries are clustered
-(Ailon, Jaiswal and Monteleoni, "Streaming k-means approximation", 2009).
+MLlib fits one model per job. For groups, every step is instead one join of the points with their
+group's centres and one aggregation, which serves all groups and all restarts together.
 """
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from replaylake.functions.sql import named
-from replaylake.operators.joins import broadcast_if_small
+from replaylake.operators.iterative import (
+    MAX_PASSES,
+    NotConverged,
+    copy_to,
+    in_fitting_session,
+    save_state,
+)
+from replaylake.operators.joins import by_size, size_in_bytes
+from replaylake.runtime import in_parallel
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+RESTARTS = 6
 
-# The final step sees at most SLICES * SUMMARY_SIZE points of a group, however large it is.
-SLICES = 512
-SUMMARY_SIZE = 128
+# Groups have settled once a step lowers the cost of none of them by more than this share.
+TOLERANCE = 0.005
 
-_RESTARTS = 10
-_MAX_ITERATIONS = 100
+
+def best_kmeans_model(points: DataFrame, k: int) -> KMeansModel:
+    """The tightest of several converged MLlib fits on the vectors in ``features``."""
+    fits = (KMeans(k=k, seed=seed, maxIter=MAX_PASSES).fit for seed in range(RESTARTS))
+    models = in_parallel(points.sparkSession, (partial(fit, points) for fit in fits))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_PASSES:
+        raise NotConverged(f"The centres still move after {MAX_PASSES} passes")
+    return best
 
 
 def cluster(points: DataFrame, group: Sequence[str], k: int) -> DataFrame:
     """Add ``cluster_no``, from 1, and ``centre``: the nearest of the group's ``k`` centres.
 
-    ``points`` needs non-null ``group`` columns and ``features``, an array of finite doubles. A
-    group with fewer than ``k`` distinct points gets one centre for each.
+    ``points`` needs non-null ``group`` columns and ``features``, equally long arrays of finite
+    doubles. A group with fewer than ``k`` distinct points gets one centre for each.
     """
-    squares = "zip_with(features, centre, (a, b) -> (a - b) * (a - b))"
-    distances = f"transform(_centres, centre -> aggregate({squares}, 0d, (a, b) -> a + b))"
-    return (
-        points.join(broadcast_if_small(find_centres(points, group, k)), list(group))
-        .selectExpr("*", f"{distances} AS _distances")
-        .selectExpr("*", "int(array_position(_distances, array_min(_distances))) AS cluster_no")
-        .selectExpr(*points.columns, "cluster_no", "_centres[cluster_no - 1] AS centre")
+    centres, _ = _saved(find_centres(points, list(group), k))
+    return _with_nearest(points.join(centres, list(group))).selectExpr(
+        *points.columns, "_nearest AS cluster_no", "_centres[_nearest - 1] AS centre"
     )
 
 
-def find_centres(points: DataFrame, group: Sequence[str], k: int) -> DataFrame:
-    """One row per group with ``_centres``, sorted so that their numbering is repeatable."""
-    group = list(group)
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, held = None, None
-        for batch in batches:
-            for batch_key, part in batch.groupby(group, sort=False):
-                if held is not None and batch_key != key:
-                    yield held
-                    held = None
-                key, held = batch_key, _condense(pd.concat([held, part]))
-        if held is not None:
-            yield held
-
-    def solve(summary: pd.DataFrame) -> pd.DataFrame:
-        centres = _best_centres(*_to_arrays(summary), k)
-        return summary[group].head(1).assign(_centres=[sorted(centres.tolist())])
-
-    keys = points.select(*group).schema.toDDL()
-    weighted = points.groupBy(*group, "features").agg(*named(weight="double(count(*))"))
-    return (
-        weighted.repartition(*group, F.expr(f"pmod(hash(features), {SLICES})"))
-        .sortWithinPartitions(*group, F.expr("xxhash64(features)"))
-        .mapInPandas(summarise, weighted.schema)
-        .groupBy(*group)
-        .applyInPandas(solve, f"{keys}, _centres array<array<double>>")
+def find_centres(points: DataFrame, group: list[str], k: int) -> DataFrame:
+    """One row per group with ``_centres``, sorted so that their numbering is repeatable.
+
+    Distances are taken in units of the group's ``_scale``, at which no square can overflow.
+    """
+    distinct = points.groupBy(*group, "features").agg(*named(weight="count(*)"))
+    weighted, _ = in_fitting_session(distinct)
+    runs = _settle(weighted, group, *_seed(weighted, group, k))
+    best = "sort_array(min_by(_centres, struct(cost, run)))"
+    return copy_to(runs.groupBy(*group, "_scale").agg(*named(_centres=best)), points.sparkSession)
+
+
+def _seed(points: DataFrame, group: list[str], k: int) -> tuple[DataFrame, int]:
+    """Start each ``run`` as k-means++ does, and count the axes.
+
+    A point is drawn by its odds if it wins a race of exponential waiting times at that rate.
+    """
+
+    def drawn(odds: str, turn: int) -> str:
+        uniform = f"(shiftrightunsigned(xxhash64(features, run, {turn}), 12) + 0.5d) / {2**52}"
+        return f"max_by(features, nullif({odds}, 0) / -ln({uniform}))"
+
+    largest = "max(greatest(array_max(features), -array_min(features)))"
+    first = named(_scale=f"greatest({largest} / 1e100, 1)", _centres=f"array({drawn('weight', 0)})")
+    entrants = points.selectExpr("*", f"explode(sequence(1, {RESTARTS})) AS run")
+    runs, measured = _saved(
+        entrants.groupBy(*group, "run").agg(*first), n_axes="coalesce(max(size(_centres[0])), 1)"
+    )
+    for turn in range(1, k):
+        extended = f"array_compact(array_append(_centres, {drawn('weight * _square', turn)}))"
+        per_run = _with_nearest(points.join(runs, group)).groupBy(*runs.columns)
+        runs, _ = _saved(per_run.agg(*named(more=extended)).drop("_centres").toDF(*runs.columns))
+    return runs, measured["n_axes"]
+
+
+def _settle(points: DataFrame, group: list[str], runs: DataFrame, n_axes: int) -> DataFrame:
+    """Lloyd's iteration. A centre that no point is nearest to stays where it is."""
+    run = [*group, "run", "_scale"]
+    mean = ", ".join(
+        f"sum(features[{axis}] / _scale * weight) / sum(weight) * _scale" for axis in range(n_axes)
+    )
+    moved = "map_from_entries(collect_list(struct(_nearest, mean)))"
+    runs = runs.selectExpr("*", "double('inf') AS cost")
+    for _ in range(MAX_PASSES):
+        stepped = (
+            _with_nearest(points.join(runs, group))
+            .groupBy(*run, "_nearest")
+            .agg(*named(mean=f"array({mean})", part="sum(weight * _square)"))
+            .groupBy(*run)
+            .agg(*named(means=moved, new_cost="sum(part)"))
+            .join(runs, run)
+        )
+        of_group = f"OVER (PARTITION BY {', '.join(group)})"
+        runs, measured = _saved(
+            stepped.selectExpr(
+                *run,
+                "transform(_centres, (centre, no) -> coalesce(means[no + 1], centre)) AS _centres",
+                "new_cost AS cost",
+                f"min(new_cost) {of_group} < {1 - TOLERANCE} * min(cost) {of_group} AS is_moving",
+            ),
+            n_moving="count_if(is_moving)",
+        )
+        if not measured["n_moving"]:
+            return runs
+    raise NotConverged(f"The centres still move after {MAX_PASSES} passes")
+
+
+def _with_nearest(rows: DataFrame) -> DataFrame:
+    """Add ``_nearest``, the number of the closest of ``_centres``, and the ``_square`` to it."""
+    squares = "zip_with(features, centre, (a, b) -> pow(a / _scale - b / _scale, 2))"
+    distances = f"transform(_centres, centre -> aggregate({squares}, 0d, (a, b) -> a + b))"
+    return rows.selectExpr("*", f"{distances} AS _squares").selectExpr(
+        "*",
+        "array_min(_squares) AS _square",
+        "int(array_position(_squares, array_min(_squares))) AS _nearest",
     )
 
 
-def _to_arrays(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    points = np.stack(part["features"].to_numpy())
-    order = np.lexsort(points.T)
-    return points[order], part["weight"].to_numpy()[order]
-
-
-def _condense(part: pd.DataFrame) -> pd.DataFrame:
-    if len(part) <= SUMMARY_SIZE:
-        return part
-    points, weights = _to_arrays(part)
-    labels = _seed(_shrunk(points), weights, SUMMARY_SIZE, np.random.default_rng(0))
-    means, masses = _means(points, weights, labels)
-    return part.head(len(means)).assign(features=list(means), weight=masses)
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    shrunk, random = _shrunk(points), np.random.default_rng(0)
-    runs = (_settle(shrunk, weights, _seed(shrunk, weights, k, random)) for _ in range(_RESTARTS))
-    _, labels = min(runs, key=lambda run: run[0])
-    return _means(points, weights, labels)[0]
-
-
-def _shrunk(points: np.ndarray) -> np.ndarray:
-    """The points at a scale at which their squares cannot overflow."""
-    return points / max(np.abs(points).max() / 1e100, 1)
-
-
-def _seed(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Draw up to ``k`` seeds as k-means++ does, and label each point with its nearest."""
-    labels, nearest, odds = np.zeros(len(points), int), np.full(len(points), np.inf), weights
-    for label in range(k):
-        cumulative = np.cumsum(odds)
-        if cumulative[-1] == 0:
-            break
-        drawn = np.searchsorted(cumulative, random.random() * cumulative[-1], side="right")
-        offsets = points - points[drawn]
-        distances = np.einsum("ij,ij->i", offsets, offsets)
-        labels[distances < nearest] = label
-        nearest = np.minimum(nearest, distances)
-        odds = weights * nearest
-    return labels
-
-
-def _settle(
-    points: np.ndarray, weights: np.ndarray, labels: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """Run Lloyd's iteration from ``labels``; return the summed squared distance and the labels."""
-    for _ in range(_MAX_ITERATIONS):
-        offsets = points[:, None] - _means(points, weights, labels)[0]
-        distances = np.einsum("ijk,ijk->ij", offsets, offsets)
-        previous, labels = labels, distances.argmin(axis=1)
-        if np.array_equal(previous, labels):
-            break
-    return weights @ distances.min(axis=1), labels
-
-
-def _means(
-    points: np.ndarray, weights: np.ndarray, labels: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the total weight of every cluster that has a point."""
-    masses = np.bincount(labels, weights)
-    shares = weights / masses[labels]
-    means = np.column_stack([np.bincount(labels, shares * axis) for axis in points.T])
-    return means[masses > 0], masses[masses > 0]
+def _saved(centres: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Save a table of centres, marked for broadcasting if it turns out small enough."""
+    saved, measured = save_state(centres, size=size_in_bytes(centres), **aggregates)
+    return by_size(saved, measured["size"]), measured

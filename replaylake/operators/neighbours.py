@@ -1,26 +1,22 @@
-"""Most similar vectors by cosine, without comparing all pairs.
+"""Most similar sparse vectors by cosine, without comparing all pairs.
 
 Vectors are filed in cells around sampled centres, and each searches only the cells nearest to it.
 How many it must search is not guessed: it is measured on a sample whose true neighbours are found
-by one linear scan.
+by one linear scan. Vectors stay sparse throughout, so there may be any number of axes.
 """
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.sql import named
 from replaylake.operators.keyed import top_per_key
-from replaylake.runtime import materialize, materialize_and_measure
-
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from replaylake.runtime import materialize, materialize_and_measure, ship_library
 
 MAX_CELLS = 16_384
 CALIBRATION_SAMPLE = 256
@@ -28,27 +24,32 @@ CALIBRATION_SAMPLE = 256
 # A busy cell is split into tiles that compare about this many vectors with as many others.
 TILE = 2048
 _ROWS_PER_PRODUCT = 512
+_AXES_PER_PRODUCT = 512
+_VECTOR = ["axes", "weights"]
 _MATCHES = "id string, neighbour_id string, similarity double"
 
 
 def nearest_by_cosine(
     vectors: DataFrame, k: int, recall: float = 0.98, tile: int = TILE
 ) -> DataFrame:
-    """Pair each text ``id`` with the ``k`` others whose unit-length ``vector`` is most similar.
+    """Pair each text ``id`` with the ``k`` others whose vector is most similar.
 
+    A vector has ``weights`` of unit length on its ``axes``, which are sorted integers.
     Returns ``id``, ``neighbour_id`` and ``similarity``. About the share ``recall`` of the pairs
     are true nearest neighbours, and the rest are the next best that were found.
     """
+    ship_library(vectors.sparkSession)
     # More than k + 1 holders of one vector are never needed as anyone's neighbour.
     members, measured = materialize_and_measure(
-        top_per_key(vectors, ["vector"], ["id"], k + 1), n="count(*)"
+        top_per_key(vectors, _VECTOR, ["id"], k + 1), n="count(*)"
     )
     if measured["n"] < 2:
         return members.selectExpr("id", "id AS neighbour_id", "1d AS similarity").where("false")
 
     n_cells = min(math.ceil(measured["n"] / 16), 4 * math.isqrt(measured["n"]), MAX_CELLS)
-    _, drawn = _sample(members, n_cells, seed=1)
-    centres = vectors.sparkSession.sparkContext.broadcast(np.unique(drawn.round(6), axis=0))
+    drawn = _sample(members, n_cells, seed=1)[_VECTOR]
+    is_repeat = drawn.map(lambda values: values.round(6).tobytes()).duplicated()
+    centres = vectors.sparkSession.sparkContext.broadcast(drawn[~is_repeat])
     # Every cell holds at least its own centre, so searching this many always finds k others.
     n_probes = max(_probes_needed(vectors, members, centres, k, recall), 2 * k)
 
@@ -56,7 +57,7 @@ def nearest_by_cosine(
         _to_cells(members, centres, 1)
         .selectExpr("*", "true AS is_member")
         .union(_to_cells(vectors, centres, n_probes).selectExpr("*", "false"))
-    ).selectExpr("id", "vector", "is_member", "explode(cells) AS cell")
+    ).selectExpr("id", *_VECTOR, "is_member", "explode(cells) AS cell")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         return _best_matches(rows[~rows["is_member"]], rows[rows["is_member"]], k)
@@ -69,25 +70,23 @@ def nearest_by_cosine(
     return top_per_key(found, ["id"], ["similarity DESC", "neighbour_id"], k)
 
 
-def _sample(vectors: DataFrame, size: int, seed: int) -> tuple[list[str], np.ndarray]:
-    rows = vectors.orderBy(F.expr(f"xxhash64(id, {seed})")).limit(size).collect()
-    return [row.id for row in rows], np.array([row.vector for row in rows])
+def _sample(vectors: DataFrame, size: int, seed: int) -> pd.DataFrame:
+    return vectors.orderBy(F.expr(f"xxhash64(id, {seed})")).limit(size).toArrow().to_pandas()
 
 
 def _probes_needed(
     vectors: DataFrame, members: DataFrame, centres: Broadcast, k: int, recall: float
 ) -> int:
     """How many cells the sampled vectors must search to meet ``recall`` of their neighbours."""
-    ids, sampled = _sample(vectors, CALIBRATION_SAMPLE, seed=2)
-    seekers = pd.DataFrame({"id": ids, "vector": list(sampled)})
+    seekers = _sample(vectors, CALIBRATION_SAMPLE, seed=2)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        depth_of_cell = (-sampled @ centres.value.T).argsort(axis=1).argsort(axis=1) + 1
+        depth_of_cell = (-_closeness(seekers, centres.value)).argsort(axis=1).argsort(axis=1) + 1
         for batch in batches:
             matches = _best_matches(seekers, batch, k)
-            seeker = pd.Index(ids).get_indexer(matches["id"])
+            seeker = pd.Index(seekers["id"]).get_indexer(matches["id"])
             member = pd.Index(batch["id"]).get_indexer(matches["neighbour_id"])
-            home = _nearest_cells(_matrix(batch)[member], centres.value, 1)[:, 0]
+            home = _nearest_cells(batch.iloc[member], centres.value, 1)[:, 0]
             yield matches.assign(depth=depth_of_cell[seeker, home])
 
     found = members.mapInPandas(scan, f"{_MATCHES}, depth int")
@@ -97,10 +96,10 @@ def _probes_needed(
 
 def _to_cells(vectors: DataFrame, centres: Broadcast, n_cells: int) -> DataFrame:
     @F.pandas_udf("array<int>")
-    def cells(column: pd.Series) -> pd.Series:
-        return pd.Series(list(_nearest_cells(np.stack(column), centres.value, n_cells)))
+    def cells(rows: pd.DataFrame) -> pd.Series:
+        return pd.Series(list(_nearest_cells(rows, centres.value, n_cells)))
 
-    return vectors.withColumn("cells", cells("vector"))
+    return vectors.withColumn("cells", cells(F.struct(*_VECTOR)))
 
 
 def _tiled(filed: DataFrame, tile: int) -> DataFrame:
@@ -123,8 +122,31 @@ def _tiled(filed: DataFrame, tile: int) -> DataFrame:
     )
 
 
-def _matrix(rows: pd.DataFrame) -> np.ndarray:
-    return np.stack(rows["vector"].to_numpy())
+def _entries(vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the axis and the weight of every entry."""
+    axes, weights = (np.concatenate(vectors[column].to_numpy()) for column in _VECTOR)
+    return np.arange(len(vectors)).repeat(vectors["axes"].map(len)), axes, weights
+
+
+def _cosines(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """All products of two sets of vectors. The axes that both use are made dense a few at a time."""
+    sides = _entries(left), _entries(right)
+    shared = np.intersect1d(sides[0][1], sides[1][1])
+    products = np.zeros((len(left), len(right)))
+    for first in range(0, len(shared), _AXES_PER_PRODUCT):
+        axes, blocks = pd.Index(shared[first : first + _AXES_PER_PRODUCT]), []
+        for n_rows, (rows, own_axes, weights) in zip(products.shape, sides):
+            # The weights on all other axes fall into a spare last column.
+            block = np.zeros((n_rows, len(axes) + 1))
+            block[rows, axes.get_indexer(own_axes)] = weights
+            blocks.append(block[:, :-1])
+        products += blocks[0] @ blocks[1].T
+    return products
+
+
+def _closeness(rows: pd.DataFrame, centres: pd.DataFrame) -> np.ndarray:
+    """Cosines to the centres, nudged so that ties always go to the same cell."""
+    return _cosines(rows, centres) - 1e-12 * np.arange(len(centres))
 
 
 def _largest(scores: np.ndarray, count: int) -> np.ndarray:
@@ -133,16 +155,16 @@ def _largest(scores: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(-scores, count - 1, axis=1)[:, :count]
 
 
-def _nearest_cells(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    chunks = np.array_split(matrix, len(matrix) // _ROWS_PER_PRODUCT + 1)
-    return np.vstack([_largest(chunk @ centres.T, count) for chunk in chunks])
+def _nearest_cells(rows: pd.DataFrame, centres: pd.DataFrame, count: int) -> np.ndarray:
+    chunks = (rows[at : at + _ROWS_PER_PRODUCT] for at in range(0, len(rows), _ROWS_PER_PRODUCT))
+    return np.vstack([_largest(_closeness(chunk, centres), count) for chunk in chunks])
 
 
 def _best_matches(seekers: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
     """Each seeker's ``k`` best members, and one more in case the seeker is among them."""
     if seekers.empty or members.empty:
         return pd.DataFrame(columns=["id", "neighbour_id", "similarity"])
-    scores = _matrix(seekers) @ _matrix(members).T
+    scores = _cosines(seekers, members)
     best = _largest(scores, k + 1)
     matches = pd.DataFrame(
         {

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from replaylake.functions.sql import finite, named, present
+from replaylake.functions.sql import finite, named, over, present
+from replaylake.game import BLOCK_TICKS
 from replaylake.operators.joins import shuffled
-from replaylake.operators.ordered import look_back
+from replaylake.operators.ordered import BEFORE, look_back
 
 _TICK_BITS = 32
 
@@ -42,6 +43,30 @@ def asof_join(
     return matched.where("_is_left").select(*left.columns, "matched")
 
 
+def with_next_tick(rows: DataFrame, events: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add ``next_tick``: the first ``tick`` of ``events`` with equal ``on`` at or after each row's.
+
+    The event may lie any distance ahead. Rows and events meet in short blocks of ticks, and a block
+    learns the first event after it from one summary row per block. Nulls match nothing.
+    """
+    offers = events.where(present(*on, "tick")).selectExpr(*on, "tick", "tick AS _event")
+    timeline = rows.unionByName(offers, allowMissingColumns=True)
+    timeline = timeline.selectExpr("*", f"floor(tick / {BLOCK_TICKS}) AS _block")
+    in_block = [*on, "_block"]
+    beyond = (
+        timeline.groupBy(*in_block)
+        .agg(*named(_first="min(_event)"))
+        .selectExpr(*in_block, f"min(_first) {over(on, ['_block DESC'], BEFORE)} AS _beyond")
+    )
+    within = f"min(_event) {over(in_block, ['tick DESC'])}"
+    return (
+        timeline.join(shuffled(beyond), in_block, "left")
+        .selectExpr("*", f"coalesce({within}, _beyond) AS next_tick")
+        .where("_event IS NULL")
+        .select(*rows.columns, "next_tick")
+    )
+
+
 def covering_join(
     points: DataFrame, intervals: DataFrame, on: Sequence[str], start: str, end: str, rank: str
 ) -> DataFrame:

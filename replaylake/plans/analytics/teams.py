@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from replaylake.functions.paths import TOP_RANK, date_segment, parent_folder, path_date
 from replaylake.functions.sql import named, over, present
 from replaylake.game import contested_rounds, decided_rounds, played_rounds
+from replaylake.operators.joins import lookup
 from replaylake.operators.ordered import rank_values
 from replaylake.plans.ingest.derive import BUY_BANDS, Bands, buys_by_side
 from replaylake.runtime import materialize
@@ -138,7 +139,7 @@ def recent_form(rounds: DataFrame) -> DataFrame:
         )
     )
     ranks = rank_values(form, ["ds"], "win_rate_7d")
-    return form.join(ranks, ["ds", "win_rate_7d"]).selectExpr(
+    return lookup(form, ranks, ["ds", "win_rate_7d"], spread_by="team").selectExpr(
         *form.columns, "int(1 + n_total - n_at_most) AS day_rank"
     )
 

@@ -7,7 +7,7 @@ from replaylake.game import ROUND_KEY, TICK_BLOCK, TICKS_PER_SECOND
 from replaylake.operators.joins import shuffled
 from replaylake.operators.keyed import ROW_ID, count_distinct_rows, distinct_rows, partition_once
 from replaylake.operators.ordered import collapse_runs
-from replaylake.operators.temporal import asof_join, covering_join
+from replaylake.operators.temporal import covering_join, with_next_tick
 from replaylake.sources.inputs import read_inputs
 
 DAMAGING_GRENADES = ("HE Grenade", "Fire Grenade")
@@ -59,14 +59,8 @@ def flash_ratings(flashes: DataFrame, kills: DataFrame) -> DataFrame:
         "attacker_side != player_side AS hostile",
     )
     deaths = kills.selectExpr("file_path", "victim_steam_id AS player_steam_id", "tick").distinct()
-    # No death after the longest blinding can count, and no two ticks are over 2 ** 32 apart.
-    longest = f"ceil(least({TICKS_PER_SECOND} * max(flash_duration), {2**32}))"
-    (reach,) = usable.selectExpr(longest).first()
-    player = ["file_path", "player_steam_id"]
-    with_next_death = asof_join(
-        blindings, deaths, player, "tick", reach, forward=True, inclusive=True
-    )
-    died_blind = f"matched.tick <= tick + {TICKS_PER_SECOND} * flash_duration"
+    with_next_death = with_next_tick(blindings, deaths, ["file_path", "player_steam_id"])
+    died_blind = f"next_tick <= tick + {TICKS_PER_SECOND} * flash_duration"
     return (
         with_next_death.groupBy("steam_id")
         .agg(

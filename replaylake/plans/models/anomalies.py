@@ -13,6 +13,7 @@ from replaylake.functions.sql import named, present, totals
 from replaylake.game import BOT_ID, HOSTILE, ROUND_KEY
 from replaylake.operators.joins import lookup, shuffled, union_all
 from replaylake.operators.keyed import distinct_rows
+from replaylake.operators.temporal import asof_join
 from replaylake.plans.analytics.positions import sightings
 from replaylake.plans.analytics.weapons import DAMAGING_GRENADES, accuracy
 from replaylake.runtime import materialize
@@ -20,8 +21,11 @@ from replaylake.sources.inputs import read_inputs
 
 SIGNALS = ("hit", "head_hit", "unseen_kill", "instant_reaction")
 
-# An eighth of a second, which is quicker than people react to what they see.
-INSTANT_TICKS = 8
+# From sight to hit in three eighths of a second: quick for a person, yet no finer than frames are.
+INSTANT_TICKS = 24
+
+# A sighting after a longer gap in the frames cannot be dated.
+MAX_FRAME_GAP = 64
 MIN_TRIALS = 10
 FLAG_SCORE = 4
 
@@ -29,6 +33,29 @@ FLAG_SCORE = 4
 _NORMAL_QUARTILE_RANGE = 1.349
 
 
+def reaction_times(damages: DataFrame, frames: DataFrame) -> DataFrame:
+    """The ``reaction_ticks`` from a player's first sight of an enemy in a round to their first hit.
+
+    The enemy came into view at some moment between the frame that first shows it and the frame
+    before, so the time is counted from the middle of the two. A hit before that first frame is no
+    reaction to it, and such a duel is left out.
+    """
+    duel = [*ROUND_KEY, "spotter_id", "spotted_id"]
+    first_hits = (
+        damages.where(f"{HOSTILE} AND weapon NOT IN {DAMAGING_GRENADES} AND {present('tick')}")
+        .groupBy(*ROUND_KEY, *named(spotter_id="attacker_steam_id", spotted_id="victim_steam_id"))
+        .agg(*named(hit_tick="min(tick)"))
+    )
+    first_sights = sightings(frames).groupBy(*duel).agg(*named(tick="min(tick)"))
+    answered = first_sights.join(shuffled(first_hits), duel).where("hit_tick >= tick")
+    captured = frames.select(*ROUND_KEY, "tick").distinct()
+    return (
+        asof_join(answered, captured, ROUND_KEY, "tick", MAX_FRAME_GAP)
+        .where(present("matched"))
+        .selectExpr(*duel, "hit_tick - (bigint(tick) + matched.tick) / 2 AS reaction_ticks")
+    )
+
+
 def aim_evidence(
     shots: DataFrame, damages: DataFrame, kills: DataFrame, frames: DataFrame
 ) -> DataFrame:
@@ -42,18 +69,9 @@ def aim_evidence(
         .groupBy("attacker_steam_id", "weapon")
         .agg(*named(signal="'unseen_kill'", successes="count_if(unseen)", trials="count(*)"))
     )
-    duel = [*ROUND_KEY, "spotter_id", "spotted_id"]
-    first_hits = (
-        damages.where(f"{HOSTILE} AND weapon NOT IN {DAMAGING_GRENADES} AND {present('tick')}")
-        .groupBy(*ROUND_KEY, *named(spotter_id="attacker_steam_id", spotted_id="victim_steam_id"))
-        .agg(*named(hit_tick="bigint(min(tick))"))
-    )
-    instant = f"count_if(hit_tick - seen_tick <= {INSTANT_TICKS})"
+    instant = f"count_if(reaction_ticks <= {INSTANT_TICKS})"
     reactions = (
-        sightings(frames)
-        .groupBy(*duel)
-        .agg(*named(seen_tick="min(tick)"))
-        .join(shuffled(first_hits), duel)
+        reaction_times(damages, frames)
         .groupBy("spotter_id")
         .agg(*named(weapon="''", signal="'instant_reaction'", successes=instant, trials="count(*)"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.functions.paths import date_segment
 from replaylake.functions.sql import finite, named, present, totals
-from replaylake.operators.joins import broadcast_if_small
+from replaylake.operators.joins import lookup
 from replaylake.operators.keyed import ROW_ID, distinct_rows, first_per_key
 from replaylake.plans.models.win_probability import TRAINING_CUTOFF
 from replaylake.sources.inputs import read_input
@@ -57,7 +57,7 @@ def predict_places(located: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy(*spot)
         .agg(*named(predicted_place="min_by(place, cube.grid)"))
     )
-    return located.join(broadcast_if_small(names), spot, "left")
+    return lookup(located, names, spot, "left", spread_by="file_path, row_num")
 
 
 def _on_every_grid(rows: DataFrame) -> DataFrame:

@@ -1,19 +1,28 @@
 """Ratings of teams and players that account for the strength of their opponents."""
 
 from datetime import date
+from itertools import accumulate, chain
+from operator import xor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from replaylake.functions.paths import path_date
-from replaylake.functions.sql import named, totals
+from replaylake.functions.sql import named, over, totals
 from replaylake.game import BOT_ID, HOSTILE
 from replaylake.operators.graphs import page_rank
-from replaylake.operators.iterative import Edges, copy_to, fixed_point, with_opposite
-from replaylake.operators.joins import union_all
+from replaylake.operators.iterative import (
+    Edges,
+    copy_to,
+    fixed_point,
+    in_fitting_session,
+    with_opposite,
+)
 from replaylake.operators.keyed import count_distinct_rows
 from replaylake.plans.analytics.teams import team_rounds
-from replaylake.runtime import materialize
+from replaylake.runtime import materialize, materialize_by, scratch_path
 from replaylake.sources.inputs import read_input
+from replaylake.sources.warehouse import Warehouse
 
 # Wins, and as many losses, that every team is given against an opponent of strength 1.
 PRIOR_RESULTS = 5
@@ -21,7 +30,7 @@ PRIOR_RESULTS = 5
 ELO_START = 1500
 ELO_K = 32
 ELO_SCALE = 400
-DATES_PER_CHECKPOINT = 7
+_ELO_ROW = "team string, ds date, n_games bigint, rating_before double, rating_after double"
 
 DUEL_DAMPING = 0.85
 
@@ -57,60 +66,64 @@ def bradley_terry(rounds: DataFrame, prior: float = PRIOR_RESULTS) -> DataFrame:
     return copy_to(result, rounds.sparkSession)
 
 
-def elo_history(rounds: DataFrame) -> DataFrame:
+def elo_history(rounds: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Each team's Elo rating before and after every date on which it played.
 
-    A game is one map between two teams. Dates depend on one another and are replayed in order;
-    the games of one date all use the ratings from before it, and are rated in parallel.
+    A game is one map between two teams. Dates depend on one another and are rated in order, each
+    from the rows of its own games and teams alone. The ratings are kept in ``elo_ratings`` with a
+    digest of all games up to their date, so a later call starts at the first new or changed date.
     """
-    games = Edges(
+    games, _ = in_fitting_session(
         team_rounds(rounds)
         .groupBy("file_path", "team", "opponent")
         .agg(*named(score="(sign(sum(2 * won - 1)) + 1) / 2"))
         .groupBy(*named(ds=path_date()), "team", "opponent")
-        .agg(*named(n_games="count(*)", score="sum(score)")),
-        "team",
-        "opponent",
-    )
-    playing_days = games.rows.groupBy("team", "ds").agg(*totals("n_games"))
-    dates = sorted(row.ds for row in playing_days.select("ds").distinct().collect())
-    # ``ratings`` holds the rating at the last checkpoint and after each date since.
-    teams = games.rows.selectExpr("team", f"array({ELO_START}d) AS ratings").distinct()
-    history = []
-    for first in range(0, max(len(dates), 1), DATES_PER_CHECKPOINT):
-        stretch = dates[first : first + DATES_PER_CHECKPOINT]
-        for day in stretch:
-            teams = _rate_day(teams, games, day)
-        teams = materialize(teams)
-        history.append(_ratings_around(playing_days, teams, stretch))
-        teams = teams.selectExpr("team", "slice(ratings, -1, 1) AS ratings")
-    return copy_to(union_all(history), rounds.sparkSession)
-
-
-def _rate_day(teams: DataFrame, games: Edges, day: date) -> DataFrame:
-    rating = "element_at(ratings, -1)"
-    expected = f"n_games / (1 + pow(10, (opposite - {rating}) / {ELO_SCALE}))"
-    updated = f"{rating} + {ELO_K} * coalesce(sum(score - {expected}), 0)"
-    fixtures = games.of(teams, where=f"ds = DATE '{day}'", how="left")
-    return (
-        with_opposite(fixtures, "team", "opponent", rating)
-        .groupBy("team", "ratings")
-        .agg(*named(updated=updated))
-        .selectExpr("team", "array_append(ratings, updated) AS ratings")
+        .agg(*named(n_games="count(*)", score="sum(score)"))
     )
-
-
-def _ratings_around(playing_days: DataFrame, teams: DataFrame, stretch: list[date]) -> DataFrame:
-    listed = ", ".join(f"'{day}'" for day in stretch)
+    session, digests = games.sparkSession, _digests_by_date(games)
+    table = warehouse.create("elo_ratings", f"{_ELO_ROW}, digest bigint", replace_on=["ds"])
+    is_current = F.col("digest").isin(list(digests.values()))
+    saved = table.read().where(is_current)
+    rated_dates = {row.ds for row in saved.select("ds").distinct().collect()}
+
+    next_date = f"lead(ds) {over(['team'], ['ds'])} AS next_ds"
+    calendar = games.select("team", "ds").distinct().selectExpr("*", next_date)
+    fixtures = games.join(calendar, ["team", "ds"]).repartitionByRange("ds", "team", "opponent")
+    fixtures = materialize_by(fixtures.sortWithinPartitions("ds"))
+    # Ratings are filed in the order of the date on which each is needed next.
+    path = scratch_path(session, "ratings")
+    reader = session.read.schema(f"{_ELO_ROW}, next_ds date")
+
+    def file(ratings: DataFrame) -> None:
+        ratings.sortWithinPartitions("next_ds").write.mode("append").parquet(path)
+
+    file(copy_to(saved.drop("digest"), session).join(calendar, ["team", "ds"]))
+    for day in sorted(digests.keys() - rated_dates):
+        due = reader.parquet(path).where(F.col("next_ds") == day).select("team", "rating_after")
+        file(_rate_day(fixtures.where(F.col("ds") == day), due))
+
+    lookup_digest = F.create_map(*map(F.lit, chain(*digests.items(), (date.min, 0))))[F.col("ds")]
+    fresh = reader.parquet(path).where(~F.col("ds").isin(rated_dates))
+    table.write(fresh.withColumn("digest", lookup_digest.cast("long")))
+    return table.read().where(is_current).drop("digest")
+
+
+def _digests_by_date(games: DataFrame) -> dict[date, int]:
+    """For each date, a number that changes with any game on or before it."""
+    daily = games.groupBy("ds").agg(*named(digest=f"bit_xor(xxhash64({', '.join(games.columns)}))"))
+    rows = sorted(daily.collect())
+    return dict(zip((row.ds for row in rows), accumulate((row.digest for row in rows), xor)))
+
+
+def _rate_day(fixtures: DataFrame, ratings: DataFrame) -> DataFrame:
+    expected = f"n_games / (1 + pow(10, (opposite - rating_before) / {ELO_SCALE}))"
+    rating_after = f"rating_before + {ELO_K} * sum(score - {expected})"
     return (
-        playing_days.selectExpr("*", f"int(array_position(array({listed}), string(ds))) AS nth")
-        .where("nth > 0")
-        .join(teams, "team")
-        .selectExpr(
-            *playing_days.columns,
-            "ratings[nth - 1] AS rating_before",
-            "ratings[nth] AS rating_after",
-        )
+        fixtures.join(ratings.toDF("team", "rating_before"), "team", "left")
+        .join(ratings.toDF("opponent", "opposite"), "opponent", "left")
+        .fillna(ELO_START, ["rating_before", "opposite"])
+        .groupBy("team", "ds", "next_ds", "rating_before")
+        .agg(*named(n_games="sum(n_games)", rating_after=rating_after))
     )
 
 
@@ -140,9 +153,9 @@ def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return bradley_terry(read_input(spark, data_dir, "raw_rounds"))
 
 
-def team_elo(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_elo(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replay all maps date by date to give every team's rating history."""
-    return elo_history(read_input(spark, data_dir, "raw_rounds"))
+    return elo_history(read_input(spark, data_dir, "raw_rounds"), Warehouse(spark, warehouse_dir))
 
 
 def duel_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Scouting: players who resemble one another, and the styles that they fall into."""
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.sql import named, over, present, totals
 from replaylake.game import BOT_ID, HOSTILE
 from replaylake.operators.keyed import count_distinct_rows, distinct_rows
-from replaylake.operators.kmeans import cluster
+from replaylake.operators.kmeans import best_kmeans_model
 from replaylake.operators.neighbours import nearest_by_cosine
 from replaylake.runtime import materialize, materialize_and_measure
 from replaylake.sources.inputs import read_input
@@ -15,9 +16,6 @@ MIN_KILLS = 10
 N_NEIGHBOURS = 5
 N_STYLES = 4
 
-# The search gives this many habits an axis of their own; any rarer ones have to share those axes.
-MAX_AXES = 256
-
 STYLE_TRAITS = {
     "opening_share": "is_first_kill",
     "headshot_share": "is_headshot",
@@ -29,7 +27,7 @@ _BY_A_HUMAN = f"attacker_steam_id != '{BOT_ID}' AND {HOSTILE}"
 
 
 def kill_profiles(kills: DataFrame) -> DataFrame:
-    """Each regular player's ``profile``: a map of unit length from weapon and side to kills."""
+    """Each regular player's kills per weapon and side, as a sparse vector of unit length."""
     armed = kills.where(f"{_BY_A_HUMAN} AND {present('weapon')}")
     return (
         count_distinct_rows(armed, ["attacker_steam_id", "weapon", "attacker_side"])
@@ -40,44 +38,19 @@ def kill_profiles(kills: DataFrame) -> DataFrame:
             *named(
                 n_kills="sum(n)",
                 length="sqrt(sum(double(n) * n))",
-                counts="map_from_entries(sort_array(collect_list(struct(habit, n))))",
+                counts="sort_array(collect_list(struct(habit, n)))",
             )
         )
         .where(f"n_kills >= {MIN_KILLS}")
-        .selectExpr("id", "transform_values(counts, (habit, n) -> n / length) AS profile")
+        .selectExpr("id", "counts.habit AS axes", "transform(counts.n, n -> n / length) AS weights")
     )
 
 
 def most_similar(kills: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
     """Each regular player's ``k`` closest peers. The search is approximate, the cosine exact."""
-    profiles = materialize(kill_profiles(kills))
-    products = "map_values(map_zip_with(profile, other, (habit, a, b) -> coalesce(a * b, 0)))"
     ranking = over(["id"], ["similarity DESC", "neighbour_id"])
-    return (
-        nearest_by_cosine(materialize(_as_vectors(profiles)), k)
-        .join(profiles, "id")
-        .join(profiles.toDF("neighbour_id", "other"), "neighbour_id")
-        .withColumn("similarity", F.expr(f"aggregate({products}, 0d, (a, b) -> a + b)"))
-        .selectExpr(
-            "id AS steam_id",
-            f"row_number() {ranking} AS neighbour_no",
-            "neighbour_id",
-            "similarity",
-        )
-    )
-
-
-def _as_vectors(profiles: DataFrame) -> DataFrame:
-    usage = profiles.selectExpr("explode(map_keys(profile)) AS habit").groupBy("habit").count()
-    common = usage.orderBy(F.desc("count"), "habit").limit(MAX_AXES).collect()
-    axes = f"array({', '.join(f'{row.habit}L' for row in common) or '0L'})"
-    axis = f"coalesce(nullif(array_position({axes}, key), 0), pmod(key, size({axes})) + 1)"
-    along = "aggregate(entries, 0d, (total, entry) -> total + if(entry.axis = n, entry.value, 0))"
-    return (
-        profiles.selectExpr("id", "explode(profile)")
-        .groupBy("id")
-        .agg(*named(entries=f"collect_list(struct({axis} AS axis, value * value AS value))"))
-        .selectExpr("id", f"transform(sequence(1, size({axes})), n -> sqrt({along})) AS vector")
+    return nearest_by_cosine(materialize(kill_profiles(kills)), k).selectExpr(
+        "id AS steam_id", f"row_number() {ranking} AS neighbour_no", "neighbour_id", "similarity"
     )
 
 
@@ -92,12 +65,16 @@ def playing_styles(kills: DataFrame, k: int = N_STYLES) -> DataFrame:
             *named(**{share: f"count_if({share}) / count(*)" for share in STYLE_TRAITS}),
         )
         .where(f"n_kills >= {MIN_KILLS}"),
+        n_players="count(*)",
         **{name: f"if(min({name}) < max({name}), stddev_pop({name}), 1)" for name in STYLE_TRAITS},
     )
+    if not spread["n_players"]:
+        return players.selectExpr("*", "1 AS style_no")
     # Distances do not depend on the means, so dividing by the deviations is enough.
-    features = ", ".join(f"{share} / {spread[share]:.17e}d" for share in STYLE_TRAITS)
-    points = players.selectExpr("*", "0 AS population", f"array({features}) AS features")
-    return cluster(points, ["population"], k).selectExpr(*players.columns, "cluster_no AS style_no")
+    features = F.array(*(F.col(share) / spread[share] for share in STYLE_TRAITS))
+    points = players.withColumn("features", array_to_vector(features))
+    styled = best_kmeans_model(points, k).transform(points)
+    return styled.selectExpr(*players.columns, "prediction + 1 AS style_no")
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:

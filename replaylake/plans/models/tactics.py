@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from replaylake.functions.sql import finite, named, over, present
-from replaylake.game import ROUND_KEY, decided_rounds
-from replaylake.operators.joins import shuffled
+from replaylake.game import ROUND_KEY, TEAM_SIZE, decided_rounds
+from replaylake.operators.joins import lookup, shuffled
 from replaylake.operators.keyed import ROW_ID, distinct_rows
 from replaylake.operators.kmeans import cluster
 from replaylake.runtime import materialize
@@ -13,12 +13,18 @@ from replaylake.sources.inputs import read_input, read_inputs
 N_SPOTS = 5
 N_SETUPS = 4
 
-# An attack is described in phases of this length; the last one runs to the end of the round.
-N_PHASES = 3
-PHASE_SECONDS = 8
+# An attack is described in this many equal phases, from the round's start to its last frame.
+N_PHASES = 4
 
-# Differences that count alike between two attacks: map units, seconds, and grenades in a phase.
-_UNITS, _SECONDS, _GRENADES = 500, 10, 4
+# A formation is where the players stand, in sorted order, along each of these directions.
+_DIRECTIONS = (0, 60, 120)
+
+# Differences that count alike between two attacks: one player's map units along one direction,
+# seconds, and grenades in a phase.
+_UNITS, _SECONDS, _GRENADES = 1400, 10, 4
+
+# Positions are rounded to this many units, which bounds the memory of their exact quantiles.
+_STEP = 16
 
 
 def landing_spots(grenades: DataFrame, k: int = N_SPOTS) -> DataFrame:
@@ -35,19 +41,28 @@ def landing_spots(grenades: DataFrame, k: int = N_SPOTS) -> DataFrame:
 def describe_attacks(frames: DataFrame, grenades: DataFrame, rounds: DataFrame) -> DataFrame:
     """Describe the attackers' play in every decided round that has frames.
 
-    ``features`` holds, per phase, where the living attackers are on average, how far they are
-    spread, and how many grenades they throw, and then when the first one flies. A phase without
+    ``features`` holds the formation and the number of grenades in each phase, how long the attack
+    lasts, whether any grenade flies, and when the first and the last do. Sorted positions tell a
+    split from a stack around the same centre, whichever player takes which route. A phase without
     frames takes the formation of the nearest phase that has some.
     """
     phases = range(N_PHASES)
-    phase = f"least(greatest(floor({{}} / {PHASE_SECONDS}), 0), {N_PHASES - 1}) AS phase"
     attackers = frames.where(f"side = 'T' AND is_alive AND {finite('seconds', 'x', 'y')}")
-    formation = "array(avg(x), avg(y), sqrt(var_pop(x) + var_pop(y)))"
+    durations = materialize(
+        attackers.groupBy(*ROUND_KEY).agg(*named(duration="greatest(max(seconds), 1)"))
+    )
+
+    def in_phases(rows: DataFrame, *columns: str) -> DataFrame:
+        timed = distinct_rows(rows, "round_num", *columns)
+        phase = f"int(least(greatest(seconds / duration * {N_PHASES}, 0), {N_PHASES - 1}))"
+        phased = lookup(timed, durations, ROUND_KEY, spread_by="row_num")
+        return phased.selectExpr("*", f"{phase} AS phase")
+
     formations = (
-        distinct_rows(attackers, "round_num", phase.format("seconds"), "x", "y", "last_place_name")
-        .groupBy(*ROUND_KEY, "phase")
-        .agg(*named(formation=formation, place="mode(nullif(last_place_name, ''), true)"))
-        .groupBy(*ROUND_KEY)
+        in_phases(attackers, "seconds", "x", "y", "last_place_name")
+        .groupBy(*ROUND_KEY, "duration", "phase")
+        .agg(*named(formation=_formation(), place="mode(nullif(last_place_name, ''), true)"))
+        .groupBy(*ROUND_KEY, "duration")
         .agg(
             *named(target="max_by(place, nvl2(place, phase, NULL))"),
             *named(
@@ -57,10 +72,10 @@ def describe_attacks(frames: DataFrame, grenades: DataFrame, rounds: DataFrame)
     )
     thrown = grenades.where(f"thrower_side = 'T' AND {finite('throw_seconds')}")
     utility = (
-        distinct_rows(thrown, "round_num", "throw_seconds", phase.format("throw_seconds"))
+        in_phases(thrown, "throw_seconds AS seconds")
         .groupBy(*ROUND_KEY)
         .agg(
-            *named(first_grenade="min(throw_seconds)"),
+            *named(first_grenade="min(seconds)", last_grenade="max(seconds)"),
             *named(**{f"thrown_{n}": f"count_if(phase = {n})" for n in phases}),
         )
     )
@@ -68,10 +83,12 @@ def describe_attacks(frames: DataFrame, grenades: DataFrame, rounds: DataFrame)
         *ROUND_KEY, "t_team AS team", "map_name", "winning_side = 'T' AS won"
     )
     routes = f"transform(concat({', '.join(f'at_{n}' for n in phases)}), units -> units / {_UNITS})"
-    timings = [f"coalesce(thrown_{n}, 0) / {_GRENADES}" for n in phases]
-    timings.append(f"greatest(least(first_grenade, {N_PHASES * PHASE_SECONDS}), 0) / {_SECONDS}")
-    # Rounded below, so that equal attacks stay equal in whatever order their frames are summed.
-    features = f"concat({routes}, array({', '.join(timings)}))"
+    timings = [
+        *(f"coalesce(thrown_{n}, 0) / {_GRENADES}" for n in phases),
+        *(f"coalesce({when}_grenade, 0) / {_SECONDS}" for when in ("first", "last")),
+        f"duration / {_SECONDS}",
+        "double(first_grenade IS NULL)",
+    ]
     return (
         formations.join(shuffled(outcomes.where(present("team", "map_name"))), ROUND_KEY)
         .join(shuffled(utility), ROUND_KEY, "left")
@@ -79,12 +96,20 @@ def describe_attacks(frames: DataFrame, grenades: DataFrame, rounds: DataFrame)
             *outcomes.columns,
             "target",
             "first_grenade",
-            f"transform({features}, feature -> rint(feature * 100) / 100) AS features",
+            f"concat({routes}, array({', '.join(timings)})) AS features",
         )
         .where(f"forall(features, feature -> {finite('feature')})")
     )
 
 
+def _formation() -> str:
+    """An aggregate of frames: along each direction, the position of the first to fifth player."""
+    shares = ", ".join(str((no + 0.5) / TEAM_SIZE) for no in range(TEAM_SIZE))
+    along = (f"x * cos(radians({angle})) + y * sin(radians({angle}))" for angle in _DIRECTIONS)
+    rounded = (f"rint(({position}) / {_STEP}) * {_STEP}" for position in along)
+    return f"concat({', '.join(f'percentile({units}, array({shares}))' for units in rounded)})"
+
+
 def playbook(
     frames: DataFrame, grenades: DataFrame, rounds: DataFrame, k: int = N_SETUPS
 ) -> DataFrame:

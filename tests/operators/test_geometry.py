@@ -51,10 +51,9 @@ def test_similar_vectors_are_found_although_a_third_are_equal(spark, n_vectors):
     vectors = np.random.default_rng(11).random((n_vectors, 8)) ** 3
     vectors[: n_vectors // 3] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    rows = [(str(serial), vector) for serial, vector in enumerate(vectors.tolist())]
-    found = rows_of(
-        nearest_by_cosine(frame_of(spark, "id string, vector array<double>", rows), 5, tile=300)
-    )
+    rows = [(str(serial), [*range(8)], vector) for serial, vector in enumerate(vectors.tolist())]
+    sparse = frame_of(spark, "id string, axes array<bigint>, weights array<double>", rows)
+    found = rows_of(nearest_by_cosine(sparse, 5, tile=300))
 
     k = min(5, n_vectors - 1)
     cosines = vectors @ vectors.T - 2 * np.eye(n_vectors)

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from replaylake.operators import graphs
 from replaylake.operators.graphs import (
     connected_components,
     count_linked,
@@ -50,3 +51,17 @@ def test_linked_nodes_are_counted_alike_through_hubs_and_small_members(spark):
     }
     counted = count_linked(frame_of(spark, "node int, member int", memberships), hub_size=4)
     assert dict(rows_of(counted)) == expected
+
+
+def test_nodes_that_share_big_hubs_but_differ_in_others_are_not_paired(spark, monkeypatch):
+    meet, n_pairs = graphs.hub_meetings, []
+
+    def counted_meetings(paths):
+        n_pairs.append(meet(paths).count())
+        return meet(paths)
+
+    monkeypatch.setattr(graphs, "hub_meetings", counted_meetings)
+    memberships = [(node, hub) for node in range(3000) for hub in (-1, -2 - node % 2, node // 5)]
+    counted = count_linked(frame_of(spark, "node int, member int", memberships), hub_size=4)
+    assert rows_of(counted) == [(node, 2999) for node in range(3000)]
+    assert n_pairs[0] < 3000

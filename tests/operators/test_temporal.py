@@ -2,10 +2,11 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
-from replaylake.operators.temporal import asof_join, covering_join
+from replaylake.operators.temporal import asof_join, covering_join, with_next_tick
 from tests.builders import frame_of
 from tests.compare import assert_same_rows, rows_of
 
@@ -48,6 +49,22 @@ def test_asof_join_finds_the_closest_row(spark, forward, inclusive, within):
     assert rows_of(result, "id", "matched.partner") == expected
 
 
+def test_the_next_tick_is_found_at_any_distance_without_gathering_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    events = [("hot", -5), ("hot", 2048), ("hot", 300_000), ("hot", None), (None, 9)]
+    rows = [("hot", tick) for tick in range(-64, 320_000, 64)] + [("hot", None), (None, 9), ("x", 0)]
+    frames = (frame_of(session, "key string, tick int", side) for side in (rows, events))
+    found = rows_of(with_next_tick(*frames, ["key"]).selectExpr("*", "spark_partition_id()"))
+
+    def next_tick(key, tick):
+        is_usable = key == "hot" and tick is not None
+        return min((t for t in (-5, 2048, 300_000) if is_usable and t >= tick), default=None)
+
+    assert_same_rows([row[:3] for row in found], [(*row, next_tick(*row)) for row in rows])
+    assert max(Counter(row[3] for row in found).values()) <= len(rows) / 3
+
+
 def test_covering_join_finds_the_best_interval(spark):
     chance = random.Random(8)
     lowest, highest = -(2**31), 2**31 - 1

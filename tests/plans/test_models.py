@@ -12,12 +12,14 @@ from replaylake.game_sql import DECIDED_ROUNDS, DS, KILLS
 from replaylake.plans.analytics.situations_sql import ROUND_STATES
 from replaylake.plans.models import anomalies, places, scouting, tactics, win_probability
 from tests import textbook
-from tests.builders import write_inputs
+from tests.builders import input_frame, write_inputs
 from tests.compare import assert_same_rows, query, rows_of
 
 HELD_OUT = f"{DS} >= '2022-01-25'"
 HUMAN_KILLS = f"(FROM {KILLS} WHERE attacker_steam_id != '0' AND attacker_side != victim_side)"
 
+ENEMIES = {"attacker_side": "T", "victim_side": "CT"}
+
 WIN_MODELS = [
     (win_probability.round_win_model, DECIDED_ROUNDS, 0.9),
     (win_probability.live_win_probability, ROUND_STATES, 0.75),
@@ -76,7 +78,19 @@ def test_place_names_come_from_training_rows_of_the_same_map(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("data", ["rough_dir", "large_dir"])
+@pytest.fixture
+def many_weapons_dir(tmp_path):
+    chance = random.Random(15)
+    kills = [
+        {"attacker_steam_id": str(player), "weapon": f"weapon {chance.randrange(1000)}"}
+        | dict(zip(("attacker_side", "victim_side"), chance.sample(["CT", "T"], 2)))
+        for player in range(1, 401)
+        for _ in range(25)
+    ]
+    return write_inputs(tmp_path, raw_kills=kills)
+
+
+@pytest.mark.parametrize("data", ["rough_dir", "large_dir", "many_weapons_dir"])
 def test_similar_players_against_all_pairs(spark, request, data):
     data_dir = request.getfixturevalue(data)
     habit = "weapon || '/' || attacker_side AS habit"
@@ -127,18 +141,43 @@ def test_grenade_spots_are_as_tight_as_the_best_of_ten_runs(spark, rough_dir):
     assert cost <= 1.15 * best
 
 
-def test_a_planted_cheater_is_flagged_and_a_lucky_newcomer_is_not(spark, tmp_path):
-    chance = random.Random(16)
-    players = [(f"fair{n}", 200, chance.uniform(0.25, 0.35)) for n in range(30)]
-    shots, hits = [], []
-    for player, n_shots, accuracy in [*players, ("cheater", 200, 0.8), ("newcomer", 4, 1)]:
-        for tick in range(n_shots):
+def duel(player, round_num, gap):
+    """Two frames, the second of which shows the enemy to ``player``, and a hit ``gap`` after it."""
+    enemy = {"round_num": round_num, "steam_id": f"9{player}"}
+    frames = [enemy | {"tick": 9000 - 32}, enemy | {"tick": 9000, "spotters": f"[{player}]"}]
+    hit = {"attacker_steam_id": player, "victim_steam_id": f"9{player}", "tick": 9000 + gap}
+    return frames, hit | ENEMIES | {"round_num": round_num, "weapon": "pistol"}
+
+
+def test_a_cheater_planted_for_each_signal_is_flagged_and_a_lucky_newcomer_is_not(spark, tmp_path):
+    chance, cheaters = random.Random(16), dict(zip(("101", "102", "103", "104"), anomalies.SIGNALS))
+    shots, hits, kills, frames = [], [], [], []
+    for player in map(str, range(100, 135)):
+        rates = {signal: chance.uniform(0.25, 0.35) for signal in anomalies.SIGNALS}
+        rates = dict.fromkeys(rates, 1) if player == "100" else rates | {cheaters.get(player): 0.9}
+        for tick in range(4 if player == "100" else 200):
+            wins = {signal: chance.random() < rate for signal, rate in rates.items()}
+            shot = {"attacker_steam_id": player, "weapon": "rifle", "tick": tick}
             shots.append({"player_steam_id": player, "weapon": "rifle", "tick": tick})
-            if chance.random() < accuracy:
-                hits.append({"attacker_steam_id": player, "weapon": "rifle", "tick": tick})
-    data_dir = write_inputs(tmp_path, raw_weapon_fires=shots, raw_damages=hits)
-    flagged = anomalies.aim_anomalies(spark, data_dir).where("flagged")
-    assert rows_of(flagged, "steam_id", "strongest_signal") == [("cheater", "hit")]
+            hits += [shot | {"hit_group": "Head" if wins["head_hit"] else "Chest"}] * wins["hit"]
+            if tick < 60:
+                kills.append(shot | ENEMIES | {"thru_smoke": wins["unseen_kill"]})
+                seen, hit = duel(player, tick, 2 if wins["instant_reaction"] else 40)
+                frames += seen
+                hits.append(hit)
+    inputs = {"raw_weapon_fires": shots, "raw_damages": hits, "raw_player_frames": frames}
+    judged = anomalies.aim_anomalies(spark, write_inputs(tmp_path, raw_kills=kills, **inputs))
+    assert dict(rows_of(judged.where("flagged"), "steam_id", "strongest_signal")) == cheaters
+
+
+def test_a_reaction_counts_from_between_two_frames_and_never_precedes_the_sighting(spark):
+    duels = [duel("1", round_num, gap) for round_num, gap in enumerate([-500, -1, 0, 30, 5])]
+    frames = [frame for seen, _ in duels[:-1] for frame in seen] + duels[-1][0][1:]
+    reactions = anomalies.reaction_times(
+        input_frame(spark, "raw_damages", [hit for _, hit in duels]),
+        input_frame(spark, "raw_player_frames", frames),
+    )
+    assert rows_of(reactions, "round_num", "reaction_ticks") == [(2, 16), (3, 46)]
 
 
 def test_few_ordinary_players_are_flagged(spark, rough_dir):
@@ -172,6 +211,30 @@ def test_two_planted_attacks_become_two_setups(spark, tmp_path):
     ]
 
 
+def test_attacks_with_one_centre_or_differing_only_late_are_different_setups(spark, tmp_path):
+    # Where the five players stand, when they push, and when the grenade flies.
+    plans = {
+        "flanks": ((-1000, 0, 0, 0, 1000), 40, 30),
+        "lurk": ((-1265, 316, 316, 316, 317), 40, 30),
+        "late push": ((-1000, 0, 0, 0, 1000), 70, 30),
+        "late grenade": ((-1000, 0, 0, 0, 1000), 40, 70),
+    }
+    rounds, frames, grenades = [], [], []
+    for number, team in enumerate([*plans] * 3):
+        lanes, push, thrown_at = plans[team]
+        rounds.append({"round_num": number, "t_team": team, "winning_side": "T"})
+        grenades.append({"round_num": number, "thrower_side": "T", "throw_seconds": thrown_at})
+        frames += [
+            {"round_num": number, "side": "T", "is_alive": True, "seconds": seconds}
+            | {"x": 2000 * (seconds >= push) + 3 * number, "y": lane}
+            for seconds in range(0, 81, 5)
+            for lane in lanes
+        ]
+    inputs = {"raw_rounds": rounds, "raw_player_frames": frames, "raw_grenades": grenades}
+    playbook = tactics.round_tactic_clusters(spark, write_inputs(tmp_path, **inputs))
+    assert rows_of(playbook, "setup_no", "usage_share") == [(no, 1.0) for no in range(1, 5)]
+
+
 def test_every_teams_setups_add_up_on_rough_data(spark, rough_dir):
     playbook = tactics.round_tactic_clusters(spark, rough_dir).toPandas()
     assert len(playbook) and playbook.setup_no.between(1, tactics.N_SETUPS).all()

@@ -1,6 +1,7 @@
 """Ratings and routes against textbook versions."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -46,7 +47,7 @@ def test_strengths_settle_with_an_unbeaten_team_and_an_endless_rivalry(spark):
     assert_most_likely(rows_of(fitted), results)
 
 
-def test_elo_equals_a_replay_on_one_machine(spark, rough_dir, any_task_size):
+def test_elo_equals_a_replay_on_one_machine(spark, rough_dir):
     games = query(
         rough_dir,
         f"""SELECT {DS}::DATE, team, opponent, (sign(sum(lead)) + 1) / 2 FROM (
@@ -58,6 +59,35 @@ def test_elo_equals_a_replay_on_one_machine(spark, rough_dir, any_task_size):
     assert_same_rows(rows_of(ratings.team_elo(spark, rough_dir)), textbook.elo_history(games))
 
 
+def test_elo_rates_only_new_or_changed_dates_and_only_their_teams(spark, warehouse, monkeypatch):
+    rate_day, steps, results = ratings._rate_day, [], []
+
+    def watched(fixtures, due):
+        steps.append((fixtures.count(), due.count()))
+        return rate_day(fixtures, due)
+
+    def rate(*more):
+        results.extend(more)
+        steps.clear()
+        rounds = [
+            {"file_path": f"/x/2022-01-0{day}/m/{no}.dem", "winning_team": won, "losing_team": lost}
+            for no, (day, won, lost) in enumerate(results)
+        ]
+        games = [
+            (date(2022, 1, day), *game)
+            for day, won, lost in results
+            for game in ((won, lost, 1), (lost, won, 0))
+        ]
+        history = ratings.elo_history(input_frame(spark, "raw_rounds", rounds), warehouse)
+        assert_same_rows(rows_of(history), textbook.elo_history(games))
+        return steps
+
+    monkeypatch.setattr(ratings, "_rate_day", watched)
+    assert rate(*((1, "a", f"idle{no}") for no in range(50)), (2, "b", "a")) == [(100, 0), (2, 1)]
+    assert rate((3, "a", "idle0")) == [(2, 2)]
+    assert rate((2, "c", "a")) == [(4, 1), (2, 2)]
+
+
 def test_duel_rank_equals_the_solved_system(spark, rough_dir, any_task_size):
     duels = query(
         rough_dir,
