@@ -7,7 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from replaylake.jobs import JOBS
-from tests.compare import assert_matches_sql, plan_of, rows_of
+from tests.compare import assert_matches_sql, executed_plans, rows_of
 from tests.stated_results import STATED_RESULTS
 
 
@@ -23,8 +23,9 @@ def run_ahead(request, check: Callable[[str], object]) -> Iterator[dict[str, Fut
 @pytest.fixture(scope="module")
 def compared_with_sql(request, spark, rough_dir):
     def compare(name):
-        result = JOBS[name](spark, rough_dir)
-        return plan_of(result), assert_matches_sql(result, rough_dir, STATED_RESULTS[name])
+        with executed_plans(spark) as plans:
+            n_rows = assert_matches_sql(JOBS[name](spark, rough_dir), rough_dir, STATED_RESULTS[name])
+        return "\n".join(plans), n_rows
 
     yield from run_ahead(request, compare)
 
@@ -41,6 +42,12 @@ def test_job_agrees_with_its_sql_on_rough_data(compared_with_sql, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
+def test_the_plan_check_sees_what_a_job_writes(spark, small_dir):
+    with executed_plans(spark) as plans:
+        JOBS["load_rounds"](spark, small_dir)
+    assert any("InsertIntoHadoopFsRelation" in plan and "WindowGroupLimit" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_inputs(rows_from_nothing, name):
     rows = rows_from_nothing[name].result()
