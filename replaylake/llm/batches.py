@@ -35,7 +35,7 @@ def prepare_workers(rows: DataFrame) -> DataFrame:
 def with_computed(
     rows: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: str | Column
 ) -> DataFrame:
-    """Add or replace the columns of ``schema``, which ``compute`` makes from arrays of ``inputs``."""
+    """Add or replace the columns of ``schema``, which ``compute`` makes from the ``inputs``."""
     fields = T.StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 

@@ -105,8 +105,8 @@ def _join(left: Encoded, right: Encoded, encode_text: Callable[[str], list[int]]
         before, after, window = (
             np.array(encode_text(text), np.int32) for text in (tail, head, tail + head)
         )
-        n_left = _replaced(left.ids, before, window, len(tail) == len(left.text))
-        n_right = _replaced(right.ids[::-1], after[::-1], window[::-1], len(head) == len(right.text))
+        n_left = _replaced(left.ids, before, window, reach >= len(left.text))
+        n_right = _replaced(right.ids[::-1], after[::-1], window[::-1], reach >= len(right.text))
         if n_left is not None and n_right is not None:
             seam = window[len(before) - n_left : len(window) - (len(after) - n_right)]
             ids = np.concatenate([left.ids[: len(left.ids) - n_left], seam, right.ids[n_right:]])
@@ -114,7 +114,9 @@ def _join(left: Encoded, right: Encoded, encode_text: Callable[[str], list[int]]
         reach *= 2
 
 
-def _replaced(side: np.ndarray, alone: np.ndarray, window: np.ndarray, is_whole: bool) -> int | None:
+def _replaced(
+    side: np.ndarray, alone: np.ndarray, window: np.ndarray, is_whole: bool
+) -> int | None:
     """How many tokens at the end of ``side`` the window replaces, or None if the two disagree.
 
     ``alone`` encodes the side's part of the window. It ends like the side and begins like the

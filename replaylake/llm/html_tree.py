@@ -180,7 +180,8 @@ class _TreeBuilder(HTMLParser):
             if element.is_block and not self._n_unshown:
                 self._end_block()
             self._n_unshown -= element.tag in _UNSHOWN
-            element.digest = xxh3_64_intdigest("\0".join([element.tag, *element.parts]).encode()) >> 1
+            content = "\0".join([element.tag, *element.parts])
+            element.digest = xxh3_64_intdigest(content.encode()) >> 1
             if (parent := element.parent) and element.n_chars:
                 parent.parts.append(hex(element.digest))
                 parent.n_chars += element.n_chars

@@ -64,7 +64,9 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
-def train(docs: DataFrame, features: Features = Features(), smoothing: float = 0.1) -> LanguageModel:
+def train(
+    docs: DataFrame, features: Features = Features(), smoothing: float = 0.1
+) -> LanguageModel:
     """Count the n-grams of every whole ``text`` under its ``lang``.
 
     Rows with a null in either column are passed over, and repeated rows count each time. Only the

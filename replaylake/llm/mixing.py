@@ -142,9 +142,8 @@ def hypergeometric(n_all: str, n_marked: str, n_drawn: str, seed: str) -> str:
 
 def _plan(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     size = f"bigint(coalesce(regexp_count(text, {literal(_WORD)}), 0))"
-    documents = save(
-        docs.select(*named(key=_KEY, size=size)).groupBy("key", "size").agg(*named(n_rows="count(*)"))
-    ).selectExpr("*", "struct(key.source) AS origin", "size * n_rows AS extent")
+    sized = save(docs.groupBy(*named(key=_KEY, size=size)).agg(*named(n_rows="count(*)")))
+    documents = sized.selectExpr("*", "struct(key.source) AS origin", "size * n_rows AS extent")
     sources = save(_with_targets(_source_sizes(documents), recipe))
     (n_blocks,) = sources.agg(*totals("quota")).first()
     n_shards = max(math.ceil(n_blocks / recipe.shard_blocks), 1)
@@ -162,7 +161,8 @@ def _plan(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
 
     # A use of a document belongs to the block that holds its middle.
     middle = "epoch * source_size + start + extent / 2"
-    epochs = f"filter(sequence(0, {recipe.max_epochs - 1}), epoch -> size > 0 AND {middle} < target)"
+    is_used = f"size > 0 AND {middle} < target"
+    epochs = f"filter(sequence(0, {recipe.max_epochs - 1}), epoch -> {is_used})"
     uses = (
         _with_starts(documents.join(F.broadcast(sources), "origin"), recipe.seed)
         .selectExpr("*", f"explode_outer({epochs}) AS epoch")

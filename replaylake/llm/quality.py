@@ -148,6 +148,17 @@ def with_verdicts(measured: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
     return unpack(judged, kept="reason IS NULL", rejected_for="reason")
 
 
+def drop_rejected(
+    docs: DataFrame, vocabulary_paths: Sequence[str], tolerance: Tolerance = Tolerance()
+) -> DataFrame:
+    """The rows that :func:`with_verdicts` keeps, unchanged. No copy of the texts is saved."""
+    key = "struct(doc_id, lang, xxhash64(text) AS digest)"
+    measured = with_measures(docs.select(*named(key=key), "lang", "text"), vocabulary_paths)
+    rejected = with_verdicts(measured.drop("text"), tolerance).where("NOT kept")
+    marked = attach(docs, rejected.select("key", "kept").distinct(), key)
+    return unpack(marked.where("kept IS NULL"))
+
+
 def _measure(vocabulary_paths: tuple[str, ...], texts: pa.Array) -> Columns:
     words = split_words(texts)
     points, point_bounds = code_points(words.distinct)

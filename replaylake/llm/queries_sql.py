@@ -8,12 +8,13 @@ words AS (
 
 
 def _windows(length: int) -> str:
+    following = " || ' ' || ".join(f"lead(word, {step}) OVER text" for step in range(length))
     return f"""
+    placed AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM words),
     windows AS (
-        SELECT doc_id, unnest(range(1, len(words) - {length - 2})) AS start,
-               unnest([array_to_string(words[i:i + {length - 1}], ' ')
-                       FOR i IN range(1, len(words) - {length - 2})]) AS phrase
-        FROM words)"""
+        SELECT doc_id, place AS start, {following} AS phrase FROM placed
+        WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY phrase IS NOT NULL)"""
 
 
 REPEATED_PASSAGE_DIGESTS = f"""
@@ -23,8 +24,7 @@ removed AS (
     FROM (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase))),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM words)
-    ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
+    FROM placed ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
        sha256(coalesce(kept_text, '')) AS kept_sha256
 FROM words LEFT JOIN kept USING (doc_id)"""

@@ -86,7 +86,8 @@ def drop_near_duplicates(
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Edges ``a``, ``b`` that connect the same distinct fingerprints as all close pairs would.
 
-    Each task returns only a spanning forest of the pairs that it finds.
+    Each task returns only a spanning forest of the pairs that it finds. Its rows are sorted in
+    full, so that a task which is run again returns the same forest.
     """
     anchors = ", ".join(_anchors_of_half(half, max_distance // 2) for half in (0, 1))
     placed = fingerprints.selectExpr("fingerprint", f"inline(concat({anchors}))")
@@ -111,7 +112,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
         placed.join(crowded, "anchor", "left")
         .selectExpr("anchor", "fingerprint", f"inline({tiles})")
         .repartition("anchor", "tile")
-        .sortWithinPartitions("anchor", "tile", F.desc("is_resident"))
+        .sortWithinPartitions("anchor", "tile", F.desc("is_resident"), "fingerprint")
     )
     return map_batches(tiled, partial(_compare_tiles, max_distance), "a long, b long")
 
@@ -154,7 +155,8 @@ def _anchors_of_half(half: int, threshold: int) -> str:
     )
     syndrome = " + ".join(f"bit_count({word} & {mask}) % 2 * {value}" for mask, value in checks)
     return f"""transform(array({table})[{syndrome}], flip -> struct(
-        ({word} ^ flip) * 2 + {half} AS anchor, bit_count(flip) <= {_COVERING_RADIUS} AS is_home))"""
+        ({word} ^ flip) * 2 + {half} AS anchor,
+        bit_count(flip) <= {_COVERING_RADIUS} AS is_home))"""
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> Columns:

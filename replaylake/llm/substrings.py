@@ -6,7 +6,7 @@
    document is an *anchor*, and only the passages around anchors go on.
 3. Each anchor is extended to a full window in all ways. Comparing each hit with each reference
    would be quadratic in a passage's popularity, so equal extensions meet under a 96-bit
-   fingerprint instead, and the earliest document wins. Overlapping losers fuse into maximal repeats.
+   fingerprint instead, and the earliest document wins. The losers fuse into maximal repeats.
 
 There is a probe for every word of the corpus. To keep them cheap, documents are dealt into
 *bundles*, and a bundle sends each *shard* of the index one list of distinct 32-bit hashes. Both
@@ -14,7 +14,6 @@ grow in number, not in size, with the corpus. A false hit only costs some work i
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import repeat

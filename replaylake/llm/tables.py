@@ -35,7 +35,7 @@ def attach(rows: DataFrame, results: DataFrame, key: str) -> DataFrame:
     Rows without a result get nulls. Packing keeps the rows' own names out of the way.
     """
     packed = rows.select(F.struct("*").alias("row"), *named(key=key))
-    return lookup(packed, results, ["key"], "left", spread_by="to_json(row)")
+    return lookup(packed, results, ["key"], "left", spread_by="spark_partition_id()")
 
 
 def unpack(packed: DataFrame, **columns: str | Column) -> DataFrame:

@@ -109,7 +109,8 @@ def _main_text(page: Page, likely: set[int], certain: set[int], rule: TemplateRu
     template = certain if scope.is_article else likely
     kept = {scope}
     for element in content:
-        if element.parent in kept and not (element.digest in template and _can_be_template(element)):
+        is_template = element.digest in template and _can_be_template(element)
+        if element.parent in kept and not is_template:
             kept.add(element)
 
     lines = []

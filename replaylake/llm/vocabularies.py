@@ -9,7 +9,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Sequence
-from functools import cache, lru_cache
+from functools import cache, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -105,7 +105,8 @@ def load_vocabulary(path: str) -> Vocabulary:
             # Byte-level files spell the bytes from 0x80 up with these characters.
             spellings = map(chr, [*range(0xA1, 0x100), *range(0x122, 0x144)])
             ids = [id_ for id_ in map(tokenizer.token_to_id, spellings) if id_ is not None]
-            return Vocabulary(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, ids)
+            encode = partial(tokenizer.encode, add_special_tokens=False)
+            return Vocabulary(lambda text: encode(text).ids, ids)
         case ".model":
             model = load_piece_model(path)
             return Vocabulary(model.encode, [model[f"<0x{byte:02X}>"] for byte in high_bytes])

@@ -80,7 +80,8 @@ def test_repeated_rows_and_null_ids_each_give_a_row(spark):
 
 
 def test_decoding_passes_over_null_and_unknown_ids(spark):
-    lists = spark.createDataFrame([(None,), ([],), ([320, None, -4, 10**6],)], "token_ids array<int>")
+    rows = [(None,), ([],), ([320, None, -4, 10**6],)]
+    lists = spark.createDataFrame(rows, "token_ids array<int>")
     decoded = bpe.decode(lists, tokenizer_file(TOKENIZERS[0]))
     assert rows_of(decoded, "decoded") == [("",), ("",), ("a</w>",)]
 

@@ -49,7 +49,8 @@ def test_targets_are_capped_in_turn_and_met(spark, corpus, recipe):
 def test_shards_are_even_mixed_shuffled_and_repeatable(corpus, recipe):
     rows = mixing.mix(corpus, recipe).select("*", F.spark_partition_id().alias("part")).collect()
     assert all(row.shard == row.part for row in rows)
-    assert [row[:5] for row in rows] == list(map(tuple, mixing.mix(corpus.repartition(7), recipe).collect()))
+    again = mixing.mix(corpus.repartition(7), recipe).collect()
+    assert [row[:5] for row in rows] == list(map(tuple, again))
     for shard in range(13):
         own = [row for row in rows if row.shard == shard]
         assert 650 <= sum(len(row.text) // 2 for row in own) <= 900

@@ -77,7 +77,7 @@ def test_each_kind_of_junk_breaks_its_own_band(spark):
     junk = {
         "entropy": prose(4, 200).replace(" ", " | "),
         "chars_per_token": " ".join(f"{chance.getrandbits(64):x}" for _ in range(200)),
-        "fallback_share": " ".join(w + chr(0x10400 + n) for n, w in enumerate(prose(5, 70).split())),
+        "fallback_share": " ".join(prose(no, 1) + chr(0x10400 + no) for no in range(70)),
         "no_letter": " ".join(map(str, range(50))),
         "base": "too short",
     }
@@ -103,5 +103,6 @@ def test_verdicts_agree_with_the_sample_labels(spark, large_dir):
 def test_nulls_repeats_clashing_columns_and_an_empty_table(spark):
     rows = [(None, None), (None, prose(6, 50)), (None, prose(6, 50))]
     judged = judge(with_clashing_columns(table(spark, rows, "lang string, text string")))
-    assert rows_of(judged, "kept", "n_words", "key") == [(False, 0, "mine"), *[(True, 50, "mine")] * 2]
+    expected = [(False, 0, "mine"), (True, 50, "mine"), (True, 50, "mine")]
+    assert rows_of(judged, "kept", "n_words", "key") == expected
     assert judge(documents(spark, [])).collect() == []

@@ -41,7 +41,8 @@ def test_token_counts(spark, small_dir, texts):
     for (_, n_bytes, n_tokens, over_limit, n_chars), text in zip(rows, texts.values()):
         assert (n_bytes, n_tokens) == (len(text.encode()), len(encode(text)))
         assert over_limit == (n_tokens > 4096) == (n_chars < len(text))
-        assert not over_limit or len(encode(text[:n_chars])) <= 4096 < len(encode(text[: n_chars + 1]))
+        if over_limit:
+            assert len(encode(text[:n_chars])) <= 4096 < len(encode(text[: n_chars + 1]))
 
 
 def test_quality_counts(spark, small_dir):

@@ -49,7 +49,8 @@ def test_an_unmarked_template_goes_only_on_its_own_host(spark):
     motto, legal = "Welcome to our site", "All rights reserved"
     spellings = ["http://a.test/", "https://A.test:8080?q", "//user@a.test#", "a.test/"]
     pages = [(url, unmarked(motto, prose(url, 30), legal)) for url in spellings]
-    pages += [(url, unmarked(motto, f"page {no}")) for no, url in enumerate(["b.test", *[None] * 3])]
+    elsewhere = ["b.test", None, None, None]
+    pages += [(url, unmarked(motto, f"page {no}")) for no, url in enumerate(elsewhere)]
     assert texts_of(spark, pages) == [
         *(prose(url, 30) for url in spellings),
         *(f"{motto}\npage {no}" for no in range(4)),
