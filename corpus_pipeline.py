@@ -25,8 +25,7 @@ def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
     Repeated rows share one verdict. Like every stage, this ignores all but ``DOCUMENT_COLUMNS``.
     """
-    measured = quality.with_measures(docs.select(DOCUMENT_COLUMNS), fertility_vocabularies())
-    return quality.with_verdicts(measured).where("kept").select(DOCUMENT_COLUMNS)
+    return quality.drop_rejected(docs.select(DOCUMENT_COLUMNS), fertility_vocabularies())
 
 
 def cut_duplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
