@@ -73,7 +73,7 @@ def lookup(
         with_shares = side.select("*", *key_hash).join(hot_keys, "_key", "left")
         return with_shares.selectExpr(*map(identifier, side.columns), f"{salt} AS _salt")
 
-    dealt = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_shares, 1))")
+    dealt = salted(rows, f"nvl2(_shares, pmod(xxhash64({spread_by}), _shares), 0)")
     repeated = salted(table, "explode(sequence(0, coalesce(_shares, 1) - 1))")
     return dealt.join(shuffled(repeated), [*key, "_salt"], how).drop("_salt")
 

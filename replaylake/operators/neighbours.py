@@ -129,7 +129,7 @@ def _entries(vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _cosines(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
-    """All products of two sets of vectors. The axes that both use are made dense a few at a time."""
+    """All products of two sets of vectors. Their common axes are made dense a few at a time."""
     sides = _entries(left), _entries(right)
     shared = np.intersect1d(sides[0][1], sides[1][1])
     products = np.zeros((len(left), len(right)))

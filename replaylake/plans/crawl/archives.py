@@ -77,7 +77,7 @@ def unpack(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     ones. ``unpacked_files`` has the bytes, one content per path: where two downloads unpack to one
     path the newer wins, as it would on a disk. A download that is listed is not opened again.
     """
-    facts = "fetch_id bigint, member_name string, file_path string, size_bytes bigint, sha256 string"
+    facts = "fetch_id long, member_name string, file_path string, size_bytes long, sha256 string"
     members = warehouse.create("archive_members", f"{facts}, readable boolean")
     files = warehouse.create("unpacked_files", f"{facts}, content binary", replace_on=["file_path"])
     downloads = responses.where(f"status = {HTTP_OK} AND archive_bytes IS NOT NULL")

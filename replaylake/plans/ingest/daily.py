@@ -23,7 +23,14 @@ from replaylake.plans.crawl.archives import ARCHIVE_PATH, land, winning_download
 from replaylake.plans.crawl.links import RUN, fail_on_error, runs_of, trace_links
 from replaylake.plans.crawl.monitoring import run_outcomes
 from replaylake.plans.ingest.decode import decode, decoding_log, recordings_inside
-from replaylake.plans.ingest.load import Frames, Loaded, LoadOptions, load_events, offer, read_frames
+from replaylake.plans.ingest.load import (
+    Frames,
+    Loaded,
+    LoadOptions,
+    load_events,
+    offer,
+    read_frames,
+)
 from replaylake.plans.ingest.tables import create_declared_tables
 from replaylake.plans.operations.alerts import announce_runs
 from replaylake.plans.operations.retirement import mark_processed
@@ -71,7 +78,8 @@ def ingest_runs(
     trace = trace_links(runs, responses, few_runs)
     trace = materialize(fail_on_error(trace) if options.strict else trace)
     outcomes = materialize(run_outcomes(runs, trace))
-    links = trace.where("demo_url IS NOT NULL").join(outcomes.where("n_errors = 0"), RUN, "left_semi")
+    good_runs = outcomes.where("n_errors = 0")
+    links = trace.where("demo_url IS NOT NULL").join(good_runs, RUN, "left_semi")
     downloads = materialize(winning_downloads(links))
     options = replace(options, skip_loaded=True)
 
@@ -141,10 +149,10 @@ def catch_up_ingest(
     Reports on each of them, with the stored rows that came from its archives' folders.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    unfinished = unfinished_dates(read_input(spark, data_dir, "task_attempts")).where(dates.covers())
+    unfinished = unfinished_dates(read_input(spark, data_dir, "task_attempts"))
     finished = run_log(warehouse).read().where("failed_step IS NULL")
     due, span = materialize_and_measure(
-        unfinished.join(finished, RUN, "left_anti").select(*RUN, "reason"),
+        unfinished.where(dates.covers()).join(finished, RUN, "left_anti").select(*RUN, "reason"),
         first_date="coalesce(min(ds), current_date())",
         last_date="coalesce(max(ds), current_date())",
     )
@@ -188,7 +196,8 @@ def _load_decoded(
 ) -> Mapping[EventTable, Loaded]:
     """A download is opened on every pass until all its recordings have been decoded and loaded."""
     done = warehouse.create("decoded_archives", "archive_path string, fetch_id bigint")
-    pending = downloads.join(done.rivals_of(downloads, "archive_path"), done.schema.names, "left_anti")
+    opened = done.rivals_of(downloads, "archive_path")
+    pending = downloads.join(opened, opened.columns, "left_anti")
     pending = materialize(pending.selectExpr("*", f"{download_folder('ds', 'demo_url')} AS folder"))
     bodies = with_bytes(pending, responses).withColumnRenamed("content", "archive")
     frames, receipts = decode(recordings_inside(bodies), decoder)

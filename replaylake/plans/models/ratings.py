@@ -1,7 +1,7 @@
 """Ratings of teams and players that account for the strength of their opponents."""
 
 from datetime import date
-from itertools import accumulate, chain
+from itertools import accumulate
 from operator import xor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,8 @@ PRIOR_RESULTS = 5
 ELO_START = 1500
 ELO_K = 32
 ELO_SCALE = 400
-_ELO_ROW = "team string, ds date, n_games bigint, rating_before double, rating_after double"
+_ELO_ROW = """
+    team string, ds date, n_games long, rating_before double, rating_after double, digest long"""
 
 DUEL_DAMPING = 0.85
 
@@ -81,7 +82,7 @@ def elo_history(rounds: DataFrame, warehouse: Warehouse) -> DataFrame:
         .agg(*named(n_games="count(*)", score="sum(score)"))
     )
     session, digests = games.sparkSession, _digests_by_date(games)
-    table = warehouse.create("elo_ratings", f"{_ELO_ROW}, digest bigint", replace_on=["ds"])
+    table = warehouse.create("elo_ratings", _ELO_ROW, replace_on=["ds"])
     is_current = F.col("digest").isin(list(digests.values()))
     saved = table.read().where(is_current)
     rated_dates = {row.ds for row in saved.select("ds").distinct().collect()}
@@ -97,14 +98,12 @@ def elo_history(rounds: DataFrame, warehouse: Warehouse) -> DataFrame:
     def file(ratings: DataFrame) -> None:
         ratings.sortWithinPartitions("next_ds").write.mode("append").parquet(path)
 
-    file(copy_to(saved.drop("digest"), session).join(calendar, ["team", "ds"]))
+    file(copy_to(saved, session).join(calendar, ["team", "ds"]))
     for day in sorted(digests.keys() - rated_dates):
         due = reader.parquet(path).where(F.col("next_ds") == day).select("team", "rating_after")
-        file(_rate_day(fixtures.where(F.col("ds") == day), due))
-
-    lookup_digest = F.create_map(*map(F.lit, chain(*digests.items(), (date.min, 0))))[F.col("ds")]
-    fresh = reader.parquet(path).where(~F.col("ds").isin(rated_dates))
-    table.write(fresh.withColumn("digest", lookup_digest.cast("long")))
+        rated = _rate_day(fixtures.where(F.col("ds") == day), due)
+        file(rated.selectExpr("*", f"{digests[day]}L AS digest"))
+    table.write(reader.parquet(path).where(~F.col("ds").isin(rated_dates)))
     return table.read().where(is_current).drop("digest")
 
 

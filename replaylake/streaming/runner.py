@@ -59,7 +59,7 @@ def replay_by_date(
     """
     spark, home = warehouse.spark, Warehouse(warehouse.spark, f"{warehouse.root}/_replay/{name}")
     dated = stream.selectExpr("*", f"{date_segment()} AS ds")
-    staged, folder = home.create("staged", dated.schema, partition_by=["ds"]), Folder(spark, home.root)
+    staged = home.create("staged", dated.schema, partition_by=["ds"])
     drain(home, "staged", dated, staged.write)
 
     waiting = defaultdict(list)
@@ -67,6 +67,7 @@ def replay_by_date(
         for entry in Folder(spark, f"{staged.folder.path}/{batch}").names():
             if entry.startswith("ds="):
                 waiting[entry].append(f"staged/{batch}/{entry}")
+    folder = Folder(spark, home.root)
     folder.make("inbox")
     dates, size = sorted(waiting), max(math.ceil(len(waiting) / n_deliveries), 1)
     for first in range(0, max(len(dates), 1), size):
@@ -82,7 +83,6 @@ def drain(
     name: str,
     stream: DataFrame,
     write_batch: Callable[[DataFrame, str], object],
-    output_mode: str = "append",
 ) -> None:
     """Call ``write_batch(rows, label)`` for all that the stream ``name`` has not processed yet."""
 
@@ -93,7 +93,6 @@ def drain(
 
     query = (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
         .trigger(availableNow=True)
         .start()

@@ -53,7 +53,8 @@ def test_the_next_tick_is_found_at_any_distance_without_gathering_a_hot_key(spar
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     events = [("hot", -5), ("hot", 2048), ("hot", 300_000), ("hot", None), (None, 9)]
-    rows = [("hot", tick) for tick in range(-64, 320_000, 64)] + [("hot", None), (None, 9), ("x", 0)]
+    rows = [("hot", tick) for tick in range(-64, 320_000, 64)]
+    rows += [("hot", None), (None, 9), ("x", 0)]
     frames = (frame_of(session, "key string, tick int", side) for side in (rows, events))
     found = rows_of(with_next_tick(*frames, ["key"]).selectExpr("*", "spark_partition_id()"))
 

@@ -85,7 +85,8 @@ def test_a_stage_runs_alone_for_one_date_and_reads_only_its_pages(spark, warehou
     assert len(warehouse.table("match_lists").batches()) == 1
 
     responses = spark.read.parquet(f"{data_dir}/web_responses.parquet")
-    assert "GreaterThanOrEqual(fetch_id,5)" in plan_of(links.pages_for(listed, "stats_url", responses))
+    bodies = links.pages_for(listed, "stats_url", responses)
+    assert "GreaterThanOrEqual(fetch_id,5)" in plan_of(bodies)
 
 
 def test_the_newest_download_owns_a_path_whenever_it_is_unpacked(spark, warehouse):

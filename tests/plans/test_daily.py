@@ -141,10 +141,11 @@ def test_a_catch_up_skips_finished_runs_and_then_retries_only_failed_ones(
 ):
     attempts = [
         {"execution_date": datetime(2022, 1, day, 1), "task_id": "clean_up", "task_state": state}
-        for day, state in [(1, "success"), (2, "success"), (3, "success"), (5, "success"), (6, None)]
+        for day, state in (dict.fromkeys((1, 2, 3, 5), "success") | {6: None}).items()
     ]
     deliver(tmp_path, "task_attempts", input_table("task_attempts", attempts))
-    columns, missed = ("ds", "reason", "failed_step", "n_archives", "n_bomb_events"), date(2022, 1, 4)
+    columns = "ds", "reason", "failed_step", "n_archives", "n_bomb_events"
+    missed = date(2022, 1, 4)
     assert rows_of(catch_up_ingest(spark, data_dir, warehouse.root), *columns) == [
         (missed, "never_run", "retrieve_match_list", 0, 0),
         (NEXT_DAY, "unfinished", None, 1, 2),
@@ -183,7 +184,9 @@ def test_with_a_decoder_newer_and_mended_downloads_are_loaded(spark, warehouse,
     assert processed() == ["m1.rar", "m1/a.dem"]
 
     body = zip_bytes([("a.dem", recording(7, 8))])
-    newer = [{"fetch_id": 90 + n, "url": f"{SITE}/demo/m{n}", "archive_bytes": body} for n in (1, 2)]
+    newer = [
+        {"fetch_id": 90 + no, "url": f"{SITE}/demo/m{no}", "archive_bytes": body} for no in (1, 2)
+    ]
     deliver(tmp_path, "web_responses", input_table("web_responses", newer))
     daily_match_ingest(spark, data_dir, warehouse.root, decoder=decoder)
     assert processed() == ["m1.rar", "m1/a.dem", "m2.rar", "m2/a.dem"]

@@ -70,7 +70,8 @@ def test_late_content_adds_late_rounds_and_mended_downloads(run):
     kills += [{"tick": tick, "file_path": RELANDED} for tick in (2, 3)]
     report = run("ingest_late_content", web_responses=responses, raw_kills=kills)
     assert len(report) == 16
-    assert [row for row in report if any(row[2:])] == [(DAY, "kills", 1, 1), (NEXT_DAY, "kills", 0, 1)]
+    filled = [row for row in report if any(row[2:])]
+    assert filled == [(DAY, "kills", 1, 1), (NEXT_DAY, "kills", 0, 1)]
 
 
 def test_the_catch_up_plan_lists_gaps_and_unfinished_dates(run):
@@ -146,10 +147,11 @@ def test_the_key_audits_tell_copies_from_lost_events(run):
 
 def test_a_kill_takes_the_last_frame_of_the_two_seconds_before_it(run):
     frames = [("v", 199, 50), ("v", 199, 40), ("v", 200, 0), ("a", 72, 90), ("a", 10, 100)]
+    duel = {"victim_steam_id": "v", "attacker_steam_id": "a"}
     context = run(
         "kill_context",
         *("tick", "victim_frame_tick", "victim_hp", "attacker_hp"),
-        raw_kills=[{"tick": t, "victim_steam_id": "v", "attacker_steam_id": "a"} for t in (200, 201)],
+        raw_kills=[duel | {"tick": tick} for tick in (200, 201)],
         raw_player_frames=[dict(zip(("steam_id", "tick", "hp"), frame)) for frame in frames],
     )
     assert context == [(200, 199, 40, 90), (201, 200, 0, None)]
@@ -159,20 +161,22 @@ def test_a_flash_converts_from_its_first_tick_to_its_last_however_long(run):
     blinded = {"on": (100, 0.0), "edge": (2000, 2.0), "late": (100, 1.0), "far": (100, 1e6)}
     deaths = {"on": 100, "edge": 2128, "late": 165, "far": 5_000_000, "dead": 99, "mate": 100}
     flashes = [
-        {"attacker_steam_id": "a", "attacker_side": "T", "player_steam_id": player}
-        | {"player_side": "T" if player == "mate" else "CT", "tick": tick, "flash_duration": seconds}
+        {"attacker_steam_id": "a", "attacker_side": "T", "player_steam_id": player, "tick": tick}
+        | {"player_side": "T" if player == "mate" else "CT", "flash_duration": seconds}
         for player in deaths
         for tick, seconds in [blinded.get(player, (100, 1.0))]
     ]
     kills = [{"victim_steam_id": player, "tick": tick} for player, tick in deaths.items()]
-    inputs = {"raw_flashes": [*flashes, flashes[0] | {"flash_duration": math.nan}], "raw_kills": kills}
+    flashes.append(flashes[0] | {"flash_duration": math.nan})
+    inputs = {"raw_flashes": flashes, "raw_kills": kills}
     assert run("flash_conversions", **inputs) == [("a", 5, 1, 1e6 + 4, 3, 0.6)]
 
 
 def test_damage_goes_to_the_latest_grenade_that_is_still_live(run):
     grenades = [
-        {"thrower_steam_id": "a", "grenade_type": "Fire Grenade", "throw_tick": a, "destroy_tick": b}
-        for a, b in [(10, None), (20, 30), (90, 95)]
+        {"thrower_steam_id": "a", "grenade_type": "Fire Grenade"}
+        | {"throw_tick": thrown, "destroy_tick": spent}
+        for thrown, spent in [(10, None), (20, 30), (90, 95)]
     ]
     hits = [
         {"attacker_steam_id": "a", "weapon": "Fire Grenade", "victim_steam_id": "v", "tick": tick}
@@ -186,7 +190,7 @@ def test_damage_goes_to_the_latest_grenade_that_is_still_live(run):
 
 def test_a_series_is_won_by_maps_and_not_by_rounds(run):
     maps = {"a": ["Owls"], "b": ["Owls"], "c": ["Bats"] * 5, "d": ["Owls", "Bats"]}
-    rounds = [r for name, won in maps.items() for r in played(f"/landing/{DAY}/m1/{name}.dem", *won)]
+    rounds = [row for name, won in maps.items() for row in played(f"/x/{DAY}/m1/{name}", *won)]
     columns = "team", "rounds_won", "maps_played", "maps_won", "is_winner"
     results = run("match_results", *columns, raw_rounds=rounds)
     assert results == [("Bats", 6, 4, 1, False), ("Owls", 3, 4, 2, True)]
@@ -204,7 +208,8 @@ def test_buy_matchups_compare_a_team_with_all_teams(run):
         row | {"ct_freeze_time_end_eq_val": ct, "t_freeze_time_end_eq_val": t}
         for row, (ct, t) in zip(played(RECORDING, "Owls", "Bats", "Bats"), values)
     ]
-    assert run("buy_matchups", "team", "own_buy", "win_rate", "overall_win_rate", raw_rounds=rounds) == [
+    columns = "team", "own_buy", "win_rate", "overall_win_rate"
+    assert run("buy_matchups", *columns, raw_rounds=rounds) == [
         ("Bats", "eco", 0.5, 1 / 3),
         ("Bats", "full_buy", 1.0, 2 / 3),
         ("Owls", "eco", 0.0, 1 / 3),

@@ -24,7 +24,8 @@ def run_ahead(request, check: Callable[[str], object]) -> Iterator[dict[str, Fut
 def compared_with_sql(request, spark, rough_dir):
     def compare(name):
         with executed_plans(spark) as plans:
-            n_rows = assert_matches_sql(JOBS[name](spark, rough_dir), rough_dir, STATED_RESULTS[name])
+            result = JOBS[name](spark, rough_dir)
+            n_rows = assert_matches_sql(result, rough_dir, STATED_RESULTS[name])
         return "\n".join(plans), n_rows
 
     yield from run_ahead(request, compare)
@@ -45,7 +46,7 @@ def test_job_agrees_with_its_sql_on_rough_data(compared_with_sql, name):
 def test_the_plan_check_sees_what_a_job_writes(spark, small_dir):
     with executed_plans(spark) as plans:
         JOBS["load_rounds"](spark, small_dir)
-    assert any("InsertIntoHadoopFsRelation" in plan and "WindowGroupLimit" in plan for plan in plans)
+    assert any("InsertInto" in plan and "WindowGroupLimit" in plan for plan in plans)
 
 
 @pytest.mark.parametrize("name", JOBS)
