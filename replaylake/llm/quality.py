@@ -30,12 +30,7 @@ from replaylake.llm.batches import (
 )
 from replaylake.llm.characters import NO_LETTER, OTHER_SCRIPT, SCRIPTS, script_table
 from replaylake.llm.tables import attach, save, unpack
-from replaylake.llm.vocabularies import (
-    Vocabulary,
-    load_vocabulary,
-    split_chunks,
-    with_leading_space,
-)
+from replaylake.llm.vocabularies import Vocabulary, load_vocabulary, with_leading_space
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -90,7 +85,8 @@ def with_measures(docs: DataFrame, vocabulary_paths: Sequence[str]) -> DataFrame
     - ``base_failed``: there are too few words, or too many of them repeat.
     - ``script``: that of most letters, or ``none``.
     - ``fertility``, per vocabulary: tokens, word characters per token, the share of tokens that
-      are raw bytes, and their collision entropy in bits, which does not grow with length.
+      are raw bytes, and their collision entropy in bits, which does not grow with length. The
+      words are encoded with single spaces, so that indentation and line ends make no difference.
 
     A null or empty text has zeros throughout and fails. All rows and other columns stay.
     """
@@ -173,7 +169,7 @@ def _measure(vocabulary_paths: tuple[str, ...], texts: pa.Array) -> Columns:
     scripts = script_table()[points]
     letters = [count_characters((scripts == no) & (no > 0)) for no in range(len(SCRIPTS))]
 
-    chunks = split_chunks(with_leading_space(texts))
+    chunks = words._replace(distinct=with_leading_space(words.distinct))
     fertility = [_fertility(load_vocabulary(path), chunks, word_chars) for path in vocabulary_paths]
     by_text = np.arange(len(fertility) * len(texts)).reshape(len(fertility), -1).T.ravel()
     return {

@@ -58,8 +58,8 @@ def split_chunks(texts: pa.Array) -> Parts:
 
 
 def with_leading_space(texts: pa.Array) -> pa.Array:
-    """Put a space before each text that is not empty, as SentencePiece does."""
-    return pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
+    """Put a space before each text, as SentencePiece does. Null counts as empty."""
+    return pc.utf8_replace_slice(texts.fill_null(""), 0, 0, " ")
 
 
 class ChunkMap:

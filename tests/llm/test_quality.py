@@ -56,9 +56,9 @@ def test_base_counts_on_odd_and_long_texts(spark):
 
 
 def test_fertility_equals_the_library(spark):
-    text, path = prose(3, 80, "de") + " 𝔘𝔫𝔦\nend", fertility_vocabularies()[0]
+    text, path = prose(3, 80, "de") + "   𝔘𝔫𝔦\r\nend", fertility_vocabularies()[0]
     model = SentencePieceProcessor(model_file=path)
-    ids = model.encode(text)
+    ids = model.encode(" ".join(text.split()))
     pairs = sum(n * (n - 1) for n in Counter(ids).values())
     (found,) = quality.with_measures(documents(spark, [text]), [path]).first().fertility
     assert tuple(found) == pytest.approx(
