@@ -1,3 +1,3 @@
 """Crawl, load, audit and analyse recorded matches of a five-a-side shooter on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
