@@ -56,9 +56,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give ``doc_id``, ``token_ids`` and ``n_tokens`` for every row; a null text has no tokens."""
-    encoded = bpe.encode(docs, tokenizer_file(ENCODING_TOKENIZER))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Give every row's token ids, and a checksum of their decoding for readers to verify against.
+
+    Repeated rows are encoded each time, and a null text has no tokens.
+    """
+    path = tokenizer_file(ENCODING_TOKENIZER)
+    return bpe.decode(bpe.encode(docs, path), path).selectExpr(
+        "doc_id",
+        "token_ids",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
 
 
 STAGES = [
