@@ -27,6 +27,11 @@ class DateRange:
         """Whether both ends are open."""
         return not (self.first_date or self.last_date)
 
+    @property
+    def is_one_day(self) -> bool:
+        """Whether both ends are the same date."""
+        return self.first_date is not None and self.first_date == self.last_date
+
     def __contains__(self, day: date) -> bool:
         return (self.first_date or day) <= day <= (self.last_date or day)
 

@@ -67,21 +67,21 @@ def ingest_runs(
     responses: DataFrame,
     events: Frames | Decoder,
     options: LoadOptions = LoadOptions(),
-    few_runs: bool = False,
+    dates: DateRange = ALL_DATES,
 ) -> Ingested:
-    """Take ``runs`` through links, landing and load, with parsed ``events`` or their decoder.
+    """Take the ``runs`` of ``dates`` through links, landing and the load of parsed ``events``.
 
+    In place of those, a decoder may be given to read them from the archives.
     A run with a broken link or download raises an alert and contributes nothing, while the others
     go on. If landing or loading stops, the good runs are recorded as failed at that step.
     """
     create_declared_tables(warehouse)
-    trace = trace_links(runs, responses, few_runs)
+    trace = trace_links(runs, responses, few_runs=not dates.is_everything)
     trace = materialize(fail_on_error(trace) if options.strict else trace)
     outcomes = materialize(run_outcomes(runs, trace))
     good_runs = outcomes.where("n_errors = 0")
     links = trace.where("demo_url IS NOT NULL").join(good_runs, RUN, "left_semi")
     downloads = materialize(winning_downloads(links))
-    options = replace(options, skip_loaded=True)
 
     @contextmanager
     def step(task: str) -> Iterator[None]:
@@ -96,8 +96,11 @@ def ingest_runs(
 
     def load() -> Mapping[EventTable, Loaded]:
         if callable(events):
-            return _load_decoded(warehouse, downloads, responses, events, options)
-        return _load_parsed(warehouse, downloads, events, options)
+            source = _decoded_events(warehouse, downloads, responses, events, options)
+        else:
+            source = _parsed_events(warehouse, downloads, events, options)
+        with source as offered:
+            return load_events(warehouse, offered, replace(options, skip_loaded=True), dates)
 
     with step(DOWNLOAD_TASK):
         land(warehouse, downloads, responses)
@@ -123,9 +126,8 @@ def daily_match_ingest(
     warehouse = Warehouse(spark, warehouse_dir)
     responses = read_input(spark, data_dir, "web_responses")
     events = decoder or read_frames(spark, data_dir, EVENT_TABLES, dates)
-    outcomes, links, _ = ingest_runs(
-        warehouse, runs_of(responses, dates), responses, events, options, not dates.is_everything
-    )
+    runs = runs_of(responses, dates)
+    outcomes, links, _ = ingest_runs(warehouse, runs, responses, events, options, dates)
     counted = {
         "n_runs": outcomes,
         "n_failed_runs": outcomes.where("n_errors > 0"),
@@ -159,9 +161,7 @@ def catch_up_ingest(
     dates = DateRange(**span)
     responses = read_input(spark, data_dir, "web_responses")
     events = decoder or read_frames(spark, data_dir, EVENT_TABLES, dates)
-    outcomes, links, _ = ingest_runs(
-        warehouse, due.select(*RUN), responses, events, options, few_runs=True
-    )
+    outcomes, links, _ = ingest_runs(warehouse, due.select(RUN), responses, events, options, dates)
 
     stored = _stored_events(warehouse, dates)
     per_folder = _count_by(stored, folder=f"concat('{LANDING_ROOT}/', ds, '/', match_id)")
@@ -176,25 +176,27 @@ def catch_up_ingest(
     return ended.join(per_run, RUN, "left").fillna(0)
 
 
-def _load_parsed(
+@contextmanager
+def _parsed_events(
     warehouse: Warehouse, downloads: DataFrame, frames: Frames, options: LoadOptions
-) -> Mapping[EventTable, Loaded]:
+) -> Iterator[Frames]:
+    """Offer the parsed rows of ``downloads``, and mark their files once they are loaded."""
     archives = downloads.selectExpr("archive_path AS file_path")
     offered = offer(frames, archives, options)
-    loaded = load_events(warehouse, offered, options)
+    yield offered
     recordings = [rows.select("file_path") for rows in offered.values()]
     mark_processed(warehouse, union_all([archives, *recordings]))
-    return loaded
 
 
-def _load_decoded(
+@contextmanager
+def _decoded_events(
     warehouse: Warehouse,
     downloads: DataFrame,
     responses: DataFrame,
     decoder: Decoder,
     options: LoadOptions,
-) -> Mapping[EventTable, Loaded]:
-    """A download is opened on every pass until all its recordings have been decoded and loaded."""
+) -> Iterator[Frames]:
+    """Like :func:`_parsed_events`. A download stays pending until all its recordings decode."""
     done = warehouse.create("decoded_archives", "archive_path string, fetch_id bigint")
     opened = done.rivals_of(downloads, "archive_path")
     pending = downloads.join(opened, opened.columns, "left_anti")
@@ -203,14 +205,12 @@ def _load_decoded(
     frames, receipts = decode(recordings_inside(bodies), decoder)
     decoding_log(warehouse).write(receipts)
 
-    offered = offer(frames, pending.selectExpr("archive_path AS file_path"), options)
-    loaded = load_events(warehouse, offered, options)
+    yield offer(frames, pending.selectExpr("archive_path AS file_path"), options)
     faulty = receipts.where("error IS NOT NULL").selectExpr(f"{parent_folder()} AS folder")
     whole = pending.join(faulty, "folder", "left_anti")
     recordings = receipts.where("error IS NULL").select("file_path")
     mark_processed(warehouse, recordings.union(whole.select("archive_path")))
     done.write(whole)
-    return loaded
 
 
 def _stored_events(warehouse: Warehouse, dates: DateRange) -> dict[str, DataFrame]:

@@ -135,19 +135,22 @@ def load_events(
     warehouse: Warehouse,
     offered: Frames,
     options: LoadOptions = LoadOptions(),
+    dates: DateRange = ALL_DATES,
+    *,
     label: str = "",
     known_kills: DataFrame | None = None,
 ) -> Mapping[EventTable, Loaded]:
     """Load stamped rows into their tables, all at once, with a single write to each.
 
-    A load that is repeated under the same ``label`` passes over the tables that it has finished.
+    If the rows' ``dates`` are a single day, they are written straight from the shuffle that ranks
+    them. A load that is repeated under the same ``label`` passes over the tables it has finished.
     Trades are judged among ``known_kills``, by default those that are offered.
     """
 
     def insert(declared: EventTable) -> Loaded:
         table = event_table(warehouse, declared)
         rows = accept(table, declared, offered[declared], options, known_kills=known_kills)
-        return Loaded(table, table.write(rows, label))
+        return Loaded(table, table.write(rows, label, gather=not dates.is_one_day))
 
     if options.strict:
         refuse_broken_rows(offered)
@@ -248,7 +251,7 @@ def load_recordings(
     warehouse = Warehouse(spark, warehouse_dir)
     create_declared_tables(warehouse)
     offered = read_offered(spark, data_dir, EVENT_TABLES, dates, options)
-    return account_for_rows(offered, load_events(warehouse, offered, options))
+    return account_for_rows(offered, load_events(warehouse, offered, options, dates))
 
 
 def _table_job(declared: EventTable, purpose: str) -> Callable[..., DataFrame]:
@@ -262,7 +265,8 @@ def _table_job(declared: EventTable, purpose: str) -> Callable[..., DataFrame]:
         options: LoadOptions = LoadOptions(),
     ) -> DataFrame:
         warehouse = Warehouse(spark, warehouse_dir)
-        load_events(warehouse, read_offered(spark, data_dir, [declared], dates, options), options)
+        offered = read_offered(spark, data_dir, [declared], dates, options)
+        load_events(warehouse, offered, options, dates)
         return warehouse.read(declared.name).where(dates.covers())
 
     job.__name__ = job.__qualname__ = f"load_{declared.name}"
@@ -306,7 +310,7 @@ def load_player_frames_wide(
     """Load the frames of all players, thinned to one per player and second."""
     warehouse = Warehouse(spark, warehouse_dir)
     offered = read_offered(spark, data_dir, [PLAYER_FRAMES], dates)[PLAYER_FRAMES]
-    load_events(warehouse, {ALL_PLAYER_FRAMES: offered}, options)
+    load_events(warehouse, {ALL_PLAYER_FRAMES: offered}, options, dates)
     return warehouse.read(ALL_PLAYER_FRAMES.name).where(dates.covers())
 
 

@@ -2,6 +2,7 @@
 
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +28,8 @@ SESSION_DEFAULTS = {
 
 MAX_PARALLEL_JOBS = 10
 
+_SHIPPING = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,7 +43,8 @@ def build_session(
 
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once, unless it was submitted as an archive already."""
-    _ship_to(spark.sparkContext)
+    with _SHIPPING:
+        _ship_to(spark.sparkContext)
 
 
 @cache

@@ -77,16 +77,17 @@ class Table:
             "rejection.* EXCEPT (record)", f"coalesce(rejection.record, {values}) AS record"
         )
 
-    def write(self, rows: DataFrame, label: str = "") -> str:
+    def write(self, rows: DataFrame, label: str = "", gather: bool = True) -> str:
         """Write ``rows`` as a new batch and return its name.
 
         A ``label`` makes the write safe to repeat: if a finished batch has it already, nothing is
-        written and that batch is named.
+        written and that batch is named. To ``gather`` each partition's rows takes a shuffle, which
+        is of no use if they all belong to one.
         """
         for name in self._finished_batches() if label else ():
             if _label_of(name) == label:
                 return name
-        return self._write(rows, label)
+        return self._write(rows, label, gather)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Like :meth:`write`, but return the rows as they were stored."""
@@ -110,7 +111,7 @@ class Table:
     def _finished_batches(self) -> list[str]:
         return self.folder.names_with("_SUCCESS")
 
-    def _write(self, rows: DataFrame, label: str) -> str:
+    def _write(self, rows: DataFrame, label: str, gather: bool = True) -> str:
         """Arrange rows into well-sized files that filters can skip, and write them."""
         rows, folders = self._checked(rows), list(self.partition_by)
         if self.quarantine:
@@ -121,7 +122,7 @@ class Table:
                 "nvl2(rejection, 'quarantined', 'stored') AS outcome",
             )
             folders.insert(0, "outcome")
-        if self.partition_by:
+        if self.partition_by and gather:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)

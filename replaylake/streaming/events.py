@@ -73,7 +73,7 @@ def load_arrivals(
     def load(rows: DataFrame, options: LoadOptions, label: str) -> None:
         offered = at_parse_rate({declared: offered_rows(rows, folders)}, options.parse_rate)
         known = _kills_so_far(warehouse, offered[KILLS], label) if declared is KILLS else None
-        load_events(warehouse, offered, options, label, known_kills=known)
+        load_events(warehouse, offered, options, label=label, known_kills=known)
 
     def write_batch(batch: DataFrame, label: str) -> None:
         paths = [glob_escape(unquote(path)) for (path,) in batch.distinct().collect()]
