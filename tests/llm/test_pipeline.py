@@ -1,5 +1,6 @@
 """Every stage's decision takes effect, and every stage copes with odd input by itself."""
 
+import hashlib
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
 from replaylake.llm import queries
 from replaylake.llm.tables import save
-from replaylake.llm.vocabularies import load_vocabulary, tokenizer_file
+from replaylake.llm.vocabularies import load_tokenizer, tokenizer_file
 from tests.compare import rows_of
 from tests.llm.corpora import DOCUMENTS, documents, prose, table, with_clashing_columns
 
@@ -38,8 +39,10 @@ def test_each_stage_removes_its_own_planted_case(spark):
         "bpe_encoding": [1, 3, 6, 6, 6],
     }
     assert after["line_dedup"][1] == (3, prose(3, 3000), "en", "a", len(prose(3, 3000)))
-    ids = load_vocabulary(tokenizer_file(queries.ENCODING_TOKENIZER)).encode(prose(3, 3000))
-    assert after["bpe_encoding"][1] == (3, ids, len(ids))
+    tokenizer = load_tokenizer(tokenizer_file(queries.ENCODING_TOKENIZER))
+    ids = tokenizer.encode(prose(3, 3000)).ids
+    checksum = hashlib.sha256(tokenizer.decode(ids).encode()).hexdigest()
+    assert after["bpe_encoding"][1] == (3, ids, len(ids), checksum)
 
 
 @pytest.mark.parametrize(
