@@ -7,17 +7,23 @@ position would be wrong: a word that is cut short is encoded in another way.
 """
 
 from functools import cache, lru_cache, partial
-from itertools import pairwise
+from operator import sub
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from replaylake.llm.batches import Columns, as_lists, with_computed
-from replaylake.llm.vocabularies import PIECE_SPACE, ChunkMap, load_piece_model, split_chunks
+from replaylake.llm.vocabularies import (
+    PIECE_SPACE,
+    ChunkMap,
+    load_piece_model,
+    split_chunks,
+    with_leading_space,
+)
 
 _CACHED_PAIRS = 2**18
 
@@ -68,30 +74,37 @@ class PrefixCounter:
         if not model.is_byte(model["<0x80>"]):
             raise ValueError("Prefix counts need a model with byte fallback")
         self._model = model
-        self._ids = {
-            model.id_to_piece(id_): id_
-            for id_ in range(len(model))
-            if not (model.is_control(id_) or model.is_unknown(id_) or model.is_byte(id_))
-        }
-        self._longest = max(map(len, self._ids))
+        self._pieces = ahocorasick.Automaton()
+        for id_ in range(len(model)):
+            if not (model.is_control(id_) or model.is_unknown(id_) or model.is_byte(id_)):
+                self._pieces.add_word(piece := model.id_to_piece(id_), piece)
+        self._pieces.make_automaton()
         self._stay_apart = lru_cache(_CACHED_PAIRS)(self._is_own_encoding)
 
     def steps(self, text: str) -> list[int]:
         """By how much each character of ``text`` changes the number of tokens."""
         text = text.replace(" ", PIECE_SPACE)
-        last_tokens, counts = [""], [0]
-        for end in range(1, len(text) + 1):
-            # If no longer piece fits, the loop ends on the single character, which then must.
-            for start in range(max(end - self._longest, 0), end):
-                token = text[start:end]
-                if token in self._ids and self._stay_apart(last_tokens[start], token):
-                    break
-            last_tokens.append(token)
-            counts.append(counts[start] + (1 if token in self._ids else len(token.encode())))
-        return [count - previous for previous, count in pairwise(counts)]
+        last_tokens, counts, n_done = [""], [0], 0
+
+        def spell_in_bytes(characters: str) -> int:
+            for character in characters:
+                last_tokens.append(character)
+                counts.append(counts[-1] + len(character.encode()))
+            return len(characters)
+
+        # Every piece in the text comes up, in the order of its last character.
+        for last, piece in self._pieces.iter(text):
+            if last > n_done:
+                n_done += spell_in_bytes(text[n_done:last])
+            if last == n_done and self._stay_apart(last_tokens[-len(piece)], piece):
+                counts.append(counts[-len(piece)] + 1)
+                last_tokens.append(piece)
+                n_done += 1
+        spell_in_bytes(text[n_done:])
+        return list(map(sub, counts[1:], counts))
 
     def _is_own_encoding(self, left: str, right: str) -> bool:
-        return self._model.encode(left + right)[-1] == self._ids[right]
+        return self._model.encode(left + right)[-1] == self._model[right]
 
 
 @cache
@@ -101,8 +114,7 @@ def _steps_of_chunks(model_path: str) -> ChunkMap:
 
 def _prefix_counts(model_path: str, texts: pa.Array) -> Columns:
     # The model reads a space before every text. Its place holds the count of the empty prefix.
-    spaced = pc.utf8_replace_slice(texts.fill_null(""), 0, 0, " ")
-    steps, bounds = _steps_of_chunks(model_path)(split_chunks(spaced))
+    steps, bounds = _steps_of_chunks(model_path)(split_chunks(with_leading_space(texts)))
     starts = bounds[:-1]
     counts = np.cumsum(steps, dtype=np.int32)
     counts -= np.repeat(counts[starts] - steps[starts], np.diff(bounds))
