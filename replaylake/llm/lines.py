@@ -5,6 +5,7 @@ shingles, lines that agree on a band of it are checked by their exact Jaccard si
 each connected group of similar lines only the first occurrence stays.
 """
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from replaylake.operators.joins import lookup, shuffled
 # What is left to compare in a bucket is dealt into tiles of about this many lines on either side.
 TILE_SIZE = 256
 
+_LENDERS = 12
 _SKETCH_WORDS = 16
 _WHITE_SPACE = " \t\v\f\r"
 
@@ -36,7 +38,7 @@ class LineSimilarity:
             raise ValueError("A signature has between 1 and 63 hashes")
 
     def recall(self, similarity: float) -> float:
-        """The chance that two lines with this similarity agree on a band, and so are found."""
+        """About the chance that two lines with this similarity agree on a band and are found."""
         return 1 - (1 - similarity**self.band_hashes) ** self.n_bands
 
 
@@ -95,7 +97,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     """Every line with a word, and the two halves, ``high`` and ``low``, of its 128-bit hash."""
     split = docs.selectExpr(f"{DOCUMENT_KEY} AS key", r"split(text, '\n') AS lines")
     lines = split.selectExpr("key", "posexplode_outer(lines) AS (line_no, line)")
-    return lines.where(f"btrim(line, {literal(_WHITE_SPACE)}) != ''").selectExpr(
+    return lines.where(f"trim(LEADING {literal(_WHITE_SPACE)} FROM line) != ''").selectExpr(
         "xxhash64(line) AS high",
         "xxhash64(1, line) AS low",
         "struct(key.doc_id, line_no, key.digest) AS place",
@@ -107,37 +109,38 @@ def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's ``id``, hash, ``n_copies`` and ``bands``, by one-permutation hashing.
 
     A shingle is hashed once and competes only in its own bin of the hash range. An empty bin
-    borrows from the next filled one (Shrivastava and Li, 2014). Shingles are folded as they are
+    borrows from others in a fixed random order (Shrivastava, 2017). Shingles are folded as they are
     made, so neither they nor the texts are shuffled.
+
+    After ``i`` shingles a bin's minimum lies at about ``n_bins / i`` of its range. A shingle that
+    is over twice as high rarely wins and is not folded, which halves the cost of a signature.
     """
     n_bins = similarity.n_bands * similarity.band_hashes
-    shingles = (
+    hashed = (
         _occurrences(docs)
         .selectExpr("high", "low", f"{_wide('line')} AS wide")
         .selectExpr("*", f"explode({_starts('wide', similarity)}) AS at")
-        .selectExpr("high", "low", "at", f"int({_shingle('wide', similarity)} >>> 33) AS shingle")
-        .selectExpr("*", f"int(shingle * {n_bins}L >> 31) AS bin")
-    )
-    minima = ", ".join(f"min(shingle) FILTER (WHERE bin = {no})" for no in range(n_bins))
-    folded = shingles.groupBy("high", "low").agg(
-        *named(
-            n_copies="count_if(at = 1)",
-            filled="bit_or(1L << bin)",
-            minima=f"sort_array(array({minima}), false)",
-        )
+        .selectExpr("high", "low", "at", f"{_once(_shingle('wide', similarity))} AS hash")
     )
-    # The minima fall with their bin and the nulls come last, so a bin is found by counting bits.
-    values = ", ".join(
-        f"minima[bit_count(shiftright(filled, band + {first + 1})) % bit_count(filled)]"
-        for first in range(0, n_bins, similarity.n_bands)
+    rank = f"(hash & {2**24 - 1})"
+    shingles = hashed.where(f"{rank} * (at >> 2) < {2 * n_bins * 2**24}L").selectExpr(
+        "*", f"int({rank}) AS shingle", f"int((hash >>> 32) * {n_bins} >> 32) AS bin"
     )
-    return folded.selectExpr(
+    minima = {f"bin_{no}": f"min(shingle) FILTER (WHERE bin = {no})" for no in range(n_bins)}
+    folded = shingles.groupBy("high", "low").agg(*named(n_copies="count_if(at = 1)", **minima))
+    chance, bins = random.Random(0), list(minima)
+    lenders = (", ".join(chance.sample(bins, min(_LENDERS, n_bins))) for _ in bins)
+    values = [f"coalesce({own}, {others}, lowest)" for own, others in zip(bins, lenders)]
+    bands = (
+        f"xxhash64({band}, {', '.join(values[band :: similarity.n_bands])})"
+        for band in range(similarity.n_bands)
+    )
+    return folded.selectExpr("*", f"least(NULL, {', '.join(bins)}) AS lowest").selectExpr(
         "monotonically_increasing_id() AS id",
         "high",
         "low",
         "n_copies",
-        f"transform(sequence(0, {similarity.n_bands - 1}), band -> xxhash64(band, {values}))"
-        " AS bands",
+        f"array({', '.join(bands)}) AS bands",
     )
 
 
@@ -208,34 +211,43 @@ def _unconnected_pairs(
 
 def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``size`` of each line's set of shingles, and a ``parity`` in which each flips one bit."""
-    words = ", ".join(f"bit_xor(if(word = {no}, bit, 0))" for no in range(_SKETCH_WORDS))
+    words = (f"nvl(bit_xor(bit) FILTER (WHERE word = {no}), 0)" for no in range(_SKETCH_WORDS))
     flipped = named(word=f"pmod(shingle, {_SKETCH_WORDS})", bit="1L << int(shingle >>> 58)")
     distinct = f"array_distinct({_shingles('line', similarity)})"
     return (
         texts.selectExpr("id", f"explode({distinct}) AS shingle")
         .select("id", *flipped)
         .groupBy("id")
-        .agg(*named(size="count(*)", parity=f"array({words})"))
+        .agg(*named(size="count(*)", parity=f"array({', '.join(words)})"))
     )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of line ids, as ``a`` and ``b``, whose whole sets of shingles are similar."""
     with_first = pairs.toDF("a", "b").distinct().join(shuffled(texts.toDF("a", "line_a")), "a")
-    scored = (
+    # Most near copies pass even against their numbers of shingles, which spares them the union.
+    is_similar = " OR ".join(
+        f"n_common / ({n_either}) >= {similarity.threshold}d"
+        for n_either in ("size(of_a) + size(of_b) - n_common", "size(array_union(of_a, of_b))")
+    )
+    judged = (
         with_first.join(shuffled(texts.toDF("b", "line_b")), "b")
         .select("a", "b", *named(**{f"of_{x}": _shingles(f"line_{x}", similarity) for x in "ab"}))
-        .selectExpr(
-            "a", "b", "size(array_intersect(of_a, of_b)) / size(array_union(of_a, of_b)) AS score"
-        )
+        .selectExpr("*", "size(array_intersect(of_a, of_b)) AS n_common")
+        .selectExpr("a", "b", f"{is_similar} AS is_similar")
     )
     # Filtering before saving would copy the costly shingles into each use in the condition.
-    return save(scored).where(f"score >= {similarity.threshold}d").select("a", "b")
+    return save(judged).where("is_similar").select("a", "b")
+
+
+def _once(value: str) -> str:
+    """Make ``value`` look volatile, so that Spark does not compute it again for a filter."""
+    return f"if(spark_partition_id() < 0, NULL, {value})"
 
 
 def _wide(line: str) -> str:
     """A line in UTF-32, from which a shingle is cut in constant time."""
-    return f"encode(make_valid_utf8({line}), 'UTF-32')"
+    return f"encode({line}, 'UTF-32')"
 
 
 def _starts(wide: str, similarity: LineSimilarity) -> str:

@@ -1,5 +1,7 @@
 """Saving intermediate results, and joining results back to rows with columns of any name."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,22 +12,23 @@ from replaylake.runtime import scratch_path
 # Identifies a document even where ids repeat. Unlike a bare id, it also joins when the id is null.
 DOCUMENT_KEY = "struct(CAST(doc_id AS BIGINT) AS doc_id, xxhash64(text) AS digest)"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SAVING = {
+    # The shuffles that lead to a saved table are never read again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM would interpret a generated method that is longer than this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def save(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
-
-    The shuffles that led to the table are never read again, so Spark may release them at once.
-    """
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
     path = scratch_path(spark, "corpus")
-    previous = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
-    try:
+    with ExitStack() as restore:
+        for name, value in _WHILE_SAVING.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, previous)
     return spark.read.schema(rows.schema).parquet(path)
 
 
