@@ -4,8 +4,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from typing import Any, TypeVar
@@ -28,7 +30,8 @@ SESSION_DEFAULTS = {
 
 MAX_PARALLEL_JOBS = 10
 
-_SHIPPING = threading.Lock()
+_LOCK = threading.Lock()
+_REPLACED_SETTINGS: dict[tuple[SparkSession, str], list[str]] = defaultdict(list)
 
 
 def build_session(
@@ -41,9 +44,24 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings within a block. Of overlapping threads, the last restores them."""
+    with _LOCK:
+        for name, value in values.items():
+            _REPLACED_SETTINGS[spark, name].append(spark.conf.get(name))
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _LOCK:
+            for name in values:
+                spark.conf.set(name, _REPLACED_SETTINGS[spark, name].pop())
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once, unless it was submitted as an archive already."""
-    with _SHIPPING:
+    with _LOCK:
         _ship_to(spark.sparkContext)
 
 

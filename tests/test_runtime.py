@@ -5,7 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from replaylake.runtime import in_parallel, materialize_and_measure, scratch_path, shared_folder
+from replaylake.runtime import (
+    in_parallel,
+    materialize_and_measure,
+    scratch_path,
+    settings,
+    shared_folder,
+)
 from tests.compare import rows_of
 
 
@@ -35,3 +41,15 @@ def test_a_failing_job_is_reported_after_the_others_have_finished(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+def test_settings_are_restored_only_when_the_last_overlapping_block_ends(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    original, seen = spark.conf.get(name), []
+    blocks = [settings(spark, {name: "123"}) for _ in range(2)]
+    for block in blocks:
+        block.__enter__()
+    for block in blocks:
+        block.__exit__(None, None, None)
+        seen.append(spark.conf.get(name))
+    assert seen == ["123", original]
