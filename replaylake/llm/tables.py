@@ -1,13 +1,11 @@
 """Saving intermediate results, and joining results back to rows with columns of any name."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.sql import identifier, named
 from replaylake.operators.joins import lookup
-from replaylake.runtime import scratch_path
+from replaylake.runtime import scratch_path, settings
 
 # Identifies a document even where ids repeat. Unlike a bare id, it also joins when the id is null.
 DOCUMENT_KEY = "struct(CAST(doc_id AS BIGINT) AS doc_id, xxhash64(text) AS digest)"
@@ -24,10 +22,7 @@ def save(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
     path = scratch_path(spark, "corpus")
-    with ExitStack() as restore:
-        for name, value in _WHILE_SAVING.items():
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
+    with settings(spark, _WHILE_SAVING):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
