@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from replaylake.runtime import ship_library
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 Columns = Mapping[str, pa.Array | np.ndarray | Sequence] | pa.RecordBatch
 
@@ -186,4 +186,6 @@ def _in_one_piece(table: pa.Table) -> pa.RecordBatch:
 
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    # A worker outlives its task, and would sit on its largest batch's memory while others run.
+    pa.default_memory_pool().release_unused()
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema)

@@ -9,7 +9,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Sequence
-from functools import cache, lru_cache, partial
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,7 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from replaylake.llm.batches import Parts, utf8_bytes
+from replaylake.llm.batches import Parts, as_lists, list_items, utf8_bytes
 
 CACHED_CHUNKS = 2**18
 LONGEST_CACHED_CHUNK = 48
@@ -63,22 +63,42 @@ def with_leading_space(texts: pa.Array) -> pa.Array:
 
 
 class ChunkMap:
-    """A function from a chunk to integers, which remembers its results for recent short chunks."""
+    """A function from a chunk to integers, which remembers its results for recent short chunks.
 
-    def __init__(self, compute: Callable[[str], Sequence[int]], typecode: str = "i"):
-        self._typecode = typecode
-        self._fresh = lambda chunk: array(typecode, compute(chunk)).tobytes()
-        self._cached = lru_cache(CACHED_CHUNKS)(self._fresh)
+    They are kept in two Arrow arrays, most recent first, at a fifth of the size of a dictionary.
+    """
+
+    def __init__(self, compute: Callable[[str], Sequence[int]]):
+        self._compute = compute
+        self._chunks = pa.array([], pa.large_string())
+        self._results = pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, chunks: Parts) -> tuple[np.ndarray, np.ndarray]:
         """The results of all chunks end to end, and the bounds of each text's share."""
-        results = [
-            self._cached(chunk) if len(chunk) <= LONGEST_CACHED_CHUNK else self._fresh(chunk)
-            for chunk in chunks.distinct.to_numpy(zero_copy_only=False)
-        ]
-        data, bounds = utf8_bytes(pa.array(results, pa.large_binary()).take(chunks.codes))
-        items = data.view(self._typecode)
-        return items, bounds[chunks.bounds] // items.itemsize
+        results = self._results_of(chunks.distinct.cast(pa.large_string()))
+        items, bounds = list_items(results.take(chunks.codes))
+        return items, bounds[chunks.bounds]
+
+    def _results_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        is_used = places >= 0
+        sources = np.full(len(distinct), -1)
+        sources[places[is_used]] = np.flatnonzero(is_used)
+        (new,) = np.nonzero(sources < 0)
+        sources[new] = len(self._chunks) + np.arange(len(new))
+
+        items, bounds = array("i"), array("q", [0])
+        for chunk in distinct.take(new).to_numpy(zero_copy_only=False):
+            items.extend(self._compute(chunk))
+            bounds.append(len(items))
+        computed = as_lists(np.asarray(items), np.asarray(bounds))
+        results = pa.concat_arrays([self._results, computed]).take(sources)
+
+        is_short = pc.binary_length(distinct).to_numpy() <= LONGEST_CACHED_CHUNK
+        kept = np.flatnonzero(np.append(is_short, ~is_used))[:CACHED_CHUNKS]
+        self._chunks = pa.concat_arrays([distinct, self._chunks]).take(kept)
+        self._results = pa.concat_arrays([results, self._results]).take(kept)
+        return results
 
 
 class Vocabulary:
