@@ -78,8 +78,9 @@ def load_arrivals(
     def write_batch(batch: DataFrame, label: str) -> None:
         paths = [glob_escape(unquote(path)) for (path,) in batch.distinct().collect()]
         rows = conform(read_checked(spark, paths, declared), declared.decoded_schema)
-        load(rows, options, label)
+        # Held first: their archive may come between a crash and the replay of this batch.
         held.write(folders.remove(recordings_in(rows)), label)
+        load(rows, options, label)
 
     if held.batches():
         released = warehouse.create(f"released_{declared.name}", "file_path string")

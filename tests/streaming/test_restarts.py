@@ -26,8 +26,8 @@ def crash_after_write(nth: int):
     """Expect the stream to die just after its ``nth`` write, before it saves its progress."""
     write, counter = Table.write, itertools.count(1)
 
-    def write_and_crash(*arguments):
-        batch = write(*arguments)
+    def write_and_crash(*arguments, **options):
+        batch = write(*arguments, **options)
         if next(counter) == nth:
             raise InterruptedError("made-up crash")
         return batch
