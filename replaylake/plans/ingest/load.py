@@ -182,7 +182,7 @@ def accept(
     rules = declared_rules(declared, offered.columns)
     key = declared.wide_key if options.wide_keys else declared.key
     rows = offered.selectExpr("*", f"{breaks_any(rules)} AS refused")
-    rows = with_derived(declared, rows, options, known_kills)
+    rows = _with_derived(declared, rows, options, known_kills)
     if declared is ALL_PLAYER_FRAMES:
         rows = derive.thin_frames(rows, options.parse_rate or derive.PARSE_RATE, exempt="refused")
     stored = table.rivals_of(offered, "match_id")
@@ -192,7 +192,7 @@ def accept(
     return rows.selectExpr("*", f"{rejection('refused', broken_rules(rules))} AS rejection")
 
 
-def with_derived(
+def _with_derived(
     declared: EventTable,
     offered: DataFrame,
     options: LoadOptions,
