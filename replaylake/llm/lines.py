@@ -1,8 +1,8 @@
 """Removing lines that nearly repeat other lines anywhere in the corpus, without leaving the JVM.
 
-Equal lines are merged first. Each distinct line gets a MinHash signature of its character
-shingles, lines that agree on a band of it are checked by their exact Jaccard similarity, and of
-each connected group of similar lines only the first occurrence stays.
+Each distinct line gets a MinHash signature of its character shingles. Lines that agree on a band
+of it are checked by their exact Jaccard similarity, and of each connected group of equal or
+similar lines only the first occurrence stays.
 """
 
 import random

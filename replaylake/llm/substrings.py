@@ -4,7 +4,7 @@
    lies in a document, it holds one of those blocks whole.
 2. Every rolling block of every document probes the index. A block that is hit from another
    document is an *anchor*, and only the passages around anchors go on.
-3. Each anchor is extended to a full window in all ways. Comparing each hit with each reference
+3. Each anchor is extended to a full window in all ways. Comparing each hit with each indexed copy
    would be quadratic in a passage's popularity, so equal extensions meet under a 96-bit
    fingerprint instead, and the earliest document wins. The losers fuse into maximal repeats.
 
