@@ -58,15 +58,15 @@ def remove_duplicate_lines(
         .groupBy(*named(key="struct(place.doc_id, place.digest)"))
         .agg(*named(removed="sort_array(collect_set(place.line_no))"))
     )
-    marked = attach(docs, removed, DOCUMENT_KEY).selectExpr(
-        "row", "coalesce(removed, array()) AS removed", r"split(row.text, '\n') AS lines"
-    )
-    kept = "transform(array_except(sequence(0, size(lines) - 1), removed), no -> lines[no])"
+    # The outer lambda splits a text once, wherever Spark copies this expression to.
+    kept = r"""transform(array(split(row.text, '\n')), lines ->
+        transform(array_except(sequence(0, size(lines) - 1), removed), no -> lines[no]))[0]"""
+    n_breaks = r"octet_length(row.text) - octet_length(replace(row.text, '\n'))"
     return unpack(
-        marked,
-        text=rf"if(size(removed) = 0, row.text, array_join({kept}, '\n'))",
-        n_lines="coalesce(array_size(lines), 0)",
-        removed_lines="removed",
+        attach(docs, removed, DOCUMENT_KEY),
+        text=rf"if(removed IS NULL, row.text, array_join({kept}, '\n'))",
+        n_lines=f"coalesce({n_breaks} + 1, 0)",
+        removed_lines="coalesce(removed, array())",
     )
 
 

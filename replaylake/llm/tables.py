@@ -23,7 +23,8 @@ def save(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "corpus")
     with settings(spark, _WHILE_SAVING):
-        rows.write.parquet(path)
+        # Saved columns are mostly hashes, on which a dictionary is built only to be given up.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
