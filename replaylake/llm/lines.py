@@ -20,6 +20,7 @@ from replaylake.operators.joins import lookup, shuffled
 TILE_SIZE = 256
 
 _LENDERS = 12
+_SHINGLES_PER_ROW = 16
 _SKETCH_WORDS = 16
 _WHITE_SPACE = " \t\v\f\r"
 
@@ -108,26 +109,23 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's ``id``, hash, ``n_copies`` and ``bands``, by one-permutation hashing.
 
-    A shingle is hashed once and competes only in its own bin of the hash range. An empty bin
-    borrows from others in a fixed random order (Shrivastava, 2017). Shingles are folded as they are
-    made, so neither they nor the texts are shuffled.
-
-    After ``i`` shingles a bin's minimum lies at about ``n_bins / i`` of its range. A shingle that
-    is over twice as high rarely wins and is not folded, which halves the cost of a signature.
+    Every shingle is hashed once and competes in its own bin of the hash range, so a signature
+    depends only on the line's set of shingles. An empty bin borrows from others in a fixed random
+    order (Shrivastava, 2017). Shingles are folded as they are made, so neither they nor the texts
+    are shuffled.
     """
     n_bins = similarity.n_bands * similarity.band_hashes
-    hashed = (
-        _occurrences(docs)
-        .selectExpr("high", "low", f"{_wide('line')} AS wide")
-        .selectExpr("*", f"explode({_starts('wide', similarity)}) AS at")
-        .selectExpr("high", "low", "at", f"{_once(_shingle('wide', similarity))} AS hash")
-    )
-    rank = f"(hash & {2**24 - 1})"
-    shingles = hashed.where(f"{rank} * (at >> 2) < {2 * n_bins * 2**24}L").selectExpr(
-        "*", f"int({rank}) AS shingle", f"int((hash >>> 32) * {n_bins} >> 32) AS bin"
+
+    def minimum(no: int) -> str:
+        rivals = (f"if(bin_{i} = {no}, rank_{i}, NULL)" for i in range(_SHINGLES_PER_ROW))
+        return f"min(least({', '.join(rivals)}))"
+
+    minima = {f"min_{no}": minimum(no) for no in range(n_bins)}
+    folded = (
+        _binned_shingles(docs, n_bins, similarity)
+        .groupBy("high", "low")
+        .agg(*named(n_copies="count_if(at = 1)", **minima))
     )
-    minima = {f"bin_{no}": f"min(shingle) FILTER (WHERE bin = {no})" for no in range(n_bins)}
-    folded = shingles.groupBy("high", "low").agg(*named(n_copies="count_if(at = 1)", **minima))
     chance, bins = random.Random(0), list(minima)
     lenders = (", ".join(chance.sample(bins, min(_LENDERS, n_bins))) for _ in bins)
     values = [f"coalesce({own}, {others}, lowest)" for own, others in zip(bins, lenders)]
@@ -144,6 +142,27 @@ def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
+def _binned_shingles(docs: DataFrame, n_bins: int, similarity: LineSimilarity) -> DataFrame:
+    """The bin, and the rank in it, of all shingles of all lines, several to a row from ``at`` on.
+
+    Updating a line's minima costs far more than comparing, and is done once per row. The last row
+    of a line is filled up with repeats of its last shingle.
+    """
+    hashes, places = {}, {}
+    for i in range(_SHINGLES_PER_ROW):
+        hashes[f"hash_{i}"] = _shingle("wide", f"least(at + {4 * i}, last)", similarity)
+        places[f"bin_{i}"] = f"int((hash_{i} >>> 32) * {n_bins} >> 32)"
+        places[f"rank_{i}"] = f"int(hash_{i} & {2**24 - 1})"
+    return (
+        _occurrences(docs)
+        .selectExpr("high", "low", f"{_wide('line')} AS wide")
+        .selectExpr("*", f"{_last_start('wide', similarity)} AS last")
+        .selectExpr("*", f"explode(sequence(1, last, {4 * _SHINGLES_PER_ROW})) AS at")
+        .select("high", "low", "at", *named(**hashes))
+        .select("high", "low", "at", *named(**places))
+    )
+
+
 def _shared_buckets(lines: DataFrame) -> DataFrame:
     """The lines of each ``bucket`` that has several."""
     buckets = lines.selectExpr("id", "n_copies", "explode(bands) AS bucket")
@@ -240,25 +259,21 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
     return save(judged).where("is_similar").select("a", "b")
 
 
-def _once(value: str) -> str:
-    """Make ``value`` look volatile, so that Spark does not compute it again for a filter."""
-    return f"if(spark_partition_id() < 0, NULL, {value})"
-
-
 def _wide(line: str) -> str:
     """A line in UTF-32, from which a shingle is cut in constant time."""
     return f"encode({line}, 'UTF-32')"
 
 
-def _starts(wide: str, similarity: LineSimilarity) -> str:
-    return f"sequence(1, greatest(length({wide}) - {4 * similarity.shingle_chars - 1}, 1), 4)"
+def _last_start(wide: str, similarity: LineSimilarity) -> str:
+    return f"greatest(length({wide}) - {4 * similarity.shingle_chars - 1}, 1)"
 
 
-def _shingle(wide: str, similarity: LineSimilarity) -> str:
-    return f"xxhash64(substring({wide}, at, {4 * similarity.shingle_chars}))"
+def _shingle(wide: str, start: str, similarity: LineSimilarity) -> str:
+    return f"xxhash64(substring({wide}, {start}, {4 * similarity.shingle_chars}))"
 
 
 def _shingles(line: str, similarity: LineSimilarity) -> str:
     """The 64-bit hashes of all shingles of a line. The outer lambda encodes it only once."""
-    hashes = f"transform({_starts('wide', similarity)}, at -> {_shingle('wide', similarity)})"
+    starts = f"sequence(1, {_last_start('wide', similarity)}, 4)"
+    hashes = f"transform({starts}, at -> {_shingle('wide', 'at', similarity)})"
     return f"transform(array({_wide(line)}), wide -> {hashes})[0]"

@@ -59,6 +59,15 @@ def test_the_default_bands_find_nearly_all_pairs_at_the_threshold(spark):
     assert sum(found) >= 0.98 * sum(is_similar)
 
 
+def test_a_signature_depends_only_on_the_set_of_shingles(spark):
+    loops = [prose(no, 150) for no in range(20)]
+    turned = [(loop[cut:] + loop[:cut]) * 2 for loop in loops for cut in (0, 7, 300)]
+    assert jaccard(turned[0], turned[2]) == 1
+    signed = lines._signed_lines(documents(spark, turned), LineSimilarity()).collect()
+    assert len(signed) == len(turned)
+    assert len({tuple(line.bands) for line in signed}) == len(loops)
+
+
 def test_very_long_lines_are_compared_whole(spark):
     long = prose(2, 20_000)
     texts = [long, edited(long, 50, 1), long[: len(long) // 2] + prose(3, 10_000)]
