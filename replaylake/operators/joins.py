@@ -1,7 +1,7 @@
 """Join strategies chosen from what is known about a side's size, and unions of many frames."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from replaylake.functions.sql import identifier, named, present
-from replaylake.runtime import materialize_and_measure
+from replaylake.runtime import materialize, materialize_and_measure
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -93,20 +93,28 @@ class ValueSet:
     def __init__(self, values: DataFrame):
         (self.column,) = values.columns
         distinct = values.toDF("_member").distinct()
-        members, measured = materialize_and_measure(
+        self._saved, measured = materialize_and_measure(
             distinct, size=size_in_bytes(distinct), low="min(_member)", high="max(_member)"
         )
         self._is_small = measured["size"] <= MAX_BROADCAST_BYTES
-        self._members = by_size(members, measured["size"])
+        self._members = by_size(self._saved, measured["size"])
         self._range = measured["low"], measured["high"]
+        self._n_words = MAX_BROADCAST_BYTES // (_ROW_OVERHEAD_BYTES + 16)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop the rows whose column is not in the set, as far as that needs no shuffle.
 
-        The set's range reaches the scan as a filter. Of a large set, only the range is applied.
+        The set's range reaches the scan as a filter. A large set is replaced by the largest Bloom
+        filter that may be broadcast, so the share of other rows that stay rises only gradually.
         """
         in_range = rows.where(F.col(self.column).between(*self._range))
-        return self.keep_by(in_range, self.column) if self._is_small else in_range
+        if self._is_small:
+            return self.keep_by(in_range, self.column)
+        if self._n_words < 1:
+            return in_range
+        word, bits = self._bloom_bits(f"try_cast({self.column} AS {self._saved.dtypes[0][1]})")
+        may_be_member = F.expr(f"{word} = _word AND (~_bits & {bits}) = 0")
+        return in_range.join(self._bloom_words, may_be_member, "left_semi")
 
     def keep_by(self, rows: DataFrame, value: str) -> DataFrame:
         """The rows for which the expression ``value`` is in the set.
@@ -127,6 +135,17 @@ class ValueSet:
     def _join(self, rows: DataFrame, value: str, how: str) -> DataFrame:
         return rows.join(self._members, F.expr(f"{value} = _member"), how)
 
+    @cached_property
+    def _bloom_words(self) -> DataFrame:
+        word, bits = self._bloom_bits("_member")
+        words = self._saved.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+        return F.broadcast(materialize(words))
+
+    def _bloom_bits(self, value: str) -> tuple[str, str]:
+        """The word of the Bloom filter that ``value`` falls into, and its three bits in it."""
+        bits = (f"shiftleft(1L, int(xxhash64({value}) >>> {shift} & 63))" for shift in (46, 52, 58))
+        return f"pmod(xxhash64({value}), {self._n_words})", f"({' | '.join(bits)})"
+
 
 def size_in_bytes(rows: DataFrame) -> str:
     """An aggregate that gives about the memory which ``rows`` would take up in a hash table."""

@@ -40,6 +40,15 @@ def test_a_large_set_that_lacks_few_values_still_spares_the_shuffle(spark, monke
     assert rows_of(kept) == [("A",)]
 
 
+def test_a_large_set_narrows_to_its_members_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 20_000)
+    wanted = ValueSet(spark.range(0, 50_000, 50).selectExpr("int(id) AS id"))
+    narrowed = wanted.narrow(spark.range(50_000))
+    assert "Exchange hashpartitioning" not in plan_of(narrowed)
+    kept = [value for (value,) in rows_of(narrowed)]
+    assert set(range(0, 50_000, 50)) <= set(kept) and len(kept) < 1500
+
+
 def test_a_few_long_rows_are_not_small(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     side = broadcast_if_small(names(spark, "x" * 2000))
