@@ -134,11 +134,14 @@ def collapse_runs(
     A run ends where one of the non-null columns ``same`` changes, or where more than ``max_gap``
     ticks pass. Returns ``group``, ``same``, ``first_tick``, ``last_tick`` and the sum of the
     input's ``n_rows``. Runs are found within blocks first and then stitched across their edges.
+    Only a block's first and last run can go on in another, so only those of a group meet.
     """
 
-    def merge(spans: DataFrame, scope: Sequence[str]) -> DataFrame:
+    def merge(spans: DataFrame, scope: Sequence[str], across_blocks: bool = False) -> DataFrame:
         in_order = over(scope, ["first_tick"])
         breaks = [f"{column} != lag({column}) {in_order}" for column in same]
+        if across_blocks:
+            breaks.append(f"_block = lag(_block) {in_order}")
         if max_gap is not None:
             breaks.append(f"bigint(first_tick) - lag(last_tick) {in_order} > {max_gap}")
         return (
@@ -150,13 +153,15 @@ def collapse_runs(
                     first_tick="min(first_tick)", last_tick="max(last_tick)", n_rows="sum(n_rows)"
                 )
             )
-            .drop("_run")
         )
 
     spans = rows.selectExpr(
         *group, *same, "n_rows", "tick AS first_tick", "tick AS last_tick", f"{block} AS _block"
     )
-    return merge(merge(spans, [*group, "_block"]), group)
+    in_block = [*group, "_block"]
+    is_inner = f"_run > 0 AND _run < max(_run) {over(in_block)}"
+    runs = merge(spans, in_block).selectExpr("*", f"if({is_inner}, _block, NULL) AS _inside")
+    return merge(runs.drop("_run"), [*group, "_inside"], across_blocks=True).drop("_inside", "_run")
 
 
 def rank_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

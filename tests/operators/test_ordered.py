@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 import statistics
+from collections import Counter
 
 import pytest
 
@@ -90,6 +91,18 @@ def test_runs_are_stitched_across_blocks(rows, groups):
     assert_same_rows(rows_of(result), expected)
 
 
+def test_the_runs_of_one_group_stay_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(6000).selectExpr(
+        "string(id DIV 6000) AS player", "id AS tick", "id DIV 3 % 2 AS value", "1L AS n_rows"
+    )
+    runs = collapse_runs(rows, ["player"], "floor(tick / 100)", same=["value"])
+    found = rows_of(runs.selectExpr("first_tick", "n_rows", "spark_partition_id()"))
+    assert sorted(row[:2] for row in found) == [(tick, 3) for tick in range(0, 6000, 3)]
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 3
+
+
 def test_middle_values_and_ranks_are_exact(spark):
     chance = random.Random(6)
     samples = {
