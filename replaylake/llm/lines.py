@@ -20,7 +20,7 @@ from replaylake.operators.joins import lookup, shuffled
 TILE_SIZE = 256
 
 _LENDERS = 12
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 8
 _SKETCH_WORDS = 16
 _WHITE_SPACE = " \t\v\f\r"
 
@@ -118,7 +118,7 @@ def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     def minimum(no: int) -> str:
         rivals = (f"if(bin_{i} = {no}, rank_{i}, NULL)" for i in range(_SHINGLES_PER_ROW))
-        return f"min(least({', '.join(rivals)}))"
+        return f"min(least({', '.join(rivals)})) FILTER (WHERE (occupied & {2**no}L) != 0)"
 
     minima = {f"min_{no}": minimum(no) for no in range(n_bins)}
     folded = (
@@ -145,14 +145,15 @@ def _signed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _binned_shingles(docs: DataFrame, n_bins: int, similarity: LineSimilarity) -> DataFrame:
     """The bin, and the rank in it, of all shingles of all lines, several to a row from ``at`` on.
 
-    Updating a line's minima costs far more than comparing, and is done once per row. The last row
-    of a line is filled up with repeats of its last shingle.
+    A line's minima are then updated once per row, and only in the bins whose bit is set in
+    ``occupied``. The last row of a line is filled up with repeats of its last shingle.
     """
     hashes, places = {}, {}
     for i in range(_SHINGLES_PER_ROW):
         hashes[f"hash_{i}"] = _shingle("wide", f"least(at + {4 * i}, last)", similarity)
         places[f"bin_{i}"] = f"int((hash_{i} >>> 32) * {n_bins} >> 32)"
         places[f"rank_{i}"] = f"int(hash_{i} & {2**24 - 1})"
+    occupied = " | ".join(f"shiftleft(1L, bin_{i})" for i in range(_SHINGLES_PER_ROW))
     return (
         _occurrences(docs)
         .selectExpr("high", "low", f"{_wide('line')} AS wide")
@@ -160,6 +161,7 @@ def _binned_shingles(docs: DataFrame, n_bins: int, similarity: LineSimilarity) -
         .selectExpr("*", f"explode(sequence(1, last, {4 * _SHINGLES_PER_ROW})) AS at")
         .select("high", "low", "at", *named(**hashes))
         .select("high", "low", "at", *named(**places))
+        .selectExpr("*", f"{occupied} AS occupied")
     )
 
 
