@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from replaylake.functions.paths import last_folder
 from replaylake.functions.sql import named, present
 from replaylake.operators.joins import union_all
-from replaylake.operators.keyed import ROW_ID, count_distinct_rows
+from replaylake.operators.keyed import ROW_ID, count_distinct_rows, count_keys
+from replaylake.operators.sizing import spread
 from replaylake.schemas import EventTable
 from replaylake.sources.inputs import read_event_inputs
 
@@ -58,9 +59,15 @@ def key_losses(frames: Mapping[EventTable, DataFrame]) -> DataFrame:
 
 
 def _counts_by_key(keyed: DataFrame, *details: str, **extremes: str) -> DataFrame:
-    """Partial counts of distinct rows, partitioned so that any grouping within a key is local."""
-    counts = count_distinct_rows(keyed, ["table_name", *_KEY_PARTS, *details], **extremes)
-    return counts.selectExpr("*", f"{last_folder()} AS match_id").repartition(*_KEY)
+    """Partial counts of distinct rows, partitioned so that any grouping within a key is local.
+
+    Rows seldom merge before the shuffle, so they are counted there only if a recording is hot.
+    """
+    n_rows, is_hot = count_keys(keyed, ["table_name", "file_path"])
+    matched = keyed.selectExpr("*", f"{last_folder()} AS match_id")
+    if is_hot:
+        return spread(count_distinct_rows(matched, [*_KEY, *details], **extremes), _KEY, n_rows)
+    return count_distinct_rows(spread(matched, _KEY, n_rows), [*_KEY, *details], **extremes)
 
 
 def _keyed(frames: Mapping[EventTable, DataFrame]) -> DataFrame:
