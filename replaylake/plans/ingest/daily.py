@@ -27,10 +27,13 @@ from replaylake.plans.ingest.load import (
     Frames,
     Loaded,
     LoadOptions,
+    at_parse_rate,
+    list_recordings,
     load_events,
     offer,
     read_frames,
 )
+from replaylake.plans.ingest.recordings import archive_folders, offered_rows
 from replaylake.plans.ingest.tables import create_declared_tables
 from replaylake.plans.operations.alerts import announce_runs
 from replaylake.plans.operations.retirement import mark_processed
@@ -99,8 +102,9 @@ def ingest_runs(
             source = _decoded_events(warehouse, downloads, responses, events, options)
         else:
             source = _parsed_events(warehouse, downloads, events, options)
-        with source as offered:
-            return load_events(warehouse, offered, replace(options, skip_loaded=True), dates)
+        with source as (offered, recordings):
+            repeatable = replace(options, skip_loaded=True)
+            return load_events(warehouse, offered, repeatable, dates, recordings=recordings)
 
     with step(DOWNLOAD_TASK):
         land(warehouse, downloads, responses)
@@ -179,13 +183,16 @@ def catch_up_ingest(
 @contextmanager
 def _parsed_events(
     warehouse: Warehouse, downloads: DataFrame, frames: Frames, options: LoadOptions
-) -> Iterator[Frames]:
-    """Offer the parsed rows of ``downloads``, and mark their files once they are loaded."""
+) -> Iterator[tuple[Frames, DataFrame | None]]:
+    """Offer the parsed rows and recordings of ``downloads``, and mark their files once loaded."""
     archives = downloads.selectExpr("archive_path AS file_path")
-    offered = offer(frames, archives, options)
-    yield offered
-    recordings = [rows.select("file_path") for rows in offered.values()]
-    mark_processed(warehouse, union_all([archives, *recordings]))
+    folders = archive_folders(archives)
+    offered = {table: offered_rows(rows, folders) for table, rows in frames.items()}
+    thinned = at_parse_rate(frames, options.parse_rate)
+    recordings = offered_rows(list_recordings(thinned), folders) if frames else None
+    yield at_parse_rate(offered, options.parse_rate), recordings
+    files = archives if recordings is None else archives.union(recordings.select("file_path"))
+    mark_processed(warehouse, files)
 
 
 @contextmanager
@@ -195,7 +202,7 @@ def _decoded_events(
     responses: DataFrame,
     decoder: Decoder,
     options: LoadOptions,
-) -> Iterator[Frames]:
+) -> Iterator[tuple[Frames, DataFrame | None]]:
     """Like :func:`_parsed_events`. A download stays pending until all its recordings decode."""
     done = warehouse.create("decoded_archives", "archive_path string, fetch_id bigint")
     opened = done.rivals_of(downloads, "archive_path")
@@ -205,7 +212,7 @@ def _decoded_events(
     frames, receipts = decode(recordings_inside(bodies), decoder)
     decoding_log(warehouse).write(receipts)
 
-    yield offer(frames, pending.selectExpr("archive_path AS file_path"), options)
+    yield offer(frames, pending.selectExpr("archive_path AS file_path"), options), None
     faulty = receipts.where("error IS NOT NULL").selectExpr(f"{parent_folder()} AS folder")
     whole = pending.join(faulty, "folder", "left_anti")
     recordings = receipts.where("error IS NULL").select("file_path")

@@ -69,8 +69,11 @@ def plan_of(result: DataFrame) -> str:
 
 
 @contextmanager
-def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """Gather the operator trees of all that Spark runs within the block, writes included."""
+def executed_plans(spark: SparkSession, details: bool = False) -> Iterator[list[str]]:
+    """Gather the operator trees of all that Spark runs within the block, writes included.
+
+    With ``details`` each tree is followed by its operators' arguments, such as paths and keys.
+    """
     store = spark._jsparkSession.sharedState().statusStore()
 
     def next_execution() -> int:
@@ -82,7 +85,8 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     yield plans
     for execution in map(store.execution, range(first, next_execution())):
         if execution.isDefined():
-            plans.append(execution.get().physicalPlanDescription().partition("\n\n")[0])
+            plan = execution.get().physicalPlanDescription()
+            plans.append(plan if details else plan.partition("\n\n")[0])
     assert plans, "nothing ran"
 
 

@@ -25,7 +25,7 @@ from tests.builders import (
     write_inputs,
     zip_bytes,
 )
-from tests.compare import rows_of
+from tests.compare import executed_plans, rows_of
 
 BROKEN_SITE = "https://broken.example.org"
 ONE_DAY = DateRange.day(DAY)
@@ -194,3 +194,13 @@ def test_with_a_decoder_newer_and_mended_downloads_are_loaded(spark, warehouse,
         (match, tick, "own") for match in ("m1", "m2") for tick in (7, 8)
     ]
     assert rows_of(warehouse.read("rounds"), "ds", "ct_buy_type") == [(str(DAY), "own")] * 2
+
+
+def test_a_rerun_scans_its_events_once_for_their_files_and_once_to_load(spark, warehouse, data_dir):
+    daily_match_ingest(spark, data_dir, warehouse.root)
+    with executed_plans(spark, details=True) as plans:
+        daily_match_ingest(spark, data_dir, warehouse.root)
+    scans = [plan for plan in plans if "raw_bomb_events.parquet" in plan]
+    assert ["InsertInto" in plan for plan in scans] == [False, True]
+    marked = warehouse.read("processed_files").where("file_kind = 'recording'")
+    assert rows_of(marked, "file_path") == [(RECORDING,), ("/landing/2022-01-06/m1/a.dem",)]
