@@ -6,8 +6,9 @@ import pytest
 
 from replaylake.jobs import JOBS
 from replaylake.operators import keyed, sizing
+from replaylake.sources.warehouse import Table
 from tests.builders import write_inputs
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import assert_matches_sql, executed_plans, plan_of
 from tests.stated_results import STATED_RESULTS
 
 
@@ -39,3 +40,40 @@ def test_more_keys_are_counted_by_more_tasks(spark, tmp_path, monkeypatch, name,
         widths.append(shuffle_widths(plan_of(result), "key_tick")[0])
         assert_matches_sql(result, data_dir, STATED_RESULTS[name])
     assert widths[1] > 3 * widths[0]
+
+
+def ranking_widths(spark, folder, name, n_rows):
+    """Load so many frames, check the table, and give the widths of the shuffles that rank them."""
+    data_dir = write_inputs(
+        folder / str(n_rows),
+        landed_files=[{"file_path": "/landing/2022-01-05/m1.rar"}],
+        raw_player_frames=events(n_rows, "steam_id"),
+    )
+    with executed_plans(spark, details=True) as plans:
+        result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, STATED_RESULTS[name])
+    return {column: shuffle_widths("".join(plans), column) for column in ("tick", "tick_bucket")}
+
+
+def test_more_frames_are_ranked_by_more_tasks(spark, tmp_path, monkeypatch):
+    split, splits, write = "spark.sql.files.maxPartitionBytes", [], Table.write
+    original = spark.conf.get(split)
+
+    def watched(*args, **options):
+        splits.append(spark.conf.get(split))
+        return write(*args, **options)
+
+    monkeypatch.setattr(Table, "write", watched)
+    few, many = (ranking_widths(spark, tmp_path, "load_player_frames", n) for n in (60, 240))
+    assert min(many["tick"]) > 3 * max(few["tick"])
+    assert splits == [str(8 * 2**20)] * 2
+    assert spark.conf.get(split) == original
+
+
+def test_a_session_keeps_its_still_smaller_tasks(spark):
+    own = {"spark.sql.files.maxPartitionBytes": "64KB", "spark.sql.shuffle.partitions": "900"}
+    session = spark.newSession()
+    for name, value in own.items():
+        session.conf.set(name, value)
+    bounded = sizing.bounded_tasks(session, 100)
+    assert [bounded[name] for name in own] == ["65536", "900"]
