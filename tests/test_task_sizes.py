@@ -77,3 +77,9 @@ def test_a_session_keeps_its_still_smaller_tasks(spark):
         session.conf.set(name, value)
     bounded = sizing.bounded_tasks(session, 100)
     assert [bounded[name] for name in own] == ["65536", "900"]
+
+
+def test_more_frames_of_all_players_are_thinned_and_ranked_by_more_tasks(spark, tmp_path):
+    few, many = (ranking_widths(spark, tmp_path, "load_player_frames_wide", n) for n in (60, 240))
+    for column in ("tick_bucket", "tick"):
+        assert min(many[column]) > 3 * max(few[column])
