@@ -83,3 +83,22 @@ def test_more_frames_of_all_players_are_thinned_and_ranked_by_more_tasks(spark,
     few, many = (ranking_widths(spark, tmp_path, "load_player_frames_wide", n) for n in (60, 240))
     for column in ("tick_bucket", "tick"):
         assert min(many[column]) > 3 * max(few[column])
+
+
+@pytest.mark.parametrize("name", ["event_timeline", "player_movement"])
+def test_more_rounds_are_ordered_by_more_tasks(spark, tmp_path, name):
+    def in_rounds(rows, **values):
+        return [{**row, "round_num": row["row_num"] // 12, **values} for row in rows]
+
+    widths, standing = [], {"is_alive": True, "x": 1.0, "y": 2.0, "z": 3.0}
+    for n_rows in (200, 800):
+        data_dir = write_inputs(
+            tmp_path / str(n_rows),
+            raw_kills=in_rounds(events(n_rows, "victim_steam_id")),
+            raw_player_frames=in_rounds(events(n_rows // 4, "steam_id"), **standing),
+        )
+        result = JOBS[name](spark, data_dir)
+        widths += shuffle_widths(plan_of(result), "round_num")
+        assert assert_matches_sql(result, data_dir, STATED_RESULTS[name]) > 0
+    few, many = widths
+    assert many > 3 * few
