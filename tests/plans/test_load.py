@@ -4,11 +4,19 @@ import math
 
 import pytest
 
+from replaylake.operators import keyed
 from replaylake.operators.conform import SchemaMismatch
 from replaylake.plans.ingest.derive import with_trades, with_whole_zoom_level
-from replaylake.plans.ingest.load import LoadOptions, build_team_frames, load_events, load_kills
+from replaylake.plans.ingest.load import (
+    LoadOptions,
+    build_team_frames,
+    count_matches,
+    list_recordings,
+    load_events,
+    load_kills,
+)
 from replaylake.plans.ingest.recordings import stamp
-from replaylake.schemas import PLAYER_FRAMES, ROUNDS
+from replaylake.schemas import KILLS, PLAYER_FRAMES, ROUNDS
 from tests.builders import RECORDING, deliver, input_frame, input_table, kill, write_inputs
 from tests.compare import rows_of
 
@@ -56,6 +64,18 @@ def test_a_strict_load_writes_nothing_if_a_row_is_broken(spark, warehouse):
     assert warehouse.table_names() == []
 
 
+def test_a_match_is_hot_by_the_rows_of_all_its_recordings(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_GROUP_ROWS", 3)
+    files = {PLAYER_FRAMES: ["m1/a", "m1/b"] * 2, ROUNDS: ["m1/a", "m2/a"] * 3, KILLS: []}
+    offered = {}
+    for table, names in files.items():
+        rows = [{"file_path": f"/landing/2022-01-05/{name}.dem"} for name in names]
+        offered[table] = stamp(input_frame(spark, table.input_name, rows))
+    expected = {PLAYER_FRAMES: (4, True), ROUNDS: (6, False), KILLS: (0, False)}
+    assert count_matches(spark, offered) == expected
+    assert count_matches(spark, offered, stamp(list_recordings(offered))) == expected
+
+
 def test_team_frames_are_not_added_twice(spark, warehouse, tmp_path):
     frames = [
         {"tick": 1, "side": "CT", "steam_id": player, "is_alive": alive, "equipment_value": 100}

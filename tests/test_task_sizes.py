@@ -8,7 +8,7 @@ from replaylake.jobs import JOBS
 from replaylake.operators import keyed, sizing
 from replaylake.sources.warehouse import Table
 from tests.builders import write_inputs
-from tests.compare import assert_matches_sql, executed_plans, plan_of
+from tests.compare import assert_matches_sql, executed_plans, plan_of, rows_of
 from tests.stated_results import STATED_RESULTS
 
 
@@ -85,6 +85,42 @@ def test_more_frames_of_all_players_are_thinned_and_ranked_by_more_tasks(spark,
         assert min(many[column]) > 3 * max(few[column])
 
 
+@pytest.mark.parametrize("is_hot", [False, True])
+@pytest.mark.parametrize("name", ["load_player_frames_wide", "load_player_frames"])
+def test_a_task_that_reads_frames_sorts_none(spark, tmp_path, monkeypatch, name, is_hot):
+    plans, write = [], Table.write
+
+    def watched(table, rows, *args, **options):
+        plans.append(plan_of(rows))
+        return write(table, rows, *args, **options)
+
+    monkeypatch.setattr(Table, "write", watched)
+    monkeypatch.setattr(keyed, "MAX_GROUP_ROWS", 59 if is_hot else 60)
+    ranking_widths(spark, tmp_path, name, 60)
+    (plan,) = plans
+    *_, shuffled, reading = plan.split("Exchange hashpartitioning")
+    assert "FileScan" in reading and "Sort" not in reading
+    assert bool(re.search("WindowGroupLimit.*Partial", shuffled)) == is_hot
+
+
+@pytest.mark.parametrize("max_group_rows", [10, keyed.MAX_GROUP_ROWS])
+def test_frames_of_all_players_load_once_whatever_the_size_of_their_match(
+    spark, warehouse, tmp_path, monkeypatch, max_group_rows
+):
+    monkeypatch.setattr(keyed, "MAX_GROUP_ROWS", max_group_rows)
+    name, frames = "load_player_frames_wide", events(60, "steam_id")
+    data_dir = write_inputs(
+        tmp_path,
+        landed_files=[{"file_path": "/landing/2022-01-05/m1.rar"}],
+        raw_player_frames=[*frames, frames[-1]],
+    )
+    for n_loads in (1, 2):
+        result = JOBS[name](spark, data_dir, warehouse.root)
+        assert assert_matches_sql(result, data_dir, STATED_RESULTS[name]) > 0
+        refused = warehouse.table("player_frames_wide").read_quarantine()
+        assert rows_of(refused, "row_num", "reason") == [(60, "not_null(tick)")] * 2 * n_loads
+
+
 @pytest.mark.parametrize("name", ["event_timeline", "player_movement"])
 def test_more_rounds_are_ordered_by_more_tasks(spark, tmp_path, name):
     def in_rounds(rows, **values):
